@@ -45,13 +45,17 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], o
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, sql: str, ordered: bool = False, may_be_empty: bool = False
+) -> None:
     """Column names, their types and all rows must be those of the statement."""
     connection = connect(data_dir)
     expected = connection.sql(sql)
     columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
-    assert_same_rows(result.collect(), expected.fetchall(), ordered)
+    rows = expected.fetchall()
+    assert rows or may_be_empty, "the statement returns no rows, so the comparison would prove nothing"
+    assert_same_rows(result.collect(), rows, ordered)
 
 
 def _same(got: object, wanted: object) -> bool:

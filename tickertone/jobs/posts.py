@@ -29,7 +29,7 @@ from tickertone.operators.search import (
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import cached, in_parallel
+from tickertone.session import in_parallel, materialize
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources.sinks import append_scored, write_staging
 from tickertone.sources.warehouse import Warehouse
@@ -134,10 +134,10 @@ def separate_faulty_posts(fetches: DataFrame, warehouse: Warehouse) -> DataFrame
 
 def _stage(found: DataFrame, warehouse: Warehouse, run_time: datetime, run: str) -> DataFrame:
     staging = warehouse.staging(run)
-    with cached(stamp_load_time(drop_stickied(found), run_time)) as kept:
-        in_parallel(
-            warehouse.spark,
-            lambda: write_staging(stage_posts(kept), staging, if_exists="replace"),
-            lambda: warehouse.quarantine(UNUSABLE_POSTS).append(rejected_posts(kept), [run]),
-        )
+    kept = materialize(stamp_load_time(drop_stickied(found), run_time))
+    in_parallel(
+        warehouse.spark,
+        lambda: write_staging(stage_posts(kept), staging, if_exists="replace"),
+        lambda: warehouse.quarantine(UNUSABLE_POSTS).append(rejected_posts(kept), [run]),
+    )
     return staging.read()

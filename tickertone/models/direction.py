@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +52,9 @@ def train_direction_model(examples: DataFrame) -> LogisticRegressionModel:
 
 def predict_direction(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Each example's ``probability`` of going up, beside what happened."""
-    predicted = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
-    return predicted.select(*BAR_KEY, vector_to_array(F.col("probability"))[1].alias("probability"), "went_up")
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray())]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return examples.select(*BAR_KEY, probability.alias("probability"), "went_up")
 
 
 def direction_quality(predictions: DataFrame) -> DataFrame:

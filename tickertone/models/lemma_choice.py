@@ -39,7 +39,7 @@ def lemmatize_by_context(texts: DataFrame, lemmas: DataFrame, column: str = "tex
     forms = Dictionary(readings(lemmas).select("word", F.struct("verb", "noun").alias("value")))
     tokens = matches_of(F.lower(F.regexp_replace(column, LINK, " ")), _TOKEN)
     tokenised = materialize(texts.withColumn("tokens", tokens).drop(column))
-    placed = forms.look_up(tokenised, "tokens", "readings").selectExpr(
+    placed = forms.look_up(tokenised, readings="tokens").selectExpr(
         "*",
         "transform(tokens, (_, place) -> concat('after ', coalesce(get(tokens, place - 1), '.'))) AS left",
         "transform(tokens, (_, place) -> concat('before ', coalesce(get(tokens, place + 1), '.'))) AS right",

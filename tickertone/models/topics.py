@@ -6,9 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import materialize_and_measure
+from tickertone.schemas import BIGINT, DOUBLE, INT, STRING, struct_of
+from tickertone.session import empty_frame, materialize_and_measure, with_all_cores
 
-THEME_SCHEMA = "ticker string, topic int, keywords string, posts bigint, share double, compound double"
+THEMES = struct_of(ticker=STRING, topic=INT, keywords=STRING, posts=BIGINT, share=DOUBLE, compound=DOUBLE)
 
 # The model is a matrix of topics by terms that every executor holds, so its width is fixed.
 MODEL_TERMS = 10_000
@@ -17,7 +18,7 @@ MODEL_TERMS = 10_000
 _MAX_TERM_SHARE = 0.2
 _KEYWORDS = 8
 _UPDATES = 20
-_POSTS_PER_UPDATE = 4_000
+_MIN_POSTS_PER_UPDATE = 2_000
 
 
 def ticker_themes(posts: DataFrame, topics: int = 8, seed: int = 1) -> DataFrame:
@@ -29,9 +30,10 @@ def ticker_themes(posts: DataFrame, topics: int = 8, seed: int = 1) -> DataFrame
     corpus, size = materialize_and_measure(posts.select("tickers", "terms", "compound"), posts=F.count("*"))
     vocabulary = _model_terms(corpus, size["posts"])
     if not vocabulary:
-        return posts.sparkSession.createDataFrame([], THEME_SCHEMA)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(corpus)
-    rate = min(1.0, _POSTS_PER_UPDATE / size["posts"])
+        return empty_frame(posts.sparkSession, THEMES)
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(with_all_cores(corpus))
+    # The updates cover the corpus once, or several times over if it is small.
+    rate = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / size["posts"]))
     model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0).fit(counted)
     leading_terms = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_KEYWORDS].T
     keywords = F.lit([" ".join(vocabulary[term] for term in terms) for terms in leading_terms])

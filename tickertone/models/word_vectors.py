@@ -76,8 +76,8 @@ def nearest_words(vectors: DataFrame, limit: int = 5, block_words: int = 4096) -
         similarity = cosines[rows, columns].astype("float64").clip(-1, 1)
         return pa.table({"word": words["word"].take(rows), "neighbour": others["word"].take(columns), "similarity": similarity})
 
-    words = stored.select("*", own.alias("row"), every.alias("column")).groupBy("row", "column")
-    others = stored.select("*", every.alias("row"), own.alias("column")).groupBy("row", "column")
+    words = stored.select("*", own, every).toDF("word", "vector", "row", "column").groupBy("row", "column")
+    others = stored.select("*", every, own).toDF("word", "vector", "row", "column").groupBy("row", "column")
     best = words.cogroup(others).applyInArrow(best_in_tile, "word string, neighbour string, similarity double")
     ranked = top_per_group(best.where("word <> neighbour"), ["word"], [F.desc("similarity"), "neighbour"], limit)
     return ranked.select("word", "rank", "neighbour", "similarity")

@@ -1,11 +1,14 @@
 """Families of tickers: the connected parts of the network of strong links."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.comentions import Circles, recurring_pairs
 from tickertone.operators.joins import salted_join
-from tickertone.session import materialize
+from tickertone.session import materialize, materialize_and_measure
+
+EDGES_PER_BLOCK = 200_000
 
 
 def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
@@ -22,17 +25,39 @@ def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
     return salted_join(families, sizes, ["group_ticker"], spread_by="ticker").select("ticker", "group_ticker", "group_size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """From edges with ``node`` > ``other``, edges from every node straight to the least node connected to it.
 
-    This alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of passes grows with
-    the logarithm of a chain's length and not with the length.
+    Blocks of edges are first contracted each on its own. What still spans blocks is joined by the large-star and
+    small-star steps of Kiveris et al. (2014), whose number grows only with the logarithm of a chain's length.
     """
-    edges = materialize(edges)
-    while True:
+    edges, graph = materialize_and_measure(edges, size=F.count("*"))
+    edges = materialize(_contract_blocks(edges, graph["size"] // edges_per_block + 1))
+    while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            return edges
+    return edges
+
+
+def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
+    """Replace each block's edges with stars that connect the same nodes."""
+
+    def contract(block: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(node: str) -> str:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for ends in zip(block["node"].to_pylist(), block["other"].to_pylist()):
+            lesser, greater = sorted(map(root, ends))
+            if lesser != greater:
+                parents[greater] = lesser
+        return pa.table({"node": list(parents), "other": [root(node) for node in parents]})
+
+    by_block = edges.withColumn("block", F.pmod(F.hash("node", "other"), F.lit(blocks))).groupBy("block")
+    return by_block.applyInArrow(contract, "node string, other string")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

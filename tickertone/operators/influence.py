@@ -1,84 +1,127 @@
 """Weighted PageRank over the network of tickers that share posts.
 
+The ranks are the normalised solution of ``rank = 1 + damping * inflow``. Tickers are hashed into blocks of bounded
+size. In each pass Spark sums what flows between blocks, and then every block settles its own links in a task of its
+own (block Jacobi iteration), so only flow between blocks costs further passes.
+
 A wide circle is not expanded into links. It acts as a hub: each member receives what all members send, less its own.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.comentions import Circles, narrow_pairs
 from tickertone.operators.joins import join_by_size, salted_join
+from tickertone.operators.posts import union_batches
 from tickertone.session import materialize, materialize_and_measure
 
-_STEPS_PER_CHECK = 10
+LINKS_PER_BLOCK = 500_000
 
+_FLOW = "posts * rank / strength AS flow"
 
-def ticker_influence(circles: Circles, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Every ticker's number of ``neighbours`` and its PageRank, ``influence``.
 
-    The ranks are the normalised solution of ``rank = 1 + damping * inflow``. As links go both ways, that can be solved
-    with momentum (second-order Richardson iteration) in about a quarter of the steps of power iteration.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    members = circles.table.select(F.explode("tickers").alias("ticker"), "posts", F.array_size("tickers").alias("width"))
-    tickers, graph = materialize_and_measure(
-        members.groupBy("ticker").agg(F.sum(F.col("posts") * (F.col("width") - 1)).alias("strength")), size=F.count("*")
-    )
-    both_ways = narrow_pairs(circles).selectExpr("stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker, target)", "posts")
-    # A link without weight from each ticker to itself carries its state through a step.
-    loops = tickers.selectExpr("ticker", "ticker AS target", "0L AS posts")
-    links = materialize(both_ways.unionByName(loops).groupBy("ticker", "target").agg(F.sum("posts").alias("posts")))
-    hubs = materialize(circles.wide_members()) if circles.any_wide else None
+def ticker_influence(
+    circles: Circles, damping: float = 0.85, tolerance: float = 1e-10, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
+    """Every ticker's number of ``neighbours`` and its PageRank, ``influence``."""
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    links, graph = materialize_and_measure(_links(circles), size=F.count("*"))
+    blocks = max(1, math.ceil(graph["size"] / links_per_block))
+    # Links go both ways, so the iteration has real eigenvalues and this momentum saves three passes in four.
+    momentum = 2 / (1 + math.sqrt(1 - damping**2)) if blocks > 1 else 1.0
 
-    state = tickers.selectExpr("ticker", "strength", "1D AS rank", "1D AS previous")
+    tickers = links.groupBy("ticker").agg(F.sum(F.col("posts") * F.col("reach")).alias("strength"))
+    state = materialize(tickers.selectExpr("*", "1D AS rank", "1D AS previous", "0D AS inflow"))
     while True:
-        # A step through hubs reads the state three times, so there the lineage is cut after each one.
-        for _ in range(_STEPS_PER_CHECK if hubs is None else 1):
-            state = _step(state, links, hubs, graph["size"], damping)
-        change = F.max(F.abs(F.col("rank") - F.col("previous")) / F.greatest("rank", F.lit(1.0)))
-        state, progress = materialize_and_measure(state, change=change, total=F.sum("rank"))
-        if (progress["change"] or 0.0) <= tolerance:
+        moved = _settle_blocks(state, links, blocks, damping, tolerance).selectExpr(
+            "ticker", "strength", f"previous + {momentum}D * (settled - previous) AS rank", "rank AS previous"
+        )
+        change = F.expr("coalesce(max(abs(rank - previous) / greatest(rank, 1D)), 0D)")
+        state, found = materialize_and_measure(moved, change=change, total=F.sum("rank"), size=F.count("*"))
+        if blocks == 1 or found["change"] <= tolerance:
             break
-    influence = (F.col("rank") / F.lit(progress["total"]).cast("double")).alias("influence")
-    return state.join(_neighbour_counts(tickers, links, hubs), "ticker").select("ticker", "neighbours", influence)
+        state = state.join(_inflow_from_other_blocks(state, found["size"], links, blocks), "ticker", "left").fillna(0)
 
+    influence = (F.col("rank") / (found["total"] or 1.0)).alias("influence")
+    return state.join(_neighbour_counts(links, circles.any_wide), "ticker").select("ticker", "neighbours", influence)
 
-def _step(state: DataFrame, links: DataFrame, hubs: DataFrame | None, size: int, damping: float) -> DataFrame:
-    sent = "posts * rank / greatest(strength, 1) AS flow"
-    flows = join_by_size(links, state, size, ["ticker"], spread_by="target").selectExpr(
-        "target", sent, *(f"IF(ticker = target, {name}, NULL) AS {name}" for name in ("strength", "rank", "previous"))
-    )
-    if hubs is not None:
-        into_hubs = join_by_size(hubs, state, size, ["ticker"], spread_by="circle").selectExpr("circle", "ticker", sent)
-        pooled = into_hubs.groupBy("circle").agg(F.sum("flow").alias("pooled"))
-        returned = salted_join(into_hubs, pooled, ["circle"], spread_by="ticker")
-        flows = flows.unionByName(returned.selectExpr("ticker AS target", "pooled - flow AS flow"), allowMissingColumns=True)
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    return flows.groupBy(F.col("target").alias("ticker")).agg(
-        F.expr("max(strength) AS strength"),
-        F.expr(f"max(previous) + {momentum}D * (1 + {damping}D * sum(flow) - max(previous)) AS rank"),
-        F.expr("max(rank) AS previous"),
+
+def _links(circles: Circles) -> DataFrame:
+    """Links from ``ticker`` to ``target`` that ``reach`` one ticker, and rows from a ticker to itself.
+
+    Those are either its membership in a ``hub``, which reaches all other members, or the row that every ticker has
+    so that unlinked ones are not lost.
+    """
+    pairs = narrow_pairs(circles).groupBy("ticker_a", "ticker_b").agg(F.sum("posts").alias("posts"))
+    return union_batches(
+        pairs.selectExpr("stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker, target)", "posts", "1 AS reach"),
+        circles.ticker_posts().selectExpr("ticker", "ticker AS target", "0L AS posts", "0 AS reach"),
+        circles.wide_members().selectExpr(
+            "ticker", "ticker AS target", "posts", "circle.width - 1 AS reach", "circle.digest AS hub"
+        ),
     )
 
 
-def _neighbour_counts(tickers: DataFrame, links: DataFrame, hubs: DataFrame | None) -> DataFrame:
+def _block_of(ticker: str, blocks: int) -> Column:
+    return F.pmod(F.hash(ticker), F.lit(blocks))
+
+
+def _settle_blocks(state: DataFrame, links: DataFrame, blocks: int, damping: float, tolerance: float) -> DataFrame:
+    """Add the ``settled`` rank: the one that a ticker would reach if the inflow from other blocks stayed as it is."""
+    sweeps = math.ceil(math.log(tolerance / 1000) / math.log(damping))
+
+    def settle(tickers: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(tickers["ticker"])
+        source, target = index.get_indexer(inner["ticker"]), index.get_indexer(inner["target"])
+        share = inner["posts"].to_numpy() / np.maximum(tickers["strength"].to_numpy()[source], 1)
+        hub = pd.factorize(inner["hub"])[0] + 1
+        rank, inflow = tickers["rank"].to_numpy(), tickers["inflow"].to_numpy()
+        for _ in range(sweeps):
+            sent = share * rank[source]
+            received = np.where(hub > 0, np.bincount(hub, sent)[hub] - sent, sent)
+            rank = 1 + damping * (inflow + np.bincount(target, received, len(index)))
+        return tickers.assign(settled=rank)
+
+    schema = "ticker string, strength long, rank double, previous double, inflow double, settled double"
+    inner = links.withColumn("block", _block_of("ticker", blocks)).where(F.col("block") == _block_of("target", blocks))
+    by_block = state.withColumn("block", _block_of("ticker", blocks)).groupBy("block")
+    return by_block.cogroup(inner.groupBy("block")).applyInPandas(settle, f"{schema}, block int")
+
+
+def _inflow_from_other_blocks(state: DataFrame, size: int, links: DataFrame, blocks: int) -> DataFrame:
+    crossing = links.where(_block_of("ticker", blocks) != _block_of("target", blocks))
+    direct = join_by_size(crossing, state, size, ["ticker"], spread_by="target").selectExpr("target", _FLOW)
+
+    members = links.where(F.col("hub").isNotNull()).withColumn("block", _block_of("ticker", blocks))
+    sent = join_by_size(members, state, size, ["ticker"], spread_by="hub").selectExpr("hub", "block", _FLOW)
+    pooled = sent.groupBy("hub", "block").agg(F.sum("flow").alias("own"))
+    foreign = pooled.withColumn("flow", F.sum("own").over(Window.partitionBy("hub")) - F.col("own"))
+    through_hubs = salted_join(members, foreign, ["hub", "block"], spread_by="ticker").select("target", "flow")
+
+    return direct.unionByName(through_hubs).groupBy("target").agg(F.sum("flow")).toDF("ticker", "inflow")
+
+
+def _neighbour_counts(links: DataFrame, any_hubs: bool) -> DataFrame:
     """Count each ticker's distinct partners. A hub hands its members one bitmap of each other instead of pairs."""
-    if hubs is None:
-        return links.groupBy("ticker").agg((F.count("*") - 1).alias("neighbours"))
-    numbers = materialize(tickers.select(F.col("ticker").alias("target"), (F.monotonically_increasing_id() + 1).alias("number")))
+    if not any_hubs:
+        return links.groupBy("ticker").agg(F.sum("reach").alias("neighbours"))
+    numbers = materialize(links.select("target").distinct().withColumn("number", F.monotonically_increasing_id() + 1))
 
     def bitmaps(rows: DataFrame, owner: str) -> DataFrame:
-        buckets = rows.join(numbers, "target").groupBy(owner, F.bitmap_bucket_number("number").alias("bucket"))
+        numbered = salted_join(rows, numbers, ["target"], spread_by=owner)
+        buckets = numbered.groupBy(owner, F.bitmap_bucket_number("number").alias("bucket"))
         return buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
 
-    of_hubs = bitmaps(hubs.withColumnRenamed("ticker", "target"), "circle")
-    through_hubs = salted_join(hubs, of_hubs, ["circle"], spread_by="ticker").select("ticker", "bucket", "bitmap")
+    members = links.where(F.col("hub").isNotNull())
+    through_hubs = salted_join(members, bitmaps(members, "hub"), ["hub"], spread_by="ticker")
     return (
-        bitmaps(links, "ticker")
-        .unionByName(through_hubs)
+        bitmaps(links.where(F.col("hub").isNull()), "ticker")
+        .unionByName(through_hubs.select("ticker", "bucket", "bitmap"))
         .groupBy("ticker", "bucket")
         .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("reached"))
         .groupBy("ticker")

@@ -2,6 +2,7 @@
 
 from tickertone.plans.shared_sql import (
     BASE_FORMS,
+    CREATED,
     NORMALIZED,
     POSTS,
     SCORES,
@@ -83,3 +84,12 @@ judged AS (SELECT label, {tone("compound")} AS predicted FROM to_score JOIN scor
 SELECT given.name AS label, guessed.name AS predicted, count(*) FILTER (judged.predicted = guessed.name) AS posts,
        avg((judged.predicted = guessed.name)::INT) AS share
 FROM tones guessed, tones given LEFT JOIN judged ON judged.label = given.name GROUP BY given.name, guessed.name"""
+
+EXACT_WEEKLY_WORD_COUNTS = rf"""
+WITH {POSTS},
+words AS (
+    SELECT date_trunc('week', {CREATED})::DATE AS week_start,
+           lower(unnest(regexp_extract_all(concat_ws(' ', title, selftext), '\pL+'))) AS word
+    FROM posts)
+SELECT week_start, word, count(*) AS occurrences, sum(count(*)) OVER (PARTITION BY week_start) AS total
+FROM words WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY week_start, word"""

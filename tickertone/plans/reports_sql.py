@@ -99,3 +99,8 @@ slogans AS (
            count(*) / sum(count(*)) OVER (PARTITION BY ticker, post_date) AS day_share
     FROM current_posts GROUP BY 1, 2, 3)
 SELECT * FROM slogans WHERE authors >= 3 AND slogan <> ''"""
+
+EXACT_AUTHOR_REACH = """
+SELECT stock, week_start, count(DISTINCT author_name) AS authors
+FROM (SELECT *, date_trunc('week', created_utc)::DATE AS week_start FROM scored_posts WHERE author_name IS NOT NULL)
+GROUP BY GROUPING SETS ((stock, week_start), (stock))"""

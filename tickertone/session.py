@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +19,6 @@ _RUNTIME_DEFAULTS = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -53,6 +53,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tickertone/{label}-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder.
 
@@ -71,14 +76,10 @@ def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFr
     return stored, observation.get
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a block. Lost parts are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+def with_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a table that is scanned by fewer tasks than there are cores, ahead of work that is heavy per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickertone.session import is_single_process
+from tickertone.session import empty_frame, is_single_process
 
 SETTINGS_PREFIX = "spark.tickertone.jdbc."
 
@@ -66,18 +67,20 @@ class Database:
         or the new ones, and a failure leaves the old. ``rows`` must be distinct: a task that is lost after its
         insert runs again, and the move drops what it repeated.
         """
-        self._writer(rows.limit(0)).save(dbtable=_checked(table), mode="ignore")
-        target = self.read(table)
-        load_table = f"{table}_load_{uuid.uuid4().hex[:12]}"
-        self._writer(rows.limit(0)).save(dbtable=load_table)
+        self._writer(empty_frame(self.spark, rows.schema)).save(dbtable=_checked(table), mode="ignore")
+        target, load_table = self.read(table), f"{table}_load_{uuid.uuid4().hex[:12]}"
+        # The hash keeps apart rows that the database would take for equal, as many ignore padding or case.
+        load = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+        self._writer(empty_frame(self.spark, load.schema)).save(dbtable=load_table)
         try:
-            self._writer(rows).save(dbtable=load_table, mode="append")
+            self._writer(load).save(dbtable=load_table, mode="append")
             with self._connection() as connection:
                 into = ", ".join(_quoted(connection, _stored_name(name, target)) for name in rows.columns)
                 values = ", ".join(_quoted(connection, name) for name in rows.columns)
+                loaded = f"(SELECT DISTINCT * FROM {load_table}) loaded"
                 statement = connection.createStatement()
                 statement.execute(f"DELETE FROM {table}")
-                statement.execute(f"INSERT INTO {table} ({into}) SELECT DISTINCT {values} FROM {load_table}")
+                statement.execute(f"INSERT INTO {table} ({into}) SELECT {values} FROM {loaded}")
         finally:
             self.execute(f"DROP TABLE {load_table}")
 

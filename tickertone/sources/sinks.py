@@ -57,7 +57,7 @@ def merge_into(
     """Rewrite as ``merge(stored, rows)`` only those partitions that ``rows`` fall into.
 
     If ``rows`` can supersede stored rows in other partitions, ``displaced(stored)`` must find those. ``rows`` is read
-    more than once, so cache it if it is costly.
+    more than once, so materialize it if it is costly.
     """
     if not target.exists():
         target.replace(merge(rows.limit(0), rows), batches=batches)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.session import empty_frame
 from tickertone.sources.files import Folder
 
 _MANIFESTS = "_manifests"
@@ -40,6 +41,13 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, str] = field(default_factory=dict)
 
+    def holds(self, batches: Collection[str]) -> bool:
+        return bool(batches) and self.batches.keys() >= set(batches)
+
+    def plus(self, written: "_Manifest") -> "_Manifest":
+        schema = _widened(self.schema, written.schema) if self.folders else written.schema
+        return _Manifest(self.version, schema, self.folders + written.folders, self.batches | written.batches)
+
 
 class Table:
     """A stored table. Appends may overlap; a job that reads the table in order to rewrite it must run alone."""
@@ -66,7 +74,7 @@ class Table:
     def read(self, partitions: Collection | None = None, batch: str | None = None) -> DataFrame:
         """The rows as they were handed in: all, those of some ``partitions``, or those that a ``batch`` added."""
         manifest = self._manifest()
-        folders = manifest.folders if partitions is None else self._within(manifest.folders, partitions)
+        folders = self._within(manifest.folders, partitions)
         if batch is not None:
             folders = [folder for folder in folders if folder.startswith(manifest.batches[batch])]
         rows = self._load(manifest, folders)
@@ -74,16 +82,20 @@ class Table:
 
     def append(self, rows: DataFrame, batches: Collection[str] = ()) -> None:
         """Add rows, matching columns by name. If the named ``batches`` have already landed, nothing happens."""
-        if not batches or not self.batches().issuperset(batches):
-            self._write(rows, batches, keep=lambda folders: folders)
+        if not self._manifest().holds(batches):
+            written = self._write(rows, batches)
+            self._commit(lambda current: current if current.holds(batches) else current.plus(written))
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None, batches: Collection[str] = ()) -> None:
         """Put ``rows`` in place of the whole table or of some ``partitions``."""
+        written = self._write(rows, batches)
 
-        def untouched(folders: list[str]) -> list[str]:
-            return [] if partitions is None else sorted(set(folders) - set(self._within(folders, partitions)))
+        def replaced(current: _Manifest) -> _Manifest:
+            gone = set(self._within(current.folders, partitions))
+            current.folders = [folder for folder in current.folders if folder not in gone]
+            return current.plus(written)
 
-        self._write(rows, batches, keep=untouched)
+        self._commit(replaced)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
@@ -100,7 +112,8 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._manifest().folders}
         return sorted(f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used)
 
-    def _write(self, rows: DataFrame, batches: Collection[str], keep: Callable[[list[str]], list[str]]) -> None:
+    def _write(self, rows: DataFrame, batches: Collection[str]) -> _Manifest:
+        """Write to a new folder that no reader knows of yet."""
         name = f"{_WRITE}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
         if self.layout:
@@ -108,29 +121,22 @@ class Table:
             rows = rows.withColumn(column, F.expr(self.layout.expression))
             # Rebalancing gives each partition few files, and still splits a partition that is too large for one task.
             rows.hint("rebalance", column).write.partitionBy(column).parquet(target)
-            written = [f"{name}/{part}" for part in self._folder.names(f"data/{name}") if part.startswith(f"{column}=")]
+            folders = [f"{name}/{part}" for part in self._folder.names(f"data/{name}") if part.startswith(f"{column}=")]
         else:
             rows.write.parquet(target)
-            written = [name]
-
-        def with_new_rows(old: _Manifest) -> _Manifest:
-            kept = keep(old.folders)
-            schema = _widened(self._schema(old), rows.schema) if kept else rows.schema
-            landed = old.batches | dict.fromkeys(batches, name)
-            return _Manifest(schema=schema.jsonValue(), folders=kept + written, batches=landed)
-
-        self._commit(with_new_rows)
+            folders = [name]
+        return _Manifest(schema=rows.schema.jsonValue(), folders=folders, batches=dict.fromkeys(batches, name))
 
     def _commit(self, change: Callable[[_Manifest], _Manifest]) -> None:
         """Publish the next version. If another writer takes its number first, start over from that writer's."""
         with _COMMIT_LOCK:
             while True:
-                old = self._manifest()
-                new = change(old)
-                new.version = old.version + 1
-                if self._folder.create_text(f"{_MANIFESTS}/{new.version:010d}.json", json.dumps(asdict(new))):
+                current = self._manifest()
+                version = current.version + 1
+                text = json.dumps(asdict(change(current)) | {"version": version})
+                if self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", text):
                     return
-                if self._manifest().version == old.version:
+                if self._manifest().version < version:
                     raise OSError(f"cannot write a manifest under {self.path}")
 
     def _manifest(self) -> _Manifest:
@@ -145,20 +151,23 @@ class Table:
     def _load(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = self._schema(manifest)
         if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(item.dataType).alias(item.name) for item in schema])
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(StructType(schema.fields[:]).add(_WRITE, "string"))
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         return reader.option("basePath", f"{self.path}/data").parquet(*paths).drop(_WRITE)
 
-    def _within(self, folders: list[str], partitions: Collection) -> list[str]:
+    def _within(self, folders: list[str], partitions: Collection | None) -> list[str]:
+        if partitions is None:
+            return folders
         wanted = {f"{self.layout.column}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.partition("/")[2] in wanted]
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
+def _widened(stored: dict, incoming: dict) -> dict:
     """The stored columns followed by any new ones. A column may not change its type."""
-    types = {item.name: item.dataType.simpleString() for item in stored}
-    for item in incoming:
-        if types.get(item.name, item.dataType.simpleString()) != item.dataType.simpleString():
-            raise ValueError(f"column {item.name} is stored as {types[item.name]}, not {item.dataType.simpleString()}")
-    return StructType([*stored, *(item for item in incoming if item.name not in types)])
+    columns = {column.name: column for column in StructType.fromJson(stored).toNullable()}
+    for column in StructType.fromJson(incoming).toNullable():
+        known = columns.setdefault(column.name, column).dataType
+        if known != column.dataType:
+            raise ValueError(f"{column.name} is stored as {known.simpleString()}, not {column.dataType.simpleString()}")
+    return StructType(list(columns.values())).jsonValue()

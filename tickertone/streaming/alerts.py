@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.scores import mean_score, tone
 from tickertone.operators.groups import greatest_per_group, with_previous
+from tickertone.operators.joins import salted_join
 from tickertone.operators.posts import is_pinned
-from tickertone.session import cached
+from tickertone.session import materialize
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.runner import drain, read_inbox
@@ -58,16 +59,24 @@ def _track(
     def handle(rows: DataFrame, batch: str) -> None:
         if batch in last_seen.batches():
             return
-        with cached(summarize(rows)) as arrived:
-            known = last_seen.read() if last_seen.exists() else arrived.limit(0)
-            revisited = known.join(arrived.select(key).distinct(), key, "left_semi")
-            feed.append(find_changes(revisited.unionByName(arrived)), [batch])
-            last_seen.replace(greatest_per_group(known.unionByName(arrived), [key], [time]), batches=[batch])
+        if last_seen.exists():
+            known = last_seen.read()
+            timeline = known.unionByName(materialize(_newer_than(known, summarize(rows), key, time)))
+        else:
+            timeline = materialize(summarize(rows))
+        feed.append(find_changes(timeline), [batch])
+        last_seen.replace(greatest_per_group(timeline, [key], [time]), batches=[batch])
 
     drain(stream, warehouse, name, handle)
     return feed
 
 
+def _newer_than(known: DataFrame, arrived: DataFrame, key: str, time: str) -> DataFrame:
+    """Leave out rows that are delivered again or out of order: their key has been judged beyond them."""
+    compared = salted_join(arrived, known.select(key, F.col(time).alias("_judged")), [key], spread_by=time, how="left")
+    return compared.where(F.col("_judged").isNull() | (F.col(time) > F.col("_judged"))).drop("_judged")
+
+
 def _opinionated_runs(scored: DataFrame) -> DataFrame:
     posts = scored.groupBy("stock", "saved_dt_utc", "post_id").agg(F.max("compound").alias("compound"))
     runs = posts.groupBy("stock", "saved_dt_utc").agg(F.count("*").alias("posts"), mean_score("compound").alias("compound"))

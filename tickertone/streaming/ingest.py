@@ -10,14 +10,14 @@ from tickertone.operators.posts import drop_stickied, rejected_posts, stage_post
 from tickertone.operators.search import per_ticker, top_posts_per_ticker, watched_posts
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import cached, in_parallel
+from tickertone.session import empty_frame, in_parallel, materialize
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources import dumps
 from tickertone.sources.inputs import read_table
 from tickertone.sources.sinks import replace_where
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
-from tickertone.streaming.runner import drain, first_occurrences, read_inbox
+from tickertone.streaming.runner import drain, drain_updates, first_occurrences, read_inbox
 
 
 def monitor_incremental(
@@ -47,12 +47,12 @@ def monitor_incremental(
 
         mentions = per_ticker(watched_posts(fetches, tickers, per=["saved_dt_utc"]))
         newest = top_posts_per_ticker(mentions, "new", limit, per=["saved_dt_utc"])
-        with cached(drop_stickied(newest).select("ticker", *fetches.columns)) as found:
-            in_parallel(
-                spark,
-                lambda: store(enrich(stage_posts(found), words), history),
-                lambda: store(rejected_posts(found), warehouse.quarantine(UNUSABLE_POSTS)),
-            )
+        found = materialize(drop_stickied(newest).select("ticker", *fetches.columns))
+        in_parallel(
+            spark,
+            lambda: store(enrich(stage_posts(found), words), history),
+            lambda: store(rejected_posts(found), warehouse.quarantine(UNUSABLE_POSTS)),
+        )
 
     stream = read_inbox(spark, inbox, schemas.RAW_POSTS)
     words.load_during(lambda: drain(stream, warehouse, "monitor", run_dates))
@@ -76,5 +76,7 @@ def ingest_post_dumps(inbox: str, warehouse: Warehouse) -> Table:
             lambda: quarantine.append(dumps.bad_lines(rows), [batch]),
         )
 
-    drain(first_occurrences(fingerprinted, ["fingerprint"]).drop("fingerprint"), warehouse, "post_dumps", store)
+    drain_updates(first_occurrences(fingerprinted, ["fingerprint"]).drop("fingerprint"), warehouse, "post_dumps", store)
+    if not posts.exists():
+        store(empty_frame(warehouse.spark, records.schema), "nothing-landed")
     return posts

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.session import apply_defaults, cached
+from tickertone.session import apply_defaults, materialize
 from tickertone.sources.warehouse import Warehouse
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 # State that never expires must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,26 +41,27 @@ def first_occurrences(stream: DataFrame, keys: list[str] | None = None) -> DataF
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(keys or stream.columns)
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
     """Pass what has arrived to ``handle(rows, batch)``, and return when nothing is left.
 
     After a failure the last batch comes again under the same name, so ``handle`` must be safe to repeat.
     """
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Computing the batch exactly once and in full is what commits the state of the operators before it.
-            rows.count()
-            handle(rows, f"{name}-{number}")
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
     with _settings_unless_set(stream.sparkSession, _STATE_DEFAULTS):
-        query = writer.start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
+        query = writer.trigger(availableNow=True).start(
+            outputMode=mode, checkpointLocation=warehouse.path(f"checkpoints/{name}")
+        )
     query.awaitTermination()
 
 
+def drain_updates(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+    """Like :func:`drain` for a stream with state, passing on the rows that each batch added or changed.
+
+    They are written out first, because every further action on them would run the stateful operators again.
+    """
+    drain(stream, warehouse, name, lambda rows, batch: handle(materialize(rows), batch), mode="update")
+
+
 @contextmanager
 def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""

@@ -21,7 +21,7 @@ from tickertone.operators.search import filter_self_posts, join_watchlist_posts
 from tickertone.sources.sinks import merge_into, upsert
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse, by_month_of
-from tickertone.streaming.runner import drain, first_occurrences, read_inbox
+from tickertone.streaming.runner import drain_updates, first_occurrences, read_inbox
 
 # The longest silence within a burst. It divides a day, so no slot of this length spans two months.
 BURST_GAP_MINUTES = 30
@@ -32,7 +32,7 @@ def track_daily_sentiment(inbox: str, warehouse: Warehouse) -> Table:
     table = warehouse.table("live_sentiment", by_month_of("post_date"))
     scored = with_ticker_day(read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS))
     daily = _daily_totals(scored, ENGAGEMENT, POLARITY)
-    drain(daily, warehouse, "daily_sentiment", lambda changed, _: upsert(table, changed, TICKER_DAY), "update")
+    drain_updates(daily, warehouse, "daily_sentiment", lambda changed, _: upsert(table, changed, TICKER_DAY))
     return table
 
 
@@ -49,7 +49,7 @@ def track_sliding_mentions(
         .select("ticker", "id", F.col("window.start").alias("window_start"))
     )
     counts = first_occurrences(windowed).groupBy(keys).agg(F.count("*").alias("posts"))
-    drain(counts, warehouse, "sliding_mentions", lambda changed, _: upsert(table, changed, keys), "update")
+    drain_updates(counts, warehouse, "sliding_mentions", lambda changed, _: upsert(table, changed, keys))
     return table
 
 
@@ -60,7 +60,7 @@ def track_activity_slots(inbox: str, warehouse: Warehouse) -> Table:
     slots = first_occurrences(posts).groupBy("stock", time_slot("created_utc", BURST_GAP_MINUTES).alias("slot")).agg(
         F.min("created_utc").alias("first_post"), F.max("created_utc").alias("last_post"), F.count("*").alias("posts")
     )
-    drain(slots, warehouse, "activity_slots", lambda changed, _: upsert(table, changed, ["stock", "slot"]), "update")
+    drain_updates(slots, warehouse, "activity_slots", lambda changed, _: upsert(table, changed, ["stock", "slot"]))
     return table
 
 
@@ -100,7 +100,7 @@ def track_ticker_board(post_inbox: str, price_inbox: str, warehouse: Warehouse)
         return stored.unionByName(changed).groupBy("ticker").agg(F.max("talk").alias("talk"), F.max("quote").alias("quote"))
 
     changes = union_batches(talk, quotes)
-    drain(changes, warehouse, "ticker_board", lambda changed, _: merge_into(board, changed, latest), "update")
+    drain_updates(changes, warehouse, "ticker_board", lambda changed, _: merge_into(board, changed, latest))
     return board
 
 
