@@ -17,7 +17,8 @@ _PIECES = [
     *TICKERS,
     *"ZORV ZORV $zorv Zorv's ZORVX ZOZORVRV qrs.b QRS.BX QRS.B_ $QRS.B$Y soon éco $NEW $new.a $40 $TOOLONG".split(),
     *"good GOOD good! (great) love gains :) bad BAD terrible hate very really slightly not never but BUT".split(),
-    *"isn't ISN'T shouldn't've it’s we'll_ bought Shares theirs monday leaves the a I Q2 2x ?? ! !!!!! ???? ...".split(),
+    *"isn't ISN'T shouldn't've it’s we'll_ bought Shares theirs monday leaves".split(),
+    *"the a I Q2 2x ?? ! !!!!! ???? ...".split(),
     *"https://example.com/ZORV seehttp://example.com HTTP://LOUD http:// café café акции 주식 🚀 🚀🚀 𝐀𝐁1".split(),
     "Acme Tools",
     "acme",
@@ -52,7 +53,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             {"kind": "negator", "word": "really", "weight": -0.5},
         ],
         stop_words=[*STOP_WORDS, *STOP_WORDS[:2], {"word": "Tools"}],
-        lemmas=[*LEMMAS, *({"word": "leaves", "lemma": lemma} for lemma in ("leave", "leaf")), {"word": "theirs", "lemma": "they"}],
+        lemmas=[
+            *LEMMAS,
+            *({"word": "leaves", "lemma": lemma} for lemma in ("leave", "leaf")),
+            {"word": "theirs", "lemma": "they"},
+        ],
     )
 
 
@@ -75,7 +80,10 @@ def _raw_posts(dice: random.Random) -> list[dict]:
                 created=str(NOW - timedelta(seconds=_mostly(dice, age, *_AGES))),
                 fetched=str(at("2024-02-28") + timedelta(hours=hour, microseconds=dice.choice([0, 0, 120_000]))),
                 selftext=_mostly(dice, _text(dice, 25), None, "[removed]", "[deleted]"),
-                **{name: _mostly(dice, dice.randint(0, 3), None, -4, 2**31, 2**31 - 1, -(2**31) - 1) for name in ("ups", "downs", "num_comments")},
+                **{
+                    name: _mostly(dice, dice.randint(0, 3), None, -4, 2**31, 2**31 - 1, -(2**31) - 1)
+                    for name in ("ups", "downs", "num_comments")
+                },
                 subreddit=_mostly(dice, {"display_name": "stocks"}, None, {"display_name": None}),
                 author=_mostly(dice, {"name": dice.choice("abc")}, None, {"name": None}),
                 stickied=_mostly(dice, False, True, None),
@@ -115,7 +123,10 @@ def _series(dice: random.Random) -> list[dict]:
     holiday = dice.randrange(1, 22)
     entries = []
     for day in (day for day in days if day.weekday() < 5 and not holiday <= day.day < holiday + 6):
-        fields = {name: dice.choice(["None", "NaN", "1,204.50", None, " 1", "1\n", "1.", "0", "-0.5", "3000000000.9"]) for name in dice.sample(list(PRICE_LABELS), _mostly(dice, 0, 1))}
+        fields = {
+            name: dice.choice(["None", "NaN", "1,204.50", None, " 1", "1\n", "1.", "0", "-0.5", "3000000000.9"])
+            for name in dice.sample(list(PRICE_LABELS), _mostly(dice, 0, 1))
+        }
         spelled = _mostly(dice, str(day), None, "2023-02-30", f"{day} 16:00", "2023-1-05", "2023-11-01")
         entries.append(entry(spelled, dice.choice(["10", "10.00", f"{dice.uniform(9, 11):.2f}"]), **fields))
     return entries[::-1]
@@ -130,7 +141,15 @@ def _raw_prices(dice: random.Random) -> list[dict]:
 
 
 def _watchlist() -> list[dict]:
-    extras = [(" acme ", "Acme Tools"), ("ACME", "acme"), ("Y", "ACME, tools"), ("NONE", "?!"), ("MUTE", ""), ("  ", "Tools"), (None, "Tools")]
+    extras = [
+        (" acme ", "Acme Tools"),
+        ("ACME", "acme"),
+        ("Y", "ACME, tools"),
+        ("NONE", "?!"),
+        ("MUTE", ""),
+        ("  ", "Tools"),
+        (None, "Tools"),
+    ]
     return [{"ticker": ticker, "name": name} for ticker, name in [*((ticker, None) for ticker in TICKERS), *extras]]
 
 
@@ -149,38 +168,78 @@ def _search_requests(dice: random.Random) -> list[dict]:
 
 
 def _post_lines(dice: random.Random) -> list[str]:
-    wrong = [{"id": 5}, {"id": None}, {"created_utc": "1"}, {"title": 1}, {"ups": 1.5}, {"ups": "1"}, {"stickied": 0}, {"author": "x"}, {"subreddit": []}]
+    wrong = [
+        {"id": 5},
+        {"id": None},
+        {"created_utc": "1"},
+        {"title": 1},
+        {"ups": 1.5},
+        {"ups": "1"},
+        {"stickied": 0},
+        {"author": "x"},
+        {"subreddit": []},
+    ]
     lines = []
     for number in range(150):
         record = fetch(f"d{number % 60}", dice.choice([None, "", _text(dice, 3)]), flair={"tags": [1]})
         record = dict(dice.sample(list(record.items()), len(record))) | dice.choice([{}, {}, {}, dice.choice(wrong)])
         dropped = ("fetched_at", _mostly(dice, None, *record))
-        lines.append(json.dumps({name: value for name, value in record.items() if name not in dropped}, ensure_ascii=number % 2 == 0))
+        lines.append(
+            json.dumps(
+                {name: value for name, value in record.items() if name not in dropped}, ensure_ascii=number % 2 == 0
+            )
+        )
     return lines
 
 
 def _price_lines(dice: random.Random) -> list[str]:
     def days() -> dict:
-        return {day["trade_date"] or "": {label: day[name] for name, label in PRICE_LABELS.items()} for day in _series(dice)[:12]}
+        return {
+            day["trade_date"] or "": {label: day[name] for name, label in PRICE_LABELS.items()}
+            for day in _series(dice)[:12]
+        }
 
     records = [{"symbol": symbol, "series": days()} for symbol in ("ACME", " acme", "ZORV", 5, None)]
-    return [json.dumps(record) for record in [*records, {"symbol": "A", "series": {}}, {"symbol": "B", "series": []}, {"symbol": "C"}]]
+    return [
+        json.dumps(record)
+        for record in [*records, {"symbol": "A", "series": {}}, {"symbol": "B", "series": []}, {"symbol": "C"}]
+    ]
 
 
 def _dump_lines(dice: random.Random, lines: list[str]) -> list[dict]:
     whole = lines[0]
-    damaged = [None, "", " \t", "[]", "null", "<html>", "{}", whole[:-1], f"[{whole}]", f"{whole} x", f"{whole},{whole}", f"{whole}]}}"]
+    damaged = [
+        None,
+        "",
+        " \t",
+        "[]",
+        "null",
+        "<html>",
+        "{}",
+        whole[:-1],
+        f"[{whole}]",
+        f"{whole} x",
+        f"{whole},{whole}",
+        f"{whole}]}}",
+    ]
     files = ["a.jsonl", "007", "b c+d%20=.jsonl", "_late.jsonl"]
     rows = []
     for number, line in enumerate([*lines, *lines[:3], f" {whole} ", *damaged]):
         place = dice.randrange(len(files))
-        rows.append({"line_id": number, "file_name": files[place], "landed_at": NOW - timedelta(days=place), "line": line})
+        rows.append(
+            {"line_id": number, "file_name": files[place], "landed_at": NOW - timedelta(days=place), "line": line}
+        )
     return rows
 
 
 def _post_labels(dice: random.Random) -> list[dict]:
     labels = ["negative", "neutral", "positive", "positive", "unsure", "Positive", None]
     return [
-        {"label_id": number, "post_id": f"p{dice.randrange(500)}", "label": dice.choice(labels), "labelled_at": NOW + timedelta(days=dice.randrange(2))}
+        {
+            "label_id": number,
+            "post_id": f"p{dice.randrange(500)}",
+            "label": dice.choice(labels),
+            "labelled_at": NOW + timedelta(days=dice.randrange(2)),
+        }
         for number in range(600)
     ]

@@ -15,7 +15,9 @@ from tickertone.sources.inputs import INPUT_SCHEMAS, input_path
 
 NOW = datetime(2024, 4, 1)
 
-VALENCES = {"good": 2.0, "great": 3.0, "love": 3.0, "gains": 1.5, ":)": 2.0, "bad": -2.5, "terrible": -3.0, "hate": -2.5}
+VALENCES = {
+    "good": 2.0, "great": 3.0, "love": 3.0, "gains": 1.5, ":)": 2.0, "bad": -2.5, "terrible": -3.0, "hate": -2.5
+}
 BOOSTERS = {"very": 0.293, "really": 0.293, "slightly": -0.293}
 NEGATORS = {"not": -0.74, "never": -0.74}
 LEXICON = [
@@ -26,7 +28,9 @@ LEXICON = [
 STOP_WORDS = [{"word": word} for word in "a and are but i is it my not of on really the to very was".split()]
 LEMMAS = [
     {"word": word, "lemma": lemma}
-    for word, lemma in {"bought": "buy", "gains": "gain", "shares": "share", "theirs": "-PRON-", "monday": "Monday"}.items()
+    for word, lemma in {
+        "bought": "buy", "gains": "gain", "shares": "share", "theirs": "-PRON-", "monday": "Monday"
+    }.items()
 ]
 
 
@@ -34,7 +38,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def fetch(post_id: str, title: str | None = "ACME is good", created: str = "2024-03-01", fetched: str = "2024-03-30", **fields) -> dict:
+def fetch(
+    post_id: str, title: str | None = "ACME is good", created: str = "2024-03-01", fetched: str = "2024-03-30", **fields
+) -> dict:
     """A row of ``raw_posts``."""
     return {
         "id": post_id,
@@ -78,7 +84,9 @@ def scored(post_id: str, stock: str = "ACME", created: str = "2023-12-01", saved
 def entry(trade_date: str | None, price: str = "10", **fields) -> dict:
     """One day of a price answer."""
     prices = dict.fromkeys(("open", "high", "low", "close", "adjusted_close"), price)
-    return {"trade_date": trade_date, **prices, "volume": "100", "dividend_amount": "0", "split_coefficient": "1"} | fields
+    return {
+        "trade_date": trade_date, **prices, "volume": "100", "dividend_amount": "0", "split_coefficient": "1"
+    } | fields
 
 
 def answer(response_id: int, series: list | None, symbol: str = "ACME", fetched: str = "2024-03-31") -> dict:
@@ -100,7 +108,9 @@ def watching(spark: SparkSession, *tickers: str | None) -> DataFrame:
 
 
 def small_words(spark: SparkSession) -> Words:
-    return Words.from_tables(frame(spark, "lexicon", LEXICON), frame(spark, "stop_words", STOP_WORDS), frame(spark, "lemmas", LEMMAS))
+    return Words.from_tables(
+        frame(spark, "lexicon", LEXICON), frame(spark, "stop_words", STOP_WORDS), frame(spark, "lemmas", LEMMAS)
+    )
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

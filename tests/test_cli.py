@@ -16,7 +16,8 @@ def test_a_search_runs_from_the_command_line(spark, sample_dir, tmp_path):
 
 
 def test_the_run_time_defaults_to_now():
-    assert datetime.now(UTC) - build_parser().parse_args(["monitor_watchlist", "inputs"]).run_time < timedelta(minutes=1)
+    run_time = build_parser().parse_args(["monitor_watchlist", "inputs"]).run_time
+    assert datetime.now(UTC) - run_time < timedelta(minutes=1)
 
 
 def test_help_lists_the_plans(capsys):

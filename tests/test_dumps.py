@@ -59,7 +59,9 @@ def test_price_loads_append_once_and_quarantine_lines_and_entries(tmp_path, ware
     day = {label: entry(None)[name] for name, label in PRICE_LABELS.items()}
     series = {"2024-01-02": day, "2024-02-30": day, "2024-01-03": day | {"1. open": 10}, "2024-01-04": None}
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "prices.jsonl").write_text(json.dumps({"symbol": "ACME", "series": series}) + '\n{"notice": 1}')
+    (tmp_path / "inbox" / "prices.jsonl").write_text(
+        json.dumps({"symbol": "ACME", "series": series}) + '\n{"notice": 1}'
+    )
     for load in ("first", "first", "second"):
         assert load_price_dumps(str(tmp_path / "inbox"), warehouse, load).count() == 1
     assert warehouse.prices.read().count() == 2

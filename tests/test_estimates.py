@@ -12,7 +12,9 @@ from tickertone.sources.inputs import read_input
 def test_author_reach(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
         exact = {(stock, week): authors for stock, week, authors in sql_rows(data_dir, EXACT_AUTHOR_REACH)}
-        estimated = {(stock, week): authors for stock, week, authors in reports.approx_author_reach(spark, data_dir).collect()}
+        estimated = {
+            (stock, week): authors for stock, week, authors in reports.approx_author_reach(spark, data_dir).collect()
+        }
         assert estimated.keys() == exact.keys()
         assert all(abs(estimated[key] - authors) <= 0.03 * authors for key, authors in exact.items())
 
@@ -22,7 +24,9 @@ def test_score_quantiles(spark, sample_dir):
     for row in read_input(spark, sample_dir, "scored_posts").select("stock", "compound", "upvote").collect():
         history[row.stock].append(row)
     estimates = reports.approx_score_quantiles(spark, sample_dir)
-    assert dict(estimates.select("stock", "row_count").collect()) == {stock: len(rows) for stock, rows in history.items()}
+    assert dict(estimates.select("stock", "row_count").collect()) == {
+        stock: len(rows) for stock, rows in history.items()
+    }
     for estimate in estimates.collect():
         for name in estimates.columns[2:]:
             measure, percent = name.split("_p")
@@ -34,8 +38,13 @@ def test_score_quantiles(spark, sample_dir):
 
 
 def test_frequent_words(spark, sample_dir):
-    exact = {(week, word): (count, total) for week, word, count, total in sql_rows(sample_dir, EXACT_WEEKLY_WORD_COUNTS)}
-    reported = {(week, word): (count, total) for week, word, count, total in language.approx_frequent_words(spark, sample_dir).collect()}
+    exact = {
+        (week, word): (count, total) for week, word, count, total in sql_rows(sample_dir, EXACT_WEEKLY_WORD_COUNTS)
+    }
+    reported = {
+        (week, word): (count, total)
+        for week, word, count, total in language.approx_frequent_words(spark, sample_dir).collect()
+    }
     assert reported.keys() >= {key for key, (count, total) in exact.items() if count >= 0.005 * total}
     for key, (estimate, total) in reported.items():
         count, exact_total = exact[key]

@@ -60,7 +60,15 @@ def test_price_windows_reuse_one_partitioning(spark, sample_dir, plan_of):
     assert shuffles(plan_of(markets.price_returns(spark, sample_dir))) == answers_and_watchlist
 
 
-@pytest.mark.parametrize("plan", [steps.join_watchlist_posts, searches.company_name_mentions, markets.author_track_record, markets.missing_trading_days])
+@pytest.mark.parametrize(
+    "plan",
+    [
+        steps.join_watchlist_posts,
+        searches.company_name_mentions,
+        markets.author_track_record,
+        markets.missing_trading_days,
+    ],
+)
 def test_joins_are_by_equality_and_nothing_is_broadcast_unchecked(spark, sample_dir, settings, plan_of, plan):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian", plan_of(plan(spark, sample_dir)))
@@ -76,16 +84,27 @@ def test_adaptive_execution_can_split_a_salted_join(spark, settings, plan_of):
         }
     )
     # Skew is judged by compressed size, so the ids are hashed.
-    facts = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id % 5000) AS key", "xxhash64(id) AS id")
-    joined = salted_join(facts, facts.groupBy("key").count(), ["key"], spread_by="id").groupBy("key").agg(F.max("id"), F.max("count"))
+    facts = spark.range(200_000, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, 0, id % 5000) AS key", "xxhash64(id) AS id"
+    )
+    joined = (
+        salted_join(facts, facts.groupBy("key").count(), ["key"], spread_by="id")
+        .groupBy("key")
+        .agg(F.max("id"), F.max("count"))
+    )
     assert len(joined.collect()) == 2501
     assert "skew=true" in plan_of(joined)
 
 
 def test_previous_rows_are_found_across_hours(spark):
     dice = random.Random(1)
-    times = {key: sorted(NOW + timedelta(minutes=minute) for minute in dice.sample(range(2000), size)) for key, size in (("hot", 300), ("sparse", 12), ("single", 1))}
-    rows = spark.createDataFrame([(key, time) for key in times for time in times[key]], "key string, time timestamp_ntz")
+    times = {
+        key: sorted(NOW + timedelta(minutes=minute) for minute in dice.sample(range(2000), size))
+        for key, size in (("hot", 300), ("sparse", 12), ("single", 1))
+    }
+    rows = spark.createDataFrame(
+        [(key, time) for key in times for time in times[key]], "key string, time timestamp_ntz"
+    )
     found = with_previous(rows, "key", "time", F.struct("time"), "before").select("key", "time", "before.time")
     assert_same_rows(found.collect(), [(key, *pair) for key, own in times.items() for pair in zip(own, [None, *own])])
 

@@ -36,7 +36,8 @@ def test_days_turn_at_midnight_utc(spark, seconds, day):
 @pytest.mark.parametrize("spelled", ["2024-03-10T02:30:00", "2024-03-10T02:30:00.120000", "1999-12-31T23:59:59.000001"])
 def test_times_survive_text_even_in_a_daylight_saving_gap(spark, spelled):
     parsed = times.parse_timestamp(F.lit(spelled))
-    assert value_of(spark, F.struct(parsed, times.format_timestamp(parsed))) == (datetime.fromisoformat(spelled), spelled)
+    assert value_of(spark, parsed) == datetime.fromisoformat(spelled)
+    assert value_of(spark, times.format_timestamp(parsed)) == spelled
 
 
 def test_elapsed_hours_ignore_daylight_saving(spark):

@@ -5,7 +5,20 @@ from itertools import permutations
 
 import pytest
 
-from tests.builders import NOW, answer, at, column, entry, failing, fetch, frame, scored, small_words, watching, write_tables
+from tests.builders import (
+    NOW,
+    answer,
+    at,
+    column,
+    entry,
+    failing,
+    fetch,
+    frame,
+    scored,
+    small_words,
+    watching,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 from tickertone.jobs import posts, prices, sentiment
 from tickertone.operators.quality import EmptyTableError
@@ -100,7 +113,8 @@ def test_clean_and_faulty_posts_together_are_the_input(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("latest_only", "expected"), [(False, (2, 30, 2, 6, 0.25, 0.375, 0.25)), (True, (2, 20, 1, 4, 0.375, 0.3125, 0.125))]
+    ("latest_only", "expected"),
+    [(False, (2, 30, 2, 6, 0.25, 0.375, 0.25)), (True, (2, 20, 1, 4, 0.375, 0.3125, 0.125))],
 )
 def test_a_refetched_post_in_the_rollup(spark, warehouse, latest_only, expected):
     rows = [
@@ -122,11 +136,17 @@ def test_the_rebuild_is_sorted_and_survives_a_failed_successor(spark, warehouse)
 
 def test_a_repeated_merge_equals_a_rebuild(spark, warehouse):
     earlier = [scored("a"), scored("b", created="2023-10-01")]
-    history = frame(spark, "scored_posts", [*earlier, scored("a", saved="2023-12-26"), scored("c", created="2022-01-01", saved="2023-12-26")])
+    history = frame(
+        spark,
+        "scored_posts",
+        [*earlier, scored("a", saved="2023-12-26"), scored("c", created="2022-01-01", saved="2023-12-26")],
+    )
     table = warehouse.table("merged", by_month_of("post_date"))
     table.replace(daily_sentiment(frame(spark, "scored_posts", earlier)))
     for _ in range(2):
-        assert sorted(column(sentiment.merge_sentiment(history, table, at("2023-12-25")), "change")) == ["inserted", "updated"]
+        assert sorted(
+            column(sentiment.merge_sentiment(history, table, at("2023-12-25")), "change")
+        ) == ["inserted", "updated"]
         assert_same_rows(table.read().collect(), daily_sentiment(history).collect())
 
 
@@ -144,8 +164,12 @@ def test_latest_posts_do_not_depend_on_the_order_of_batches(spark, warehouse):
 
 
 def test_a_price_refresh_reports_and_quarantines(spark, warehouse):
-    answers = frame(spark, "raw_prices", [answer(1, [entry("2024-01-03", volume="3000000000.9"), entry("2024-01-02", "None")])])
-    assert column(prices.refresh_prices(answers, watching(spark, "ACME", "MUTE"), warehouse), "volume") == [3_000_000_000]
+    answers = frame(
+        spark, "raw_prices", [answer(1, [entry("2024-01-03", volume="3000000000.9"), entry("2024-01-02", "None")])]
+    )
+    assert column(
+        prices.refresh_prices(answers, watching(spark, "ACME", "MUTE"), warehouse), "volume"
+    ) == [3_000_000_000]
     assert column(warehouse.quarantine("price_entries").read(), "problem") == ["bad_number"]
     assert column(warehouse.report("tickers_without_prices").read(), "ticker") == ["MUTE"]
     assert warehouse.report("price_coverage").read().collect() == [("ACME", 1, "2024-01-03", "2024-01-03")]

@@ -1,12 +1,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import LEMMAS, column, frame, small_words
+from tests.builders import LEMMAS, STOP_WORDS, column, frame, small_words
 from tests.comparing import assert_matches_sql
 from tickertone.operators import dictionary
-from tickertone.operators.normalize import normalize_text
+from tickertone.operators.normalize import filter_tokens, lemmatize_tokens, normalize_text, tokenize_text
 from tickertone.operators.sentiment import SCORES, ScoringRules, score_sentiment
-from tickertone.operators.words import default_stop_words, lemma_dictionary, stop_word_dictionary
+from tickertone.operators.words import (
+    default_stop_words,
+    lemma_dictionary,
+    normal_form_dictionary,
+    stop_word_dictionary,
+)
 from tickertone.plans import monitoring, monitoring_sql, searches, searches_sql
 
 SCORED_TITLES = {
@@ -44,9 +49,9 @@ def titles(spark, texts):
     return frame(spark, "raw_posts", [{"title": text} for text in texts]).select("title")
 
 
-def normalized(spark, texts, stop_words, lemmas):
+def normalized(spark, texts, normal_forms):
     rows = titles(spark, texts).withColumn("cleaned", F.col("title"))
-    return dict(normalize_text(rows, stop_words, lemmas, ["cleaned"]).collect())
+    return dict(normalize_text(rows, normal_forms, ["cleaned"]).collect())
 
 
 def test_scores_of_worked_examples(spark, words):
@@ -61,17 +66,24 @@ def test_scoring_rules_can_be_changed(spark, words):
 
 
 def test_normalising_of_worked_examples(spark, words):
-    assert normalized(spark, NORMALIZED_TEXTS, words.stop_words, words.lemmas) == NORMALIZED_TEXTS
+    assert normalized(spark, NORMALIZED_TEXTS, words.normal_forms) == NORMALIZED_TEXTS
+
+
+def test_the_three_steps_in_turn_equal_the_one(spark):
+    tokens = tokenize_text(titles(spark, NORMALIZED_TEXTS).withColumn("words", F.col("title")), "words")
+    kept = filter_tokens(tokens, "words", stop_word_dictionary(frame(spark, "stop_words", STOP_WORDS)))
+    lemmas = lemmatize_tokens(kept, "words", lemma_dictionary(frame(spark, "lemmas", LEMMAS)))
+    assert dict(lemmas.select("title", F.array_join("words", " ")).collect()) == NORMALIZED_TEXTS
 
 
-def test_the_default_stop_list_can_stand_in_for_a_table(spark, words):
-    stop_words = stop_word_dictionary(default_stop_words(spark))
-    assert normalized(spark, ["These are our shares"], stop_words, words.lemmas) == {"These are our shares": "share"}
+def test_the_default_stop_list_can_stand_in_for_a_table(spark):
+    normal_forms = normal_form_dictionary(default_stop_words(spark), frame(spark, "lemmas", LEMMAS))
+    assert normalized(spark, ["These are our shares"], normal_forms) == {"These are our shares": "share"}
 
 
 def test_a_very_long_text_is_read_to_its_end(spark, words):
     text = "the WORD " * 50_000 + "gains"
-    assert normalized(spark, [text], words.stop_words, words.lemmas)[text] == "word " * 50_000 + "gain"
+    assert normalized(spark, [text], words.normal_forms)[text] == "word " * 50_000 + "gain"
     assert column(score_sentiment(titles(spark, [text, "GOOD " * 50_000]), words.lexicon), "compound") == [0.3612, 1.0]
 
 

@@ -24,12 +24,16 @@ def test_the_title_classifier_beats_the_baseline_and_can_be_reused(spark, sample
     (report,) = warehouse.report("title_tone").read().collect()
     assert report.accuracy > report.baseline + 0.3
     titles = frame(spark, "raw_posts", [{"title": "this is terrible"}, {"title": "this is excellent"}])
-    assert column(title_tone.classify_titles(titles, NaiveBayesModel.load(report.model_path)), "predicted") == ["negative", "positive"]
+    saved = NaiveBayesModel.load(report.model_path)
+    assert column(title_tone.classify_titles(titles, saved), "predicted") == ["negative", "positive"]
 
 
 def test_the_title_classifier_copes_with_missing_tones_and_titles(spark):
-    model = title_tone.train_tone_model(spark.sql("VALUES ('superb', 'positive'), (NULL, 'positive') AS rows(title, label)"))
-    assert column(title_tone.classify_titles(spark.sql("VALUES ('superb'), (NULL) AS rows(title)"), model), "predicted") == ["positive"] * 2
+    model = title_tone.train_tone_model(
+        spark.sql("VALUES ('superb', 'positive'), (NULL, 'positive') AS rows(title, label)")
+    )
+    titles = spark.sql("VALUES ('superb'), (NULL) AS rows(title)")
+    assert column(title_tone.classify_titles(titles, model), "predicted") == ["positive"] * 2
 
 
 def test_next_day_direction_beats_chance_on_later_days(spark, sample_dir, warehouse):
@@ -48,7 +52,10 @@ def test_direction_features_do_not_look_ahead(spark, awkward_dir):
         {name: F.when(later, 0.5).otherwise(F.col(name)) for name in ("compound", "daily_return")}
         | {"next_return": -F.col("next_return"), "upvotes": F.lit(0)}
     )
-    before, after = (direction.direction_examples(rows).where(~later).select("ticker", "trade_date", "features").collect() for rows in (panel, altered))
+    before, after = (
+        direction.direction_examples(rows).where(~later).select("ticker", "trade_date", "features").collect()
+        for rows in (panel, altered)
+    )
     assert before and sorted(before) == sorted(after)
 
 
@@ -62,7 +69,9 @@ def test_segments_are_settled_and_tight(spark, sample_dir, warehouse):
     assert distances.min(axis=1).sum() <= 0.6 * points.size
 
 
-@pytest.mark.parametrize(("tones", "expected"), [([0.1] * 3, 1), ([0.1, 0.1, 0.9], 2), ([0.0] * 20 + [1e-4, 2e-4, 0.5, 1.0], 5)])
+@pytest.mark.parametrize(
+    ("tones", "expected"), [([0.1] * 3, 1), ([0.1, 0.1, 0.9], 2), ([0.0] * 20 + [1e-4, 2e-4, 0.5, 1.0], 5)]
+)
 def test_as_many_segments_as_there_are_different_profiles(spark, tones, expected):
     profiles = spark.createDataFrame([(1.0, tone, 0.3) for tone in tones], segments.FEATURES)
     assert len(set(column(segments.assign_segments(profiles), "segment"))) == expected
@@ -71,15 +80,27 @@ def test_as_many_segments_as_there_are_different_profiles(spark, tones, expected
 def test_word_weights_reach_the_least_loss(spark):
     dice = random.Random(1)
     vocabulary = ["up", "down", "moon", "crash", "hold", "Été"]
-    titles = [" ".join(["stock", *dice.choices(vocabulary, k=dice.randrange(4)), "rare" * (number < 5)]) for number in range(300)]
-    scores = np.array([round(0.4 * ("up" in title) - 0.5 * ("crash" in title) + dice.uniform(0, 0.2), 4) for title in titles])
+    titles = [
+        " ".join(["stock", *dice.choices(vocabulary, k=dice.randrange(4)), "rare" * (number < 5)])
+        for number in range(300)
+    ]
+    scores = np.array(
+        [round(0.4 * ("up" in title) - 0.5 * ("crash" in title) + dice.uniform(0, 0.2), 4) for title in titles]
+    )
     rows = [scored(str(number), title=title, compound=scores[number]) for number, title in enumerate(titles)]
     superseded = [scored("0", saved="2023-12-01", title="up", compound=-1.0)] * 30
     learned = word_weights.fit_word_weights(frame(spark, "scored_posts", rows + superseded)).collect()
 
-    design = np.array([[row.word in re.findall(r"\w+", title.lower()) for row in learned] for title in titles], dtype=float)
-    best = np.linalg.solve(design.T @ design / len(titles) + 0.001 * np.eye(len(learned)), design.T @ scores / len(titles))
-    least, reached = (((scores - design @ weights) ** 2).mean() + 0.001 * weights @ weights for weights in (best, np.array([row.weight for row in learned])))
+    design = np.array(
+        [[row.word in re.findall(r"\w+", title.lower()) for row in learned] for title in titles], dtype=float
+    )
+    best = np.linalg.solve(
+        design.T @ design / len(titles) + 0.001 * np.eye(len(learned)), design.T @ scores / len(titles)
+    )
+    least, reached = (
+        ((scores - design @ weights) ** 2).mean() + 0.001 * weights @ weights
+        for weights in (best, np.array([row.weight for row in learned]))
+    )
     assert {row.word for row in learned} == {"stock", *map(str.lower, vocabulary)}
     assert [row.posts for row in learned] == design.sum(axis=0).tolist()
     assert reached <= 1.002 * least
@@ -92,30 +113,51 @@ def test_valences_spread_the_same_without_broadcasts(spark, awkward_dir, monkeyp
 
 def test_planted_themes_are_found(spark):
     dice = random.Random(2)
-    themes = {"SHIP": ("port cargo vessel route dock crew hull tide".split(), 0.5), "CHIP": ("wafer fab node die chip mask etch gate".split(), -0.5)}
+    themes = {
+        "SHIP": ("port cargo vessel route dock crew hull tide".split(), 0.5),
+        "CHIP": ("wafer fab node die chip mask etch gate".split(), -0.5),
+    }
     rows = [([ticker], dice.sample(terms, 3), tone) for ticker, (terms, tone) in themes.items() for _ in range(150)]
-    posts = spark.createDataFrame([*rows, *[(["MUTE"], [], None)] * 200], "tickers array<string>, terms array<string>, compound double")
+    posts = spark.createDataFrame(
+        [*rows, *[(["MUTE"], [], None)] * 200], "tickers array<string>, terms array<string>, compound double"
+    )
     found = topics.ticker_themes(posts, topics=2).collect()
     for ticker, (terms, tone) in themes.items():
         leading = max((row for row in found if row.ticker == ticker), key=lambda row: row.share)
-        assert leading.share > 0.8 and set(leading.keywords.split()) == set(terms) and leading.compound == pytest.approx(tone)
+        assert set(leading.keywords.split()) == set(terms)
+        assert leading.share > 0.8 and leading.compound == pytest.approx(tone)
     assert [(row.share, row.compound) for row in found if row.ticker == "MUTE"] == [(0.5, None)] * 2
 
 
 def test_words_that_are_used_alike_are_neighbours(spark):
     dice = random.Random(3)
-    uses = [(["acme", "anvilco"], ["buy", "hold"], ["share", "call"]), (["rain", "snow"], ["heavy", "cold"], ["fall", "melt"])]
-    texts = [([dice.choice(before), dice.choice(subjects), dice.choice(after)],) for subjects, before, after in uses for _ in range(100)]
-    vectors = word_vectors.learn_word_vectors(spark.createDataFrame([*texts, ([],), (None,), (["once"],)], "terms array<string>"))
+    uses = [
+        (["acme", "anvilco"], ["buy", "hold"], ["share", "call"]),
+        (["rain", "snow"], ["heavy", "cold"], ["fall", "melt"]),
+    ]
+    texts = [
+        ([dice.choice(before), dice.choice(subjects), dice.choice(after)],)
+        for subjects, before, after in uses
+        for _ in range(100)
+    ]
+    vectors = word_vectors.learn_word_vectors(
+        spark.createDataFrame([*texts, ([],), (None,), (["once"],)], "terms array<string>")
+    )
     nearest = dict(word_vectors.nearest_words(vectors, limit=1).select("word", "neighbour").collect())
     assert (nearest["acme"], nearest["snow"], nearest["buy"]) == ("anvilco", "rain", "hold")
 
 
 def test_neighbours_across_blocks_are_those_of_brute_force(spark):
     matrix = np.random.default_rng(4).normal(size=(40, 6))
-    vectors = spark.createDataFrame([(str(word), row.tolist()) for word, row in enumerate(matrix)], "word string, vector array<float>")
+    vectors = spark.createDataFrame(
+        [(str(word), row.tolist()) for word, row in enumerate(matrix)], "word string, vector array<float>"
+    )
     directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    expected = [(str(word), rank, str(order[rank])) for word, order in enumerate(np.argsort(-directions @ directions.T)) for rank in (1, 2, 3)]
+    expected = [
+        (str(word), rank, str(order[rank]))
+        for word, order in enumerate(np.argsort(-directions @ directions.T))
+        for rank in (1, 2, 3)
+    ]
     assert_same_rows(word_vectors.nearest_words(vectors, limit=3, block_words=4).drop("similarity").collect(), expected)
 
 

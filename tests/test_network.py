@@ -23,7 +23,12 @@ def random_posts(seed: int) -> list[list[str]]:
 
 
 def circles_of(spark, posts: list[list[str]]) -> Circles:
-    rows = [scored(str(number), stock) for number, post in enumerate(posts) for ticker in post for stock in (ticker, ticker.lower())]
+    rows = [
+        scored(str(number), stock)
+        for number, post in enumerate(posts)
+        for ticker in post
+        for stock in (ticker, ticker.lower())
+    ]
     return Circles.of_history(frame(spark, "scored_posts", rows))
 
 
@@ -37,7 +42,9 @@ def exact_ranks(posts: list[list[str]], damping: float) -> list[tuple]:
     for (a, b), count in shared_posts(posts).items():
         weights[tickers.index(a), tickers.index(b)] = weights[tickers.index(b), tickers.index(a)] = count
     moves = np.array([row / row.sum() if row.any() else np.full(len(row), 1 / len(row)) for row in weights])
-    ranks = np.linalg.solve(np.eye(len(tickers)) - damping * moves.T, np.full(len(tickers), (1 - damping) / len(tickers)))
+    ranks = np.linalg.solve(
+        np.eye(len(tickers)) - damping * moves.T, np.full(len(tickers), (1 - damping) / len(tickers))
+    )
     return list(zip(tickers, (weights > 0).sum(axis=1).tolist(), ranks.tolist()))
 
 
@@ -66,7 +73,9 @@ def test_influence_converges_across_blocks(spark, monkeypatch):
 
 def test_a_post_that_lists_the_whole_market_is_not_expanded_into_pairs(spark):
     everything = spark.range(60_000).selectExpr("'list' AS post_id", "concat('T', id) AS stock")
-    circles = Circles.of_history(everything.unionByName(spark.sql("VALUES ('b', 'T1'), ('b', 'T2') AS rows(post_id, stock)")))
+    circles = Circles.of_history(
+        everything.unionByName(spark.sql("VALUES ('b', 'T1'), ('b', 'T2') AS rows(post_id, stock)"))
+    )
     assert recurring_pairs(circles).select("ticker_a", "ticker_b", "posts").collect() == [("T1", "T2", 2)]
     assert ticker_families(circles).where("group_size > 1").count() == 2
     assert ticker_influence(circles).selectExpr("min(neighbours)", "round(sum(influence), 9)").first() == (59_999, 1.0)

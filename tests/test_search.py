@@ -2,7 +2,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.builders import NOW, column, fetch, frame, watching
-from tickertone.operators.posts import cast_counters, drop_stickied, flatten_posts, stage_posts, stamp_load_time, union_batches
+from tickertone.operators.posts import (
+    cast_counters,
+    drop_stickied,
+    flatten_posts,
+    stage_posts,
+    stamp_load_time,
+    union_batches,
+)
 from tickertone.operators.search import Search, find_mentions, search_posts, top_posts_per_ticker
 
 
@@ -12,7 +19,9 @@ def mentioned(spark, fetches, *tickers):
 
 
 def test_a_post_gives_one_row_per_ticker_that_it_names(spark):
-    fetches = [fetch("a", "$acme vs QRS.B", selftext="ACME ACME"), fetch("b", "ACMEX"), fetch("c", "ACME", is_self=False)]
+    fetches = [
+        fetch("a", "$acme vs QRS.B", selftext="ACME ACME"), fetch("b", "ACMEX"), fetch("c", "ACME", is_self=False)
+    ]
     assert mentioned(spark, fetches, "ACME", " acme", "QRS", "QRS.B", None) == [("ACME", "a", 3), ("QRS.B", "a", 1)]
 
 
@@ -24,7 +33,8 @@ def test_an_edit_that_removes_the_ticker_hides_the_earlier_fetch(spark):
 
 def test_a_pinned_post_uses_up_a_place(spark):
     fetches = [fetch(f"p{day}", created=f"2024-03-0{day}", stickied=day == 3) for day in range(1, 5)]
-    assert column(drop_stickied(search_posts(frame(spark, "raw_posts", fetches), "acme", limit=3)), "id") == ["p4", "p2"]
+    found = search_posts(frame(spark, "raw_posts", fetches), "acme", limit=3)
+    assert column(drop_stickied(found), "id") == ["p4", "p2"]
 
 
 @pytest.mark.parametrize(
@@ -45,11 +55,13 @@ def test_orders_and_ranges(spark, sort_method, time_range, expected):
         fetch("fresh", "ACME news", created="2024-03-31T12:00", num_comments=9),
         fetch("future", created="2024-04-02", ups=None),
     ]
-    assert column(search_posts(frame(spark, "raw_posts", fetches), "ACME", 10, sort_method, time_range, NOW), "id") == expected
+    found = search_posts(frame(spark, "raw_posts", fetches), "ACME", 10, sort_method, time_range, NOW)
+    assert column(found, "id") == expected
 
 
 @pytest.mark.parametrize(
-    "settings", [{"ticker": " "}, {"limit": 0}, {"limit": 1001}, {"limit": None}, {"sort_method": "NEW"}, {"time_range": "decade"}]
+    "settings",
+    [{"ticker": " "}, {"limit": 0}, {"limit": 1001}, {"limit": None}, {"sort_method": "NEW"}, {"time_range": "decade"}],
 )
 def test_invalid_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
@@ -63,7 +75,9 @@ def test_limits_beyond_a_thousand_are_exact(spark):
 
 
 def test_each_staged_row_loses_only_its_own_ticker(spark):
-    mentions = find_mentions(frame(spark, "raw_posts", [fetch("a", "ACME or QRS", author=None)]), watching(spark, "ACME", "QRS"))
+    mentions = find_mentions(
+        frame(spark, "raw_posts", [fetch("a", "ACME or QRS", author=None)]), watching(spark, "ACME", "QRS")
+    )
     staged = stage_posts(stamp_load_time(mentions, NOW)).select("stock", "title_cleaned", "author_name")
     assert sorted(staged.collect()) == [("ACME", " or QRS", None), ("QRS", "ACME or ", None)]
 
@@ -75,5 +89,7 @@ def test_casting_an_unusable_counter_fails(spark, ups):
 
 
 def test_batches_are_stacked_by_name(spark):
-    stacked = union_batches(spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 2 AS b, 1 AS a"), spark.sql("SELECT 3 AS b"))
+    stacked = union_batches(
+        spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 2 AS b, 1 AS a"), spark.sql("SELECT 3 AS b")
+    )
     assert stacked.collect() == [(1, 2), (1, 2), (None, 3)]

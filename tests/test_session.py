@@ -23,6 +23,8 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
         scratch_folder(session_on("yarn", {}), "step")
 
 
-@pytest.mark.parametrize(("master", "expected"), [("local", True), ("local[*]", True), ("local-cluster[2,1,1024]", False)])
+@pytest.mark.parametrize(
+    ("master", "expected"), [("local", True), ("local[*]", True), ("local-cluster[2,1,1024]", False)]
+)
 def test_single_process_masters(master, expected):
     assert is_single_process(session_on(master, {})) is expected

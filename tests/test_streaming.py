@@ -48,7 +48,10 @@ def test_a_daily_run_is_the_same_however_its_files_arrive(spark, deliver, wareho
         return sorted(history.read().select("saved_dt_utc", "post_id").collect())
 
     with crashing_after_write_to("history"):
-        run(fetch("early", created="2024-01-01", fetched="2024-03-01T08:00"), fetch("bad", fetched="2024-03-02", ups=None))
+        run(
+            fetch("early", created="2024-01-01", fetched="2024-03-01T08:00"),
+            fetch("bad", fetched="2024-03-02", ups=None),
+        )
     assert run() == [(at("2024-03-02"), "early")]
     assert run(fetch("newer", fetched="2024-03-01T20:00")) == [(at("2024-03-02"), "newer")]
     assert column(warehouse.quarantine("unusable_counters").read(), "post_id") == ["bad"]
@@ -61,7 +64,9 @@ def test_redelivered_records_are_dropped_across_restarts(tmp_path, warehouse):
     (inbox / "1.jsonl").write_text('{"id": "a", "created_utc": 1}\n{"id": "b", "cre\n')
     with crashing_after_write_to("posts"):
         ingest.ingest_post_dumps(str(inbox), warehouse)
-    (inbox / "2.jsonl").write_text('{"created_utc": 1.0, "id": "a", "ups": null}\n{"id": "a", "created_utc": 1, "ups": 2}\n')
+    (inbox / "2.jsonl").write_text(
+        '{"created_utc": 1.0, "id": "a", "ups": null}\n{"id": "a", "created_utc": 1, "ups": 2}\n'
+    )
     assert sorted(column(ingest.ingest_post_dumps(str(inbox), warehouse).read(), "ups"), key=str) == [2, None]
     assert column(warehouse.quarantine("post_lines").read(), "file_name") == ["1.jsonl"]
 
@@ -84,7 +89,9 @@ def test_a_late_post_joins_two_bursts(deliver, warehouse):
 
 def test_older_news_does_not_displace_newer_on_the_board(deliver, warehouse):
     for day, price in (("2023-12-05", "12"), ("2023-12-01", "10")):
-        inboxes = deliver("scored_posts", scored(day, created=day)), deliver("raw_prices", answer(1, [entry(day, price)]))
+        inboxes = deliver("scored_posts", scored(day, created=day)), deliver(
+            "raw_prices", answer(1, [entry(day, price)])
+        )
         board = totals.show_board(totals.track_ticker_board(*inboxes, warehouse).read())
         assert board.select("post_date", "close").collect() == [(at("2023-12-05").date(), 12.0)]
 

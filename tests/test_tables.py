@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 from tests.builders import column, failing
 from tickertone.session import in_parallel
 from tickertone.sources.inputs import read_watchlist
-from tickertone.sources.sinks import TableExistsError, replace_where, truncate_table, upsert, write_staging
+from tickertone.sources.sinks import (
+    TableExistsError,
+    compact_table,
+    replace_where,
+    truncate_table,
+    upsert,
+    write_staging,
+)
 from tickertone.sources.table import Layout
 
 BY_TENS = Layout("tens", "id DIV 10")
 
 
 def numbers(spark, *ids, note="old"):
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ids)).cast("array<long>")).alias("id"), F.lit(note).alias("note"))
+    return spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(ids)).cast("array<long>")).alias("id"), F.lit(note).alias("note")
+    )
 
 
 def ids(rows):
@@ -74,8 +83,19 @@ def test_a_named_batch_lands_once(spark, warehouse):
     assert (ids(table.read()), ids(table.read(batch="second"))) == ([1, 11], [11])
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, warehouse):
+    table = warehouse.table("numbers", BY_TENS)
+    for number in (1, 2):
+        table.append(numbers(spark, number), [str(number)])
+    compact_table(table)
+    table.append(numbers(spark, 1), ["1"])
+    assert (ids(table.read()), len(table.read().inputFiles())) == ([1, 2], 1)
+
+
 def test_overlapping_appends_all_land_and_a_racing_retry_does_not(spark, warehouse):
-    appends = [partial(warehouse.table("numbers").append, numbers(spark, number), [str(number)]) for number in (1, 2, 3, 3)]
+    appends = [
+        partial(warehouse.table("numbers").append, numbers(spark, number), [str(number)]) for number in (1, 2, 3, 3)
+    ]
     in_parallel(spark, *appends)
     assert ids(warehouse.table("numbers").read()) == [1, 2, 3]
 
@@ -107,4 +127,6 @@ def test_replacing_rows_reaches_other_partitions_and_the_null_one(spark, warehou
 
 def test_a_watchlist_can_be_a_csv_file_with_other_columns(spark, tmp_path):
     (tmp_path / "watchlist.csv").write_text("sector,name,ticker\ntools,Acme Tools,ACME\n")
-    assert read_watchlist(spark, str(tmp_path / "watchlist.csv"), "csv", header="true").collect() == [("ACME", "Acme Tools")]
+    assert read_watchlist(
+        spark, str(tmp_path / "watchlist.csv"), "csv", header="true"
+    ).collect() == [("ACME", "Acme Tools")]

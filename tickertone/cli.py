@@ -27,7 +27,9 @@ from tickertone.session import build_session
 
 Plan = Callable[..., DataFrame]
 
-PLAN_MODULES = (monitoring, history, loading, checks, searches, language, reports, markets, network, learning, streams, steps)
+PLAN_MODULES = (
+    monitoring, history, loading, checks, searches, language, reports, markets, network, learning, streams, steps
+)
 
 _PARSERS = {int: int, datetime: datetime.fromisoformat}
 
@@ -53,7 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name, help=plan.__doc__.splitlines()[0], description=plan.__doc__)
             command.set_defaults(plan=plan)
             command.add_argument("data_dir", help="the folder of input tables")
-            command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
+            command.add_argument(
+                "--output", help="a new folder for the result as Parquet; else its first rows are shown"
+            )
             _add_settings(command, plan)
     return parser
 

@@ -42,8 +42,7 @@ def parse_timestamp(text: ColumnOrName) -> Column:
 def format_timestamp(time: ColumnOrName) -> Column:
     """ISO-8601 text, with six fraction digits unless the fraction is zero."""
     text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
-    fraction = F.when(text.contains("."), F.rpad(F.substring_index(text, ".", -1), 6, "0"))
-    return F.when(text.isNotNull(), F.concat_ws(".", F.substring_index(text, ".", 1), fraction))
+    return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)
 
 
 def post_date(time: ColumnOrName = "created_utc") -> Column:

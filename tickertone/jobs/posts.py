@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import as_utc
 from tickertone.operators.normalize import normalize_text
 from tickertone.operators.posts import (
+    FETCH_KEY,
     drop_stickied,
     has_usable_counters,
     is_pinned,
+    look_up_fetches,
     rejected_posts,
     stage_posts,
     stamp_load_time,
@@ -29,7 +31,7 @@ from tickertone.operators.search import (
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import in_parallel, materialize
+from tickertone.session import in_parallel, materialize, materialize_and_measure
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources.sinks import append_scored, write_staging
 from tickertone.sources.warehouse import Warehouse
@@ -47,15 +49,23 @@ def run_id(job: str, run_time: datetime, *settings: object) -> str:
 
 def enrich(staged: DataFrame, words: Words) -> DataFrame:
     """Normalise the cleaned texts and score the raw title, whose capitals, punctuation and negations matter."""
-    return score_sentiment(normalize_text(staged, words.stop_words, words.lemmas), words.lexicon)
+    return score_sentiment(normalize_text(staged, words.normal_forms), words.lexicon)
 
 
 def stage_watchlist(
     fetches: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run_time: datetime, limit: int = DEFAULT_POST_LIMIT
 ) -> DataFrame:
-    """Stage every watched ticker's newest ``limit`` posts, and return the staging table."""
-    found = top_posts_per_ticker(find_mentions(fetches, watchlist), "new", limit)
-    return _stage(found.select("ticker", *fetches.columns), warehouse, run_time, run_id("watchlist", run_time))
+    """Stage every watched ticker's newest ``limit`` posts, and return the staging table.
+
+    Posts are ranked without their text, and a second scan fetches it for the few that are chosen. Only the rare posts
+    that are bound for the quarantine go through the ranking whole.
+    """
+    marked = fetches.withColumn("unusable", F.when(~has_usable_counters(), F.struct(*fetches.columns)))
+    newest = drop_stickied(top_posts_per_ticker(find_mentions(marked, watchlist), "new", limit))
+    chosen, size = materialize_and_measure(newest.select("ticker", *FETCH_KEY, "unusable"), rows=F.count("*"))
+    usable = look_up_fetches(chosen.where(F.col("unusable").isNull()).drop("unusable"), size["rows"], fetches)
+    unusable = chosen.where(F.col("unusable").isNotNull()).select("ticker", "unusable.*")
+    return _stage(usable, unusable, warehouse, run_time, run_id("watchlist", run_time))
 
 
 def monitor_watchlist(
@@ -88,8 +98,13 @@ def ticker_sentiment(
     """The on-demand run: add the results of one search to the history, and return the rows added."""
     settings = (search.ticker, search.limit, search.sort_method, search.time_range)
     run = run_id("search", run_time, *settings)
+
+    def stage() -> DataFrame:
+        found = materialize(drop_stickied(search_posts(fetches, *settings, run_time)))
+        return _stage(found.where(has_usable_counters()), found.where(~has_usable_counters()), warehouse, run_time, run)
+
     if run not in warehouse.history.batches():
-        staged = words.load_during(lambda: _stage(search_posts(fetches, *settings, run_time), warehouse, run_time, run))
+        staged = words.load_during(stage)
         check_non_empty(staged, f"staging table of {run}", strict)
         append_scored(enrich(staged, words), warehouse.history, run)
     return warehouse.history.read(batch=run)
@@ -132,12 +147,11 @@ def separate_faulty_posts(fetches: DataFrame, warehouse: Warehouse) -> DataFrame
     return quarantine.read()
 
 
-def _stage(found: DataFrame, warehouse: Warehouse, run_time: datetime, run: str) -> DataFrame:
-    staging = warehouse.staging(run)
-    kept = materialize(stamp_load_time(drop_stickied(found), run_time))
+def _stage(usable: DataFrame, unusable: DataFrame, warehouse: Warehouse, run_time: datetime, run: str) -> DataFrame:
+    staging, quarantine = warehouse.staging(run), warehouse.quarantine(UNUSABLE_POSTS)
     in_parallel(
         warehouse.spark,
-        lambda: write_staging(stage_posts(kept), staging, if_exists="replace"),
-        lambda: warehouse.quarantine(UNUSABLE_POSTS).append(rejected_posts(kept), [run]),
+        lambda: write_staging(stage_posts(stamp_load_time(usable, run_time)), staging, if_exists="replace"),
+        lambda: quarantine.append(rejected_posts(stamp_load_time(unusable, run_time)), [run]),
     )
     return staging.read()

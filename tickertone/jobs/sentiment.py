@@ -47,8 +47,11 @@ def merge_sentiment(scored: DataFrame, target: Table, since: datetime) -> DataFr
     """
     arrived = F.col("saved_dt_utc") >= timestamp_literal(since)
     history = with_ticker_day(scored)
-    affected, size = materialize_and_measure(history.where(arrived).select(TICKER_DAY).distinct(), rows=F.count("*"))
-    rows = join_by_size(history, affected, size["rows"], TICKER_DAY, spread_by="post_id")
+    affected, extent = materialize_and_measure(
+        history.where(arrived).select(TICKER_DAY).distinct(), days=F.count("*"), first=F.min("post_date")
+    )
+    recent = history.where(F.col("created_utc") >= F.lit(extent["first"]).cast("timestamp_ntz"))
+    rows = join_by_size(recent, affected, extent["days"], TICKER_DAY, spread_by="post_id")
     change = F.when(F.bool_and(arrived), "inserted").otherwise("updated").alias("change")
     days = materialize(daily_sentiment(rows, extra_measures=[change]))
     upsert(target, days.drop("change"), TICKER_DAY)

@@ -46,7 +46,9 @@ def train_direction_model(examples: DataFrame) -> LogisticRegressionModel:
         F.array_repeat(F.lit(0.0), len(FEATURES)).alias("features"), F.col("id").cast("boolean").alias("went_up")
     )
     rows = examples.select(blanks.columns).unionByName(blanks)
-    labelled = rows.select(array_to_vector(F.col("features")).alias("features"), F.col("went_up").cast("double").alias("label"))
+    labelled = rows.select(
+        array_to_vector(F.col("features")).alias("features"), F.col("went_up").cast("double").alias("label")
+    )
     return LogisticRegression(regParam=0.01, maxIter=30).fit(labelled)
 
 
@@ -62,7 +64,9 @@ def direction_quality(predictions: DataFrame) -> DataFrame:
     labelled = predictions.withColumn("label", F.col("went_up").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
     right = ((F.col("probability") > 0.5) == F.col("went_up")).cast("double")
-    return predictions.agg(F.count("*").alias("examples"), F.avg(right).alias("accuracy"), F.lit(area).alias("roc_area"))
+    return predictions.agg(
+        F.count("*").alias("examples"), F.avg(right).alias("accuracy"), F.lit(area).alias("roc_area")
+    )
 
 
 def _shrunk(opinion: Column, posts: Column) -> Column:

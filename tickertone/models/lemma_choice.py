@@ -27,7 +27,8 @@ def readings(lemmas: DataFrame) -> DataFrame:
     """Each listed ``word`` with its lemma as a ``verb`` and as a ``noun``; one that it cannot be is null."""
     entries = lemmas.where(F.col("lemma") != PRONOUN_LEMMA)
     inflected = F.col("word") != F.col("lemma")
-    verbs = entries.where(inflected & F.col("word").rlike(r"(?:ing|ed)\z")).select("lemma", F.lit(True).alias("conjugates"))
+    conjugated = entries.where(inflected & F.col("word").rlike(r"(?:ing|ed)\z"))
+    verbs = conjugated.select("lemma", F.lit(True).alias("conjugates"))
     is_verb = inflected & F.col("conjugates").isNotNull()
     return entries.join(verbs.distinct(), "lemma", "left").groupBy("word").agg(
         F.min(F.when(is_verb, F.col("lemma"))).alias("verb"), F.min(F.when(~is_verb, F.col("lemma"))).alias("noun")
@@ -35,7 +36,7 @@ def readings(lemmas: DataFrame) -> DataFrame:
 
 
 def lemmatize_by_context(texts: DataFrame, lemmas: DataFrame, column: str = "text") -> DataFrame:
-    """Replace a text column with its ``lemmas``, its number of ``ambiguous`` forms and how many of them are ``verbs``."""
+    """Replace a text column with its ``lemmas``, its count of ``ambiguous`` forms, and how many are ``verbs``."""
     forms = Dictionary(readings(lemmas).select("word", F.struct("verb", "noun").alias("value")))
     tokens = matches_of(F.lower(F.regexp_replace(column, LINK, " ")), _TOKEN)
     tokenised = materialize(texts.withColumn("tokens", tokens).drop(column))
@@ -49,9 +50,10 @@ def lemmatize_by_context(texts: DataFrame, lemmas: DataFrame, column: str = "tex
     ambiguous = "reading.verb IS NOT NULL AND reading.noun IS NOT NULL"
     as_verb = "coalesce(left[place], 0D) + coalesce(right[place], 0D) > 0"
     lemma = f"coalesce(IF({as_verb}, reading.verb, NULL), reading.noun, reading.verb, tokens[place])"
+    words = rf"filter(transform(readings, (reading, place) -> {lemma}), word -> word RLIKE r'\p{{L}}')"
     return weighed.selectExpr(
         "* EXCEPT (tokens, readings, left, right)",
-        rf"array_join(filter(transform(readings, (reading, place) -> {lemma}), word -> word RLIKE r'\p{{L}}'), ' ') AS lemmas",
+        f"array_join({words}, ' ') AS lemmas",
         f"array_size(filter(readings, reading -> {ambiguous})) AS ambiguous",
         f"array_size(filter(readings, (reading, place) -> {ambiguous} AND {as_verb})) AS verbs",
     )
@@ -74,7 +76,8 @@ def _verb_log_odds(placed: DataFrame) -> DataFrame:
     )
     verbs, nouns = (totals["verbs"] or 0) + 1, (totals["nouns"] or 0) + 1
     unseen = 1 / (verbs + nouns)
-    learned = counts.select("word", F.ln((F.col("verbs") / verbs + unseen) / (F.col("nouns") / nouns + unseen)).alias("value"))
-    cues = [(f"after {cue}", _CUE_LOG_ODDS) for cue in VERB_CUES] + [(f"after {cue}", -_CUE_LOG_ODDS) for cue in NOUN_CUES]
+    odds = (F.col("verbs") / verbs + unseen) / (F.col("nouns") / nouns + unseen)
+    learned = counts.select("word", F.ln(odds).alias("value"))
+    cues = [(f"after {cue}", _CUE_LOG_ODDS if cue in VERB_CUES else -_CUE_LOG_ODDS) for cue in VERB_CUES + NOUN_CUES]
     given = placed.sparkSession.sql(f"VALUES {', '.join(map(str, cues))} AS cues(word, value)")
     return learned.unionByName(given).groupBy("word").agg(F.sum("value").alias("value"))

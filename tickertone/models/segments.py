@@ -36,13 +36,16 @@ def assign_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
 
 def segment_means(segmented: DataFrame) -> DataFrame:
     """Each segment's size and its mean features, in their own units."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("tickers"), *(F.avg(name).alias(name) for name in FEATURES))
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("tickers"), *(F.avg(name).alias(name) for name in FEATURES)
+    )
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means until it settles, and start afresh if a segment ends up empty."""
     for attempt in range(1, _ATTEMPTS + 1):
-        model = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, maxIter=200, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, maxIter=200, predictionCol="segment")
+        model = k_means.fit(points)
         if min(model.summary.clusterSizes) > 0:
             break
     return model

@@ -60,7 +60,10 @@ def _with_features(posts: DataFrame, features: int) -> DataFrame:
     """Hash the title's words, told apart by whether they follow a negation and whether they precede a "but"."""
     words = posts.withColumn("_words", matches_of(F.lower(F.coalesce("title", F.lit(""))), _TOKEN))
     context = words.withColumns(
-        {"_negations": F.transform("_words", lambda word: word.rlike(_NEGATION)), "_but": F.array_position("_words", "but")}
+        {
+            "_negations": F.transform("_words", lambda word: word.rlike(_NEGATION)),
+            "_but": F.array_position("_words", "but"),
+        }
     )
     negated = " OR ".join(f"get(_negations, place - {back})" for back in range(1, _NEGATION_REACH + 1))
     terms = f"""transform(_words, (word, place) ->

@@ -38,16 +38,19 @@ def ticker_themes(posts: DataFrame, topics: int = 8, seed: int = 1) -> DataFrame
     leading_terms = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_KEYWORDS].T
     keywords = F.lit([" ".join(vocabulary[term] for term in terms) for terms in leading_terms])
 
-    mixes = model.transform(counted).select("tickers", "compound", vector_to_array(F.col("topicDistribution")).alias("mix"))
+    mixes = model.transform(counted).select(
+        "tickers", "compound", vector_to_array(F.col("topicDistribution")).alias("mix")
+    )
     weights = mixes.select(
         "tickers", "compound", F.array_max("mix").alias("lead"), F.posexplode_outer("mix").alias("topic", "weight")
     )
     # A post with none of the model's terms says nothing about its topics, and counts for all alike.
     weight = F.when(F.col("lead") > 0, F.col("weight")).otherwise(1 / topics)
+    scored_weight = F.when(F.col("compound").isNotNull(), weight)
     themes = weights.withColumn("ticker", F.explode("tickers")).groupBy("ticker", "topic").agg(
         F.count_if(weight == F.col("lead")).alias("posts"),
         F.avg(weight).alias("share"),
-        F.try_divide(F.sum(weight * F.col("compound")), F.sum(F.when(F.col("compound").isNotNull(), weight))).alias("compound"),
+        F.try_divide(F.sum(weight * F.col("compound")), F.sum(scored_weight)).alias("compound"),
     )
     return themes.select("ticker", "topic", F.get(keywords, "topic").alias("keywords"), "posts", "share", "compound")
 

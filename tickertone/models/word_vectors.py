@@ -25,7 +25,9 @@ def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 5, dim
     texts = materialize(posts.select("terms"))
     counts = texts.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
     words, corpus = materialize_and_measure(
-        counts.where(F.col("occurrences") >= min_count), size=F.count("*"), mass=F.sum(F.pow("occurrences", _CONTEXT_SMOOTHING))
+        counts.where(F.col("occurrences") >= min_count),
+        size=F.count("*"),
+        mass=F.sum(F.pow("occurrences", _CONTEXT_SMOOTHING)),
     )
     nearby = [F.get("terms", F.col("place") + offset) for offset in range(-reach, reach + 1) if offset]
     pairs = (
@@ -48,8 +50,9 @@ def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 5, dim
     sparse = coordinates.groupBy("word", "occurrences").agg(
         F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("vector")
     )
-    axes = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    return sparse.withColumn("vector", F.transform(axes, lambda axis: F.coalesce(F.col("vector")[axis], F.expr("0F"))))
+    origin = F.map_from_arrays(F.sequence(F.lit(0), F.lit(dimensions - 1)), F.array_repeat(F.expr("0F"), dimensions))
+    dense = F.map_zip_with(origin, "vector", lambda _, zero, value: F.coalesce(value, zero))
+    return sparse.withColumn("vector", F.map_values(dense))
 
 
 def nearest_words(vectors: DataFrame, limit: int = 5, block_words: int = 4096) -> DataFrame:
@@ -74,7 +77,9 @@ def nearest_words(vectors: DataFrame, limit: int = 5, block_words: int = 4096) -
         columns = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
         rows = np.repeat(np.arange(words.num_rows), kept)
         similarity = cosines[rows, columns].astype("float64").clip(-1, 1)
-        return pa.table({"word": words["word"].take(rows), "neighbour": others["word"].take(columns), "similarity": similarity})
+        return pa.table(
+            {"word": words["word"].take(rows), "neighbour": others["word"].take(columns), "similarity": similarity}
+        )
 
     words = stored.select("*", own, every).toDF("word", "vector", "row", "column").groupBy("row", "column")
     others = stored.select("*", every, own).toDF("word", "vector", "row", "column").groupBy("row", "column")

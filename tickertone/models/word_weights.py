@@ -1,16 +1,15 @@
 """Learning a number per word from the titles that the word occurs in.
 
-Both methods repeat one step: add up the values of each title's words, and hand the sums back to the words. It runs
-on the table of title-word occurrences, so no word-by-word matrix is formed and the vocabulary never leaves the cluster.
+Both methods repeat one step: add up the values of each title's words, and hand the sums back to the words. That is
+one scan of the titles, and no word-by-word matrix is ever formed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import letter_runs
 from tickertone.operators.dictionary import Dictionary
 from tickertone.operators.groups import greatest_per_group
-from tickertone.operators.joins import join_by_size
 from tickertone.session import materialize, materialize_and_measure
 
 
@@ -25,25 +24,17 @@ def propagate_valences(
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     content = stop_words.drop_listed(posts.select(F.array_distinct(letter_runs("title")).alias("words")), "words")
-    occurrences = materialize(
-        lexicon.look_up(content.withColumn("title", F.monotonically_increasing_id()), entries="words")
-        .selectExpr(
-            "title",
+    titles = materialize(
+        lexicon.look_up(content, entries="words").selectExpr(
             "size(words) AS length",
             "aggregate(entries, 0D, (total, entry) -> total + coalesce(entry.valence, 0D)) AS listed",
-            "filter(words, (word, place) -> entries[place].valence IS NULL) AS unlisted",
+            "filter(words, (word, place) -> entries[place].valence IS NULL) AS words",
         )
-        .selectExpr("title", "length", "listed", "explode_outer(unlisted) AS word")
-        .where("word IS NOT NULL")
     )
-    counted = F.count("*").alias("titles")
-    values, vocabulary = materialize_and_measure(
-        occurrences.groupBy("word").agg(counted, F.expr("avg(listed / length) AS value")), size=F.count("*")
-    )
-    by_title = occurrences.repartition("title")
+    measures = [F.count("*").alias("titles"), F.expr("avg((listed + title_sum) / length) AS value")]
+    values = titles.selectExpr("*", "0D AS title_sum", "explode(words) AS word").groupBy("word").agg(*measures)
     for _ in range(steps - 1):
-        summed = _with_title_sums(by_title, values, vocabulary["size"])
-        values = summed.groupBy("word").agg(counted, F.expr("avg((listed + title_sum) / length) AS value"))
+        values = _with_title_sums(titles, materialize(values)).groupBy("word").agg(*measures)
     return values.where(F.col("titles") >= min_titles).withColumnRenamed("value", "valence")
 
 
@@ -57,35 +48,30 @@ def fit_word_weights(
     """
     posts = greatest_per_group(scored, ["post_id"], ["saved_dt_utc", "compound", "title"])
     titles, corpus = materialize_and_measure(
-        posts.select(F.array_distinct(letter_runs("title")).alias("words"), "compound").withColumn(
-            "title", F.monotonically_increasing_id()
-        ),
+        posts.select(F.array_distinct(letter_runs("title")).alias("words"), "compound"),
         posts=F.count("*"),
         mean_square=F.avg(F.pow("compound", 2)),
     )
     share = 1 / max(corpus["posts"], 1)
-    occurrences = titles.select("title", "compound", F.explode("words").alias("word"))
     state, start = materialize_and_measure(
-        occurrences.groupBy("word")
+        titles.withColumn("word", F.explode("words"))
+        .groupBy("word")
         .agg(F.count("*").alias("posts"), (F.sum("compound") * share).alias("target"))
         .where(F.col("posts") >= min_posts)
         .withColumn("scale", F.col("posts") * share + penalty)
         .selectExpr("*", "0D AS weight", "target AS residual", "target / scale AS value"),
-        size=F.count("*"),
         residual=F.sum(F.pow("residual", 2)),
     )
     loss, excess = corpus["mean_square"] or 0.0, (start["residual"] or 0.0) / penalty
     while excess > max(tolerance * (loss - excess), 0.0):
-        state, gain, squared_residual = _descend(state, occurrences, start["size"], share, penalty)
+        state, gain, squared_residual = _descend(state, titles, share, penalty)
         loss, excess = loss - gain, squared_residual / penalty
     return state.select("word", "posts", "weight")
 
 
-def _descend(
-    state: DataFrame, occurrences: DataFrame, vocabulary: int, share: float, penalty: float
-) -> tuple[DataFrame, float, float]:
+def _descend(state: DataFrame, titles: DataFrame, share: float, penalty: float) -> tuple[DataFrame, float, float]:
     """Step along the direction ``value``. Returns the new state, the loss saved and the squared residual left."""
-    sums = _with_title_sums(occurrences, state, vocabulary).groupBy("word").agg(F.sum("title_sum").alias("response"))
+    sums = _with_title_sums(titles, state).groupBy("word").agg(F.sum("title_sum").alias("response"))
     responses = state.join(sums, "word").withColumn("response", F.col("response") * share + F.col("value") * penalty)
 
     # The new residual is residual - length * response. The terms of its square are summed before the length is
@@ -111,7 +97,8 @@ def _descend(
     return moved.drop("response"), length * progress, plain
 
 
-def _with_title_sums(occurrences: DataFrame, values: DataFrame, vocabulary: int) -> DataFrame:
-    """The occurrences of the words in ``values``, each with the ``title_sum`` of those values over its title."""
-    valued = join_by_size(occurrences, values.select("word", "value"), vocabulary, ["word"], spread_by="title")
-    return valued.withColumn("title_sum", F.sum("value").over(Window.partitionBy("title")))
+def _with_title_sums(titles: DataFrame, values: DataFrame) -> DataFrame:
+    """One row per title and ``word``, with the ``title_sum`` of the values of all the title's words."""
+    title_sum = F.expr("aggregate(values, 0D, (total, value) -> total + coalesce(value, 0D))")
+    summed = Dictionary(values).look_up(titles, values="words").withColumn("title_sum", title_sum)
+    return summed.withColumn("word", F.explode("words"))

@@ -43,7 +43,11 @@ def repeated_slogans(scored: DataFrame, min_authors: int = 3) -> DataFrame:
     )
     days = slogans.groupBy(TICKER_DAY).agg(F.sum("posts").alias("day_posts"))
     repeated = slogans.where((F.col("authors") >= min_authors) & (F.col("slogan") != ""))
-    return repeated.join(days, TICKER_DAY).withColumn("day_share", F.col("posts") / F.col("day_posts")).drop("day_posts")
+    return (
+        repeated.join(days, TICKER_DAY)
+        .withColumn("day_share", F.col("posts") / F.col("day_posts"))
+        .drop("day_posts")
+    )
 
 
 def daily_author_sketches(scored: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Looking up every word of a text in a table while the text stays in its row."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from tickertone.operators.joins import salted_join
 from tickertone.session import materialize
@@ -29,34 +31,64 @@ class Dictionary:
         self.spark = entries.sparkSession
         self._entries = entries.select("word", "value")
 
+    def load(self) -> bool:
+        """Measure the table now instead of on first use, and tell whether it is small enough to broadcast."""
+        return self._broadcast is not None
+
     def look_up(self, frame: DataFrame, **words: str) -> DataFrame:
         """For each ``name=array``, add the column ``name``: each word's value, or null where it is not listed."""
-        if self._probe is None:
+        table = self._broadcast
+        if table is None:
             return self._look_up_by_join(frame, words)
-        return frame.withColumns({name: self._probe(array) for name, array in words.items()})
+
+        @F.arrow_udf(ArrayType(self._entries.schema["value"].dataType))
+        def word_values(texts: pa.Array) -> pa.Array:
+            listed, values = table.value
+            found = values.take(pc.index_in(texts.values, listed))
+            return pa.ListArray.from_arrays(texts.offsets, found, mask=texts.is_null())
+
+        return frame.withColumns({name: word_values(array) for name, array in words.items()})
 
     def drop_listed(self, frame: DataFrame, words: str, spelled: str | None = None) -> DataFrame:
         """Remove the listed elements from the array ``words``, looking them up as the array ``spelled`` has them."""
-        unlisted = F.expr(f"array_compact(zip_with(`{words}`, _listed, (word, value) -> IF(value IS NULL, word, NULL)))")
-        return self.look_up(frame, _listed=spelled or words).withColumn(words, unlisted).drop("_listed")
+        unlisted = F.expr(f"zip_with(`{words}`, _listed, (word, value) -> IF(value IS NULL, word, NULL))")
+        found = self.look_up(frame, _listed=spelled or words)
+        return found.withColumn(words, F.array_compact(unlisted)).drop("_listed")
 
-    def load(self) -> bool:
-        """Measure the table now instead of on first use, and tell whether it is small enough to broadcast."""
-        return self._probe is not None
+    def replace_listed(self, frame: DataFrame, words: str) -> DataFrame:
+        """Replace the listed elements of the array ``words`` with their values."""
+        replaced = F.expr(f"zip_with(`{words}`, _listed, (word, value) -> coalesce(value, word))")
+        return self.look_up(frame, _listed=words).withColumn(words, replaced).drop("_listed")
+
+    def translate(self, frame: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+        """Set columns to ``texts`` of space-separated words, with listed words replaced. An empty value drops its word.
+
+        This is faster than the methods for arrays, as only whole texts are converted between Spark and Arrow.
+        """
+        table = self._broadcast
+        if table is None:
+            for name, text in texts.items():
+                replaced = self.replace_listed(frame.withColumn(name, F.split(text, " ")), name)
+                frame = replaced.withColumn(name, F.array_join(F.array_remove(name, ""), " "))
+            return frame
+
+        @F.arrow_udf(StringType())
+        def translated(spaced: pa.Array) -> pa.Array:
+            listed, values = table.value
+            words = pc.split_pattern(spaced, " ")
+            replaced = pc.coalesce(values.take(pc.index_in(words.values, listed)), words.values)
+            kept = pc.not_equal(replaced, "")
+            offsets = np.concatenate([[0], np.cumsum(kept)])[words.offsets]
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, replaced.filter(kept), mask=spaced.is_null()), " ")
+
+        return frame.withColumns({name: translated(text) for name, text in texts.items()})
 
     @cached_property
-    def _probe(self) -> Callable[[str], Column] | None:
+    def _broadcast(self) -> Broadcast | None:
         entries = self._entries.limit(MAX_BROADCAST_WORDS + 1).toArrow()
         if entries.num_rows > MAX_BROADCAST_WORDS or entries.nbytes > MAX_BROADCAST_BYTES:
             return None
-        shared = self.spark.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
-
-        def word_values(texts: pa.Array) -> pa.Array:
-            listed, values = shared.value
-            found = values.take(pc.index_in(texts.values, listed))
-            return pa.ListArray.from_arrays(texts.offsets, found, mask=texts.is_null())
-
-        return F.arrow_udf(word_values, ArrayType(self._entries.schema["value"].dataType))
+        return self.spark.sparkContext.broadcast([column.combine_chunks() for column in entries.columns])
 
     def _look_up_by_join(self, frame: DataFrame, words: dict[str, str]) -> DataFrame:
         # The row numbers are stored before they are used, so that a recomputed task cannot change them.

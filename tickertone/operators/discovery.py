@@ -19,7 +19,9 @@ CASHTAG_SYMBOL = r"^[A-Z]{1,5}(\.[A-Z])?\z"
 
 def counts_by_time_range(mentions: DataFrame, watchlist: DataFrame, as_of: datetime) -> DataFrame:
     """Every watched ticker's number of posts in every search range, zeros included."""
-    counts = mentions.groupBy("ticker").agg(*(F.count_if(in_time_range(name, as_of)).alias(name) for name in TIME_RANGES))
+    counts = mentions.groupBy("ticker").agg(
+        *(F.count_if(in_time_range(name, as_of)).alias(name) for name in TIME_RANGES)
+    )
     complete = distinct_tickers(watchlist).join(counts, "ticker", "left").fillna(0)
     return complete.unpivot("ticker", list(TIME_RANGES), "time_range", "posts")
 
@@ -59,9 +61,7 @@ def unwatched_cashtags(fetches: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The symbols that posts write after a dollar sign and that are not on the watchlist, with their reach."""
     tagged = matches_of(F.upper(post_text()), rf"\$({SEARCH_TOKEN})", 1)
     symbols = F.filter(F.array_distinct(tagged), lambda token: token.rlike(CASHTAG_SYMBOL))
-    posts = newest_fetch(
-        fetches.select("id", "fetched_at", "created_utc", F.col("author.name").alias("author"), symbols.alias("symbols"))
-    )
+    posts = newest_fetch(fetches.withColumns({"author": F.col("author.name"), "symbols": symbols}))
     reach = posts.withColumn("symbol", F.explode("symbols")).groupBy("symbol").agg(
         F.count("*").alias("posts"),
         F.count_distinct("author").alias("authors"),

@@ -22,7 +22,8 @@ def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
     members = circles.ticker_posts().join(roots, "ticker", "left")
     families = members.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
     sizes = families.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return salted_join(families, sizes, ["group_ticker"], spread_by="ticker").select("ticker", "group_ticker", "group_size")
+    sized = salted_join(families, sizes, ["group_ticker"], spread_by="ticker")
+    return sized.select("ticker", "group_ticker", "group_size")
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:

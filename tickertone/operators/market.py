@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import week_start
-from tickertone.operators.prices import BAR_FIELDS, BAR_KEY, name_price_columns, readable, recent_answers, series_entries
+from tickertone.operators.prices import (
+    BAR_FIELDS,
+    BAR_KEY,
+    name_price_columns,
+    readable,
+    recent_answers,
+    series_entries,
+)
 
 
 def bar_order() -> WindowSpec:
@@ -48,7 +55,9 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
 
 def trading_gaps(bars: DataFrame) -> DataFrame:
     """The runs of days between two of a ticker's bars on which other tickers did trade."""
-    spans = bars.select("ticker", F.col("trade_date").alias("after"), F.lead("trade_date").over(bar_order()).alias("until"))
+    spans = bars.select(
+        "ticker", F.col("trade_date").alias("after"), F.lead("trade_date").over(bar_order()).alias("until")
+    )
     between = F.sequence(F.date_add("after", 1), F.date_sub("until", 1))
     absences = spans.where(F.datediff("until", "after") > 1).withColumn("trade_date", F.explode(between))
     return (

@@ -18,42 +18,34 @@ LINK = r"https?://\S+"
 CONTRACTION_ENDING = r"(?i)(?:n['’]t|['’](?:s|m|d|re|ve|ll))(?![\p{L}\p{N}_])"
 
 
-def text_tokens(text: ColumnOrName) -> Column:
-    """The runs of letters and digits that are left once links and contraction endings are gone."""
-    bare = F.regexp_replace(F.regexp_replace(text, LINK, " "), CONTRACTION_ENDING, " ")
-    return matches_of(bare, r"[\p{L}\p{N}]+")
-
-
-def word_forms(tokens: ColumnOrName) -> Column:
-    """The tokens that are all letters, lower-cased."""
-    return lower_each(F.filter(tokens, lambda token: token.rlike(r"^\p{L}+\z")))
-
-
 def tokenize_text(frame: DataFrame, column: str) -> DataFrame:
-    """Split a text column into an array of tokens."""
-    return frame.withColumn(column, text_tokens(column))
+    """Split a text column into the runs of letters and digits outside its links and contraction endings."""
+    return frame.withColumn(column, matches_of(_bare(column), r"[\p{L}\p{N}]+"))
 
 
 def filter_tokens(frame: DataFrame, column: str, stop_words: Dictionary) -> DataFrame:
     """Keep, in lower case, the tokens that are all letters and are not stop words."""
-    return stop_words.drop_listed(frame.withColumn(column, word_forms(column)), column)
+    words = F.filter(column, lambda token: token.rlike(r"^\p{L}+\z"))
+    return stop_words.drop_listed(frame.withColumn(column, lower_each(words)), column)
 
 
 def lemmatize_tokens(frame: DataFrame, column: str, lemmas: Dictionary) -> DataFrame:
     """Replace each token with its lemma as the table spells it, or else with its lower-case form."""
-    found = lemmas.look_up(frame.withColumn(column, lower_each(column)), _lemmas=column)
-    chosen = F.zip_with("_lemmas", column, lambda lemma, form: F.coalesce(lemma, form))
-    return found.withColumn(column, chosen).drop("_lemmas")
+    return lemmas.replace_listed(frame.withColumn(column, lower_each(column)), column)
 
 
 def normalize_text(
-    frame: DataFrame,
-    stop_words: Dictionary,
-    lemmas: Dictionary,
-    columns: Sequence[str] = ("title_cleaned", "text_cleaned"),
+    frame: DataFrame, normal_forms: Dictionary, columns: Sequence[str] = ("title_cleaned", "text_cleaned")
 ) -> DataFrame:
-    """Tokenise, filter and lemmatise text columns, and join what is left with spaces, in order."""
-    for column in columns:
-        kept = filter_tokens(tokenize_text(frame, column), column, stop_words)
-        frame = lemmatize_tokens(kept, column, lemmas).withColumn(column, F.array_join(column, " "))
-    return frame
+    """Tokenise, filter and lemmatise text columns in one step, and join what is left with spaces, in order."""
+    return normal_forms.translate(frame, {column: plain_words(column) for column in columns})
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """The tokens of a text that are all letters, in lower case, with one or more spaces between them."""
+    letters_or_nothing = matches_of(_bare(text), r"(\p{L}++)(?!\p{N})|[\p{L}\p{N}]+", 1)
+    return F.lower(F.array_join(letters_or_nothing, " "))
+
+
+def _bare(text: ColumnOrName) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, LINK, " "), CONTRACTION_ENDING, " ")

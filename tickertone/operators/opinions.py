@@ -21,7 +21,9 @@ def sentence_sentiment(posts: DataFrame, lexicon: Dictionary) -> DataFrame:
     sentences = F.concat(F.array("title"), F.split(F.coalesce("selftext", F.lit("")), SENTENCE_BREAK))
     tagged = F.transform(
         sentences,
-        lambda text: F.struct(text.alias("sentence"), F.array_intersect(search_tokens(text), "tickers").alias("subjects")),
+        lambda text: F.struct(
+            text.alias("sentence"), F.array_intersect(search_tokens(text), "tickers").alias("subjects")
+        ),
     )
     relevant = posts.select("id", F.inline(F.filter(tagged, lambda item: F.array_size(item["subjects"]) > 0)))
     return (
@@ -39,7 +41,9 @@ def sentence_sentiment(posts: DataFrame, lexicon: Dictionary) -> DataFrame:
 
 def weightiest_words(scored: DataFrame, lexicon: DataFrame, limit: int = 5) -> DataFrame:
     """The positive and the negative lexicon words that add up to most in each ticker's titles."""
-    words = current_posts(scored, ["title"]).select("ticker", F.explode(lower_each(scoring_tokens("title"))).alias("word"))
+    words = current_posts(scored, ["title"]).select(
+        "ticker", F.explode(lower_each(scoring_tokens("title"))).alias("word")
+    )
     counts = words.groupBy("ticker", "word").agg(F.count("*").alias("occurrences"))
     totals = counts.join(valences(lexicon).where(F.col("weight") != 0), "word").withColumns(
         {

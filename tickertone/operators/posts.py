@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import collapse_newlines, strip_ticker
 from tickertone.functions.times import epoch_to_timestamp, timestamp_literal
 from tickertone.operators.groups import greatest_per_group
+from tickertone.operators.joins import join_by_size
+
+# Rows that agree in these columns are copies of one fetch.
+FETCH_KEY = ("id", "fetched_at")
 
 RAW_COUNTERS = ("ups", "downs", "num_comments")
 STAGED_COUNTERS = ("upvote", "downvote", "comments")
@@ -47,6 +51,11 @@ def newest_fetch(fetches: DataFrame, where: Column | None = None, per: Sequence[
     return greatest_per_group(slim, keys, ["fetched_at"]).where("_wanted").drop("_wanted")
 
 
+def look_up_fetches(chosen: DataFrame, chosen_rows: int, fetches: DataFrame) -> DataFrame:
+    """Add the whole fetch to distinct rows that hold its key, once each however many copies there are."""
+    return join_by_size(fetches, chosen, chosen_rows, FETCH_KEY, spread_by="id").dropDuplicates(chosen.columns)
+
+
 def is_pinned() -> Column:
     """Whether a fetched post is pinned. A missing flag means that it is not."""
     return F.coalesce("stickied", F.lit(False))

@@ -112,7 +112,9 @@ def tickers_without_prices(watchlist: DataFrame, answers: DataFrame) -> DataFram
         distinct_tickers(watchlist)
         .join(heard, "ticker", "left")
         .where(F.coalesce("entries", F.lit(0)) == 0)
-        .select("ticker", reason.alias("reason"), F.coalesce("responses", F.lit(0)).alias("responses"), "last_fetched_at")
+        .select(
+            "ticker", reason.alias("reason"), F.coalesce("responses", F.lit(0)).alias("responses"), "last_fetched_at"
+        )
     )
 
 
@@ -131,7 +133,9 @@ def faulty_entries(answers: DataFrame) -> DataFrame:
     implausible = (
         F.when(F.least("open", "high", "low", "close", "adj_close", "split_coef") <= 0, "nonpositive_price")
         .when(F.least("volume", "divident_amt") < 0, "negative_amount")
-        .when((F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high")), "outside_range")
+        .when(
+            (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high")), "outside_range"
+        )
     )
     same_date = Window.partitionBy("response_id", "trade_date")
     last_readable = F.max(F.when(F.col("problem").isNull(), F.col("position"))).over(same_date)

@@ -70,7 +70,9 @@ def ingest_counts(watchlist: DataFrame, **tickers: DataFrame) -> DataFrame:
 
 def match_and_stage_counts(mentions: DataFrame, watchlist: DataFrame, limit: int = DEFAULT_POST_LIMIT) -> DataFrame:
     """Per ticker, how many posts ``matched`` and how many of them a watchlist run would have ``staged``."""
-    matched = materialize(mentions.select("ticker", "id", "created_utc", "stickied", has_usable_counters().alias("usable")))
+    matched = materialize(
+        mentions.select("ticker", "id", "created_utc", "stickied", has_usable_counters().alias("usable"))
+    )
     staged = drop_stickied(top_posts_per_ticker(matched, "new", limit)).where("usable")
     return ingest_counts(watchlist, matched=matched, staged=staged)
 

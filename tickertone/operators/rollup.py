@@ -42,8 +42,8 @@ def current_posts(scored: DataFrame, ties: Sequence[str] = ("created_utc", "comp
 
     Among rows that one run stored, the greatest in the columns ``ties`` wins.
     """
-    tagged = scored.withColumn("ticker", canonical_ticker("stock"))
-    return greatest_per_group(tagged, ["post_id", "ticker"], ["saved_dt_utc", *ties]).withColumn("post_date", post_date())
+    tagged = scored.withColumns({"ticker": canonical_ticker("stock"), "post_date": post_date()})
+    return greatest_per_group(tagged, ["post_id", "ticker"], ["saved_dt_utc", *ties])
 
 
 def daily_tone(scored: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import canonical_ticker
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import salted_join
+from tickertone.operators.joins import join_by_size, salted_join
 from tickertone.operators.posts import drop_stickied
 from tickertone.operators.search import RANKING_COLUMNS, SORT_KEYS, TIME_RANGES, find_mentions, in_time_range
-from tickertone.session import materialize
+from tickertone.session import materialize, materialize_and_measure, with_all_cores
 from tickertone.settings import DEFAULT_SORT_METHOD, DEFAULT_TIME_RANGE, MAX_POST_LIMIT
 
 _SEARCH = ["ticker", "sort_method", "time_range"]
@@ -59,7 +59,9 @@ def _rank(mentions: DataFrame, searches: DataFrame, as_of: datetime) -> DataFram
     """One row per search with its ``results``, of which there are at most ``MAX_POST_LIMIT``."""
     in_range = F.coalesce(*(F.when(F.col("time_range") == name, in_time_range(name, as_of)) for name in TIME_RANGES))
     keys = {f"key_{name}": F.when(F.col("sort_method") == name, key()) for name, key in SORT_KEYS.items()}
-    candidates = salted_join(mentions, searches, ["ticker"], spread_by="id").where(in_range).withColumns(keys)
+    searches, queue = materialize_and_measure(searches, size=F.count("*"))
+    offered = join_by_size(with_all_cores(mentions), searches, queue["size"], ["ticker"], spread_by="id")
+    candidates = offered.where(in_range).withColumns(keys)
     ranked = top_per_group(candidates, ["search_id"], [*map(F.desc_nulls_last, keys), "id"], MAX_POST_LIMIT)
     return (
         drop_stickied(ranked.where(F.col("rank") <= F.col("depth")))

@@ -1,15 +1,18 @@
 """Sentiment set against prices.
 
-Posts are aggregated by day before they meet the bars. "The nearest bar" is found by listing the few days that each
-bar stands for, which makes it an equality join.
+No step compares a post with all bars of its ticker: the nearest bar is found by a window over days, or by listing the
+few days that each bar stands for and joining on equality.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import TONE_THRESHOLD
+from tickertone.functions.text import canonical_ticker
+from tickertone.functions.times import post_date
 from tickertone.operators.joins import salted_join
 from tickertone.operators.market import bar_order, with_returns
+from tickertone.operators.posts import union_batches
 from tickertone.operators.prices import BAR_KEY
 from tickertone.operators.rollup import TICKER_DAY, current_posts, daily_tone
 from tickertone.operators.trends import mention_spikes
@@ -23,10 +26,14 @@ _TONE_DECIMALS = 7
 
 def price_panel(scored: DataFrame, bars: DataFrame) -> DataFrame:
     """Every bar with its returns and with the posts made since the previous bar."""
-    columns = [*BAR_KEY, "adj_close", "volume", "daily_return", "next_return"]
-    priced = with_returns(bars).withColumns({"next_return": _return_after(1), "days": _days_up_to_bar()})
-    days = priced.withColumn("post_date", F.explode("days")).join(daily_tone(scored), TICKER_DAY, "left")
-    return days.groupBy(columns).agg(
+    prices = ["adj_close", "volume", "daily_return", "next_return"]
+    priced = with_returns(bars).withColumn("next_return", _return_after(1)).select(*BAR_KEY, *prices)
+    # On one timeline of bars and post days, read backwards, a day belongs to the last bar seen.
+    day = F.coalesce("trade_date", "post_date")
+    next_bar = F.min("trade_date").over(Window.partitionBy("ticker").orderBy(day.desc()))
+    timeline = union_batches(priced, daily_tone(scored)).withColumns({"day": day, "trade_date": next_bar})
+    return timeline.where(F.datediff("trade_date", "day") <= MAX_DAYS_TO_BAR).groupBy(BAR_KEY).agg(
+        *(F.max(name).alias(name) for name in prices),
         F.coalesce(F.sum("posts"), F.lit(0)).alias("posts"),
         F.coalesce(F.sum("upvotes"), F.lit(0)).alias("upvotes"),
         (F.sum(F.col("compound") * F.col("posts")) / F.sum("posts")).alias("compound"),
@@ -35,9 +42,12 @@ def price_panel(scored: DataFrame, bars: DataFrame) -> DataFrame:
 
 def lagged_correlations(scored: DataFrame, bars: DataFrame, reach: int = 3, min_pairs: int = 10) -> DataFrame:
     """Per ticker, the correlation of a day's tone with the return ``shift`` bars later, or earlier if negative."""
-    returns = F.create_map(*(part for shift in range(-reach, reach + 1) for part in (F.lit(shift), _return_after(shift))))
+    shifts = list(range(-reach, reach + 1))
+    returns = F.map_from_arrays(F.lit(shifts), F.array([_return_after(shift) for shift in shifts]))
     discussed = _with_same_day_tone(with_returns(bars).withColumn("returns", returns), scored)
-    pairs = discussed.select("ticker", "compound", F.explode("returns").alias("shift", "gain")).where("gain IS NOT NULL")
+    pairs = discussed.select(
+        "ticker", "compound", F.explode("returns").alias("shift", "gain")
+    ).where("gain IS NOT NULL")
     both_vary = (F.min("compound") < F.max("compound")) & (F.min("gain") < F.max("gain"))
     pearson = F.try_divide(F.covar_pop("compound", "gain"), F.stddev_pop("compound") * F.stddev_pop("gain"))
     return (
@@ -65,11 +75,13 @@ def quintile_returns(scored: DataFrame, bars: DataFrame) -> DataFrame:
 def track_records(scored: DataFrame, bars: DataFrame, holding_bars: int = 5, min_calls: int = 5) -> DataFrame:
     """How each author would have fared trading on their own bullish and bearish posts."""
     move = F.lead("adj_close", holding_bars).over(bar_order()) / F.col("adj_close") - 1
+    discussed_days = scored.select(canonical_ticker("stock"), post_date()).toDF(*TICKER_DAY).distinct()
     outcomes = (
         with_returns(bars)
         .withColumns({"move": move, "days": _days_from_bar()})
         .where(F.col("move").isNotNull())
         .select("ticker", F.explode("days").alias("post_date"), "move")
+        .join(discussed_days, TICKER_DAY, "left_semi")
     )
     calls = (
         current_posts(scored, ["created_utc", "compound", "author_name"])
@@ -78,7 +90,9 @@ def track_records(scored: DataFrame, bars: DataFrame, holding_bars: int = 5, min
     )
     gain = F.col("direction") * F.col("move")
     records = salted_join(calls, outcomes, TICKER_DAY, spread_by="post_id").groupBy("author_name").agg(
-        F.count("*").alias("calls"), (F.count_if(gain > 0) / F.count("*")).alias("hit_rate"), F.avg(gain).alias("mean_gain")
+        F.count("*").alias("calls"),
+        (F.count_if(gain > 0) / F.count("*")).alias("hit_rate"),
+        F.avg(gain).alias("mean_gain"),
     )
     return records.where(F.col("calls") >= min_calls)
 

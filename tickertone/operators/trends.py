@@ -4,7 +4,7 @@ Posts are aggregated before any window sees them. A window then holds at most on
 however many posts a hot ticker has.
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +16,10 @@ from tickertone.session import materialize_and_measure
 
 def rolling_tone(scored: DataFrame, days: int = 7) -> DataFrame:
     """Posts and mean tone over the ``days`` up to each ``end_date``, beside those of the period before."""
-    daily, calendar = materialize_and_measure(
-        current_posts(scored).groupBy(TICKER_DAY).agg(F.count("*").alias("posts"), F.sum(score_units("compound")).alias("units")),
-        last=F.max("post_date"),
+    totals = current_posts(scored).groupBy(TICKER_DAY).agg(
+        F.count("*").alias("posts"), F.sum(score_units("compound")).alias("units")
     )
+    daily, calendar = materialize_and_measure(totals, last=F.max("post_date"))
     reach = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))))
     recent = F.col("age") < days
     measures = []
@@ -51,7 +51,8 @@ def weekly_leaders(scored: DataFrame, limit: int = 10) -> DataFrame:
         mean_score("compound").alias("compound"),
         F.min(F.struct(-F.col("upvote").cast("long"), "post_id"))["post_id"].alias("top_post_id"),
     )
-    ranked = weekly.withColumn("rank", F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("posts"), "ticker")))
+    by_posts = Window.partitionBy("week_start").orderBy(F.desc("posts"), "ticker")
+    ranked = weekly.withColumn("rank", F.row_number().over(by_posts))
     week_before = Window.partitionBy("ticker").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
         ranked.withColumn("previous_rank", F.max("rank").over(week_before))
@@ -62,7 +63,6 @@ def weekly_leaders(scored: DataFrame, limit: int = 10) -> DataFrame:
 
 def engagement_growth(scored: DataFrame) -> DataFrame:
     """For each post that several runs fetched, what it gained between the first and last, and its fastest pace."""
-    # All of a post's runs land in one partition after the first aggregation, so the last one needs no shuffle.
     fetches = scored.groupBy("post_id", "stock", "saved_dt_utc").agg(
         F.max("upvote").cast("long").alias("upvote"), F.max("comments").cast("long").alias("comments")
     )
@@ -88,18 +88,18 @@ def smoothed_tone(scored: DataFrame, level_gain: float = 0.3, trend_gain: float
     """Holt's linear smoothing of each ticker's daily tone, over the days on which it has posts."""
 
     # The recursion feeds on its own output, which no window function can do.
-    def smooth(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("post_date")
-        first, *later = days["compound"].tolist()
+    def smooth(days: pa.Table) -> pa.Table:
+        days = days.sort_by("post_date")
+        first, *later = days["compound"].to_pylist()
         levels, trends = [first], [0.0]
         for compound in later:
             level = level_gain * compound + (1 - level_gain) * (levels[-1] + trends[-1])
             trends.append(trend_gain * (level - levels[-1]) + (1 - trend_gain) * trends[-1])
             levels.append(level)
-        return days.assign(level=levels, trend=trends)
+        return days.append_column("level", [levels]).append_column("trend", [trends])
 
     schema = "ticker string, post_date date, compound double, level double, trend double"
-    return daily_tone(scored).select(*TICKER_DAY, "compound").groupBy("ticker").applyInPandas(smooth, schema)
+    return daily_tone(scored).select(*TICKER_DAY, "compound").groupBy("ticker").applyInArrow(smooth, schema)
 
 
 def score_quantiles(scored: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -114,4 +114,8 @@ def score_quantiles(scored: DataFrame, accuracy: int = 1000) -> DataFrame:
         for name, percents in wanted.items()
         for index, percent in enumerate(percents)
     ]
-    return scored.groupBy("stock").agg(F.count("*").alias("row_count"), *sketches).select("stock", "row_count", *quantiles)
+    return (
+        scored.groupBy("stock")
+        .agg(F.count("*").alias("row_count"), *sketches)
+        .select("stock", "row_count", *quantiles)
+    )

@@ -7,7 +7,7 @@ from tickertone.functions.text import letter_runs, post_text
 from tickertone.functions.times import epoch_to_timestamp, week_start
 from tickertone.operators.dictionary import Dictionary
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.normalize import normalize_text, text_tokens, word_forms
+from tickertone.operators.normalize import normalize_text, plain_words
 from tickertone.operators.words import base_forms
 from tickertone.session import materialize_and_measure
 
@@ -15,9 +15,9 @@ from tickertone.session import materialize_and_measure
 _SKETCH_COUNTERS = 10_000
 
 
-def with_terms(posts: DataFrame, stop_words: Dictionary, lemmas: Dictionary) -> DataFrame:
+def with_terms(posts: DataFrame, normal_forms: Dictionary) -> DataFrame:
     """Add ``terms``: the normalised words of title and body, in order."""
-    normalised = normalize_text(posts.withColumn("terms", post_text()), stop_words, lemmas, ["terms"])
+    normalised = normalize_text(posts.withColumn("terms", post_text()), normal_forms, ["terms"])
     return normalised.withColumn("terms", F.array_remove(F.split("terms", " "), ""))
 
 
@@ -31,10 +31,12 @@ def word_fates(posts: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> Da
     """Every word with its counts, and whether normalising drops it, replaces it or keeps it."""
     # In a sorted post, a word's first occurrence is the one that differs from its neighbour. Counting those
     # spares the shuffle of every pair of word and post that a distinct count would need.
-    words = posts.select(F.sort_array(word_forms(text_tokens(post_text()))).alias("words"))
-    occurrences = words.select("words", F.posexplode_outer("words").alias("place", "word")).where("word IS NOT NULL")
+    words = posts.select(F.sort_array(F.split(plain_words(post_text()), " ")).alias("words"))
+    occurrences = words.select("words", F.posexplode_outer("words").alias("place", "word")).where("word <> ''")
     first_in_post = ~F.get("words", F.col("place") - 1).eqNullSafe(F.col("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("occurrences"), F.count_if(first_in_post).alias("posts"))
+    counts = occurrences.groupBy("word").agg(
+        F.count("*").alias("occurrences"), F.count_if(first_in_post).alias("posts")
+    )
     stops = stop_words.select("word", F.lit(True).alias("stop")).distinct()
     return counts.join(stops, "word", "left").join(base_forms(lemmas), "word", "left").selectExpr(
         "word",
@@ -52,7 +54,11 @@ def distinctive_terms(posts: DataFrame, limit: int = 10) -> DataFrame:
     )
     uses = stored.select("tickers", F.explode("terms").alias("term"))
     overall = uses.groupBy("term").agg(F.count("*").alias("all_posts"))
-    by_ticker = uses.withColumn("ticker", F.explode("tickers")).groupBy("ticker", "term").agg(F.count("*").alias("posts"))
+    by_ticker = (
+        uses.withColumn("ticker", F.explode("tickers"))
+        .groupBy("ticker", "term")
+        .agg(F.count("*").alias("posts"))
+    )
     weight = F.round(F.col("posts") * F.ln(corpus["posts"] / F.col("all_posts")), 7)
     weighted = by_ticker.join(overall, "term").withColumn("weight", weight)
     ranked = top_per_group(weighted, ["ticker"], [F.desc("weight"), "term"], limit)
@@ -69,7 +75,8 @@ def frequent_words(posts: DataFrame, stop_words: Dictionary, min_share: float =
     )
     words = stop_words.drop_listed(texts, "words").select("week_start", F.explode_outer("words").alias("word"))
     weeks = words.where(F.col("word").isNotNull()).groupBy("week_start").agg(
-        F.expr(f"approx_top_k(word, {int(1.2 / min_share)}, {_SKETCH_COUNTERS})").alias("top"), F.count("*").alias("total")
+        F.expr(f"approx_top_k(word, {int(1.2 / min_share)}, {_SKETCH_COUNTERS})").alias("top"),
+        F.count("*").alias("total"),
     )
     estimates = weeks.select("week_start", F.inline("top").alias("word", "occurrences"), "total")
     return estimates.where(F.col("occurrences") >= min_share * F.col("total"))

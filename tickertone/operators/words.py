@@ -51,19 +51,24 @@ def lemma_dictionary(lemmas: DataFrame) -> Dictionary:
     return Dictionary(base_forms(lemmas).withColumnRenamed("lemma", "value"))
 
 
+def normal_form_dictionary(stop_words: DataFrame, lemmas: DataFrame) -> Dictionary:
+    """Map each stop word to nothing, and each other inflected form to its base form."""
+    entries = lemmas.select("word", "lemma").unionByName(stop_words.select("word", F.lit("").alias("lemma")))
+    return lemma_dictionary(entries.where(F.col("word") != ""))
+
+
 @dataclass(frozen=True)
 class Words:
-    """The three dictionaries of a run. Each is read on first use and then reused."""
+    """The dictionaries of a run. Each is read on first use and then reused."""
 
     lexicon: Dictionary
-    stop_words: Dictionary
-    lemmas: Dictionary
+    normal_forms: Dictionary
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, stop_words: DataFrame, lemmas: DataFrame) -> "Words":
         """Bundle the word tables."""
-        return cls(lexicon_dictionary(lexicon), stop_word_dictionary(stop_words), lemma_dictionary(lemmas))
+        return cls(lexicon_dictionary(lexicon), normal_form_dictionary(stop_words, lemmas))
 
     def load_during(self, work: Callable[[], Result]) -> Result:
-        """Do ``work`` that needs no words while the dictionaries are being read."""
-        return in_parallel(self.lexicon.spark, work, self.lexicon.load, self.stop_words.load, self.lemmas.load)[0]
+        """Do ``work`` while the dictionaries are being read."""
+        return in_parallel(self.lexicon.spark, work, self.lexicon.load, self.normal_forms.load)[0]

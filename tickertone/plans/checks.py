@@ -7,6 +7,7 @@ from tickertone.jobs.posts import separate_faulty_posts
 from tickertone.operators import prices, quality
 from tickertone.operators.search import find_mentions
 from tickertone.operators.search_queue import check_requests
+from tickertone.plans.shared import read_bars, read_history
 from tickertone.sources.dumps import parse_post_lines
 from tickertone.sources.inputs import read_input, read_inputs
 from tickertone.sources.warehouse import Warehouse
@@ -15,11 +16,10 @@ REQUIRED_TABLES = ("raw_posts", "scored_posts", "raw_prices", "watchlist")
 
 
 def check_non_empty(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Count the rows of each required table. An empty one shows as not passed, or raises if ``strict``."""
+    """Count the rows of each required table. An empty one is reported, and stops the run only if ``strict``."""
     tables = {name: read_input(spark, data_dir, name) for name in REQUIRED_TABLES}
-    if strict:
-        for name, rows in tables.items():
-            quality.check_non_empty(rows, name, strict)
+    for name, rows in tables.items():
+        quality.check_non_empty(rows, name, strict)
     return quality.row_counts(tables)
 
 
@@ -57,7 +57,7 @@ def posts_missed_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each watched ticker's number of bars and their first and last date."""
-    return prices.price_coverage(prices.daily_bars(*read_inputs(spark, data_dir, "raw_prices", "watchlist")))
+    return prices.price_coverage(read_bars(spark, data_dir))
 
 
 def tickers_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,6 @@ def tickers_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.tickers_without_prices(*read_inputs(spark, data_dir, "watchlist", "raw_prices"))
 
 
-def run_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show what each day's runs added to the history, including the days on which nothing ran."""
-    return quality.run_audit(read_input(spark, data_dir, "scored_posts"))
+    return quality.run_audit(read_history(spark, data_dir, warehouse_dir))

@@ -31,7 +31,8 @@ FROM scored_posts"""
 
 RESCORE_HISTORY = f"""
 WITH to_score AS (SELECT title AS text FROM scored_posts), {SCORES}
-SELECT stock AS ticker, created_utc::DATE AS post_date, count(*) AS row_count, avg(scored_posts.compound) AS old_compound,
+SELECT stock AS ticker, created_utc::DATE AS post_date, count(*) AS row_count,
+       avg(scored_posts.compound) AS old_compound,
        avg(scores.compound) AS new_compound,
        count(*) FILTER ({tone("scored_posts.compound")} <> {tone("scores.compound")}) AS changed_rows
 FROM scored_posts JOIN scores ON scores.text = title GROUP BY 1, 2"""

@@ -7,15 +7,16 @@ from tickertone.operators.posts import newest_fetch
 from tickertone.operators.search import watched_posts
 from tickertone.operators.sentiment import SCORES, score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
-from tickertone.operators.words import lemma_dictionary, lexicon_dictionary, stop_word_dictionary
-from tickertone.sources.inputs import read_inputs
+from tickertone.operators.words import lexicon_dictionary, normal_form_dictionary, stop_word_dictionary
+from tickertone.plans.shared import read_scored
+from tickertone.sources.inputs import read_input, read_inputs
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's title and body as lemmas, without stop words, punctuation, numbers or links."""
     fetches, stop_words, lemmas = read_inputs(spark, data_dir, "raw_posts", "stop_words", "lemmas")
     texts = newest_fetch(fetches).selectExpr("id AS post_id", "title AS title_cleaned", "selftext AS text_cleaned")
-    return normalize.normalize_text(texts, stop_word_dictionary(stop_words), lemma_dictionary(lemmas))
+    return normalize.normalize_text(texts, normal_form_dictionary(stop_words, lemmas))
 
 
 def score_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,10 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each watched ticker's posts apart."""
-    fetches, watchlist, stop_words, lemmas = read_inputs(spark, data_dir, "raw_posts", "watchlist", "stop_words", "lemmas")
+    fetches, watchlist = read_inputs(spark, data_dir, "raw_posts", "watchlist")
+    stop_words, lemmas = read_inputs(spark, data_dir, "stop_words", "lemmas")
     tickers = ticker_dictionary(watchlist)
-    posts = vocabulary.with_terms(watched_posts(fetches, tickers), stop_word_dictionary(stop_words), lemma_dictionary(lemmas))
+    posts = vocabulary.with_terms(watched_posts(fetches, tickers), normal_form_dictionary(stop_words, lemmas))
     return vocabulary.distinctive_terms(vocabulary.without_tickers(posts, tickers))
 
 
@@ -47,12 +49,15 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A post's tone towards each ticker that it names, from just the sentences that name it."""
     fetches, watchlist, lexicon = read_inputs(spark, data_dir, "raw_posts", "watchlist", "lexicon")
-    return opinions.sentence_sentiment(watched_posts(fetches, ticker_dictionary(watchlist)), lexicon_dictionary(lexicon))
+    posts = watched_posts(fetches, ticker_dictionary(watchlist))
+    return opinions.sentence_sentiment(posts, lexicon_dictionary(lexicon))
 
 
-def sentiment_word_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_word_drivers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The five positive and five negative words that explain most of each ticker's tone."""
-    return opinions.weightiest_words(*read_inputs(spark, data_dir, "scored_posts", "lexicon"))
+    return opinions.weightiest_words(
+        read_scored(spark, data_dir, warehouse_dir), read_input(spark, data_dir, "lexicon")
+    )
 
 
 def scorer_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

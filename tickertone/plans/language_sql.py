@@ -18,7 +18,8 @@ _NORMALIZED_POSTS = f"""
 to_normalize AS (SELECT unnest([title, selftext]) AS text FROM posts), {NORMALIZED},
 normalized_posts AS (
     SELECT id AS post_id, titles.cleaned AS title_cleaned, bodies.cleaned AS text_cleaned
-    FROM posts LEFT JOIN normalized titles ON titles.text = title LEFT JOIN normalized bodies ON bodies.text = selftext)"""
+    FROM posts LEFT JOIN normalized titles ON titles.text = title
+    LEFT JOIN normalized bodies ON bodies.text = selftext)"""
 
 NORMALIZE_TEXT = f"WITH {POSTS}, {_NORMALIZED_POSTS} SELECT * FROM normalized_posts"
 
@@ -28,14 +29,16 @@ SELECT id AS post_id, neg, neut, pos, compound FROM posts LEFT JOIN scores ON te
 
 TOKEN_VOCABULARY = rf"""
 WITH {POSTS}, {BASE_FORMS},
-tokens AS (SELECT id, unnest({text_tokens("text")}) AS token FROM (SELECT id, unnest([title, selftext]) AS text FROM posts)),
+tokens AS (
+    SELECT id, unnest({text_tokens("text")}) AS token FROM (SELECT id, unnest([title, selftext]) AS text FROM posts)),
 counts AS (
     SELECT lower(token) AS word, count(*) AS occurrences, count(DISTINCT id) AS posts
     FROM tokens WHERE regexp_full_match(token, '\pL+') GROUP BY 1)
 SELECT counts.*,
        CASE WHEN stop THEN 'stop' WHEN lemma IS NULL THEN 'kept' ELSE 'lemma' END AS fate,
        CASE fate WHEN 'lemma' THEN lemma WHEN 'kept' THEN word END AS emitted
-FROM counts LEFT JOIN base_forms USING (word) LEFT JOIN (SELECT DISTINCT word, true AS stop FROM stop_words) USING (word)"""
+FROM counts LEFT JOIN base_forms USING (word)
+LEFT JOIN (SELECT DISTINCT word, true AS stop FROM stop_words) USING (word)"""
 
 TICKER_KEYWORDS = f"""
 WITH {WATCHED_MENTIONS}, {_NORMALIZED_POSTS},
@@ -68,7 +71,8 @@ valences AS (SELECT word, max(weight) AS weight FROM lexicon WHERE kind = 'valen
 totals AS (
     SELECT ticker, CASE WHEN weight > 0 THEN 'positive' ELSE 'negative' END AS side, word, count(*) AS occurrences,
            round(count(*) * weight, 6) AS total
-    FROM (SELECT ticker, unnest({scoring_tokens("title")}) AS piece FROM current_posts) JOIN valences ON word = lower(piece)
+    FROM (SELECT ticker, unnest({scoring_tokens("title")}) AS piece FROM current_posts)
+    JOIN valences ON word = lower(piece)
     WHERE weight <> 0 GROUP BY ticker, word, weight)
 SELECT ticker, side, row_number() OVER (PARTITION BY ticker, side ORDER BY abs(total) DESC, word)::INT AS rank, word,
        occurrences, total

@@ -1,5 +1,6 @@
 """Models learned from the posts and prices."""
 
+import logging
 import uuid
 from datetime import datetime
 
@@ -11,18 +12,20 @@ from tickertone.functions.times import epoch_seconds
 from tickertone.models import direction, lemma_choice, segments, title_tone, topics, word_vectors, word_weights
 from tickertone.operators.opinions import current_labels
 from tickertone.operators.posts import newest_fetch
-from tickertone.operators.prices import daily_bars
 from tickertone.operators.search import watched_posts
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.signals import price_panel
 from tickertone.operators.vocabulary import with_terms, without_tickers
 from tickertone.operators.watchlist import ticker_dictionary
-from tickertone.operators.words import lemma_dictionary, lexicon_dictionary, stop_word_dictionary
-from tickertone.plans.monitoring import read_words
+from tickertone.operators.words import lexicon_dictionary, normal_form_dictionary, stop_word_dictionary
+from tickertone.plans.shared import read_bars, read_scored, read_words
 from tickertone.session import materialize
-from tickertone.sources.inputs import read_input, read_inputs
+from tickertone.sources.inputs import read_inputs
+from tickertone.sources.sinks import refresh_table
 from tickertone.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def title_classifier(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: datetime = datetime(2024, 3, 1)
@@ -43,8 +46,8 @@ def predict_next_day_direction(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: datetime = datetime(2023, 12, 1)
 ) -> DataFrame:
     """Learn from the outcomes known before ``since``, and give each later discussed bar its chance of a rise."""
-    scored, answers, watchlist = read_inputs(spark, data_dir, "scored_posts", "raw_prices", "watchlist")
-    examples = materialize(direction.direction_examples(price_panel(scored, daily_bars(answers, watchlist))))
+    panel = price_panel(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    examples = materialize(direction.direction_examples(panel))
     model = direction.train_direction_model(examples.where(F.col("outcome_date") < since.date()))
     predictions = direction.predict_direction(examples.where(F.col("trade_date") >= since.date()), model)
     _keep_model("next_day_direction", model, direction.direction_quality(predictions), Warehouse(spark, warehouse_dir))
@@ -53,7 +56,7 @@ def predict_next_day_direction(
 
 def ticker_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sort the tickers into five segments by how they are discussed, and store the segments' means."""
-    segmented = segments.assign_segments(segments.ticker_profiles(read_input(spark, data_dir, "scored_posts")))
+    segmented = segments.assign_segments(segments.ticker_profiles(read_scored(spark, data_dir, warehouse_dir)))
     Warehouse(spark, warehouse_dir).table("segment_means").replace(segments.segment_means(segmented))
     return segmented
 
@@ -61,12 +64,14 @@ def ticker_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose valences for the slang that the lexicon lacks."""
     fetches, lexicon, stop_words = read_inputs(spark, data_dir, "raw_posts", "lexicon", "stop_words")
-    return word_weights.propagate_valences(newest_fetch(fetches), lexicon_dictionary(lexicon), stop_word_dictionary(stop_words))
+    return word_weights.propagate_valences(
+        newest_fetch(fetches), lexicon_dictionary(lexicon), stop_word_dictionary(stop_words)
+    )
 
 
-def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_word_valences(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recover the word weights behind the stored scores."""
-    return word_weights.fit_word_weights(read_input(spark, data_dir, "scored_posts"))
+    return word_weights.fit_word_weights(read_scored(spark, data_dir, warehouse_dir))
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,21 +79,23 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches, watchlist = read_inputs(spark, data_dir, "raw_posts", "watchlist")
     words, tickers = read_words(spark, data_dir), ticker_dictionary(watchlist)
     words.load_during(tickers.load)
-    posts = without_tickers(with_terms(watched_posts(fetches, tickers), words.stop_words, words.lemmas), tickers)
+    posts = without_tickers(with_terms(watched_posts(fetches, tickers), words.normal_forms), tickers)
     return topics.ticker_themes(score_sentiment(posts, words.lexicon))
 
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's five nearest neighbours by usage, which brings out slang and nicknames."""
     fetches, stop_words, lemmas = read_inputs(spark, data_dir, "raw_posts", "stop_words", "lemmas")
-    posts = with_terms(newest_fetch(fetches), stop_word_dictionary(stop_words), lemma_dictionary(lemmas))
+    posts = with_terms(newest_fetch(fetches), normal_form_dictionary(stop_words, lemmas))
     return word_vectors.nearest_words(word_vectors.learn_word_vectors(posts))
 
 
 def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's title and body as lemmas, with ambiguous forms read as a verb or a noun by their neighbours."""
     fetches, lemmas = read_inputs(spark, data_dir, "raw_posts", "lemmas")
-    texts = newest_fetch(fetches).selectExpr("id AS post_id", "stack(2, 'title', title, 'text', selftext) AS (part, text)")
+    texts = newest_fetch(fetches).selectExpr(
+        "id AS post_id", "stack(2, 'title', title, 'text', selftext) AS (part, text)"
+    )
     return lemma_choice.lemmatize_by_context(texts, lemmas)
 
 
@@ -96,4 +103,5 @@ def _keep_model(name: str, model: MLWritable, quality: DataFrame, warehouse: War
     """Save a model beside its predecessors, and report its quality together with its location."""
     path = warehouse.path(f"models/{name}/{uuid.uuid4().hex}")
     model.save(path)
-    warehouse.report(name).replace(quality.withColumn("model_path", F.lit(path)))
+    report = refresh_table(quality.withColumn("model_path", F.lit(path)), warehouse.report(name))
+    log.info("%s on the later examples: %s", name, report.first().asDict())

@@ -19,7 +19,8 @@ WITH {POSTS},
 valences AS (SELECT word, max(weight) AS weight FROM lexicon WHERE kind = 'valence' GROUP BY word),
 occurrences AS MATERIALIZED (
     SELECT DISTINCT id, word, weight
-    FROM (SELECT id, lower(unnest(regexp_extract_all(title, '\pL+'))) AS word FROM posts) LEFT JOIN valences USING (word)
+    FROM (SELECT id, lower(unnest(regexp_extract_all(title, '\pL+'))) AS word FROM posts)
+    LEFT JOIN valences USING (word)
     WHERE word NOT IN (SELECT word FROM stop_words)),
 values_0 AS (SELECT DISTINCT word, 0::DOUBLE AS valence FROM occurrences),
 {", ".join(_step(number) for number in range(1, _STEPS + 1))}

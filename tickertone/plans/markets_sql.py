@@ -22,16 +22,21 @@ FROM priced WINDOW twenty AS (PARTITION BY ticker ORDER BY trade_date ROWS 19 PR
 
 WEEKLY_PRICE_BARS = f"""
 WITH {BARS}
-SELECT ticker, date_trunc('week', trade_date)::DATE AS week_start, count(*)::INT AS bars, arg_min(open, trade_date) AS open,
-       max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close, arg_max(adj_close, trade_date) AS adj_close,
+SELECT ticker, date_trunc('week', trade_date)::DATE AS week_start, count(*)::INT AS bars,
+       arg_min(open, trade_date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close,
+       arg_max(adj_close, trade_date) AS adj_close,
        sum(volume)::BIGINT AS volume, sum(divident_amt) AS divident_amt
 FROM bars GROUP BY 1, 2"""
 
 MISSING_TRADING_DAYS = f"""
 WITH {BARS},
 calendar AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day FROM bars GROUP BY trade_date),
-steps AS (SELECT ticker, day, lead(day) OVER (PARTITION BY ticker ORDER BY day) AS next_day FROM bars JOIN calendar USING (trade_date))
-SELECT ticker, opening.trade_date AS gap_start, closing.trade_date AS gap_end, (next_day - steps.day - 1)::INT AS missing_days
+steps AS (
+    SELECT ticker, day, lead(day) OVER (PARTITION BY ticker ORDER BY day) AS next_day
+    FROM bars JOIN calendar USING (trade_date))
+SELECT ticker, opening.trade_date AS gap_start, closing.trade_date AS gap_end,
+       (next_day - steps.day - 1)::INT AS missing_days
 FROM steps JOIN calendar opening ON opening.day = steps.day + 1 JOIN calendar closing ON closing.day = next_day - 1
 WHERE next_day > steps.day + 1"""
 
@@ -43,9 +48,11 @@ sides AS (
     FROM good_entries WHERE ticker IN (SELECT ticker FROM answers WHERE recency = 2)
     QUALIFY row_number() OVER (PARTITION BY response_id, trade_date ORDER BY position DESC) = 1)
 SELECT ticker, trade_date,
-       CASE WHEN older.recency IS NULL THEN 'added' WHEN newer.recency IS NULL THEN 'dropped' ELSE 'restated' END AS change,
+       CASE WHEN older.recency IS NULL THEN 'added' WHEN newer.recency IS NULL THEN 'dropped'
+            ELSE 'restated' END AS change,
        older.adj_close AS old_adj_close, newer.adj_close AS new_adj_close
-FROM (SELECT * FROM sides WHERE recency = 2) older FULL JOIN (SELECT * FROM sides WHERE recency = 1) newer USING (ticker, trade_date)
+FROM (SELECT * FROM sides WHERE recency = 2) older
+FULL JOIN (SELECT * FROM sides WHERE recency = 1) newer USING (ticker, trade_date)
 WHERE older.numbers IS DISTINCT FROM newer.numbers"""
 
 AUDIT_PRICE_ADJUSTMENTS = f"""
@@ -106,4 +113,5 @@ around AS (
     FROM spikes ASOF JOIN priced ON priced.ticker = spikes.ticker AND post_date <= trade_date
     WHERE trade_date - post_date <= 4)
 SELECT side, shift, count(*) AS events, avg(excess) AS mean_excess
-FROM around JOIN excesses ON excesses.ticker = around.ticker AND excesses.bar = around.bar + shift GROUP BY side, shift"""
+FROM around JOIN excesses ON excesses.ticker = around.ticker AND excesses.bar = around.bar + shift
+GROUP BY side, shift"""

@@ -14,7 +14,8 @@ from tickertone.operators.rollup import daily_sentiment_of_distinct_posts, order
 from tickertone.operators.search import Search, watched_posts
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
-from tickertone.operators.words import Words, lexicon_dictionary
+from tickertone.operators.words import lexicon_dictionary
+from tickertone.plans.shared import read_words
 from tickertone.session import in_parallel
 from tickertone.settings import (
     DEFAULT_POST_LIMIT,
@@ -28,11 +29,6 @@ from tickertone.sources.sinks import WRITE_MODES, TableExistsError, refresh_tabl
 from tickertone.sources.warehouse import Warehouse
 
 
-def read_words(spark: SparkSession, data_dir: str) -> Words:
-    """The lexicon, stop words and lemmas of a folder."""
-    return Words.from_tables(*read_inputs(spark, data_dir, "lexicon", "stop_words", "lemmas"))
-
-
 def ticker_sentiment(
     spark: SparkSession,
     data_dir: str,

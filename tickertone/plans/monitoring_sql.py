@@ -17,7 +17,8 @@ def staged(limit: int | None = 100, saved: str = RUN_TIME) -> str:
     """``staged``: the staging rows made of ``mentions`` by the runs at the times ``saved``."""
     return rf"""
 runs AS (SELECT *, {saved} AS saved_dt_utc FROM mentions),
-placed AS (SELECT *, row_number() OVER (PARTITION BY saved_dt_utc, ticker ORDER BY created_utc DESC, id) AS place FROM runs),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY saved_dt_utc, ticker ORDER BY created_utc DESC, id) AS place FROM runs),
 staged AS (
     SELECT id AS post_id, {CREATED} AS created_utc, title, selftext AS text, ups::INT AS upvote, downs::INT AS downvote,
            num_comments::INT AS comments, subreddit.display_name AS subreddit, permalink, author.name AS author_name,
@@ -37,7 +38,9 @@ enriched AS (
     LEFT JOIN normalized bodies ON bodies.text = staged.text
     LEFT JOIN scores ON scores.text = staged.title)"""
 
-TICKER_SENTIMENT = f"WITH watched AS (SELECT 'ZORV' AS ticker), {POSTS}, {MENTIONS}, {staged()}, {ENRICHED} SELECT * FROM enriched"
+TICKER_SENTIMENT = f"""
+WITH watched AS (SELECT 'ZORV' AS ticker), {POSTS}, {MENTIONS}, {staged()}, {ENRICHED}
+SELECT * FROM enriched"""
 
 STAGE_WATCHLIST_POSTS = f"WITH {WATCHED_MENTIONS}, {staged()} SELECT * FROM staged"
 
@@ -53,7 +56,9 @@ history AS (SELECT * FROM scored_posts UNION ALL BY NAME SELECT * FROM enriched)
 POSTS_TO_DAILY_SENTIMENT = f"WITH {WATCHED_MENTIONS}, {staged(limit=None)}, {ENRICHED} {rollup('enriched')}"
 
 STAGING_WRITE_MODES = """
-SELECT mode, mode = 'fail' AS refused, count(id) AS row_count, count(DISTINCT id) AS posts, max(fetched_at) AS last_fetched_at
-FROM (VALUES ('fail', false), ('replace', true), ('append', false), ('append', true), ('truncate', NULL)) modes(mode, is_new)
+SELECT mode, mode = 'fail' AS refused, count(id) AS row_count, count(DISTINCT id) AS posts,
+       max(fetched_at) AS last_fetched_at
+FROM (VALUES ('fail', false), ('replace', true), ('append', false), ('append', true), ('truncate', NULL))
+     modes(mode, is_new)
 LEFT JOIN raw_posts ON is_new = (fetched_at >= TIMESTAMP '2024-03-01')
 GROUP BY mode"""

@@ -7,7 +7,8 @@ from tickertone.operators.families import ticker_families
 from tickertone.operators.influence import ticker_influence
 from tickertone.operators.search import watched_posts
 from tickertone.operators.watchlist import ticker_dictionary
-from tickertone.sources.inputs import read_input, read_inputs
+from tickertone.plans.shared import read_history
+from tickertone.sources.inputs import read_inputs
 
 
 def ticker_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +17,11 @@ def ticker_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_affinities(Circles.of_posts(watched_posts(fetches, ticker_dictionary(watchlist))))
 
 
-def ticker_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_influence_rank(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How central each ticker is among those that it shares posts with."""
-    return ticker_influence(Circles.of_history(read_input(spark, data_dir, "scored_posts")))
+    return ticker_influence(Circles.of_history(read_history(spark, data_dir, warehouse_dir)))
 
 
-def ticker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_groups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The families of tickers that posts keep naming together."""
-    return ticker_families(Circles.of_history(read_input(spark, data_dir, "scored_posts")))
+    return ticker_families(Circles.of_history(read_history(spark, data_dir, warehouse_dir)))

@@ -23,5 +23,6 @@ WITH RECURSIVE named AS (SELECT DISTINCT upper(trim(stock, ' ')) AS ticker, post
 reachable AS (
     SELECT ticker, ticker AS other FROM totals
     UNION
-    SELECT ticker, ticker_b FROM reachable JOIN recurring ON ticker_a = other WHERE 50 * posts >= posts_a + posts_b - posts)
+    SELECT ticker, ticker_b
+    FROM reachable JOIN recurring ON ticker_a = other WHERE 50 * posts >= posts_a + posts_b - posts)
 SELECT ticker, min(other) AS group_ticker, count(*) AS group_size FROM reachable GROUP BY ticker"""

@@ -3,66 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import authors, rollup, trends
-from tickertone.sources.inputs import read_input
+from tickertone.plans.shared import read_scored
 from tickertone.sources.sinks import refresh_table
 from tickertone.sources.warehouse import Warehouse
 
 
-def daily_sentiment_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sentiment_latest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Daily sentiment that counts each post once, beside the number of stored rows that re-fetches made of them."""
-    return rollup.latest_daily_sentiment(_scored(spark, data_dir))
+    return rollup.latest_daily_sentiment(read_scored(spark, data_dir, warehouse_dir))
 
 
-def sentiment_by_forum_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_forum_and_month(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bullish and bearish posts by ticker, month and forum, with subtotals."""
-    return rollup.forum_breakdown(_scored(spark, data_dir))
+    return rollup.forum_breakdown(read_scored(spark, data_dir, warehouse_dir))
 
 
-def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each ticker's last seven days against the seven before, for every date."""
-    return trends.rolling_tone(_scored(spark, data_dir))
+    return trends.rolling_tone(read_scored(spark, data_dir, warehouse_dir))
 
 
-def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_spikes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The days on which a ticker is discussed far more than in the four weeks before."""
-    return trends.mention_spikes(_scored(spark, data_dir))
+    return trends.mention_spikes(read_scored(spark, data_dir, warehouse_dir))
 
 
-def trending_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_tickers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The weekly top ten of the most-discussed tickers."""
-    return trends.weekly_leaders(_scored(spark, data_dir))
+    return trends.weekly_leaders(read_scored(spark, data_dir, warehouse_dir))
 
 
-def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How fast each re-fetched post gathered votes and comments."""
-    return trends.engagement_growth(_scored(spark, data_dir))
+    return trends.engagement_growth(read_scored(spark, data_dir, warehouse_dir))
 
 
-def smoothed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each ticker's sentiment level and trend, with noisy days damped."""
-    return trends.smoothed_tone(_scored(spark, data_dir))
+    return trends.smoothed_tone(read_scored(spark, data_dir, warehouse_dir))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The spread of each stock's tone and votes, which means hide."""
-    return trends.score_quantiles(_scored(spark, data_dir))
+    return trends.score_quantiles(read_scored(spark, data_dir, warehouse_dir))
 
 
-def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_concentration(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether a few authors dominate the talk about a ticker."""
-    return authors.author_concentration(_scored(spark, data_dir))
+    return authors.author_concentration(read_scored(spark, data_dir, warehouse_dir))
 
 
-def promotion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_bursts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Signs of organised promotion: one title from three or more authors on one day."""
-    return authors.repeated_slogans(_scored(spark, data_dir))
+    return authors.repeated_slogans(read_scored(spark, data_dir, warehouse_dir))
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch of each stock's authors per day, and estimate weekly and overall reach from the sketches."""
-    sketches = authors.daily_author_sketches(_scored(spark, data_dir))
+    sketches = authors.daily_author_sketches(read_scored(spark, data_dir, warehouse_dir))
     return authors.author_reach(refresh_table(sketches, Warehouse(spark, warehouse_dir).table("author_sketches")))
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "scored_posts")

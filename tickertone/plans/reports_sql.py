@@ -4,23 +4,27 @@ from tickertone.plans.shared_sql import current_posts, rollup
 
 NEWEST_ROWS = """
 newest_rows AS (
-    SELECT *, count(*) OVER (PARTITION BY stock, post_id) AS copies, 1 + greatest(upvote::BIGINT, 0) AS weight FROM scored_posts
+    SELECT *, count(*) OVER (PARTITION BY stock, post_id) AS copies, 1 + greatest(upvote::BIGINT, 0) AS weight
+    FROM scored_posts
     QUALIFY 1 = row_number() OVER (
         PARTITION BY stock, post_id
-        ORDER BY saved_dt_utc DESC, created_utc DESC, compound DESC, upvote DESC, downvote DESC, comments DESC, neg DESC,
+        ORDER BY saved_dt_utc DESC, created_utc DESC, compound DESC, upvote DESC, downvote DESC, comments DESC,
+                 neg DESC,
                  pos DESC))"""
 
 DAILY_TONE = f"""{current_posts("created_utc", "compound")},
-daily_tone AS (SELECT ticker, post_date, count(*) AS posts, avg(compound) AS compound FROM current_posts GROUP BY 1, 2)"""
+daily_tone AS (
+    SELECT ticker, post_date, count(*) AS posts, avg(compound) AS compound FROM current_posts GROUP BY 1, 2)"""
 
-DAILY_SENTIMENT_LATEST = f"""
-WITH {NEWEST_ROWS}
-{rollup("newest_rows", "sum(weight * compound) / sum(weight) AS weighted_compound", "sum(copies)::BIGINT AS stored_rows")}"""
+DAILY_SENTIMENT_LATEST = f"WITH {NEWEST_ROWS}" + rollup(
+    "newest_rows", "sum(weight * compound) / sum(weight) AS weighted_compound", "sum(copies)::BIGINT AS stored_rows"
+)
 
 SENTIMENT_BY_FORUM_AND_MONTH = f"""
 WITH {current_posts("created_utc", "compound", "author_name", "subreddit")}
 SELECT CASE grouping(ticker, post_month, subreddit)
-           WHEN 0 THEN 'detail' WHEN 1 THEN 'ticker_month' WHEN 3 THEN 'ticker' WHEN 6 THEN 'forum' ELSE 'total' END AS level,
+           WHEN 0 THEN 'detail' WHEN 1 THEN 'ticker_month' WHEN 3 THEN 'ticker' WHEN 6 THEN 'forum'
+           ELSE 'total' END AS level,
        ticker, post_month, subreddit, count(*) AS posts, count(DISTINCT author_name) AS authors,
        count(*) FILTER (compound >= 0.05) AS bullish, count(*) FILTER (compound <= -0.05) AS bearish,
        avg(compound) AS compound
@@ -59,7 +63,8 @@ WHERE weekly.rank <= 10"""
 
 ENGAGEMENT_GROWTH = """
 WITH fetches AS (
-    SELECT stock, post_id, epoch_us(saved_dt_utc) AS micros, max(upvote)::BIGINT AS upvote, max(comments)::BIGINT AS comments
+    SELECT stock, post_id, epoch_us(saved_dt_utc) AS micros, max(upvote)::BIGINT AS upvote,
+           max(comments)::BIGINT AS comments
     FROM scored_posts GROUP BY 1, 2, 3),
 paces AS (
     SELECT *, (upvote - lag(upvote) OVER runs) / ((micros - lag(micros) OVER runs) / 3.6e9) AS pace
@@ -94,7 +99,8 @@ FROM voices GROUP BY ticker"""
 PROMOTION_BURSTS = f"""
 WITH {current_posts("created_utc", "title", "author_name", "subreddit")},
 slogans AS (
-    SELECT ticker, post_date, trim(regexp_replace(lower(title), '[[:space:]]+', ' ', 'g'), ' ') AS slogan, count(*) AS posts,
+    SELECT ticker, post_date, trim(regexp_replace(lower(title), '[[:space:]]+', ' ', 'g'), ' ') AS slogan,
+           count(*) AS posts,
            count(DISTINCT author_name) AS authors, count(DISTINCT subreddit) AS forums,
            count(*) / sum(count(*)) OVER (PARTITION BY ticker, post_date) AS day_share
     FROM current_posts GROUP BY 1, 2, 3)

@@ -21,7 +21,8 @@ def _ranking(key: str, name: str, candidates: str = "true") -> str:
     return f"""
 WITH {WATCHED_MENTIONS},
 keyed AS (SELECT *, {key} AS sort_key FROM mentions WHERE {candidates}),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY sort_key DESC NULLS LAST, id)::INT AS rank FROM keyed)
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY sort_key DESC NULLS LAST, id)::INT AS rank FROM keyed)
 SELECT ticker, rank, id AS post_id, sort_key AS {name} FROM ranked WHERE rank <= 100 AND stickied IS NOT TRUE"""
 
 
@@ -48,7 +49,8 @@ keyed AS (
         ELSE {relevance("request_id")} END AS sort_key
     FROM requests JOIN range_seconds USING (time_range) JOIN mentions USING (ticker)
     WHERE span IS NULL OR {within("span")}),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sort_key DESC NULLS LAST, id)::INT AS rank FROM keyed)
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sort_key DESC NULLS LAST, id)::INT AS rank FROM keyed)
 SELECT request_id, rank, id AS post_id FROM ranked WHERE rank <= post_limit AND stickied IS NOT TRUE"""
 
 MENTIONS_BY_TIME_RANGE = f"""
@@ -71,7 +73,8 @@ FROM texts JOIN names ON contains(spaced, ' ' || phrase || ' ') WHERE phrase <>
 UNWATCHED_CASHTAGS = rf"""
 WITH {WATCHED}, {POSTS},
 tokens AS (
-    SELECT *, unnest(list_distinct({written_tokens("upper(concat_ws(' ', title, selftext))", _OPTIONAL_DOLLAR)})) AS token
+    SELECT *,
+           unnest(list_distinct({written_tokens("upper(concat_ws(' ', title, selftext))", _OPTIONAL_DOLLAR)})) AS token
     FROM posts)
 SELECT token[2:] AS symbol, count(*) AS posts, count(DISTINCT author.name) AS authors, min({CREATED}) AS first_seen,
        max({CREATED}) AS last_seen
@@ -81,7 +84,8 @@ GROUP BY symbol"""
 AMBIGUOUS_TICKERS = f"""
 WITH {WATCHED}, {POSTS},
 tokens AS (
-    SELECT id, unnest({written_tokens("concat_ws(' ', title, selftext)", _OPTIONAL_DOLLAR)}) AS token FROM posts WHERE is_self),
+    SELECT id, unnest({written_tokens("concat_ws(' ', title, selftext)", _OPTIONAL_DOLLAR)}) AS token
+    FROM posts WHERE is_self),
 hits AS (
     SELECT ticker, id, bool_or(token = ticker OR token LIKE '$%') AS firm
     FROM tokens JOIN watched ON upper(ltrim(token, '$')) = ticker GROUP BY ticker, id)

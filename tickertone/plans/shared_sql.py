@@ -9,7 +9,9 @@ RANGE_SECONDS = """
 range_seconds(time_range, span) AS (
     VALUES ('hour', 3600), ('day', 86400), ('week', 604800), ('month', 2592000), ('year', 31536000), ('all', NULL))"""
 
-USABLE_COUNTERS = " AND ".join(f"{name} BETWEEN -2147483648 AND 2147483647" for name in ("ups", "downs", "num_comments"))
+USABLE_COUNTERS = " AND ".join(
+    f"{name} BETWEEN -2147483648 AND 2147483647" for name in ("ups", "downs", "num_comments")
+)
 
 CREATED = "make_timestamp((created_utc * 1000000)::BIGINT)"
 
@@ -80,7 +82,8 @@ posts AS (SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY id ORD
 # Needs posts and watched.
 MENTIONS = f"""
 searchable AS (
-    SELECT *, {written_tokens("upper(title)")} AS title_tokens, title_tokens || {written_tokens("upper(selftext)")} AS all_tokens
+    SELECT *, {written_tokens("upper(title)")} AS title_tokens,
+           title_tokens || {written_tokens("upper(selftext)")} AS all_tokens
     FROM posts WHERE is_self),
 mentions AS (
     SELECT *, len(all_tokens)::INT AS tokens, len(list_filter(all_tokens, lambda token: token = ticker))::INT AS hits
@@ -107,7 +110,8 @@ def _after_looking_back(source: str, back: int, reach: float) -> str:
     return f"""
     SELECT * REPLACE (CASE
         WHEN valence = 0 OR lag(valence, {back}) OVER earlier IS DISTINCT FROM 0 THEN v
-        WHEN lag(booster, {back}) OVER earlier IS NOT NULL THEN v + sign(v) * lag(booster, {back}) OVER earlier * {reach}
+        WHEN lag(booster, {back}) OVER earlier IS NOT NULL
+            THEN v + sign(v) * lag(booster, {back}) OVER earlier * {reach}
         WHEN lag(negator, {back}) OVER earlier IS NOT NULL THEN v * lag(negator, {back}) OVER earlier
         WHEN contains(lag(word, {back}) OVER earlier, 'n''t') THEN v * -0.74
         ELSE v END AS v)
@@ -138,7 +142,8 @@ back_1 AS ({_after_looking_back("back_0", 1, 1.0)}),
 back_2 AS ({_after_looking_back("back_1", 2, 0.95)}),
 back_3 AS ({_after_looking_back("back_2", 3, 0.9)}),
 contrasted AS (
-    SELECT text, (v * CASE WHEN place < first_but THEN 0.5 WHEN place > first_but THEN 1.5 ELSE 1 END)::DECIMAL(24, 12) AS v
+    SELECT text,
+           (v * CASE WHEN place < first_but THEN 0.5 WHEN place > first_but THEN 1.5 ELSE 1 END)::DECIMAL(24, 12) AS v
     FROM back_3),
 masses AS (
     SELECT text, emphasis, coalesce(sum(v), 0) AS total, count(*) FILTER (v = 0) AS zeros,
@@ -147,7 +152,8 @@ masses AS (
 emphasised AS (
     SELECT text, zeros, (total + sign(total) * emphasis)::DOUBLE AS strength,
            up + CASE WHEN up > down THEN emphasis ELSE 0 END AS positive,
-           down + CASE WHEN down > up THEN emphasis ELSE 0 END AS negative, greatest(positive + negative + zeros, 1) AS mass
+           down + CASE WHEN down > up THEN emphasis ELSE 0 END AS negative,
+           greatest(positive + negative + zeros, 1) AS mass
     FROM masses),
 scores AS (
     SELECT text, round((negative / mass)::DECIMAL(18, 12), 3)::DOUBLE AS neg,
@@ -182,7 +188,8 @@ answers AS (
     SELECT *, upper(trim(symbol, ' ')) AS ticker,
            row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id DESC) AS recency
     FROM raw_prices WHERE len(series) > 0),
-entries AS (SELECT * EXCLUDE (series), unnest(series) AS entry, generate_subscripts(series, 1)::INT AS position FROM answers),
+entries AS (
+    SELECT * EXCLUDE (series), unnest(series) AS entry, generate_subscripts(series, 1)::INT AS position FROM answers),
 {GOOD_ENTRIES}"""
 
 BARS = f"""{WATCHED}, {PRICE_ENTRIES},
@@ -207,7 +214,8 @@ post_lines AS (
     SELECT file_name, CASE WHEN json_valid(line) THEN line END AS record, CASE
         WHEN regexp_full_match(coalesce(line, ''), '[[:space:]]*') THEN 'blank'
         WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-        WHEN json_type(record, '$.id') = 'VARCHAR' AND json_type(record, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        WHEN json_type(record, '$.id') = 'VARCHAR'
+             AND json_type(record, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
              AND {_RIGHTLY_TYPED} THEN 'good'
         ELSE 'invalid' END AS status
     FROM post_dumps),

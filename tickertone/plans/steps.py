@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import text, times
 from tickertone.operators import normalize, posts, prices, rollup, search, sentiment, watchlist, words
-from tickertone.operators.quality import row_counts
-from tickertone.plans.loading import land_archive
+from tickertone.operators.posts import FETCH_KEY
+from tickertone.plans.shared import land_archive
 from tickertone.settings import DEFAULT_POST_LIMIT, DEFAULT_RUN_TIME, DEFAULT_TICKER
 from tickertone.sources import dumps, inputs, sinks
 from tickertone.sources.inputs import input_path, read_input, read_inputs
-from tickertone.sources.replay import monthly_batches
 from tickertone.sources.warehouse import BY_POST_DATE, Warehouse
 
-_FETCH = ("id", "fetched_at")
 _ENTRY = ("response_id", "position")
 
 
@@ -60,40 +58,26 @@ def append_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored rollup after it has been replaced with one that counts each post once."""
-    scored, table = _scored(spark, data_dir), Warehouse(spark).sentiment
-    sinks.refresh_table(rollup.daily_sentiment(scored), table)
-    return sinks.refresh_table(rollup.daily_sentiment(scored, latest_only=True), table)
-
-
-def truncate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of a staging table of all fetches, before and after it is emptied."""
-    table = Warehouse(spark).staging("all_fetches")
-    filled = sinks.refresh_table(posts.flatten_posts(_fetches(spark, data_dir)), table)
-    return row_counts({"before": filled, "after": sinks.truncate_table(table)}).selectExpr("table_name AS moment", "row_count")
-
-
 def match_ticker(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER) -> DataFrame:
     """The fetches that name a ticker."""
-    return search.match_ticker(_fetches(spark, data_dir), ticker).select(*_FETCH, "title")
+    return search.match_ticker(_fetches(spark, data_dir), ticker).select(*FETCH_KEY, "title")
 
 
 def filter_self_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of text posts."""
-    return search.filter_self_posts(_fetches(spark, data_dir)).select(*_FETCH, "title")
+    return search.filter_self_posts(_fetches(spark, data_dir)).select(*FETCH_KEY, "title")
 
 
 def filter_time_range(
     spark: SparkSession, data_dir: str, time_range: str = "month", run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The fetches of posts created within a search range."""
-    return search.filter_time_range(_fetches(spark, data_dir), time_range, run_time).select(*_FETCH, "title")
+    return search.filter_time_range(_fetches(spark, data_dir), time_range, run_time).select(*FETCH_KEY, "title")
 
 
 def drop_stickied(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of posts that are not pinned."""
-    return posts.drop_stickied(_fetches(spark, data_dir)).select(*_FETCH, "title")
+    return posts.drop_stickied(_fetches(spark, data_dir)).select(*FETCH_KEY, "title")
 
 
 def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +92,7 @@ def tag_ticker(spark: SparkSession, data_dir: str, ticker: str = DEFAULT_TICKER)
 
 def stamp_load_time(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Every fetch with the time of the run."""
-    return posts.stamp_load_time(_fetches(spark, data_dir).select(*_FETCH), run_time)
+    return posts.stamp_load_time(_fetches(spark, data_dir).select(*FETCH_KEY), run_time)
 
 
 def cast_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +103,8 @@ def cast_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and numbers of every readable price entry, typed and under their stored names."""
-    return prices.name_price_columns(_readable_entries(spark, data_dir)).select(*_ENTRY, "trade_date", *prices.BAR_FIELDS)
+    bars = prices.name_price_columns(_readable_entries(spark, data_dir))
+    return bars.select(*_ENTRY, "trade_date", *prices.BAR_FIELDS)
 
 
 def cast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +114,8 @@ def cast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_watchlist_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch once for each watched ticker that it names."""
-    return search.join_watchlist_posts(*read_inputs(spark, data_dir, "raw_posts", "watchlist")).select("ticker", *_FETCH)
+    fetches, watched = read_inputs(spark, data_dir, "raw_posts", "watchlist")
+    return search.join_watchlist_posts(fetches, watched).select("ticker", *FETCH_KEY)
 
 
 def join_watchlist_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,30 +193,21 @@ def search_posts(
     return search.search_posts(_fetches(spark, data_dir), ticker, limit).select("id", "created_utc", "title")
 
 
-def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history put back together from its months of runs."""
-    return posts.union_batches(*monthly_batches(_scored(spark, data_dir), "saved_dt_utc").values())
-
-
 def strip_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored title without its own stock."""
-    return _scored(spark, data_dir).select("post_id", "stock", text.strip_ticker("title", "stock").alias("title_cleaned"))
+    return _scored(spark, data_dir).select(
+        "post_id", "stock", text.strip_ticker("title", "stock").alias("title_cleaned")
+    )
 
 
 def collapse_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched body without its line feeds."""
-    return _fetches(spark, data_dir).select(*_FETCH, text.collapse_newlines("selftext").alias("text_cleaned"))
+    return _fetches(spark, data_dir).select(*FETCH_KEY, text.collapse_newlines("selftext").alias("text_cleaned"))
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creation time of every fetched post."""
-    return _fetches(spark, data_dir).select(*_FETCH, times.epoch_to_timestamp("created_utc").alias("created_utc"))
-
-
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetch time as ISO-8601 text, and as parsed back from that text."""
-    spelled = _fetches(spark, data_dir).select("id", times.format_timestamp("fetched_at").alias("fetched_text"))
-    return spelled.withColumn("fetched_at", times.parse_timestamp("fetched_text"))
+    return _fetches(spark, data_dir).select(*FETCH_KEY, times.epoch_to_timestamp("created_utc").alias("created_utc"))
 
 
 def post_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +240,7 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sentiment(spark: SparkSession, data_dir: str, column: str = "selftext") -> DataFrame:
     """The scores of a text column of every fetch, by default the whole body."""
     lexicon = words.lexicon_dictionary(read_input(spark, data_dir, "lexicon"))
-    return sentiment.score_sentiment(_fetches(spark, data_dir), lexicon, column).select(*_FETCH, *sentiment.SCORES)
+    return sentiment.score_sentiment(_fetches(spark, data_dir), lexicon, column).select(*FETCH_KEY, *sentiment.SCORES)
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +260,7 @@ def _readable_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.tokenize_text(_fetches(spark, data_dir).select(*_FETCH, F.col("selftext").alias("tokens")), "tokens")
+    return normalize.tokenize_text(_fetches(spark, data_dir).selectExpr(*FETCH_KEY, "selftext AS tokens"), "tokens")
 
 
 def _joined(tokens: DataFrame) -> DataFrame:

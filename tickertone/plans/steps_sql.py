@@ -1,7 +1,6 @@
 """What the plans in ``steps`` return, in DuckDB's SQL."""
 
 from tickertone.plans.loading_sql import REFRESH_PRICES
-from tickertone.plans.reports_sql import NEWEST_ROWS
 from tickertone.plans.shared_sql import (
     BASE_FORMS,
     CREATED,
@@ -62,10 +61,6 @@ APPEND_SCORED = "SELECT *, created_utc::DATE AS post_date FROM scored_posts"
 
 APPEND_PRICES = REFRESH_PRICES
 
-REFRESH_TABLE = f"WITH {NEWEST_ROWS} {rollup('newest_rows')}"
-
-TRUNCATE_TABLE = "SELECT 'before' AS moment, count(*) AS row_count FROM raw_posts UNION ALL SELECT 'after', 0"
-
 MATCH_TICKER = f"SELECT id, fetched_at, title FROM raw_posts WHERE list_contains({_POST_TOKENS}, 'ZORV')"
 
 FILTER_SELF_POSTS = "SELECT id, fetched_at, title FROM raw_posts WHERE is_self"
@@ -84,7 +79,8 @@ FROM raw_posts WHERE {USABLE_COUNTERS}"""
 
 NAME_PRICE_COLUMNS = f"""
 WITH {PRICE_ENTRIES}
-SELECT response_id, position, trade_date, open, high, low, close, adj_close, exact_volume AS volume, divident_amt, split_coef
+SELECT response_id, position, trade_date, open, high, low, close, adj_close, exact_volume AS volume, divident_amt,
+       split_coef
 FROM good_entries"""
 
 CAST_VOLUME = f"WITH {PRICE_ENTRIES} SELECT response_id, position, volume FROM good_entries"
@@ -127,17 +123,12 @@ SORT_RELEVANCE = f"WITH {_ONE_TICKER} SELECT id, title FROM mentions ORDER BY {r
 
 SEARCH_POSTS = f"WITH {_ONE_TICKER} SELECT id, created_utc, title FROM mentions ORDER BY created_utc DESC, id LIMIT 100"
 
-UNION_BATCHES = READ_TABLE
-
 STRIP_TICKER = "SELECT post_id, stock, replace(title, stock, '') AS title_cleaned FROM scored_posts"
 
 COLLAPSE_NEWLINES = r"SELECT id, fetched_at, regexp_replace(selftext, '\n+', ' ', 'g') AS text_cleaned FROM raw_posts"
 
 EPOCH_TO_TIMESTAMP = f"SELECT id, fetched_at, {CREATED} AS created_utc FROM raw_posts"
 
-PARSE_TIMESTAMP = """
-SELECT id, replace(strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS fetched_text, fetched_at FROM raw_posts"""
-
 POST_DATE = "SELECT post_id, stock, created_utc::DATE AS post_date FROM scored_posts"
 
 FORMAT_DATE = "SELECT post_id, stock, strftime(created_utc, '%Y-%m-%d') AS post_date FROM scored_posts"

@@ -1,7 +1,8 @@
-"""The streaming jobs, fed by replaying the input tables.
+"""The streaming jobs.
 
-A table is delivered to a new inbox in several spans of time. After each delivery the job starts from its checkpoint,
-handles the new files and stops, as it would under a scheduler.
+Given a ``warehouse_dir`` and an ``inbox``, a plan handles the files that have landed there since its last call.
+Given neither, it replays the input table: the table is delivered to a new inbox in several spans of time, and after
+each delivery the job starts from its checkpoint, handles the new files and stops, as it would under a scheduler.
 """
 
 from collections.abc import Callable
@@ -10,79 +11,113 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.plans.monitoring import read_words
+from tickertone.plans.shared import read_words
 from tickertone.sources.dumps import land_lines
-from tickertone.sources.inputs import read_input, read_inputs
+from tickertone.sources.inputs import read_input
 from tickertone.sources.replay import deliveries, land_rows
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming import alerts, ingest, totals
 
 # Input table: the column that says when a row arrived.
-_ARRIVAL = {"raw_posts": "fetched_at", "scored_posts": "saved_dt_utc", "post_dumps": "landed_at"}
+_ARRIVAL = {
+    "raw_posts": "fetched_at",
+    "raw_prices": "fetched_at",
+    "scored_posts": "saved_dt_utc",
+    "post_dumps": "landed_at",
+}
 
+# Most of the history's bytes, which none of its streams reads and the replay therefore does not copy.
+_HISTORY_TEXT = ("title", "text", "subreddit", "permalink", "author_name")
 
-def monitor_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def monitor_incremental(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The history that one watchlist run per fetch date builds up."""
     watchlist, words = read_input(spark, data_dir, "watchlist"), read_words(spark, data_dir)
-    return _replay(spark, data_dir, "raw_posts", partial(ingest.monitor_incremental, watchlist=watchlist, words=words))
+    job = partial(ingest.monitor_incremental, watchlist=watchlist, words=words)
+    return _run(job, spark, data_dir, warehouse_dir, raw_posts=inbox)
 
 
-def stream_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_dumps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The distinct records of the post files, taken in as the files land."""
-    return _replay(spark, data_dir, "post_dumps", ingest.ingest_post_dumps, land_lines)
+    return _run(ingest.ingest_post_dumps, spark, data_dir, warehouse_dir, post_dumps=inbox)
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Daily sentiment, kept current as scored posts arrive."""
-    return _replay(spark, data_dir, "scored_posts", totals.track_daily_sentiment)
+    return _run(totals.track_daily_sentiment, spark, data_dir, warehouse_dir, scored_posts=inbox)
 
 
-def stream_sliding_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_mentions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each watched ticker's posts in 24-hour windows that start every six hours."""
-    watchlist = read_input(spark, data_dir, "watchlist")
-    return _replay(spark, data_dir, "raw_posts", partial(totals.track_sliding_mentions, watchlist=watchlist))
+    job = partial(totals.track_sliding_mentions, watchlist=read_input(spark, data_dir, "watchlist"))
+    return _run(job, spark, data_dir, warehouse_dir, raw_posts=inbox)
 
 
-def stream_discussion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_discussion_bursts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The runs of three or more posts about a stock with no silence of over half an hour."""
-    return totals.discussion_bursts(_replay(spark, data_dir, "scored_posts", totals.track_activity_slots))
+    slots = _run(totals.track_activity_slots, spark, data_dir, warehouse_dir, scored_posts=inbox)
+    return totals.discussion_bursts(slots)
 
 
-def stream_sentiment_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_flips(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Alerts for the runs in which a stock's tone turned."""
-    return _replay(spark, data_dir, "scored_posts", alerts.track_sentiment_flips)
+    return _run(alerts.track_sentiment_flips, spark, data_dir, warehouse_dir, scored_posts=inbox)
 
 
-def stream_post_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The feed of posts that were edited, removed, orphaned, pinned or unpinned between fetches."""
-    return _replay(spark, data_dir, "raw_posts", alerts.track_post_changes)
+    return _run(alerts.track_post_changes, spark, data_dir, warehouse_dir, raw_posts=inbox)
 
 
-def stream_ticker_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's latest sentiment and latest price, from a stream of posts and a stream of prices."""
-    scored, answers = read_inputs(spark, data_dir, "scored_posts", "raw_prices")
-    warehouse = Warehouse(spark)
-    post_inbox, price_inbox = warehouse.path("inbox/scored_posts"), warehouse.path("inbox/raw_prices")
-    for posts, prices in zip_longest(deliveries(scored, "saved_dt_utc").values(), deliveries(answers, "fetched_at").values()):
-        if posts is not None:
-            land_rows(posts, post_inbox)
-        if prices is not None:
-            land_rows(prices, price_inbox)
-        board = totals.track_ticker_board(post_inbox, price_inbox, warehouse)
-    return totals.show_board(board.read())
-
-
-def _replay(
+def stream_ticker_board(
     spark: SparkSession,
     data_dir: str,
-    name: str,
-    job: Callable[[str, Warehouse], Table],
-    land: Callable[[DataFrame, str], None] = land_rows,
+    warehouse_dir: str | None = None,
+    post_inbox: str | None = None,
+    price_inbox: str | None = None,
+) -> DataFrame:
+    """Each ticker's latest sentiment and latest price, from a stream of posts and a stream of prices."""
+    inboxes = {"scored_posts": post_inbox, "raw_prices": price_inbox}
+    return totals.show_board(_run(totals.track_ticker_board, spark, data_dir, warehouse_dir, **inboxes))
+
+
+def _run(
+    job: Callable[..., Table], spark: SparkSession, data_dir: str, warehouse_dir: str | None, **inboxes: str | None
 ) -> DataFrame:
-    warehouse = Warehouse(spark)
-    inbox = warehouse.path(f"inbox/{name}")
-    for rows in deliveries(read_input(spark, data_dir, name), _ARRIVAL[name]).values():
-        land(rows, inbox)
-        result = job(inbox, warehouse)
-    return result.read()
+    if warehouse_dir and all(inboxes.values()):
+        return job(*inboxes.values(), Warehouse(spark, warehouse_dir)).read()
+    if warehouse_dir or any(inboxes.values()):
+        raise ValueError("name a warehouse and every inbox, or none of them for a replay")
+    return _replay(job, data_dir, Warehouse(spark), list(inboxes)).read()
+
+
+def _replay(job: Callable[..., Table], data_dir: str, warehouse: Warehouse, names: list[str]) -> Table:
+    inboxes = [warehouse.path(f"inbox/{name}") for name in names]
+    for delivery in zip_longest(*(_deliveries(warehouse.spark, data_dir, name) for name in names)):
+        for name, inbox, rows in zip(names, inboxes, delivery):
+            if rows is not None:
+                land = land_lines if name == "post_dumps" else land_rows
+                land(rows, inbox)
+        table = job(*inboxes, warehouse)
+    return table
+
+
+def _deliveries(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    archive = read_input(spark, data_dir, name)
+    needed = archive.drop(*_HISTORY_TEXT) if name == "scored_posts" else archive
+    return list(deliveries(needed, _ARRIVAL[name]).values())

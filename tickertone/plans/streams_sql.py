@@ -5,7 +5,8 @@ from tickertone.plans.shared_sql import MENTIONS, POST_LINES, PRICE_ENTRIES, WAT
 
 MONITOR_INCREMENTAL = f"""
 WITH {WATCHED},
-posts AS (SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY id, fetched_at::DATE ORDER BY fetched_at DESC) = 1),
+posts AS (
+    SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY id, fetched_at::DATE ORDER BY fetched_at DESC) = 1),
 {MENTIONS}, {staged(saved="(fetched_at::DATE + 1)::TIMESTAMP")}, {ENRICHED}
 SELECT * FROM enriched"""
 
@@ -29,7 +30,8 @@ SELECT stock, min(created_utc) AS first_post, max(created_utc) AS last_post, sum
 FROM numbered GROUP BY stock, burst HAVING sum(posts) >= 3"""
 
 STREAM_SENTIMENT_FLIPS = f"""
-WITH posts AS (SELECT stock, saved_dt_utc, max(compound) AS score FROM scored_posts GROUP BY stock, saved_dt_utc, post_id),
+WITH posts AS (
+    SELECT stock, saved_dt_utc, max(compound) AS score FROM scored_posts GROUP BY stock, saved_dt_utc, post_id),
 runs AS (
     SELECT stock, saved_dt_utc, {tone("round(avg(score), 7)")} AS tone, count(*) AS posts, avg(score) AS compound
     FROM posts GROUP BY stock, saved_dt_utc)
@@ -37,7 +39,8 @@ SELECT *, lag(saved_dt_utc) OVER in_order AS previous_run FROM runs WHERE tone <
 WINDOW in_order AS (PARTITION BY stock ORDER BY saved_dt_utc) QUALIFY tone <> lag(tone) OVER in_order"""
 
 STREAM_POST_CHANGES = """
-WITH fetches AS (SELECT DISTINCT id, fetched_at, selftext, author.name AS name, coalesce(stickied, false) AS pin FROM raw_posts),
+WITH fetches AS (
+    SELECT DISTINCT id, fetched_at, selftext, author.name AS name, coalesce(stickied, false) AS pin FROM raw_posts),
 compared AS (
     SELECT id AS post_id, fetched_at, [
         CASE WHEN selftext IS NOT DISTINCT FROM lag(selftext) OVER in_order THEN NULL

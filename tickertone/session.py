@@ -77,9 +77,9 @@ def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFr
 
 
 def with_all_cores(stored: DataFrame) -> DataFrame:
-    """Spread a table that is scanned by fewer tasks than there are cores, ahead of work that is heavy per row."""
+    """Spread a materialized table that has fewer files than there are cores, ahead of work that is heavy per row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores) if len(stored.inputFiles()) < cores else stored
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

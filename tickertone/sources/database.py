@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickertone.session import empty_frame, is_single_process
+from tickertone.session import empty_frame, is_single_process, materialize_and_measure
 
 SETTINGS_PREFIX = "spark.tickertone.jdbc."
 
@@ -53,9 +53,7 @@ class Database:
         column = _stored_name(split_by, rows)
         with self._connection() as connection:
             quoted = _quoted(connection, column)
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}")
-            bounds.next()
-            lowest, highest = bounds.getString(1), bounds.getString(2)
+            lowest, highest = _first_row(connection, f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}")
         if lowest is None:
             return rows
         return reader.load(dbtable=table, partitionColumn=column, lowerBound=lowest, upperBound=highest)
@@ -70,14 +68,15 @@ class Database:
         self._writer(empty_frame(self.spark, rows.schema)).save(dbtable=_checked(table), mode="ignore")
         target, load_table = self.read(table), f"{table}_load_{uuid.uuid4().hex[:12]}"
         # The hash keeps apart rows that the database would take for equal, as many ignore padding or case.
-        load = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+        load, size = materialize_and_measure(rows.withColumn("row_hash", F.xxhash64(*rows.columns)), rows=F.count("*"))
         self._writer(empty_frame(self.spark, load.schema)).save(dbtable=load_table)
         try:
             self._writer(load).save(dbtable=load_table, mode="append")
             with self._connection() as connection:
                 into = ", ".join(_quoted(connection, _stored_name(name, target)) for name in rows.columns)
                 values = ", ".join(_quoted(connection, name) for name in rows.columns)
-                loaded = f"(SELECT DISTINCT * FROM {load_table}) loaded"
+                (count,) = _first_row(connection, f"SELECT COUNT(*) FROM {load_table}")
+                loaded = load_table if int(count) == size["rows"] else f"(SELECT DISTINCT * FROM {load_table}) loaded"
                 statement = connection.createStatement()
                 statement.execute(f"DELETE FROM {table}")
                 statement.execute(f"INSERT INTO {table} ({into}) SELECT {values} FROM {loaded}")
@@ -125,6 +124,12 @@ def _stored_name(column: str, stored: DataFrame) -> str:
     return next((name for name in stored.columns if name.lower() == column.lower()), column)
 
 
+def _first_row(connection: Any, query: str) -> list[str | None]:
+    result = connection.createStatement().executeQuery(query)
+    result.next()
+    return [result.getString(index + 1) for index in range(result.getMetaData().getColumnCount())]
+
+
 def _quoted(connection: Any, name: str) -> str:
     quote = connection.getMetaData().getIdentifierQuoteString()
     return f"{quote}{name.replace(quote, quote * 2)}{quote}"

@@ -46,17 +46,13 @@ _UNCHECKED_POST = schemas.struct_of(**dict.fromkeys(schemas.POST.names, T.Varian
 _UNCHECKED_ANSWER = schemas.struct_of(symbol=T.VariantType(), series=T.MapType(schemas.STRING, T.VariantType()))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-_LINES_PER_LANDED_PART = 1_000_000
-
 
 def land_lines(lines: DataFrame, folder: str) -> None:
     """Write archived lines back out as JSON-lines files, in a subfolder per ``file_name``.
 
     A long file is cut into parts, so that no task has to write all of it.
     """
-    part = F.floor(F.col("line_id") / _LINES_PER_LANDED_PART)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_file = lines.repartition(tasks, "file_name", part).select("file_name", "line")
+    by_file = lines.select("file_name", "line").hint("rebalance", "file_name")
     by_file.write.mode("append").partitionBy("file_name").text(folder)
 
 

@@ -16,7 +16,9 @@ class Folder:
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
         path = self._new_path(self._root, subfolder)
-        return [status.getPath().getName() for status in self._files.listStatus(path)] if self._files.exists(path) else []
+        if not self._files.exists(path):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(path)]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

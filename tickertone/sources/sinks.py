@@ -47,6 +47,11 @@ def truncate_table(target: Table) -> DataFrame:
     return target.read()
 
 
+def compact_table(target: Table) -> None:
+    """Rewrite a table that many small appends have scattered. It still knows which batches have landed."""
+    target.replace(target.read())
+
+
 def merge_into(
     target: Table,
     rows: DataFrame,

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.scores import mean_score, tone
 from tickertone.operators.groups import greatest_per_group, with_previous
-from tickertone.operators.joins import salted_join
+from tickertone.operators.joins import join_by_size
 from tickertone.operators.posts import is_pinned
-from tickertone.session import materialize
+from tickertone.session import materialize_and_measure
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.runner import drain, read_inbox
@@ -26,7 +26,8 @@ REMOVAL_MARKERS = ("[removed]", "[deleted]")
 
 def track_sentiment_flips(inbox: str, warehouse: Warehouse) -> Table:
     """Append an alert whenever a run's tone for a stock is the opposite of the last tone that was not neutral."""
-    stream = read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS).select("stock", "saved_dt_utc", "post_id", "compound")
+    scored = read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS)
+    stream = scored.select("stock", "saved_dt_utc", "post_id", "compound")
     return _track(stream, warehouse, "sentiment_flips", "stock", "saved_dt_utc", _opinionated_runs, _flips)
 
 
@@ -59,34 +60,38 @@ def _track(
     def handle(rows: DataFrame, batch: str) -> None:
         if batch in last_seen.batches():
             return
-        if last_seen.exists():
-            known = last_seen.read()
-            timeline = known.unionByName(materialize(_newer_than(known, summarize(rows), key, time)))
-        else:
-            timeline = materialize(summarize(rows))
+        arrived, size = materialize_and_measure(summarize(rows), rows=F.count("*"))
+        timeline = _continued(last_seen.read(), arrived, size["rows"], key, time) if last_seen.exists() else arrived
         feed.append(find_changes(timeline), [batch])
-        last_seen.replace(greatest_per_group(timeline, [key], [time]), batches=[batch])
+        last_seen.append(greatest_per_group(arrived, [key], [time]), [batch])
 
     drain(stream, warehouse, name, handle)
     return feed
 
 
-def _newer_than(known: DataFrame, arrived: DataFrame, key: str, time: str) -> DataFrame:
-    """Leave out rows that are delivered again or out of order: their key has been judged beyond them."""
-    compared = salted_join(arrived, known.select(key, F.col(time).alias("_judged")), [key], spread_by=time, how="left")
-    return compared.where(F.col("_judged").isNull() | (F.col(time) > F.col("_judged"))).drop("_judged")
+def _continued(last_seen: DataFrame, arrived: DataFrame, arrived_rows: int, key: str, time: str) -> DataFrame:
+    """The arriving rows after the last known row of their keys. Any that are not newer than that are left out."""
+    revisited = join_by_size(last_seen, arrived.select(key).distinct(), arrived_rows, [key], spread_by=time)
+    known = greatest_per_group(revisited, [key], [time])
+    judged = known.select(key, F.col(time).alias("_judged"))
+    compared = join_by_size(arrived, judged, arrived_rows, [key], spread_by=time, how="left")
+    return known.unionByName(compared.where(f"_judged IS NULL OR {time} > _judged").drop("_judged"))
 
 
 def _opinionated_runs(scored: DataFrame) -> DataFrame:
     posts = scored.groupBy("stock", "saved_dt_utc", "post_id").agg(F.max("compound").alias("compound"))
-    runs = posts.groupBy("stock", "saved_dt_utc").agg(F.count("*").alias("posts"), mean_score("compound").alias("compound"))
+    runs = posts.groupBy("stock", "saved_dt_utc").agg(
+        F.count("*").alias("posts"), mean_score("compound").alias("compound")
+    )
     return runs.withColumn("tone", tone(F.round("compound", 7))).where(F.col("tone") != "neutral")
 
 
 def _flips(runs: DataFrame) -> DataFrame:
     before = F.lag(F.struct("tone", "saved_dt_utc")).over(Window.partitionBy("stock").orderBy("saved_dt_utc"))
     flipped = runs.withColumn("before", before).where(F.col("tone") != F.col("before.tone"))
-    return flipped.selectExpr("stock", "saved_dt_utc", "tone", "posts", "compound", "before.saved_dt_utc AS previous_run")
+    return flipped.selectExpr(
+        "stock", "saved_dt_utc", "tone", "posts", "compound", "before.saved_dt_utc AS previous_run"
+    )
 
 
 def _post_changes(fetches: DataFrame) -> DataFrame:

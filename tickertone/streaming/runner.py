@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.session import apply_defaults, materialize
+from tickertone.session import apply_defaults, is_single_process, materialize
 from tickertone.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -47,7 +47,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
     After a failure the last batch comes again under the same name, so ``handle`` must be safe to repeat.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
-    with _settings_unless_set(stream.sparkSession, _STATE_DEFAULTS):
+    with _settings_unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.trigger(availableNow=True).start(
             outputMode=mode, checkpointLocation=warehouse.path(f"checkpoints/{name}")
         )
@@ -62,6 +62,12 @@ def drain_updates(stream: DataFrame, warehouse: Warehouse, name: str, handle: Ba
     drain(stream, warehouse, name, lambda rows, batch: handle(materialize(rows), batch), mode="update")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Partitions of state are never coalesced, so one process gets one per core and not Spark's default of 200."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_DEFAULTS | (per_core if is_single_process(spark) else {})
+
+
 @contextmanager
 def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""

@@ -76,7 +76,11 @@ def discussion_bursts(slots: DataFrame, min_posts: int = 3) -> DataFrame:
         slots.withColumn("after_silence", F.col("first_post") > deadline)
         .withColumn("burst", F.count_if("after_silence").over(in_order))
         .groupBy("stock", "burst")
-        .agg(F.min("first_post").alias("first_post"), F.max("last_post").alias("last_post"), F.sum("posts").alias("posts"))
+        .agg(
+            F.min("first_post").alias("first_post"),
+            F.max("last_post").alias("last_post"),
+            F.sum("posts").alias("posts"),
+        )
         .where(F.col("posts") >= min_posts)
         .drop("burst")
     )
@@ -97,7 +101,11 @@ def track_ticker_board(post_inbox: str, price_inbox: str, warehouse: Warehouse)
     quotes = prices.typed_bars(prices.series_entries(answers)).groupBy("ticker").agg(quote)
 
     def latest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.unionByName(changed).groupBy("ticker").agg(F.max("talk").alias("talk"), F.max("quote").alias("quote"))
+        return (
+            stored.unionByName(changed)
+            .groupBy("ticker")
+            .agg(F.max("talk").alias("talk"), F.max("quote").alias("quote"))
+        )
 
     changes = union_batches(talk, quotes)
     drain_updates(changes, warehouse, "ticker_board", lambda changed, _: merge_into(board, changed, latest))
