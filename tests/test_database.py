@@ -1,5 +1,6 @@
 """These tests use the embedded database that ships with Spark. It runs in the test's own process, without a port."""
 
+import uuid
 from datetime import date
 
 import pytest
@@ -17,7 +18,8 @@ EXISTING_TABLE = """
 
 
 @pytest.fixture
-def database(spark):
+def database(spark, settings):
+    settings({"spark.tickertone.jdbc.url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
     return Database.from_settings(spark)
 
 

@@ -37,6 +37,11 @@ def test_a_search_shuffles_no_text_and_trims_before_each_shuffle(spark, sample_d
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan_of(results))) == 2
 
 
+def test_a_search_stays_in_the_jvm_and_tokenises_once(spark, sample_dir, plan_of):
+    plan = plan_of(searches.search_top(spark, sample_dir), "formatted")
+    assert "Python" not in plan and plan.count("regexp_extract_all") == 1
+
+
 def test_a_search_for_one_ticker_does_not_sort_everything(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(steps.search_posts(spark, sample_dir))
 

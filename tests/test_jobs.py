@@ -24,7 +24,7 @@ from tickertone.jobs import posts, prices, sentiment
 from tickertone.operators.quality import EmptyTableError
 from tickertone.operators.rollup import daily_sentiment
 from tickertone.operators.search import Search
-from tickertone.plans import checks, monitoring
+from tickertone.plans import checks, monitoring, reports
 from tickertone.sources.warehouse import BY_POST_MONTH, by_month_of
 
 
@@ -105,6 +105,12 @@ def test_stopping_after_each_task_and_resuming_appends_once(spark, fetches, word
     assert sentiment.monitor_then_rebuild(*arguments).select("posts", "upvotes").collect() == [(1, 11)]
 
 
+def test_reports_see_the_runs_in_a_warehouse(spark, fetches, words, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "inputs", scored_posts=[scored("archived")])
+    posts.monitor_watchlist(fetches, watching(spark, "ACME"), words, warehouse, NOW)
+    assert column(reports.author_concentration(spark, data_dir, warehouse.root), "posts") == [2]
+
+
 def test_clean_and_faulty_posts_together_are_the_input(spark, warehouse):
     rows = [fetch("a"), fetch("a"), fetch("b", title=None), fetch("b", title=None)]
     quarantined = posts.separate_faulty_posts(frame(spark, "raw_posts", rows), warehouse)

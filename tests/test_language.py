@@ -87,6 +87,16 @@ def test_a_very_long_text_is_read_to_its_end(spark, words):
     assert column(score_sentiment(titles(spark, [text, "GOOD " * 50_000]), words.lexicon), "compound") == [0.3612, 1.0]
 
 
+@pytest.mark.parametrize("lowered", [(), ("MAX_CONSTANT_BYTES",), ("MAX_CONSTANT_WORDS", "MAX_BROADCAST_WORDS")])
+def test_a_word_set_matches_any_text_exactly_on_every_path(spark, monkeypatch, lowered):
+    for bound in lowered:
+        monkeypatch.setattr(dictionary, bound, 0)
+    listed = ["it's", "back\\slash", "${spark.master}", "a b\n", "🚀", "", "QRS.B"]
+    texts = spark.createDataFrame([(1, [*listed, "its", None]), (2, []), (3, None)], "id int, words array<string>")
+    found = dictionary.WordSet(titles(spark, listed * 2)).look_up(texts, found="words")
+    assert dict(found.select("id", "found").collect()) == {1: [*listed, None, None], 2: [], 3: None}
+
+
 @pytest.mark.parametrize("bound", ["MAX_BROADCAST_WORDS", "MAX_BROADCAST_BYTES"])
 def test_a_table_beyond_either_bound_is_not_broadcast(spark, monkeypatch, bound):
     monkeypatch.setattr(dictionary, bound, 2)
@@ -102,5 +112,6 @@ def test_a_table_beyond_either_bound_is_not_broadcast(spark, monkeypatch, bound)
     ids=["monitor", "company names"],
 )
 def test_joined_dictionaries_give_the_same_results(spark, awkward_dir, monkeypatch, plan, sql):
+    monkeypatch.setattr(dictionary, "MAX_CONSTANT_WORDS", 0)
     monkeypatch.setattr(dictionary, "MAX_BROADCAST_WORDS", 0)
     assert_matches_sql(plan(spark, awkward_dir), awkward_dir, sql)

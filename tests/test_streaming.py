@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import answer, at, column, entry, fetch, frame, scored, small_words, watching
+from tickertone.plans import streams
 from tickertone.sources.replay import land_rows
 from tickertone.sources.table import Table
 from tickertone.streaming import alerts, ingest, totals
@@ -78,6 +79,14 @@ def test_daily_totals_count_a_replayed_batch_once(deliver, warehouse):
     assert table.read().select("posts", "upvotes").collect() == [(1, 15)]
 
 
+def test_a_plan_drains_a_named_inbox_and_a_second_call_adds_nothing(spark, awkward_dir, deliver, warehouse):
+    inbox = deliver("scored_posts", scored("a", upvote=10))
+    for _ in range(2):
+        assert column(streams.stream_daily_sentiment(spark, awkward_dir, warehouse.root, inbox), "upvotes") == [10]
+    with pytest.raises(ValueError, match="inbox"):
+        streams.stream_daily_sentiment(spark, awkward_dir, warehouse.root)
+
+
 def test_a_late_post_joins_two_bursts(deliver, warehouse):
     def bursts(*times):
         inbox = deliver("scored_posts", *(scored(time, created=f"2023-12-01T{time}") for time in times))

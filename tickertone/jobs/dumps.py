@@ -11,11 +11,15 @@ from tickertone.sources.warehouse import Warehouse
 
 
 def load_post_dumps(folder: str, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Return the flat posts of a folder's good lines, and quarantine its bad ones."""
+    """Append the posts of a folder's good lines to ``dumped_posts`` and return them. Bad lines are quarantined."""
     lines = dumps.parse_post_lines(dumps.read_lines(warehouse.spark.read, folder))
-    parsed = materialize(dumps.without_good_text(lines))
-    warehouse.quarantine("post_lines").append(dumps.bad_lines(parsed), [load_id])
-    return dumps.flat_posts(parsed)
+    parsed, table = materialize(dumps.without_good_text(lines)), warehouse.table("dumped_posts")
+    in_parallel(
+        warehouse.spark,
+        lambda: table.append(dumps.flat_posts(parsed), [load_id]),
+        lambda: warehouse.quarantine("post_lines").append(dumps.bad_lines(parsed), [load_id]),
+    )
+    return table.read(batch=load_id)
 
 
 def load_price_dumps(folder: str, warehouse: Warehouse, load_id: str) -> DataFrame:

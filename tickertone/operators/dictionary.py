@@ -1,5 +1,6 @@
 """Looking up every word of a text in a table while the text stays in its row."""
 
+import re
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -18,6 +19,10 @@ from tickertone.session import materialize
 MAX_BROADCAST_WORDS = 500_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A set of words within these bounds becomes a constant of the query.
+MAX_CONSTANT_WORDS = 20_000
+MAX_CONSTANT_BYTES = 1024 * 1024
+
 
 class Dictionary:
     """A table of ``word`` and ``value``, with one row per word.
@@ -79,7 +84,8 @@ class Dictionary:
             replaced = pc.coalesce(values.take(pc.index_in(words.values, listed)), words.values)
             kept = pc.not_equal(replaced, "")
             offsets = np.concatenate([[0], np.cumsum(kept)])[words.offsets]
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, replaced.filter(kept), mask=spaced.is_null()), " ")
+            remaining = pa.ListArray.from_arrays(offsets, replaced.filter(kept), mask=spaced.is_null())
+            return pc.binary_join(remaining, pa.scalar(" ", spaced.type))
 
         return frame.withColumns({name: translated(text) for name, text in texts.items()})
 
@@ -103,3 +109,36 @@ class Dictionary:
             values = F.when(F.col(array).isNotNull(), F.coalesce("_values", F.array()))
             result = result.join(found, "_row", "left").withColumn(name, values).drop("_values")
         return result.drop("_row")
+
+
+class WordSet(Dictionary):
+    """A dictionary of one column's distinct values, in which each word stands for itself.
+
+    Spark does hash a constant set, so a small one needs no Python worker at all.
+    """
+
+    def __init__(self, words: DataFrame):
+        super().__init__(words.toDF("word").distinct().selectExpr("word", "word AS value"))
+
+    def look_up(self, frame: DataFrame, **words: str) -> DataFrame:
+        """For each ``name=array``, add the column ``name``: the array with its unlisted words made null."""
+        if self._constants is None:
+            return super().look_up(frame, **words)
+        masked = f"word -> IF(word IN ({self._constants}), word, NULL)"
+        return frame.withColumns({name: F.expr(f"transform(`{array}`, {masked})") for name, array in words.items()})
+
+    def load(self) -> bool:
+        """Measure the set now instead of on first use, and tell whether it is small enough to send along."""
+        return self._constants is not None or super().load()
+
+    @cached_property
+    def _constants(self) -> str | None:
+        words = self._entries.select("word").limit(MAX_CONSTANT_WORDS + 1).toArrow()["word"]
+        if not 0 < len(words) <= MAX_CONSTANT_WORDS or words.nbytes > MAX_CONSTANT_BYTES:
+            return None
+        return ", ".join(map(_sql_string, words.to_pylist()))
+
+
+def _sql_string(word: str) -> str:
+    escaped = re.sub(r"[^\w.]", lambda match: rf"\U{ord(match[0]):08X}", word)
+    return f"'{escaped}'"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import count_of, post_text, search_tokens
 from tickertone.functions.times import epoch_seconds
-from tickertone.operators.dictionary import Dictionary
+from tickertone.operators.dictionary import WordSet
 from tickertone.operators.groups import top_per_group
 from tickertone.operators.joins import salted_join
 from tickertone.operators.posts import drop_stickied, newest_fetch, tag_ticker
@@ -182,7 +182,7 @@ def join_watchlist_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def watched_posts(
-    fetches: DataFrame, tickers: Dictionary, where: Column | None = None, per: Sequence[str] = ()
+    fetches: DataFrame, tickers: WordSet, where: Column | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
     """The text posts that, as last fetched, name one of ``tickers`` and meet ``where``.
 

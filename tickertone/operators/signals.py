@@ -45,9 +45,7 @@ def lagged_correlations(scored: DataFrame, bars: DataFrame, reach: int = 3, min_
     shifts = list(range(-reach, reach + 1))
     returns = F.map_from_arrays(F.lit(shifts), F.array([_return_after(shift) for shift in shifts]))
     discussed = _with_same_day_tone(with_returns(bars).withColumn("returns", returns), scored)
-    pairs = discussed.select(
-        "ticker", "compound", F.explode("returns").alias("shift", "gain")
-    ).where("gain IS NOT NULL")
+    pairs = discussed.selectExpr("ticker", "compound", "explode(returns) AS (shift, gain)").where("gain IS NOT NULL")
     both_vary = (F.min("compound") < F.max("compound")) & (F.min("gain") < F.max("gain"))
     pearson = F.try_divide(F.covar_pop("compound", "gain"), F.stddev_pop("compound") * F.stddev_pop("gain"))
     return (

@@ -74,8 +74,10 @@ def frequent_words(posts: DataFrame, stop_words: Dictionary, min_share: float =
         week_start(epoch_to_timestamp("created_utc")).alias("week_start"), letter_runs(post_text()).alias("words")
     )
     words = stop_words.drop_listed(texts, "words").select("week_start", F.explode_outer("words").alias("word"))
+    # No more than 1 / min_share words can qualify; the margin allows for estimates that are too high.
+    candidates = int(1.2 / min_share)
     weeks = words.where(F.col("word").isNotNull()).groupBy("week_start").agg(
-        F.expr(f"approx_top_k(word, {int(1.2 / min_share)}, {_SKETCH_COUNTERS})").alias("top"),
+        F.expr(f"approx_top_k(word, {candidates}, {_SKETCH_COUNTERS})").alias("top"),
         F.count("*").alias("total"),
     )
     estimates = weeks.select("week_start", F.inline("top").alias("word", "occurrences"), "total")

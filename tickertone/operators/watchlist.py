@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import canonical_ticker
-from tickertone.operators.dictionary import Dictionary
+from tickertone.operators.dictionary import WordSet
 
 
 def listings(watchlist: DataFrame) -> DataFrame:
@@ -28,6 +28,6 @@ def summarize_watchlist(watchlist: DataFrame) -> DataFrame:
     return listings(watchlist).groupBy("ticker").agg(name.alias("name"), F.count("*").alias("listings"))
 
 
-def ticker_dictionary(watchlist: DataFrame) -> Dictionary:
-    """A dictionary in which each watched ticker stands for itself."""
-    return Dictionary(distinct_tickers(watchlist).selectExpr("ticker AS word", "ticker AS value"))
+def ticker_dictionary(watchlist: DataFrame) -> WordSet:
+    """The watched tickers, for looking up tokens."""
+    return WordSet(listings(watchlist).select("ticker"))

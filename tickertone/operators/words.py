@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.dictionary import Dictionary
+from tickertone.operators.dictionary import Dictionary, WordSet
 from tickertone.session import in_parallel
 
 Result = TypeVar("Result")
@@ -41,9 +41,9 @@ def lexicon_dictionary(lexicon: DataFrame) -> Dictionary:
     return Dictionary(lexicon.groupBy("word").agg(F.struct(*weights).alias("value")))
 
 
-def stop_word_dictionary(stop_words: DataFrame) -> Dictionary:
-    """Map each stop word to true."""
-    return Dictionary(stop_words.select("word").distinct().withColumn("value", F.lit(True)))
+def stop_word_dictionary(stop_words: DataFrame) -> WordSet:
+    """The stop words, for looking up tokens."""
+    return WordSet(stop_words.select("word"))
 
 
 def lemma_dictionary(lemmas: DataFrame) -> Dictionary:
@@ -53,6 +53,7 @@ def lemma_dictionary(lemmas: DataFrame) -> Dictionary:
 
 def normal_form_dictionary(stop_words: DataFrame, lemmas: DataFrame) -> Dictionary:
     """Map each stop word to nothing, and each other inflected form to its base form."""
+    # The empty lemma is the least of all, so a stop word is dropped even if it has a base form.
     entries = lemmas.select("word", "lemma").unionByName(stop_words.select("word", F.lit("").alias("lemma")))
     return lemma_dictionary(entries.where(F.col("word") != ""))
 

@@ -38,11 +38,12 @@ def ticker_sentiment(
     sort_method: str = DEFAULT_SORT_METHOD,
     time_range: str = DEFAULT_TIME_RANGE,
     run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Search one ticker, then stage, score and store the results. Bad settings are refused before any write."""
     search = Search(ticker, limit, sort_method, time_range)
     fetches, words = read_input(spark, data_dir, "raw_posts"), read_words(spark, data_dir)
-    return post_jobs.ticker_sentiment(fetches, search, words, Warehouse(spark, warehouse_dir), run_time)
+    return post_jobs.ticker_sentiment(fetches, search, words, Warehouse(spark, warehouse_dir), run_time, strict)
 
 
 def stage_watchlist_posts(

@@ -10,8 +10,11 @@ from tickertone.functions.text import count_of, search_tokens
 from tickertone.operators import discovery
 from tickertone.operators.search import find_mentions, search_watchlist
 from tickertone.operators.search_queue import answer_requests, check_requests
+from tickertone.session import in_parallel
 from tickertone.settings import DEFAULT_RUN_TIME
 from tickertone.sources.inputs import read_inputs
+from tickertone.sources.sinks import refresh_table
+from tickertone.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +49,18 @@ def search_relevance(spark: SparkSession, data_dir: str, run_time: datetime = DE
     return results.withColumnRenamed("sort_key", "relevance")
 
 
-def run_search_requests(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def run_search_requests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Answer all waiting searches together. Those with bad settings are reported and skipped."""
     requests, fetches = read_inputs(spark, data_dir, "search_requests", "raw_posts")
-    skipped = check_requests(requests).where(F.col("problem").isNotNull()).groupBy("problem").count()
-    if problems := dict(skipped.collect()):
-        log.warning("search requests skipped, by problem: %s", problems)
-    return answer_requests(requests, fetches, run_time)
+    report = Warehouse(spark, warehouse_dir).report("skipped_requests")
+
+    def report_skipped() -> None:
+        if skipped := refresh_table(check_requests(requests).where(F.col("problem").isNotNull()), report).count():
+            log.warning("%d search requests were skipped; %s says why", skipped, report.path)
+
+    return in_parallel(spark, lambda: answer_requests(requests, fetches, run_time), report_skipped)[0]
 
 
 def mentions_by_time_range(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,8 @@ _STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_PARALLEL_ACTIONS = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master`` the one given to spark-submit applies."""
@@ -70,10 +72,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate the aggregates ``metrics`` in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    """Like :func:`materialize`, and evaluate the aggregates ``metrics`` on the copy."""
+    stored = materialize(frame)
+    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).first().asDict()
 
 
 def with_all_cores(stored: DataFrame) -> DataFrame:
@@ -84,6 +85,6 @@ def with_all_cores(stored: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

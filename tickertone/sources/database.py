@@ -16,6 +16,7 @@ from tickertone.session import empty_frame, is_single_process, materialize_and_m
 SETTINGS_PREFIX = "spark.tickertone.jdbc."
 
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_EMBEDDED_URL = "jdbc:derby:memory:tickertone;create=true"
 _TEXT_TYPE = "VARCHAR(4000)"
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 
@@ -31,7 +32,7 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """Connect as ``spark.tickertone.jdbc.url``, ``.user``, ``.password`` and any further such settings say.
 
-        Without a URL, a session that runs in one process gets a new in-memory database, which only that process sees.
+        Without a URL, a session that runs in one process gets an in-memory database, which only that process sees.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -41,7 +42,7 @@ class Database:
         if "url" not in options:
             if not is_single_process(spark):
                 raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-            options["url"] = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+            options["url"] = _EMBEDDED_URL
         return cls(spark, _DEFAULT_OPTIONS | options)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:

@@ -72,7 +72,10 @@ class Table:
         return self._load(manifest, manifest.folders)
 
     def read(self, partitions: Collection | None = None, batch: str | None = None) -> DataFrame:
-        """The rows as they were handed in: all, those of some ``partitions``, or those that a ``batch`` added."""
+        """The rows as they were handed in: all, those of some ``partitions``, or those that a ``batch`` added.
+
+        Rows count as a batch's only until their partition is rewritten.
+        """
         manifest = self._manifest()
         folders = self._within(manifest.folders, partitions)
         if batch is not None:

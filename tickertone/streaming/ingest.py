@@ -1,5 +1,7 @@
 """Taking in posts as they land."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def monitor_incremental(
         runs = {run_id("watchlist", time): time for (time,) in fetches.select(run_time).distinct().collect()}
         in_these_runs = F.col("saved_dt_utc").isin([timestamp_literal(time) for time in runs.values()])
         if history.batches() & runs.keys():
-            fetches = read_table(spark, inbox, schemas.RAW_POSTS, recursiveFileLookup="true")
+            landed = read_table(spark, inbox, schemas.RAW_POSTS, recursiveFileLookup="true")
+            fetches = landed.where(F.col("fetched_at") >= timestamp_literal(min(runs.values()) - timedelta(days=1)))
         fetches = fetches.withColumn("saved_dt_utc", run_time).where(in_these_runs)
 
         def store(rows: DataFrame, table: Table) -> None:
