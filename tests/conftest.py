@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('database')}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -105,10 +105,12 @@ def test_stopping_after_each_task_and_resuming_appends_once(spark, fetches, word
     assert sentiment.monitor_then_rebuild(*arguments).select("posts", "upvotes").collect() == [(1, 11)]
 
 
-def test_reports_see_the_runs_in_a_warehouse(spark, fetches, words, warehouse, tmp_path):
-    data_dir = write_tables(tmp_path / "inputs", scored_posts=[scored("archived")])
+def test_reports_see_the_runs_in_a_warehouse_with_or_without_an_archive(spark, fetches, words, warehouse, tmp_path):
     posts.monitor_watchlist(fetches, watching(spark, "ACME"), words, warehouse, NOW)
-    assert column(reports.author_concentration(spark, data_dir, warehouse.root), "posts") == [2]
+    with_archive = write_tables(tmp_path / "old", scored_posts=[scored("archived")])
+    assert column(reports.author_concentration(spark, with_archive, warehouse.root), "posts") == [2]
+    fetches.write.parquet(str(tmp_path / "new" / "raw_posts.parquet"))
+    assert column(reports.author_concentration(spark, str(tmp_path / "new"), warehouse.root), "posts") == [1]
 
 
 def test_clean_and_faulty_posts_together_are_the_input(spark, warehouse):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import answer, at, column, entry, fetch, frame, scored, small_words, watching
+from tickertone.cli import plans_of
 from tickertone.plans import streams
 from tickertone.sources.replay import land_rows
 from tickertone.sources.table import Table
@@ -87,6 +88,13 @@ def test_a_plan_drains_a_named_inbox_and_a_second_call_adds_nothing(spark, awkwa
         streams.stream_daily_sentiment(spark, awkward_dir, warehouse.root)
 
 
+@pytest.mark.parametrize("plan", plans_of(streams).values())
+def test_an_empty_inbox_gives_an_empty_table(spark, awkward_dir, tmp_path, warehouse, plan):
+    (tmp_path / "inbox").mkdir()
+    inboxes = [str(tmp_path / "inbox")] * (2 if plan is streams.stream_ticker_board else 1)
+    assert plan(spark, awkward_dir, warehouse.root, *inboxes).isEmpty()
+
+
 def test_a_late_post_joins_two_bursts(deliver, warehouse):
     def bursts(*times):
         inbox = deliver("scored_posts", *(scored(time, created=f"2023-12-01T{time}") for time in times))

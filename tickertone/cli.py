@@ -24,6 +24,7 @@ from tickertone.plans import (
     streams,
 )
 from tickertone.session import build_session
+from tickertone.settings import SettingError
 
 Plan = Callable[..., DataFrame]
 
@@ -64,11 +65,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one plan."""
-    settings = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    settings = vars(parser.parse_args(arguments))
     plan, output = settings.pop("plan"), settings.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickertone").setLevel(logging.INFO)
-    result = plan(build_session(), **settings)
+    try:
+        result = plan(build_session(), **settings)
+    except SettingError as error:
+        parser.error(str(error))
     if output:
         result.write.parquet(output)
     else:

@@ -21,6 +21,7 @@ from tickertone.settings import (
     DEFAULT_SORT_METHOD,
     DEFAULT_TIME_RANGE,
     MAX_POST_LIMIT,
+    SettingError,
 )
 
 # How far back each search range reaches.
@@ -74,7 +75,7 @@ SORT_KEYS: dict[str, Callable[[], Column]] = {
 
 @dataclass(frozen=True)
 class Search:
-    """The settings of one on-demand search. Invalid settings raise ``ValueError``."""
+    """The settings of one on-demand search. Invalid settings raise ``SettingError``."""
 
     ticker: str
     limit: int = DEFAULT_POST_LIMIT
@@ -86,7 +87,7 @@ class Search:
         _require_choice("sort_method", self.sort_method, SORT_KEYS)
         _require_choice("time_range", self.time_range, TIME_RANGES)
         if not isinstance(self.limit, int) or not 1 <= self.limit <= MAX_POST_LIMIT:
-            raise ValueError(f"limit must be a whole number from 1 to {MAX_POST_LIMIT}, not {self.limit!r}")
+            raise SettingError(f"limit must be a whole number from 1 to {MAX_POST_LIMIT}, not {self.limit!r}")
 
 
 def names_ticker(ticker: str) -> Column:
@@ -248,15 +249,15 @@ def search_watchlist(
 def _search_term(ticker: str) -> str:
     term = (ticker or "").strip(" ").upper()
     if not term:
-        raise ValueError("ticker must not be blank")
+        raise SettingError("ticker must not be blank")
     return term
 
 
 def _require_choice(setting: str, value: str, choices: dict) -> None:
     if value not in choices:
-        raise ValueError(f"{setting} must be one of {', '.join(choices)}, not {value!r}")
+        raise SettingError(f"{setting} must be one of {', '.join(choices)}, not {value!r}")
 
 
 def _require_limit(limit: int | None) -> None:
     if limit is not None and limit < 1:
-        raise ValueError(f"limit must be at least 1, not {limit}")
+        raise SettingError(f"limit must be at least 1, not {limit}")

@@ -7,7 +7,7 @@ from tickertone.operators.prices import daily_bars
 from tickertone.operators.words import Words
 from tickertone.session import scratch_folder
 from tickertone.sources.dumps import land_lines
-from tickertone.sources.inputs import read_input, read_inputs
+from tickertone.sources.inputs import read_input, read_inputs, read_optional_input
 from tickertone.sources.warehouse import Warehouse
 
 
@@ -22,9 +22,13 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """The input's scored posts and, if a warehouse is named, those that its runs have added."""
-    archive = read_input(spark, data_dir, "scored_posts")
-    return whole_history(archive, Warehouse(spark, warehouse_dir)) if warehouse_dir else archive
+    """The input's scored posts and, if a warehouse is named, those that its runs have added.
+
+    A warehouse that started from nothing needs no scored posts in the input.
+    """
+    if warehouse_dir is None:
+        return read_input(spark, data_dir, "scored_posts")
+    return whole_history(read_optional_input(spark, data_dir, "scored_posts"), Warehouse(spark, warehouse_dir))
 
 
 def read_scored(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:

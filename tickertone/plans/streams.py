@@ -12,6 +12,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.plans.shared import read_words
+from tickertone.settings import SettingError
 from tickertone.sources.dumps import land_lines
 from tickertone.sources.inputs import read_input
 from tickertone.sources.replay import deliveries, land_rows
@@ -102,7 +103,7 @@ def _run(
     if warehouse_dir and all(inboxes.values()):
         return job(*inboxes.values(), Warehouse(spark, warehouse_dir)).read()
     if warehouse_dir or any(inboxes.values()):
-        raise ValueError("name a warehouse and every inbox, or none of them for a replay")
+        raise SettingError("name a warehouse and every inbox, or none of them for a replay")
     return _replay(job, data_dir, Warehouse(spark), list(inboxes)).read()
 
 

@@ -13,3 +13,7 @@ DEFAULT_TIME_RANGE = "all"
 
 # The most posts that one on-demand search may ask for.
 MAX_POST_LIMIT = 1000
+
+
+class SettingError(ValueError):
+    """A job was given a setting that it cannot run with."""

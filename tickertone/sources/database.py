@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tickertone.session import empty_frame, is_single_process, materialize_and_measure
+from tickertone.settings import SettingError
 
 SETTINGS_PREFIX = "spark.tickertone.jdbc."
 
@@ -116,7 +117,7 @@ class Database:
 
 def _checked(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
-        raise ValueError(f"not a plain table name: {table!r}")
+        raise SettingError(f"not a plain table name: {table!r}")
     return table
 
 

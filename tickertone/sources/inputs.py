@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickertone import schemas
-from tickertone.session import apply_defaults
+from tickertone.session import apply_defaults, empty_frame
+from tickertone.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "raw_posts": schemas.RAW_POSTS,
@@ -43,6 +44,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
+def read_optional_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, or no rows if the folder holds others but not this one."""
+    present = Folder(spark, str(data_dir)).names(".")
+    if present and f"{name}.parquet" not in present:
+        return empty_frame(spark, INPUT_SCHEMAS[name])
+    return read_input(spark, data_dir, name)
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]

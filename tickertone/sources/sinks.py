@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tickertone.settings import SettingError
 from tickertone.sources.table import Table
 
 WRITE_MODES = ("fail", "replace", "append")
@@ -16,7 +17,7 @@ class TableExistsError(RuntimeError):
 def write_staging(rows: DataFrame, target: Table, if_exists: str = "fail") -> None:
     """Write staged rows. ``if_exists`` says what becomes of a table that is already there."""
     if if_exists not in WRITE_MODES:
-        raise ValueError(f"if_exists must be one of {', '.join(WRITE_MODES)}, not {if_exists!r}")
+        raise SettingError(f"if_exists must be one of {', '.join(WRITE_MODES)}, not {if_exists!r}")
     if if_exists == "fail" and target.exists():
         raise TableExistsError(f"{target.path} already exists")
     if if_exists == "append":

@@ -65,8 +65,7 @@ def _track(
         feed.append(find_changes(timeline), [batch])
         last_seen.append(greatest_per_group(arrived, [key], [time]), [batch])
 
-    drain(stream, warehouse, name, handle)
-    return feed
+    return drain(stream, feed, handle)
 
 
 def _continued(last_seen: DataFrame, arrived: DataFrame, arrived_rows: int, key: str, time: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickertone.operators.posts import drop_stickied, rejected_posts, stage_post
 from tickertone.operators.search import per_ticker, top_posts_per_ticker, watched_posts
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import empty_frame, in_parallel, materialize
+from tickertone.session import in_parallel, materialize
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources import dumps
 from tickertone.sources.inputs import read_table
@@ -58,8 +58,7 @@ def monitor_incremental(
         )
 
     stream = read_inbox(spark, inbox, schemas.RAW_POSTS)
-    words.load_during(lambda: drain(stream, warehouse, "monitor", run_dates))
-    return history
+    return words.load_during(lambda: drain(stream, history, run_dates))
 
 
 def ingest_post_dumps(inbox: str, warehouse: Warehouse) -> Table:
@@ -79,7 +78,4 @@ def ingest_post_dumps(inbox: str, warehouse: Warehouse) -> Table:
             lambda: quarantine.append(dumps.bad_lines(rows), [batch]),
         )
 
-    drain_updates(first_occurrences(fingerprinted, ["fingerprint"]).drop("fingerprint"), warehouse, "post_dumps", store)
-    if not posts.exists():
-        store(empty_frame(warehouse.spark, records.schema), "nothing-landed")
-    return posts
+    return drain_updates(first_occurrences(fingerprinted, ["fingerprint"]).drop("fingerprint"), posts, store)

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.session import apply_defaults, is_single_process, materialize
-from tickertone.sources.warehouse import Warehouse
+from tickertone.session import apply_defaults, empty_frame, is_single_process, materialize
+from tickertone.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -41,25 +41,28 @@ def first_occurrences(stream: DataFrame, keys: list[str] | None = None) -> DataF
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(keys or stream.columns)
 
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, mode: str = "append") -> None:
-    """Pass what has arrived to ``handle(rows, batch)``, and return when nothing is left.
+def drain(stream: DataFrame, target: Table, handle: BatchHandler, mode: str = "append") -> Table:
+    """Pass all that has arrived to ``handle(rows, batch)``, which writes to ``target``, and return that table.
 
-    After a failure the last batch comes again under the same name, so ``handle`` must be safe to repeat.
+    The checkpoint lies inside the table's folder, so the two cannot get separated. After a failure the last batch
+    comes again under the same name, so ``handle`` must be safe to repeat.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
-    with _settings_unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.trigger(availableNow=True).start(
-            outputMode=mode, checkpointLocation=warehouse.path(f"checkpoints/{name}")
-        )
+    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number}"))
+    with _settings_unless_set(spark, _state_settings(spark)):
+        query = writer.trigger(availableNow=True).start(outputMode=mode, checkpointLocation=f"{target.path}/checkpoint")
     query.awaitTermination()
+    if not target.exists():
+        handle(empty_frame(spark, stream.schema), "nothing-landed")
+    return target
 
 
-def drain_updates(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+def drain_updates(stream: DataFrame, target: Table, handle: BatchHandler) -> Table:
     """Like :func:`drain` for a stream with state, passing on the rows that each batch added or changed.
 
     They are written out first, because every further action on them would run the stateful operators again.
     """
-    drain(stream, warehouse, name, lambda rows, batch: handle(materialize(rows), batch), mode="update")
+    return drain(stream, target, lambda rows, batch: handle(materialize(rows), batch), mode="update")
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

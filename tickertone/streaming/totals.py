@@ -32,8 +32,7 @@ def track_daily_sentiment(inbox: str, warehouse: Warehouse) -> Table:
     table = warehouse.table("live_sentiment", by_month_of("post_date"))
     scored = with_ticker_day(read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS))
     daily = _daily_totals(scored, ENGAGEMENT, POLARITY)
-    drain_updates(daily, warehouse, "daily_sentiment", lambda changed, _: upsert(table, changed, TICKER_DAY))
-    return table
+    return _keep_current(daily, table, TICKER_DAY)
 
 
 def track_sliding_mentions(
@@ -49,8 +48,7 @@ def track_sliding_mentions(
         .select("ticker", "id", F.col("window.start").alias("window_start"))
     )
     counts = first_occurrences(windowed).groupBy(keys).agg(F.count("*").alias("posts"))
-    drain_updates(counts, warehouse, "sliding_mentions", lambda changed, _: upsert(table, changed, keys))
-    return table
+    return _keep_current(counts, table, keys)
 
 
 def track_activity_slots(inbox: str, warehouse: Warehouse) -> Table:
@@ -60,8 +58,7 @@ def track_activity_slots(inbox: str, warehouse: Warehouse) -> Table:
     slots = first_occurrences(posts).groupBy("stock", time_slot("created_utc", BURST_GAP_MINUTES).alias("slot")).agg(
         F.min("created_utc").alias("first_post"), F.max("created_utc").alias("last_post"), F.count("*").alias("posts")
     )
-    drain_updates(slots, warehouse, "activity_slots", lambda changed, _: upsert(table, changed, ["stock", "slot"]))
-    return table
+    return _keep_current(slots, table, ["stock", "slot"])
 
 
 def discussion_bursts(slots: DataFrame, min_posts: int = 3) -> DataFrame:
@@ -108,8 +105,7 @@ def track_ticker_board(post_inbox: str, price_inbox: str, warehouse: Warehouse)
         )
 
     changes = union_batches(talk, quotes)
-    drain_updates(changes, warehouse, "ticker_board", lambda changed, _: merge_into(board, changed, latest))
-    return board
+    return drain_updates(changes, board, lambda changed, _: merge_into(board, changed, latest))
 
 
 def show_board(board: DataFrame) -> DataFrame:
@@ -117,6 +113,10 @@ def show_board(board: DataFrame) -> DataFrame:
     return board.select("ticker", "talk.post_date", "talk.posts", "talk.compound", "quote.trade_date", "quote.close")
 
 
+def _keep_current(totals: DataFrame, table: Table, keys: list[str]) -> Table:
+    return drain_updates(totals, table, lambda changed, _: upsert(table, changed, keys))
+
+
 def _daily_totals(scored: DataFrame, sums: Mapping[str, str], means: Mapping[str, str]) -> DataFrame:
     """Per ticker and day: distinct ``posts``, and the named sums and mean scores over all rows."""
     new_posts = first_occurrences(scored.select(*TICKER_DAY, "post_id"))
