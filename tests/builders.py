@@ -1,5 +1,6 @@
 """Small input rows with sensible defaults. All names, posts and prices are made up for the tests."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -103,6 +104,10 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def titled(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return frame(spark, "raw_posts", [{"title": text} for text in texts]).select("title")
+
+
 def watching(spark: SparkSession, *tickers: str | None) -> DataFrame:
     return frame(spark, "watchlist", [{"ticker": ticker} for ticker in tickers])
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.builders import small_words
+from tickertone.operators.words import Words
 from tickertone.session import build_session
 from tickertone.sources.warehouse import Warehouse
 
@@ -35,6 +37,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def words(spark) -> Words:
+    return small_words(spark)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

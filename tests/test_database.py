@@ -35,7 +35,9 @@ def test_publishing_replaces_the_rows_and_keeps_the_definition(spark, database):
     assert column(database.read("sentiment"), "SOURCE") == ["forum"]
 
 
-def test_tickers_that_differ_only_in_padding_stay_apart(spark, database):
+def test_rows_inserted_twice_are_published_once_and_lookalikes_stay_apart(spark, database, monkeypatch):
+    writer = Database._writer
+    monkeypatch.setattr(Database, "_writer", lambda self, rows: writer(self, rows.union(rows)))
     assert sorted(column(publish_sentiment(history(spark, "A", "A ", "a"), database), "ticker")) == ["A", "A ", "a"]
 
 
@@ -57,6 +59,7 @@ def test_the_connection_comes_from_settings_and_its_secret_is_not_shown(spark, s
     database = Database.from_settings(spark)
     database.replace_rows("watchlist", frame(spark, "watchlist", [{"ticker": "ACME", "name": "Acme Tools"}]))
     assert read_watchlist(spark, None, "jdbc", dbtable="watchlist", **options).collect() == [("ACME", "Acme Tools")]
+    assert database.options["password"] == options["password"]
     assert options["password"] not in repr(database)
 
 

@@ -5,20 +5,7 @@ from itertools import permutations
 
 import pytest
 
-from tests.builders import (
-    NOW,
-    answer,
-    at,
-    column,
-    entry,
-    failing,
-    fetch,
-    frame,
-    scored,
-    small_words,
-    watching,
-    write_tables,
-)
+from tests.builders import NOW, answer, at, column, entry, failing, fetch, frame, scored, watching, write_tables
 from tests.comparing import assert_same_rows
 from tickertone.jobs import posts, prices, sentiment
 from tickertone.operators.quality import EmptyTableError
@@ -28,11 +15,6 @@ from tickertone.plans import checks, monitoring, reports
 from tickertone.sources.warehouse import BY_POST_MONTH, by_month_of
 
 
-@pytest.fixture(scope="module")
-def words(spark):
-    return small_words(spark)
-
-
 @pytest.fixture(scope="module")
 def fetches(spark):
     return frame(spark, "raw_posts", [fetch("fine"), fetch("overflowing", ups=2**31), fetch("pinned", stickied=True)])

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import LEMMAS, STOP_WORDS, column, frame, small_words
+from tests.builders import LEMMAS, STOP_WORDS, column, frame, titled
 from tests.comparing import assert_matches_sql
 from tickertone.operators import dictionary
 from tickertone.operators.normalize import filter_tokens, lemmatize_tokens, normalize_text, tokenize_text
@@ -40,28 +40,19 @@ NORMALIZED_TEXTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def words(spark):
-    return small_words(spark)
-
-
-def titles(spark, texts):
-    return frame(spark, "raw_posts", [{"title": text} for text in texts]).select("title")
-
-
 def normalized(spark, texts, normal_forms):
-    rows = titles(spark, texts).withColumn("cleaned", F.col("title"))
+    rows = titled(spark, texts).withColumn("cleaned", F.col("title"))
     return dict(normalize_text(rows, normal_forms, ["cleaned"]).collect())
 
 
 def test_scores_of_worked_examples(spark, words):
-    scored = score_sentiment(titles(spark, SCORED_TITLES), words.lexicon)
+    scored = score_sentiment(titled(spark, SCORED_TITLES), words.lexicon)
     assert scored.columns == ["title", *SCORES]
     assert {title: tuple(scores) for title, *scores in scored.collect()} == SCORED_TITLES
 
 
 def test_scoring_rules_can_be_changed(spark, words):
-    scored = score_sentiment(titles(spark, ["good!!"]), words.lexicon, rules=ScoringRules(per_exclamation=0.0))
+    scored = score_sentiment(titled(spark, ["good!!"]), words.lexicon, rules=ScoringRules(per_exclamation=0.0))
     assert column(scored, "compound") == [0.4588]
 
 
@@ -70,7 +61,7 @@ def test_normalising_of_worked_examples(spark, words):
 
 
 def test_the_three_steps_in_turn_equal_the_one(spark):
-    tokens = tokenize_text(titles(spark, NORMALIZED_TEXTS).withColumn("words", F.col("title")), "words")
+    tokens = tokenize_text(titled(spark, NORMALIZED_TEXTS).withColumn("words", F.col("title")), "words")
     kept = filter_tokens(tokens, "words", stop_word_dictionary(frame(spark, "stop_words", STOP_WORDS)))
     lemmas = lemmatize_tokens(kept, "words", lemma_dictionary(frame(spark, "lemmas", LEMMAS)))
     assert dict(lemmas.select("title", F.array_join("words", " ")).collect()) == NORMALIZED_TEXTS
@@ -84,7 +75,7 @@ def test_the_default_stop_list_can_stand_in_for_a_table(spark):
 def test_a_very_long_text_is_read_to_its_end(spark, words):
     text = "the WORD " * 50_000 + "gains"
     assert normalized(spark, [text], words.normal_forms)[text] == "word " * 50_000 + "gain"
-    assert column(score_sentiment(titles(spark, [text, "GOOD " * 50_000]), words.lexicon), "compound") == [0.3612, 1.0]
+    assert column(score_sentiment(titled(spark, [text, "GOOD " * 50_000]), words.lexicon), "compound") == [0.3612, 1.0]
 
 
 @pytest.mark.parametrize("lowered", [(), ("MAX_CONSTANT_BYTES",), ("MAX_CONSTANT_WORDS", "MAX_BROADCAST_WORDS")])
@@ -93,7 +84,7 @@ def test_a_word_set_matches_any_text_exactly_on_every_path(spark, monkeypatch, l
         monkeypatch.setattr(dictionary, bound, 0)
     listed = ["it's", "back\\slash", "${spark.master}", "a b\n", "🚀", "", "QRS.B"]
     texts = spark.createDataFrame([(1, [*listed, "its", None]), (2, []), (3, None)], "id int, words array<string>")
-    found = dictionary.WordSet(titles(spark, listed * 2)).look_up(texts, found="words")
+    found = dictionary.WordSet(titled(spark, listed * 2)).look_up(texts, found="words")
     assert dict(found.select("id", "found").collect()) == {1: [*listed, None, None], 2: [], 3: None}
 
 

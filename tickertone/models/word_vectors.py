@@ -70,16 +70,15 @@ def nearest_words(vectors: DataFrame, limit: int = 5, block_words: int = 4096) -
             matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
             return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo("float32").tiny)
 
+        names, other_names = (table["word"].cast(pa.string()) for table in (words, others))
         if not words.num_rows or not others.num_rows:
-            return pa.table({"word": words["word"][:0], "neighbour": others["word"][:0], "similarity": np.empty(0)})
+            return pa.table({"word": names[:0], "neighbour": other_names[:0], "similarity": np.empty(0)})
         cosines = directions(words) @ directions(others).T
         kept = min(limit + 1, others.num_rows)
         columns = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
         rows = np.repeat(np.arange(words.num_rows), kept)
         similarity = cosines[rows, columns].astype("float64").clip(-1, 1)
-        return pa.table(
-            {"word": words["word"].take(rows), "neighbour": others["word"].take(columns), "similarity": similarity}
-        )
+        return pa.table({"word": names.take(rows), "neighbour": other_names.take(columns), "similarity": similarity})
 
     words = stored.select("*", own, every).toDF("word", "vector", "row", "column").groupBy("row", "column")
     others = stored.select("*", every, own).toDF("word", "vector", "row", "column").groupBy("row", "column")

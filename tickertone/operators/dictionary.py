@@ -118,7 +118,8 @@ class WordSet(Dictionary):
     """
 
     def __init__(self, words: DataFrame):
-        super().__init__(words.toDF("word").distinct().selectExpr("word", "word AS value"))
+        self._words = words.toDF("word")
+        super().__init__(self._words.distinct().selectExpr("word", "word AS value"))
 
     def look_up(self, frame: DataFrame, **words: str) -> DataFrame:
         """For each ``name=array``, add the column ``name``: the array with its unlisted words made null."""
@@ -133,10 +134,10 @@ class WordSet(Dictionary):
 
     @cached_property
     def _constants(self) -> str | None:
-        words = self._entries.select("word").limit(MAX_CONSTANT_WORDS + 1).toArrow()["word"]
+        words = self._words.limit(MAX_CONSTANT_WORDS + 1).toArrow()["word"]
         if not 0 < len(words) <= MAX_CONSTANT_WORDS or words.nbytes > MAX_CONSTANT_BYTES:
             return None
-        return ", ".join(map(_sql_string, words.to_pylist()))
+        return ", ".join(map(_sql_string, sorted(set(words.to_pylist()))))
 
 
 def _sql_string(word: str) -> str:

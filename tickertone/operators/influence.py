@@ -19,7 +19,7 @@ from tickertone.operators.joins import join_by_size, salted_join
 from tickertone.operators.posts import union_batches
 from tickertone.session import materialize, materialize_and_measure
 
-LINKS_PER_BLOCK = 500_000
+LINKS_PER_BLOCK = 1_000_000
 
 _FLOW = "posts * rank / strength AS flow"
 

@@ -41,7 +41,7 @@ def answer_requests(requests: DataFrame, fetches: DataFrame, as_of: datetime) ->
     Requests that differ only in their limit share one ranking, so a popular search costs no more than a rare one.
     """
     runnable = check_requests(requests).where(F.col("problem").isNull())
-    mentions = materialize(find_mentions(fetches, runnable).select(*RANKING_COLUMNS))
+    mentions = materialize(find_mentions(fetches, runnable.select("ticker").distinct()).select(*RANKING_COLUMNS))
     rankings = _rank(mentions, _distinct_searches(runnable, mentions, as_of), as_of)
     results = F.filter("results", lambda result: result["rank"] <= F.col("post_limit"))
     return salted_join(runnable, rankings, _SEARCH, spread_by="request_id").select("request_id", F.inline(results))

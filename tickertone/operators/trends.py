@@ -96,7 +96,7 @@ def smoothed_tone(scored: DataFrame, level_gain: float = 0.3, trend_gain: float
             level = level_gain * compound + (1 - level_gain) * (levels[-1] + trends[-1])
             trends.append(trend_gain * (level - levels[-1]) + (1 - trend_gain) * trends[-1])
             levels.append(level)
-        return days.append_column("level", [levels]).append_column("trend", [trends])
+        return pa.table(days.to_pydict() | {"level": levels, "trend": trends})
 
     schema = "ticker string, post_date date, compound double, level double, trend double"
     return daily_tone(scored).select(*TICKER_DAY, "compound").groupBy("ticker").applyInArrow(smooth, schema)
