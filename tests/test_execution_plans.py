@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOW
 from tests.comparing import assert_same_rows
+from tickertone.operators import joins
 from tickertone.operators.groups import with_previous
 from tickertone.operators.joins import salted_join
 from tickertone.plans import language, markets, searches, steps
@@ -74,11 +75,19 @@ def test_price_windows_reuse_one_partitioning(spark, sample_dir, plan_of):
         markets.missing_trading_days,
     ],
 )
-def test_joins_are_by_equality_and_nothing_is_broadcast_unchecked(spark, sample_dir, settings, plan_of, plan):
+def test_joins_are_by_equality_and_nothing_is_broadcast_unchecked(
+    spark, sample_dir, settings, monkeypatch, plan_of, plan
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert not re.search("Broadcast|Cartesian", plan_of(plan(spark, sample_dir)))
 
 
+def test_a_side_counted_as_too_large_is_not_broadcast_on_a_low_estimate(spark, plan_of):
+    joined = joins.join_by_size(spark.range(10), spark.range(10), joins.MAX_BROADCAST_ROWS + 1, ["id"], spread_by="id")
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_adaptive_execution_can_split_a_salted_join(spark, settings, plan_of):
     settings(
         {

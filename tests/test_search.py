@@ -2,6 +2,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.builders import NOW, column, fetch, frame, watching
+from tests.comparing import assert_matches_sql
+from tickertone.operators import joins, search_queue
 from tickertone.operators.posts import (
     cast_counters,
     drop_stickied,
@@ -11,6 +13,7 @@ from tickertone.operators.posts import (
     union_batches,
 )
 from tickertone.operators.search import Search, find_mentions, search_posts, top_posts_per_ticker
+from tickertone.plans import searches, searches_sql
 
 
 def mentioned(spark, fetches, *tickers):
@@ -74,6 +77,12 @@ def test_limits_beyond_a_thousand_are_exact(spark):
     assert dict(top.select("rank", "created_utc").collect()) == {rank: 5000 - rank for rank in range(1, 1501)}
 
 
+def test_a_search_handed_out_from_many_copies_gives_the_same_answers(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(search_queue, "REQUESTS_PER_COPY", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(searches.run_search_requests(spark, awkward_dir), awkward_dir, searches_sql.RUN_SEARCH_REQUESTS)
+
+
 def test_each_staged_row_loses_only_its_own_ticker(spark):
     mentions = find_mentions(
         frame(spark, "raw_posts", [fetch("a", "ACME or QRS", author=None)]), watching(spark, "ACME", "QRS")

@@ -14,14 +14,15 @@ _SALTS = 8
 def salted_join(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join with each key's facts divided by a hash of the column ``spread_by``.
+    """A shuffle join in which each key's facts are divided by a hash of the column ``spread_by``.
 
-    The salt also gives both sides a shuffle of their own that no later step relies on. That is the shape in which
-    adaptive execution may split a partition that is still too large, or broadcast a side that it measured as small.
+    The salt also gives both sides a shuffle of their own that no later step relies on, which is the shape in which
+    adaptive execution may split a partition that is still too large. The planner is kept from broadcasting, because
+    its estimate of the dimension's size leaves out the copies.
     """
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_by_size(

@@ -11,10 +11,10 @@ from tickertone.functions.text import count_of, post_text, search_tokens
 from tickertone.functions.times import epoch_seconds
 from tickertone.operators.dictionary import WordSet
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import salted_join
+from tickertone.operators.joins import join_by_size
 from tickertone.operators.posts import drop_stickied, newest_fetch, tag_ticker
 from tickertone.operators.watchlist import distinct_tickers, ticker_dictionary
-from tickertone.session import materialize
+from tickertone.session import materialize, materialize_and_measure
 from tickertone.settings import (
     DEFAULT_POST_LIMIT,
     DEFAULT_RUN_TIME,
@@ -179,7 +179,7 @@ def search_posts(
 def join_watchlist_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per input row and watched ``ticker`` that it names. This also works on a stream of posts."""
     tokens = posts.withColumn("ticker", F.explode(F.array_distinct(search_tokens(post_text()))))
-    return salted_join(tokens, distinct_tickers(watchlist), ["ticker"], spread_by="id")
+    return join_by_size(tokens, distinct_tickers(watchlist), watchlist.count(), ["ticker"], spread_by="id")
 
 
 def watched_posts(
@@ -223,9 +223,9 @@ def top_posts_per_ticker(
     if limit is None:
         return mentions
     if sort_method == "relevance":
-        mentions = materialize(mentions)
+        mentions, found = materialize_and_measure(mentions, searches=F.count_distinct(*keys))
         lengths = mentions.groupBy(keys).agg(F.avg("tokens").alias("mean_tokens"))
-        mentions = salted_join(mentions, lengths, keys, spread_by="id")
+        mentions = join_by_size(mentions, lengths, found["searches"], keys, spread_by="id")
     return top_per_group(mentions, keys, order, limit)
 
 

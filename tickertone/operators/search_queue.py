@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import canonical_ticker
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import join_by_size, salted_join
+from tickertone.operators.joins import join_by_size
 from tickertone.operators.posts import drop_stickied
 from tickertone.operators.search import RANKING_COLUMNS, SORT_KEYS, TIME_RANGES, find_mentions, in_time_range
 from tickertone.session import materialize, materialize_and_measure, with_all_cores
 from tickertone.settings import DEFAULT_SORT_METHOD, DEFAULT_TIME_RANGE, MAX_POST_LIMIT
 
+# A popular search is handed out from several copies of its ranking, so that many tasks share the work.
+REQUESTS_PER_COPY = 1000
+
 _SEARCH = ["ticker", "sort_method", "time_range"]
 
 
@@ -42,29 +45,37 @@ def answer_requests(requests: DataFrame, fetches: DataFrame, as_of: datetime) ->
     """
     runnable = check_requests(requests).where(F.col("problem").isNull())
     mentions = materialize(find_mentions(fetches, runnable.select("ticker").distinct()).select(*RANKING_COLUMNS))
-    rankings = _rank(mentions, _distinct_searches(runnable, mentions, as_of), as_of)
+    searches, queue = materialize_and_measure(_distinct_searches(runnable, mentions, as_of), size=F.count("*"))
+    offered = join_by_size(with_all_cores(mentions), searches, queue["size"], ["ticker"], spread_by="id")
+    rankings = _rank(offered, as_of).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+
+    waiting = join_by_size(runnable, searches, queue["size"], _SEARCH, spread_by="request_id").select(
+        "request_id", "post_limit", "search_id", F.pmod(F.hash("request_id"), "copies").alias("copy")
+    )
     results = F.filter("results", lambda result: result["rank"] <= F.col("post_limit"))
-    return salted_join(runnable, rankings, _SEARCH, spread_by="request_id").select("request_id", F.inline(results))
+    return waiting.join(rankings.hint("merge"), ["search_id", "copy"]).select("request_id", F.inline(results))
 
 
 def _distinct_searches(requests: DataFrame, mentions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each search once, with the deepest limit asked of it and the mean length of its candidates."""
-    searches = requests.groupBy(_SEARCH).agg(F.min("request_id").alias("search_id"), F.max("post_limit").alias("depth"))
+    """Each search with its deepest limit, the ``copies`` of its ranking to make, and its candidates' mean length."""
+    searches = requests.groupBy(_SEARCH).agg(
+        F.min("request_id").alias("search_id"),
+        F.max("post_limit").alias("depth"),
+        F.ceil(F.count("*") / REQUESTS_PER_COPY).alias("copies"),
+    )
     means = [F.avg(F.when(in_time_range(name, as_of), F.col("tokens"))) for name in TIME_RANGES]
     lengths = mentions.groupBy("ticker").agg(F.map_from_arrays(F.lit(list(TIME_RANGES)), F.array(means)).alias("means"))
     return searches.join(lengths, "ticker").withColumn("mean_tokens", F.col("means")[F.col("time_range")]).drop("means")
 
 
-def _rank(mentions: DataFrame, searches: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per search with its ``results``, of which there are at most ``MAX_POST_LIMIT``."""
+def _rank(offered: DataFrame, as_of: datetime) -> DataFrame:
+    """From each search paired with its ticker's mentions, its ``results``: at most ``MAX_POST_LIMIT`` of them."""
     in_range = F.coalesce(*(F.when(F.col("time_range") == name, in_time_range(name, as_of)) for name in TIME_RANGES))
     keys = {f"key_{name}": F.when(F.col("sort_method") == name, key()) for name, key in SORT_KEYS.items()}
-    searches, queue = materialize_and_measure(searches, size=F.count("*"))
-    offered = join_by_size(with_all_cores(mentions), searches, queue["size"], ["ticker"], spread_by="id")
     candidates = offered.where(in_range).withColumns(keys)
     ranked = top_per_group(candidates, ["search_id"], [*map(F.desc_nulls_last, keys), "id"], MAX_POST_LIMIT)
     return (
         drop_stickied(ranked.where(F.col("rank") <= F.col("depth")))
-        .groupBy("search_id", *_SEARCH)
+        .groupBy("search_id", "copies")
         .agg(F.collect_list(F.struct("rank", F.col("id").alias("post_id"))).alias("results"))
     )
