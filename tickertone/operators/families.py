@@ -1,14 +1,11 @@
 """Families of tickers: the connected parts of the network of strong links."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.comentions import Circles, recurring_pairs
+from tickertone.operators.components import connected_components
 from tickertone.operators.joins import salted_join
-from tickertone.session import materialize, materialize_and_measure
-
-EDGES_PER_BLOCK = 200_000
 
 
 def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
@@ -24,59 +21,3 @@ def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
     sizes = families.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
     sized = salted_join(families, sizes, ["group_ticker"], spread_by="ticker")
     return sized.select("ticker", "group_ticker", "group_size")
-
-
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """From edges with ``node`` > ``other``, edges from every node straight to the least node connected to it.
-
-    Blocks of edges are first contracted each on its own. What still spans blocks is joined by the large-star and
-    small-star steps of Kiveris et al. (2014), whose number grows only with the logarithm of a chain's length.
-    """
-    edges, graph = materialize_and_measure(edges, size=F.count("*"))
-    edges = materialize(_contract_blocks(edges, graph["size"] // edges_per_block + 1))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _contract_blocks(edges: DataFrame, blocks: int) -> DataFrame:
-    """Replace each block's edges with stars that connect the same nodes."""
-
-    def contract(block: pa.Table) -> pa.Table:
-        parents = {}
-
-        def root(node: str) -> str:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for ends in zip(block["node"].to_pylist(), block["other"].to_pylist()):
-            lesser, greater = sorted(map(root, ends))
-            if lesser != greater:
-                parents[greater] = lesser
-        return pa.table({"node": list(parents), "other": [root(node) for node in parents]})
-
-    by_block = edges.withColumn("block", F.pmod(F.hash("node", "other"), F.lit(blocks))).groupBy("block")
-    return by_block.applyInArrow(contract, "node string, other string")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's greater neighbours at the least node in its neighbourhood."""
-    parents = edges.groupBy("node").agg(F.min("other")).toDF("other", "parent")
-    hooked = salted_join(edges, parents, ["other"], spread_by="node", how="left")
-    return hooked.select("node", F.coalesce("parent", "other").alias("other"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its lesser neighbours at the least of them."""
-    parents = edges.groupBy("node").agg(F.min("other").alias("parent"))
-    hooked = salted_join(edges, parents, ["node"], spread_by="other")
-    return hooked.selectExpr("IF(other = parent, node, other) AS node", "parent AS other").distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether each node either points at exactly one other or is only pointed at."""
-    ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, points)")
-    roles = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("edges"))
-    return roles.where(F.col("points") & (F.col("edges") > 1)).isEmpty()

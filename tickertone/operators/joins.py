@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows, each a key and a few numbers, that are ever copied to every executor.
+from tickertone.session import materialize_and_measure
+
+# The most rows, each a key and a few numbers, and the most free text that are ever copied to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 
 _SALTS = 8
 
@@ -26,9 +29,30 @@ def salted_join(
 
 
 def join_by_size(
-    facts: DataFrame, dimension: DataFrame, dimension_rows: int, on: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    dimension_rows: int,
+    on: Sequence[str],
+    spread_by: str | None,
+    how: str = "inner",
+    text_bytes: int = 0,
 ) -> DataFrame:
-    """Broadcast a dimension that was counted and found small; otherwise use :func:`salted_join`."""
-    if dimension_rows <= MAX_BROADCAST_ROWS:
+    """Broadcast a dimension that was measured and found small; otherwise shuffle both sides.
+
+    ``text_bytes`` is the measured size of any free text in the dimension. ``spread_by`` salts the shuffle as in
+    :func:`salted_join`, and is None where no key can be hot.
+    """
+    if dimension_rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES:
         return facts.join(F.broadcast(dimension), list(on), how)
+    if spread_by is None:
+        return facts.join(dimension.hint("merge"), list(on), how)
     return salted_join(facts, dimension, on, spread_by, how)
+
+
+def measured_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: str | None, how: str = "inner"
+) -> DataFrame:
+    """Compute the dimension once, measure its rows and the bytes of its text columns, and :func:`join_by_size`."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in dimension.dtypes if kind == "string"]
+    stored, size = materialize_and_measure(dimension, rows=F.count("*"), text=F.sum(sum(lengths, F.lit(0))))
+    return join_by_size(facts, stored, size["rows"], on, spread_by, how, size["text"] or 0)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ _STARTUP_DEFAULTS = {
 
 _MAX_PARALLEL_ACTIONS = 4
 
+# The folders that materialize() has made in this process. No others are ever removed.
+_own_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master`` the one given to spark-submit applies."""
@@ -68,7 +72,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _own_copies[stored] = path
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of frames returned by :func:`materialize` that nothing will read again."""
+    for stored in copies:
+        spark = stored.sparkSession
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(_own_copies.pop(stored))
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def materialize_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -20,6 +20,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken."""
+        target = self._new_path(self._root, new_name)
+        if self._files.exists(target) or not self._files.rename(self._new_path(self._root, name), target):
+            raise OSError(f"cannot rename {name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self._root, name))
