@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.session import materialize_and_measure
@@ -11,6 +11,9 @@ from tickertone.session import materialize_and_measure
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 
+# The most 64-bit words that a key filter has, however many keys it stands for.
+KEY_FILTER_WORDS = 2**20
+
 _SALTS = 8
 
 
@@ -56,3 +59,25 @@ def measured_join(
     lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in dimension.dtypes if kind == "string"]
     stored, size = materialize_and_measure(dimension, rows=F.count("*"), text=F.sum(sum(lengths, F.lit(0))))
     return join_by_size(facts, stored, size["rows"], on, spread_by, how, size["text"] or 0)
+
+
+def key_filter(keys: DataFrame, key_hash: Column) -> DataFrame:
+    """A blocked Bloom filter of 64-bit hashes, for :func:`mark_members`. Its size is bounded by construction."""
+    word, bits = _filter_place(key_hash)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def mark_members(rows: DataFrame, key_hash: Column, members: DataFrame, into: str) -> DataFrame:
+    """Add, without a shuffle, a flag that is true for every row whose key is in a filter, and for a few others."""
+    word, bits = _filter_place(key_hash)
+    found = rows.withColumn("_word", word).join(F.broadcast(members), "_word", "left")
+    return found.withColumn(into, F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
+def _filter_place(key_hash: Column) -> tuple[Column, Column]:
+    """A key's word and its two bits in it. A shift looks only at the lowest six bits of its distance."""
+    first, second = (
+        F.call_function("shiftleft", F.expr("1L"), F.shiftrightunsigned(key_hash, skipped).cast("int"))
+        for skipped in (52, 58)
+    )
+    return F.pmod(key_hash, F.lit(KEY_FILTER_WORDS)), first.bitwiseOR(second)
