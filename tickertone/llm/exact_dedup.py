@@ -3,6 +3,9 @@
 Texts are equal if they are identical once all ASCII white space is deleted. A first scan notes each text's length
 and the hash of its beginning. Texts that are alone with their length, and then those alone with their length and
 beginning, are unique. Only the rest are fetched again, hashed in full and grouped.
+
+The surviving ids reach the second scan as a Bloom filter of bounded size, so no text is shuffled to meet them. A
+unique text that slips through the filter is merely hashed without need.
 """
 
 from collections.abc import Mapping
@@ -12,15 +15,11 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.frames import WHITE_SPACE, text_of
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import salted_join
+from tickertone.operators.joins import key_filter, mark_members, salted_join
 from tickertone.session import materialize, release
 
 PREFIX_LENGTH = 256
 
-# The surviving ids reach the second scan as a bitmap of at most this many 64-bit words, so no text is shuffled to
-# meet them. A unique text whose id shares a bit with theirs is merely hashed without need.
-BITMAP_WORDS = 2**20
-
 
 def content_sha256() -> Column:
     """The SHA-256, in hexadecimal, of ``text`` without its white space."""
@@ -42,10 +41,10 @@ def find_exact_copies(
         F.struct(-F.length(text_of()), F.isnull("doc_id"), "doc_id").alias("preference"),
     ]
     outlines = materialize(docs.select(*facts, *_outline(prefix_length)))
-    bitmap = _bitmap_of_survivors(outlines)
+    survivors = _filter_of_survivors(outlines)
 
-    unique = _marked(outlines, bitmap).where(~F.col("marked"))
-    fetched = _marked(docs.select(F.struct("*").alias("doc"), _id_hash()), bitmap).where("marked").select("doc.*")
+    unique = _marked(outlines, survivors).where(~F.col("marked"))
+    fetched = _marked(docs.select(F.struct("*").alias("doc"), _id_hash()), survivors).where("marked").select("doc.*")
     hashed = materialize(
         fetched.select(*facts, F.unhex(content_sha256()).alias("digest"), F.monotonically_increasing_id().alias("tag"))
     )
@@ -63,9 +62,9 @@ def find_exact_copies(
 def drop_exact_copies(docs: DataFrame, prefix_length: int = PREFIX_LENGTH) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, with all their columns. Unique texts pass without a shuffle."""
     outlines = materialize(docs.select(*_outline(prefix_length)))
-    bitmap = _bitmap_of_survivors(outlines)
+    survivors = _filter_of_survivors(outlines)
     release(outlines)
-    rows = _marked(docs.select(F.struct("*").alias("row"), "doc_id", "text", _id_hash()), bitmap)
+    rows = _marked(docs.select(F.struct("*").alias("row"), "doc_id", "text", _id_hash()), survivors)
     hashed = rows.where("marked").select(
         "row", "doc_id", content_sha256().alias("digest"), F.length(text_of()).alias("chars")
     )
@@ -89,23 +88,14 @@ def _outline(prefix_length: int) -> list[Column]:
     return [_id_hash(), F.octet_length(_content()).alias("length"), prefix.alias("prefix")]
 
 
-def _bitmap_of_survivors(outlines: DataFrame) -> DataFrame:
+def _filter_of_survivors(outlines: DataFrame) -> DataFrame:
     survivors = outlines.select("id_hash", "length", "prefix")
     for keys in (["length"], ["length", "prefix"]):
         # Removing the lone rows by their ids, instead of joining rows to their groups, keeps a huge group spread out.
         groups = survivors.groupBy(*keys).agg(F.count("*").alias("members"), F.min("id_hash").alias("id_hash"))
         survivors = survivors.join(groups.where("members = 1"), ["id_hash", *keys], "left_anti")
-    return materialize(survivors.groupBy(_word().alias("word")).agg(F.bit_or(_bit()).alias("bits")))
-
-
-def _marked(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
-    found = rows.withColumn("word", _word()).join(F.broadcast(bitmap), "word", "left")
-    return found.withColumn("marked", F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) != 0)
-
-
-def _word() -> Column:
-    return F.pmod(F.shiftright("id_hash", 6), F.lit(BITMAP_WORDS))
+    return materialize(key_filter(survivors, F.col("id_hash")))
 
 
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(id_hash & 63))")
+def _marked(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    return mark_members(rows, F.col("id_hash"), survivors, "marked")
