@@ -38,9 +38,9 @@ class TrainingSettings:
     shards: int = 4
     mixings: int = 3
     passes: int = 2
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.001
+    alpha: float = 15.0
+    beta: float = 1.0
+    l1: float = 0.1
     l2: float = 0.001
     seed: int = 0
 
