@@ -46,6 +46,8 @@ class ChatTemplate:
     def __post_init__(self):
         if any(len(control) < 2 or "\\" in control or "\n" in control for control in self.controls):
             raise ValueError("a control string needs two characters or more, and no backslash or line feed")
+        if any(self.turn_end.startswith(own[cut:]) for own in self.controls for cut in range(1, len(own))):
+            raise ValueError("no control string may end as turn_end begins, or the end of a text could complete it")
 
     @property
     def controls(self) -> tuple[str, ...]:

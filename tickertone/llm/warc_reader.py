@@ -113,10 +113,11 @@ def _records(chunks: Iterator[bytes]) -> Iterator[dict]:
             continue
 
         length, block = int(header["content-length"]), bytearray()
-        while len(block) < length and (chunk := next(chunks, None)) is not None:
+        while len(block) <= length and (chunk := next(chunks, None)) is not None:
             block += chunk
             block += _BLANK_LINE
-        if len(block) < length or block[length:].strip(b"\r\n"):
+        # What follows the block must be a blank line, of which the block's own last line break may have been taken.
+        if block[length:] != _BLANK_LINE and block[max(length - 2, 0) :] != _BLANK_LINE:
             yield {"record_type": DAMAGED, "payload": head + _BLANK_LINE + block}
             continue
 
