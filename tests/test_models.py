@@ -8,14 +8,18 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests.builders import column, frame, scored
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tickertone.models import direction, lemma_choice, segments, title_tone, topics, word_vectors, word_weights
 from tickertone.operators import dictionary
-from tickertone.plans import learning, learning_sql, markets
+from tickertone.operators.posts import newest_fetch
+from tickertone.operators.vocabulary import with_terms
+from tickertone.plans import learning, learning_sql, markets, searches_sql
+from tickertone.plans.shared import read_words
+from tickertone.sources.inputs import read_input
 
 
 def test_the_title_classifier_beats_the_baseline_and_can_be_reused(spark, sample_dir, warehouse):
@@ -24,7 +28,7 @@ def test_the_title_classifier_beats_the_baseline_and_can_be_reused(spark, sample
     (report,) = warehouse.report("title_tone").read().collect()
     assert report.accuracy > report.baseline + 0.3
     titles = frame(spark, "raw_posts", [{"title": "this is terrible"}, {"title": "this is excellent"}])
-    saved = NaiveBayesModel.load(report.model_path)
+    saved = spark.read.parquet(report.model_path)
     assert column(title_tone.classify_titles(titles, saved), "predicted") == ["negative", "positive"]
 
 
@@ -36,6 +40,18 @@ def test_the_title_classifier_copes_with_missing_tones_and_titles(spark):
     assert column(title_tone.classify_titles(titles, model), "predicted") == ["positive"] * 2
 
 
+def test_one_more_label_leaves_the_other_terms_of_the_title_classifier_in_place(spark):
+    def leanings(count: int) -> dict[str, float]:
+        examples = spark.range(count).selectExpr(
+            "IF(id % 2 = 0, 'superb', 'awful') AS title", "IF(id % 2 = 0, 'positive', 'negative') AS label"
+        )
+        model = title_tone.train_tone_model(examples)
+        return dict(model.selectExpr("word", "value.positive - value.negative").collect())
+
+    fewer, more = leanings(1000), leanings(1001)
+    assert fewer["superb"] > 0 > fewer["awful"] and more == pytest.approx(fewer, abs=0.01)
+
+
 def test_next_day_direction_beats_chance_on_later_days(spark, sample_dir, warehouse):
     predictions = learning.predict_next_day_direction(spark, sample_dir, warehouse.root).collect()
     rises, falls = (np.array([row.probability for row in predictions if row.went_up == up]) for up in (True, False))
@@ -106,6 +122,23 @@ def test_word_weights_reach_the_least_loss(spark):
     assert reached <= 1.002 * least
 
 
+def test_word_weights_of_the_sample_reach_the_least_loss(spark, sample_dir):
+    learned = learning.learn_word_valences(spark, sample_dir).collect()
+    posts = sql_rows(
+        sample_dir,
+        r"""SELECT regexp_extract_all(lower(title), '\pL+'), compound FROM scored_posts
+            QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY (saved_dt_utc, compound, title) DESC) = 1""",
+    )
+    design = np.array([[row.word in words for row in learned] for words, _ in posts], dtype=float)
+    scores = np.array([compound for _, compound in posts])
+    best = np.linalg.solve(design.T @ design + 0.001 * len(posts) * np.eye(len(learned)), design.T @ scores)
+    least, reached = (
+        ((scores - design @ weights) ** 2).mean() + 0.001 * weights @ weights
+        for weights in (best, np.array([row.weight for row in learned]))
+    )
+    assert len(learned) > 20 and reached <= 1.005 * least
+
+
 def test_valences_spread_the_same_without_broadcasts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(dictionary, "MAX_BROADCAST_WORDS", 0)
     assert_matches_sql(learning.expand_lexicon(spark, awkward_dir), awkward_dir, learning_sql.EXPAND_LEXICON)
@@ -129,6 +162,27 @@ def test_planted_themes_are_found(spark):
     assert [(row.share, row.compound) for row in found if row.ticker == "MUTE"] == [(0.5, None)] * 2
 
 
+def test_a_theme_told_only_in_the_rarest_of_many_terms_is_found(spark):
+    dice = random.Random(5)
+    common, rare = [f"common{number}" for number in range(10_500)], [f"rare{number}" for number in range(1000)]
+    rows = []
+    for ticker, terms in [("RARE", rare)] * 6 + [("REST", common)] * 7:
+        dice.shuffle(terms)
+        rows += [([ticker], terms[first : first + 500], 0.0) for first in range(0, len(terms), 500)]
+    posts = spark.createDataFrame(rows, "tickers array<string>, terms array<string>, compound double")
+    leading = topics.ticker_themes(posts, topics=4).where("ticker = 'RARE'").orderBy(F.desc("share")).first()
+    assert leading.share > 0.8 and set(leading.keywords.split()) <= set(rare)
+
+
+def test_the_themes_of_the_sample_cover_every_mentioned_ticker(spark, sample_dir):
+    themes = learning.post_topics(spark, sample_dir).toPandas()
+    mentions = dict(sql_rows(sample_dir, f"SELECT ticker, count(*) FROM ({searches_sql.TICKER_MENTIONS}) GROUP BY 1"))
+    totals = themes.groupby("ticker")[["share", "posts"]].sum()
+    assert totals["share"].to_dict() == pytest.approx(dict.fromkeys(mentions, 1.0))
+    assert totals["posts"].sum() == pytest.approx(sum(mentions.values()), rel=0.02)
+    assert themes["keywords"].nunique() == 8 and themes["compound"].dropna().between(-1, 1).all()
+
+
 def test_words_that_are_used_alike_are_neighbours(spark):
     dice = random.Random(3)
     uses = [
@@ -141,13 +195,14 @@ def test_words_that_are_used_alike_are_neighbours(spark):
         for _ in range(100)
     ]
     vectors = word_vectors.learn_word_vectors(
-        spark.createDataFrame([*texts, ([],), (None,), (["once"],)], "terms array<string>")
+        spark.createDataFrame([*texts, ([],), (None,), (["once", "only"],)], "terms array<string>")
     )
     nearest = dict(word_vectors.nearest_words(vectors, limit=1).select("word", "neighbour").collect())
     assert (nearest["acme"], nearest["snow"], nearest["buy"]) == ("anvilco", "rain", "hold")
+    assert "once" in nearest
 
 
-def test_neighbours_across_blocks_are_those_of_brute_force(spark):
+def test_neighbours_across_buckets_are_those_of_brute_force(spark):
     matrix = np.random.default_rng(4).normal(size=(40, 6))
     vectors = spark.createDataFrame(
         [(str(word), row.tolist()) for word, row in enumerate(matrix)], "word string, vector array<float>"
@@ -158,7 +213,21 @@ def test_neighbours_across_blocks_are_those_of_brute_force(spark):
         for word, order in enumerate(np.argsort(-directions @ directions.T))
         for rank in (1, 2, 3)
     ]
-    assert_same_rows(word_vectors.nearest_words(vectors, limit=3, block_words=4).drop("similarity").collect(), expected)
+    nearest = word_vectors.nearest_words(vectors, limit=3, bucket_words=10, tables=32)
+    assert_same_rows(nearest.drop("similarity").collect(), expected)
+
+
+def test_similar_words_of_the_sample_recall_those_of_brute_force(spark, sample_dir):
+    posts = newest_fetch(read_input(spark, sample_dir, "raw_posts"))
+    vectors = word_vectors.learn_word_vectors(with_terms(posts, read_words(spark, sample_dir).normal_forms)).collect()
+    matrix = np.array([row.vector for row in vectors])
+    directions = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
+    cosines = directions @ directions.T
+    np.fill_diagonal(cosines, -np.inf)
+    fifth_best, place = np.sort(cosines, axis=1)[:, -5], {row.word: number for number, row in enumerate(vectors)}
+    found = [(place[row.word], place[row.neighbour]) for row in learning.similar_words(spark, sample_dir).collect()]
+    recall = sum(cosines[word, other] >= fifth_best[word] - 1e-6 for word, other in found) / (5 * len(vectors))
+    assert recall >= 0.95
 
 
 def test_lemmas_follow_the_part_of_speech(spark):
@@ -176,3 +245,18 @@ def test_lemmas_follow_the_part_of_speech(spark):
     }
     texts = frame(spark, "raw_posts", [{"title": text} for text in expected]).selectExpr("title", "title AS text")
     assert dict(lemma_choice.lemmatize_by_context(texts, lemmas).select("title", "lemmas").collect()) == expected
+
+
+def test_lemmas_of_the_sample_are_readings_of_their_words(spark, sample_dir):
+    readings = dict(sql_rows(sample_dir, "SELECT word, list(lemma) FROM lemmas WHERE lemma <> '-PRON-' GROUP BY 1"))
+    newest = "SELECT id, arg_max_null(title, fetched_at) AS title FROM raw_posts GROUP BY 1"
+    titles = dict(sql_rows(sample_dir, f"FROM ({newest}) WHERE regexp_full_match(title, '[A-Za-z ]+')"))
+    found = learning.lemmatize_in_context(spark, sample_dir).where("part = 'title'").collect()
+    pairs = [
+        pair
+        for row in found
+        if row.post_id in titles
+        for pair in zip(titles[row.post_id].lower().split(), row.lemmas.split(), strict=True)
+    ]
+    assert all(lemma in readings.get(word, [word]) for word, lemma in pairs)
+    assert sum(word != lemma for word, lemma in pairs) > 100

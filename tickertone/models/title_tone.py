@@ -1,46 +1,53 @@
 """A classifier of title tone that is learned from readers' labels and needs no lexicon.
 
-It is multinomial naive Bayes over hashed words: training is a single pass of counting, the model has a fixed greatest
-size, and the same examples always give the same model.
+It is multinomial naive Bayes. The model is a table with a row per term, so training is a single pass of counting, no
+machine has to hold the vocabulary, and a term means the same however many examples there are.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.scores import TONES
 from tickertone.functions.text import matches_of
+from tickertone.operators.dictionary import Dictionary
+from tickertone.session import materialize_and_measure
 
 # Words, with their contraction if any, and runs of symbols such as emoticons.
 _TOKEN = r"\p{L}+(?:['’]\p{L}+)?|[^\s\p{L}\p{N}]+"
 _NEGATION = r"^(?:not|no|never|neither|hardly|without|cannot|.+n['’]t)\z"
 _NEGATION_REACH = 3
 
-# Smoothing adds a little to every feature, which would drown a small training set in a large feature space.
-_FEATURES_PER_EXAMPLE = 8
-_FEATURE_RANGE = (2**10, 2**20)
+# Every title has this term, whose row in the model holds the tones' prior.
+_ANY_TITLE = ""
 
 
-def train_tone_model(examples: DataFrame) -> NaiveBayesModel:
-    """Learn from ``title`` and ``label``. One empty title per tone is added, so that the model knows all three."""
-    least, most = _FEATURE_RANGE
-    features = min(max(_FEATURES_PER_EXAMPLE * examples.count(), least), most)
-    tones = F.lit(list(TONES))
-    blanks = examples.sparkSession.range(1).select(F.lit("").alias("title"), F.explode(tones).alias("label"))
-    numbered = examples.select("title", "label").unionByName(blanks).withColumn(
-        "label", F.array_position(tones, F.col("label")) - 1.0
+def train_tone_model(examples: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """Learn from ``title`` and ``label``: each term as ``word``, with its log-likelihood per tone as ``value``."""
+    terms = _with_terms(examples.select("title", "label")).select("label", F.explode("_terms").alias("word"))
+    is_prior = F.col("word") == _ANY_TITLE
+    counts, totals = materialize_and_measure(
+        terms.groupBy("word").agg(*(F.count_if(F.col("label") == tone).alias(tone) for tone in TONES)),
+        **{tone: F.sum(F.when(~is_prior, F.col(tone) + smoothing)) for tone in TONES},
     )
-    return NaiveBayes(smoothing=0.5).fit(_with_features(numbered, features))
 
+    def log_likelihood(tone: str) -> Column:
+        return F.ln((F.col(tone) + smoothing) / F.when(is_prior, 1.0).otherwise(totals[tone] or 1.0)).alias(tone)
 
-def classify_titles(posts: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Add the ``predicted`` tone of each title and the model's ``confidence`` in it."""
-    return model.transform(_with_features(posts, model.numFeatures)).select(
-        *posts.columns,
-        F.get(F.lit(list(TONES)), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    return counts.select("word", F.struct(*map(log_likelihood, TONES)).alias("value"))
+
+
+def classify_titles(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted`` tone of each title and the model's ``confidence`` in it. Unknown terms say nothing."""
+
+    def evidence(tone: str) -> Column:
+        return F.aggregate(F.array_compact(F.col("_found")[tone]), F.lit(0.0), lambda total, term: total + term)
+
+    found = Dictionary(model).look_up(_with_terms(posts), _found="_terms")
+    weighed, best = found.withColumn("_evidence", F.array(*map(evidence, TONES))), F.array_max("_evidence")
+    odds = F.aggregate("_evidence", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+    place = F.array_position("_evidence", best).cast("int")
+    return weighed.select(
+        *posts.columns, F.element_at(F.lit(list(TONES)), place).alias("predicted"), (1 / odds).alias("confidence")
     )
 
 
@@ -56,8 +63,8 @@ def tone_accuracy(classified: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(posts: DataFrame, features: int) -> DataFrame:
-    """Hash the title's words, told apart by whether they follow a negation and whether they precede a "but"."""
+def _with_terms(posts: DataFrame) -> DataFrame:
+    """The title's distinct words, told apart by whether they follow a negation and whether they precede a "but"."""
     words = posts.withColumn("_words", matches_of(F.lower(F.coalesce("title", F.lit(""))), _TOKEN))
     context = words.withColumns(
         {
@@ -68,5 +75,4 @@ def _with_features(posts: DataFrame, features: int) -> DataFrame:
     negated = " OR ".join(f"get(_negations, place - {back})" for back in range(1, _NEGATION_REACH + 1))
     terms = f"""transform(_words, (word, place) ->
         concat(IF(_but > 0 AND place < _but, 'yet ', ''), IF({negated}, 'not ', ''), word))"""
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=features, binary=True)
-    return hashing.transform(context.withColumn("_terms", F.expr(terms)))
+    return context.withColumn("_terms", F.array_union(F.expr(terms), F.lit([_ANY_TITLE])))

@@ -1,61 +1,107 @@
-"""Themes of the discussion, found by latent Dirichlet allocation."""
+"""Themes of the discussion, found by probabilistic latent semantic analysis (Hofmann, 1999) with smoothing.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+In each pass the tasks divide their posts' terms among the topics, and Spark adds up each topic's counts. MLlib's online
+LDA is not used because it resamples the posts, and because with a wide, hashed vocabulary its prior tends to drive
+all posts into one topic.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.groups import top_per_group
 from tickertone.schemas import BIGINT, DOUBLE, INT, STRING, struct_of
-from tickertone.session import empty_frame, materialize_and_measure, with_all_cores
+from tickertone.session import empty_frame, materialize, materialize_and_measure, release
 
 THEMES = struct_of(ticker=STRING, topic=INT, keywords=STRING, posts=BIGINT, share=DOUBLE, compound=DOUBLE)
 
-# The model is a matrix of topics by terms that every executor holds, so its width is fixed.
-MODEL_TERMS = 10_000
-
-# A term in more than this share of the posts belongs to no theme in particular.
-_MAX_TERM_SHARE = 0.2
 _KEYWORDS = 8
-_UPDATES = 20
-_MIN_POSTS_PER_UPDATE = 2_000
+_STEPS_PER_POST = 4
+_MIX_SMOOTHING = 0.1
+_TERM_SMOOTHING = 0.01
 
 
-def ticker_themes(posts: DataFrame, topics: int = 8, seed: int = 1) -> DataFrame:
+def ticker_themes(
+    posts: DataFrame, topics: int = 8, seed: int = 1, term_buckets: int = 2**18, passes: int = 12
+) -> DataFrame:
     """Per ticker and topic: its ``keywords``, its ``share`` of the talk, its tone, and the ``posts`` that it leads.
 
     ``posts`` carries ``tickers``, ``terms`` and ``compound``. Every post is spread over the topics by its own mix, so
-    a ticker's shares add up to 1.
+    a ticker's shares add up to 1. A post without terms counts for all topics alike and is led by none.
+
+    Each of the ``passes`` uses every post, whatever the size of the corpus. Every executor holds the model, so its
+    width is fixed: all terms are hashed into ``term_buckets``, and none is left out.
     """
-    corpus, size = materialize_and_measure(posts.select("tickers", "terms", "compound"), posts=F.count("*"))
-    vocabulary = _model_terms(corpus, size["posts"])
-    if not vocabulary:
-        return empty_frame(posts.sparkSession, THEMES)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(with_all_cores(corpus))
-    # The updates cover the corpus once, or several times over if it is small.
-    rate = min(1.0, max(1 / _UPDATES, _MIN_POSTS_PER_UPDATE / size["posts"]))
-    model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0).fit(counted)
-    leading_terms = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_KEYWORDS].T
-    keywords = F.lit([" ".join(vocabulary[term] for term in terms) for terms in leading_terms])
-
-    mixes = model.transform(counted).select(
-        "tickers", "compound", vector_to_array(F.col("topicDistribution")).alias("mix")
-    )
-    weights = mixes.select(
-        "tickers", "compound", F.array_max("mix").alias("lead"), F.posexplode_outer("mix").alias("topic", "weight")
+    buckets = F.transform(F.coalesce("terms", F.array()), lambda term: F.pmod(F.hash(term), F.lit(term_buckets)))
+    corpus, size = materialize_and_measure(
+        posts.select("tickers", "terms", "compound", buckets.alias("buckets")), terms=F.sum(F.size("buckets"))
     )
-    # A post with none of the model's terms says nothing about its topics, and counts for all alike.
-    weight = F.when(F.col("lead") > 0, F.col("weight")).otherwise(1 / topics)
+    if not size["terms"]:
+        return empty_frame(posts.sparkSession, THEMES)
+    share_out = posts.sparkSession.sparkContext.broadcast
+    model = share_out(np.random.default_rng(seed).uniform(0.8, 1.2, (topics, term_buckets)).astype("float32"))
+    for _ in range(passes):
+        superseded, model = model, share_out(_refitted(corpus, model, (topics, term_buckets)))
+        superseded.destroy()
+
+    @F.arrow_udf("array<double>")
+    def mix_of(column: pa.Array) -> pa.Array:
+        return pa.array(list(_divide_terms(column, model.value)[0].T), pa.list_(pa.float64()))
+
+    mixes = materialize(corpus.withColumn("mix", mix_of("buckets")).drop("buckets"))
+    release(corpus)
+    weights, weight = mixes.select("*", F.posexplode("mix").alias("topic", "weight")), F.col("weight")
     scored_weight = F.when(F.col("compound").isNotNull(), weight)
     themes = weights.withColumn("ticker", F.explode("tickers")).groupBy("ticker", "topic").agg(
-        F.count_if(weight == F.col("lead")).alias("posts"),
+        F.count_if((weight == F.array_max("mix")) & (F.array_size("terms") > 0)).alias("posts"),
         F.avg(weight).alias("share"),
         F.try_divide(F.sum(weight * F.col("compound")), F.sum(scored_weight)).alias("compound"),
     )
-    return themes.select("ticker", "topic", F.get(keywords, "topic").alias("keywords"), "posts", "share", "compound")
+    return themes.join(F.broadcast(_keywords(mixes, topics)), "topic", "left").select(THEMES.names)
+
+
+def _divide_terms(posts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's share of each post, and of each occurrence of a term. A post is a list of buckets."""
+    owners = np.repeat(np.arange(len(posts)), posts.value_lengths().to_numpy())
+    likelihoods, mixes = model[:, posts.flatten().to_numpy()], np.ones((len(model), len(posts)))
+    for _ in range(_STEPS_PER_POST):
+        shares = likelihoods * mixes[:, owners]
+        shares /= shares.sum(axis=0)
+        mixes = np.array([np.bincount(owners, share, len(posts)) for share in shares]) + _MIX_SMOOTHING
+    return mixes / mixes.sum(axis=0), shares
+
 
+def _refitted(corpus: DataFrame, model: Broadcast, shape: tuple[int, int]) -> np.ndarray:
+    """Each topic's distribution over the buckets, given how ``model`` divides all terms among the topics."""
+    names = [f"topic_{topic}" for topic in range(shape[0])]
 
-def _model_terms(corpus: DataFrame, posts: int) -> list[str]:
-    spread = corpus.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = spread.where(F.col("count").between(2, max(2, _MAX_TERM_SHARE * posts)))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").limit(MODEL_TERMS).collect()]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for posts in (batch["buckets"] for batch in batches):
+            used, places = np.unique(posts.flatten().to_numpy(), return_inverse=True)
+            counts = (np.bincount(places, share).astype("float64") for share in _divide_terms(posts, model.value)[1])
+            yield pa.record_batch([used, *counts], ["bucket", *names])
+
+    counted = corpus.select("buckets").mapInArrow(count, ", ".join(["bucket int", *(f"{own} double" for own in names)]))
+    used, *totals = (column.to_numpy() for column in counted.groupBy("bucket").sum(*names).toArrow().columns)
+    refitted = np.zeros(shape, "float32")
+    refitted[:, used] = np.array(totals) + _TERM_SMOOTHING
+    return refitted / refitted.sum(axis=1, keepdims=True)
+
+
+def _keywords(mixes: DataFrame, topics: int) -> DataFrame:
+    """Each topic's most telling terms: those that its posts use often, and more often than other posts do."""
+    sums = F.array([F.sum(F.col("mix")[topic]) for topic in range(topics)])
+    uses = mixes.select(F.explode("terms").alias("term"), "mix")
+    terms, corpus = materialize_and_measure(
+        uses.groupBy("term").agg(F.count("*").alias("uses"), sums.alias("mix")), sums=sums
+    )
+    usual_share = F.get(F.lit(corpus["sums"]), "topic") / sum(corpus["sums"])
+    telling = F.col("weight") * F.ln(F.col("weight") / F.col("uses") / usual_share)
+    weights = terms.select("term", "uses", F.posexplode("mix").alias("topic", "weight"))
+    best = top_per_group(weights, ["topic"], [telling.desc(), "term"], _KEYWORDS)
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("keywords"))

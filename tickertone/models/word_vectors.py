@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import join_by_size
+from tickertone.operators.joins import join_by_size, measured_join
 from tickertone.session import materialize, materialize_and_measure
 
 # Raising context counts to this power keeps rare contexts from looking informative.
 _CONTEXT_SMOOTHING = 0.75
 
 
-def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 5, dimensions: int = 256) -> DataFrame:
-    """``word``, ``occurrences`` and ``vector`` for the ``terms`` that occur at least ``min_count`` times."""
+def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 1, dimensions: int = 256) -> DataFrame:
+    """``word``, ``occurrences`` and ``vector`` for the ``terms`` that occur at least ``min_count`` times.
+
+    A word that never stands near another more often than by chance has nothing to describe it, and gets no vector.
+    """
     texts = materialize(posts.select("terms"))
     counts = texts.select(F.explode("terms").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
     words, corpus = materialize_and_measure(
@@ -55,33 +58,44 @@ def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 5, dim
     return sparse.withColumn("vector", F.map_values(dense))
 
 
-def nearest_words(vectors: DataFrame, limit: int = 5, block_words: int = 4096) -> DataFrame:
-    """Each word's ``limit`` nearest other words by cosine ``similarity``, exactly.
+def nearest_words(vectors: DataFrame, limit: int = 5, bucket_words: int = 1024, tables: int = 16) -> DataFrame:
+    """Each word's ``limit`` nearest other words by cosine ``similarity``, among those that share a bucket with it.
 
-    The vocabulary is cut into blocks. A task multiplies two blocks and passes on only each word's best few, so memory
-    per task is fixed and no list of pairs is ever produced.
+    In each of the ``tables``, random hyperplanes cut the vocabulary into buckets of about ``bucket_words`` (Charikar,
+    2002), and a bucket that comes out over twice that size is split, differently in each table. Candidates are ranked
+    by their exact cosine. The work grows in proportion to the vocabulary; more tables find more of the far neighbours.
     """
     stored, vocabulary = materialize_and_measure(vectors.select("word", "vector"), size=F.count("*"))
-    blocks = max(2, math.ceil(vocabulary["size"] / block_words))
-    own, every = F.pmod(F.hash("word"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def best_in_tile(words: pa.Table, others: pa.Table) -> pa.Table:
-        def directions(table: pa.Table) -> np.ndarray:
-            matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-            return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo("float32").tiny)
-
-        names, other_names = (table["word"].cast(pa.string()) for table in (words, others))
-        if not words.num_rows or not others.num_rows:
-            return pa.table({"word": names[:0], "neighbour": other_names[:0], "similarity": np.empty(0)})
-        cosines = directions(words) @ directions(others).T
-        kept = min(limit + 1, others.num_rows)
-        columns = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
-        rows = np.repeat(np.arange(words.num_rows), kept)
-        similarity = cosines[rows, columns].astype("float64").clip(-1, 1)
-        return pa.table({"word": names.take(rows), "neighbour": other_names.take(columns), "similarity": similarity})
-
-    words = stored.select("*", own, every).toDF("word", "vector", "row", "column").groupBy("row", "column")
-    others = stored.select("*", every, own).toDF("word", "vector", "row", "column").groupBy("row", "column")
-    best = words.cogroup(others).applyInArrow(best_in_tile, "word string, neighbour string, similarity double")
-    ranked = top_per_group(best.where("word <> neighbour"), ["word"], [F.desc("similarity"), "neighbour"], limit)
+    planes = math.ceil(math.log2(max(2, vocabulary["size"] / bucket_words)))
+
+    def directions(column: pa.Array) -> np.ndarray:
+        matrix = column.flatten().to_numpy().reshape(len(column), -1).astype("float64")
+        return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo("float32").tiny)
+
+    @F.arrow_udf("array<long>")
+    def buckets_of(column: pa.Array) -> pa.Array:
+        matrix = directions(column)
+        sides = matrix @ np.random.default_rng(0).normal(size=(matrix.shape[1], tables * planes)) > 0
+        codes = sides.reshape(-1, tables, planes) @ (1 << np.arange(planes))
+        return pa.array(list(codes * tables + np.arange(tables)))
+
+    def best_in_bucket(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("word")
+        names, matrix = bucket["word"].cast(pa.string()), directions(bucket["vector"].combine_chunks())
+        # Rounding makes a pair's cosine the same in every bucket, and a stable sort settles ties by name.
+        cosines = (matrix @ matrix.T).round(9)
+        np.fill_diagonal(cosines, -np.inf)
+        kept = min(limit, len(names) - 1)
+        columns = np.argsort(-cosines, axis=1, kind="stable")[:, :kept].ravel()
+        rows = np.repeat(np.arange(len(names)), kept)
+        return pa.table({"word": names.take(rows), "neighbour": names.take(columns), "cosine": cosines[rows, columns]})
+
+    placed = materialize(stored.withColumn("bucket", buckets_of("vector"))).withColumn("bucket", F.explode("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * bucket_words)).alias("parts"))
+    split = measured_join(placed, sizes, ["bucket"], spread_by="word").withColumn(
+        "part", F.pmod(F.xxhash64("word", "bucket"), F.col("parts"))
+    )
+    found = split.groupBy("bucket", "part").applyInArrow(best_in_bucket, "word string, neighbour string, cosine double")
+    candidates = found.groupBy("word", "neighbour").agg(F.max("cosine").alias("similarity"))
+    ranked = top_per_group(candidates, ["word"], [F.desc("similarity"), "neighbour"], limit)
     return ranked.select("word", "rank", "neighbour", "similarity")
