@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, scored
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tickertone.operators import comentions, joins
 from tickertone.operators.comentions import Circles, recurring_pairs
-from tickertone.operators.families import connected_components, ticker_families
+from tickertone.operators.components import connected_components
+from tickertone.operators.families import ticker_families
 from tickertone.operators.influence import ticker_influence
+from tickertone.plans import network, network_sql
 
 
 def random_posts(seed: int) -> list[list[str]]:
@@ -63,14 +65,45 @@ def test_influence_is_pagerank(spark, monkeypatch, narrow):
     assert_same_rows(ticker_influence(circles_of(spark, posts)).collect(), exact_ranks(posts, 0.85))
 
 
-def test_influence_converges_across_blocks(spark, monkeypatch):
+def test_influence_converges_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(comentions, "MAX_NARROW_CIRCLE", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     posts = random_posts(5)
-    ranks = ticker_influence(circles_of(spark, posts), damping=0.2, tolerance=1e-8, links_per_block=60)
+    ranks = ticker_influence(circles_of(spark, posts), damping=0.2, tolerance=1e-8)
     assert_same_rows(ranks.collect(), exact_ranks(posts, 0.2))
 
 
+def test_influence_that_does_not_converge_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        ticker_influence(circles_of(spark, random_posts(5)), max_steps=1)
+
+
+def test_ranks_and_families_of_the_sample_are_those_of_brute_force(spark, sample_dir):
+    listed = sql_rows(sample_dir, "SELECT list(DISTINCT upper(trim(stock, ' '))) FROM scored_posts GROUP BY post_id")
+    ranks = network.ticker_influence_rank(spark, sample_dir)
+    assert_same_rows(ranks.collect(), exact_ranks([tickers for (tickers,) in listed], 0.85))
+    assert_matches_sql(network.ticker_groups(spark, sample_dir), sample_dir, network_sql.TICKER_GROUPS)
+
+
+@pytest.mark.parametrize(("seed", "narrow", "min_percent"), [(7, 3, 40), (8, 6, 50)])
+def test_families_with_wide_circles_are_exact(spark, monkeypatch, seed, narrow, min_percent):
+    monkeypatch.setattr(comentions, "MAX_NARROW_CIRCLE", narrow)
+    posts = [*random_posts(seed), *[[f"T{number}" for number in range(18, 30)]] * 3, ["T29"], *[["T28"]] * 9]
+    totals = Counter(ticker for post in posts for ticker in post)
+    families = {ticker: {ticker} for ticker in totals}
+    for (a, b), shared in shared_posts(posts).items():
+        if shared >= 2 and 100 * shared >= min_percent * (totals[a] + totals[b] - shared):
+            families |= dict.fromkeys(joined := families[a] | families[b], joined)
+    expected = [(ticker, min(family), len(family)) for ticker, family in families.items()]
+    assert_same_rows(ticker_families(circles_of(spark, posts), min_percent).collect(), expected)
+
+
+def test_two_posts_that_list_the_whole_market_make_one_family_without_all_pairs(spark):
+    everything = spark.range(120_000).selectExpr("string(id % 2) AS post_id", "concat('T', id DIV 2) AS stock")
+    families = ticker_families(Circles.of_history(everything))
+    assert families.select("group_ticker", "group_size").distinct().collect() == [("T0", 60_000)]
+
+
 def test_a_post_that_lists_the_whole_market_is_not_expanded_into_pairs(spark):
     everything = spark.range(60_000).selectExpr("'list' AS post_id", "concat('T', id) AS stock")
     circles = Circles.of_history(
@@ -81,10 +114,10 @@ def test_a_post_that_lists_the_whole_market_is_not_expanded_into_pairs(spark):
     assert ticker_influence(circles).selectExpr("min(neighbours)", "round(sum(influence), 9)").first() == (59_999, 1.0)
 
 
-def test_components_follow_long_chains_across_blocks(spark):
+def test_components_follow_long_chains(spark):
     nodes = [f"N{number:03d}" for number in range(90)]
     random.Random(6).shuffle(nodes)
     chains = [nodes[:60], nodes[60:88], nodes[88:]]
     edges = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
-    roots = connected_components(spark.createDataFrame(edges, "node string, other string"), edges_per_block=20)
+    roots = connected_components(spark.createDataFrame(edges, "node string, other string"))
     assert_same_rows(roots.collect(), [(node, min(chain)) for chain in chains for node in chain if node != min(chain)])

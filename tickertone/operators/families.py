@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.comentions import Circles, recurring_pairs
+from tickertone.operators.comentions import Circles, narrow_pairs, recurring_pairs
 from tickertone.operators.components import connected_components
+from tickertone.operators.groups import top_per_group
 from tickertone.operators.joins import salted_join
+from tickertone.session import materialize
+
+_PAIR = ["ticker_a", "ticker_b"]
 
 
 def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
@@ -13,11 +17,53 @@ def ticker_families(circles: Circles, min_percent: int = 2) -> DataFrame:
 
     Two tickers are linked if they share two posts or more, and at least ``min_percent`` of the posts naming either.
     """
-    either = F.col("posts_a") + F.col("posts_b") - F.col("posts")
-    strong = recurring_pairs(circles).where(100 * F.col("posts") >= min_percent * either)
-    roots = connected_components(strong.selectExpr("ticker_b AS node", "ticker_a AS other")).toDF("ticker", "root")
-    members = circles.ticker_posts().join(roots, "ticker", "left")
+    totals = materialize(circles.ticker_posts())
+    pairs = narrow_pairs(circles).groupBy(_PAIR).agg(F.sum("posts").alias("posts"))
+    if circles.any_wide:
+        pairs = _with_wide_posts(pairs, circles).unionByName(_telling_wide_pairs(circles, totals, min_percent))
+    sized_pairs = pairs.where("posts >= 2 AND ticker_a != ticker_b")
+    for side in "ab":
+        sized_pairs = sized_pairs.join(totals.toDF(f"ticker_{side}", f"posts_{side}"), f"ticker_{side}")
+    strong = sized_pairs.where(f"100 * posts >= {min_percent} * (posts_a + posts_b - posts)")
+    edges = strong.select(F.greatest(*_PAIR).alias("node"), F.least(*_PAIR).alias("other"))
+    roots = connected_components(edges).toDF("ticker", "root")
+    members = totals.join(roots, "ticker", "left")
     families = members.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
     sizes = families.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
     sized = salted_join(families, sizes, ["group_ticker"], spread_by="ticker")
     return sized.select("ticker", "group_ticker", "group_size")
+
+
+def _with_wide_posts(pairs: DataFrame, circles: Circles) -> DataFrame:
+    """Add to the ``posts`` of the given pairs those of the wide circles that hold both tickers."""
+    members = circles.wide_members()
+    firsts = members.withColumnRenamed("ticker", "ticker_a").join(pairs.select(_PAIR), "ticker_a")
+    both = firsts.join(members.selectExpr("circle", "ticker AS ticker_b"), ["circle", "ticker_b"], "left_semi")
+    return pairs.unionByName(both.select(*_PAIR, "posts")).groupBy(_PAIR).agg(F.sum("posts").alias("posts"))
+
+
+def _telling_wide_pairs(circles: Circles, totals: DataFrame, min_percent: int) -> DataFrame:
+    """Enough pairs, with the ``posts`` that they share in wide circles, to connect all that those circles connect.
+
+    Tickers that are in the same wide circles are of one kind, led by the one with the fewest posts. Putting its leader
+    in a ticker's place keeps a link strong. So it suffices to pair leaders with each other, and every other ticker
+    with the one leader that leaves it the most room. Posts that list the whole market thus give a star, not all pairs.
+    """
+    members = circles.wide_members()
+    kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "circle")).alias(half) for half in ("low", "high")))
+    kinds = members.groupBy("ticker").agg(kind.alias("kind"), F.sum("posts").alias("listed")).join(totals, "ticker")
+    leaders = materialize(top_per_group(kinds, ["kind"], ["posts", "ticker"], 1))
+
+    led = members.join(leaders, "ticker", "left_semi").groupBy("circle", "posts").agg(
+        F.sort_array(F.collect_list("ticker")).alias("tickers")
+    )
+    merged = materialize(led.groupBy("tickers").agg(F.sum("posts").alias("posts")))
+    among = materialize(recurring_pairs(Circles(merged, any_wide=True)).select(*_PAIR, "posts"))
+
+    both_ways = among.selectExpr("stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker, partner)", "posts")
+    offers = both_ways.union(leaders.selectExpr("ticker", "ticker AS partner", "listed"))
+    room = (100 + min_percent) * F.col("posts") - min_percent * F.col("own")
+    best = top_per_group(offers.join(totals.toDF("partner", "own"), "partner"), ["ticker"], [room.desc(), "partner"], 1)
+    partners = best.join(leaders.select("ticker", "kind"), "ticker").select("kind", "partner", "posts")
+    stars = salted_join(kinds.select("ticker", "kind"), partners, ["kind"], spread_by="ticker")
+    return among.union(stars.select("ticker", "partner", "posts"))

@@ -1,54 +1,63 @@
 """Weighted PageRank over the network of tickers that share posts.
 
-The ranks are the normalised solution of ``rank = 1 + damping * inflow``. Tickers are hashed into blocks of bounded
-size. In each pass Spark sums what flows between blocks, and then every block settles its own links in a task of its
-own (block Jacobi iteration), so only flow between blocks costs further passes.
+The ranks are the normalised solution of ``rank = 1 + damping * inflow``. Each step joins the ranks to the links and
+sums what arrives at every ticker.
 
 A wide circle is not expanded into links. It acts as a hub: each member receives what all members send, less its own.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.comentions import Circles, narrow_pairs
 from tickertone.operators.joins import join_by_size, salted_join
 from tickertone.operators.posts import union_batches
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import materialize, materialize_and_measure, release
 
-LINKS_PER_BLOCK = 1_000_000
-
-_FLOW = "posts * rank / strength AS flow"
+# How many joins make up one plan, after which the lineage is cut and convergence is tested.
+_JOINS_PER_PLAN = 6
 
 
 def ticker_influence(
-    circles: Circles, damping: float = 0.85, tolerance: float = 1e-10, links_per_block: int = LINKS_PER_BLOCK
+    circles: Circles, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 500
 ) -> DataFrame:
-    """Every ticker's number of ``neighbours`` and its PageRank, ``influence``."""
+    """Every ticker's number of ``neighbours`` and its PageRank, ``influence``. It is an error not to converge."""
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    links, graph = materialize_and_measure(_links(circles), size=F.count("*"))
-    blocks = max(1, math.ceil(graph["size"] / links_per_block))
-    # Links go both ways, so the iteration has real eigenvalues and this momentum saves three passes in four.
-    momentum = 2 / (1 + math.sqrt(1 - damping**2)) if blocks > 1 else 1.0
-
-    tickers = links.groupBy("ticker").agg(F.sum(F.col("posts") * F.col("reach")).alias("strength"))
-    state = materialize(tickers.selectExpr("*", "1D AS rank", "1D AS previous", "0D AS inflow"))
-    while True:
-        moved = _settle_blocks(state, links, blocks, damping, tolerance).selectExpr(
-            "ticker", "strength", f"previous + {momentum}D * (settled - previous) AS rank", "rank AS previous"
-        )
-        change = F.expr("coalesce(max(abs(rank - previous) / greatest(rank, 1D)), 0D)")
-        state, found = materialize_and_measure(moved, change=change, total=F.sum("rank"), size=F.count("*"))
-        if blocks == 1 or found["change"] <= tolerance:
-            break
-        state = state.join(_inflow_from_other_blocks(state, found["size"], links, blocks), "ticker", "left").fillna(0)
-
-    influence = (F.col("rank") / (found["total"] or 1.0)).alias("influence")
-    return state.join(_neighbour_counts(links, circles.any_wide), "ticker").select("ticker", "neighbours", influence)
+    links, graph = materialize_and_measure(_links(circles), nodes=F.count_if(F.col("ticker") == F.col("target")))
+    hops = [materialize(hop) for hop in _hops(links, circles.any_wide)]
+    # Links go both ways, so the iteration has real eigenvalues and this momentum saves three steps in four.
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        carried = ranks.selectExpr("*", "rank AS flow")
+        for hop in hops:
+            sent = join_by_size(hop, carried, graph["nodes"], ["ticker"], spread_by="target")
+            carried = sent.groupBy(F.col("target").alias("ticker")).agg(
+                F.expr("sum(share * flow) AS flow"),
+                *(F.expr(f"max(IF(ticker = target, {own}, NULL)) AS {own}") for own in ("rank", "previous")),
+            )
+        moved = f"previous + {momentum}D * (1 + {damping}D * flow - previous)"
+        return carried.selectExpr("ticker", f"{moved} AS rank", "rank AS previous")
+
+    # The ranks of linked tickers average 1 / (1 - damping). Starting there leaves out the slowest part of the error.
+    start = F.when(F.max("reach") > 0, 1 / (1 - damping)).otherwise(1.0)
+    state = materialize(links.groupBy("ticker").agg(start.alias("rank"), start.alias("previous")))
+    change = F.expr("coalesce(max(abs(rank - previous) / greatest(rank, 1D)), 0D)")
+    steps_per_plan = _JOINS_PER_PLAN // len(hops)
+    for _ in range(0, max_steps, steps_per_plan):
+        ranks = superseded = state
+        for _ in range(steps_per_plan):
+            ranks = step(ranks)
+        state, found = materialize_and_measure(ranks, change=change, total=F.sum("rank"))
+        release(superseded)
+        if found["change"] <= tolerance:
+            release(*hops)
+            counted = state.join(_neighbour_counts(links, circles.any_wide), "ticker")
+            return counted.select("ticker", "neighbours", (F.col("rank") / (found["total"] or 1.0)).alias("influence"))
+    raise RuntimeError(f"the ranks have not converged after {max_steps} steps")
 
 
 def _links(circles: Circles) -> DataFrame:
@@ -67,43 +76,19 @@ def _links(circles: Circles) -> DataFrame:
     )
 
 
-def _block_of(ticker: str, blocks: int) -> Column:
-    return F.pmod(F.hash(ticker), F.lit(blocks))
-
-
-def _settle_blocks(state: DataFrame, links: DataFrame, blocks: int, damping: float, tolerance: float) -> DataFrame:
-    """Add the ``settled`` rank: the one that a ticker would reach if the inflow from other blocks stayed as it is."""
-    sweeps = math.ceil(math.log(tolerance / 1000) / math.log(damping))
-
-    def settle(tickers: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(tickers["ticker"])
-        source, target = index.get_indexer(inner["ticker"]), index.get_indexer(inner["target"])
-        share = inner["posts"].to_numpy() / np.maximum(tickers["strength"].to_numpy()[source], 1)
-        hub = pd.factorize(inner["hub"])[0] + 1
-        rank, inflow = tickers["rank"].to_numpy(), tickers["inflow"].to_numpy()
-        for _ in range(sweeps):
-            sent = share * rank[source]
-            received = np.where(hub > 0, np.bincount(hub, sent)[hub] - sent, sent)
-            rank = 1 + damping * (inflow + np.bincount(target, received, len(index)))
-        return tickers.assign(settled=rank)
-
-    schema = "ticker string, strength long, rank double, previous double, inflow double, settled double"
-    inner = links.withColumn("block", _block_of("ticker", blocks)).where(F.col("block") == _block_of("target", blocks))
-    by_block = state.withColumn("block", _block_of("ticker", blocks)).groupBy("block")
-    return by_block.cogroup(inner.groupBy("block")).applyInPandas(settle, f"{schema}, block int")
-
-
-def _inflow_from_other_blocks(state: DataFrame, size: int, links: DataFrame, blocks: int) -> DataFrame:
-    crossing = links.where(_block_of("ticker", blocks) != _block_of("target", blocks))
-    direct = join_by_size(crossing, state, size, ["ticker"], spread_by="target").selectExpr("target", _FLOW)
-
-    members = links.where(F.col("hub").isNotNull()).withColumn("block", _block_of("ticker", blocks))
-    sent = join_by_size(members, state, size, ["ticker"], spread_by="hub").selectExpr("hub", "block", _FLOW)
-    pooled = sent.groupBy("hub", "block").agg(F.sum("flow").alias("own"))
-    foreign = pooled.withColumn("flow", F.sum("own").over(Window.partitionBy("hub")) - F.col("own"))
-    through_hubs = salted_join(members, foreign, ["hub", "block"], spread_by="ticker").select("target", "flow")
-
-    return direct.unionByName(through_hubs).groupBy("target").agg(F.sum("flow")).toDF("ticker", "inflow")
+def _hops(links: DataFrame, any_hubs: bool) -> list[DataFrame]:
+    """The ``share`` of its flow that each ``ticker`` passes to a ``target``, and then that each hub passes on."""
+    strengths = links.groupBy("ticker").agg(F.sum(F.col("posts") * F.col("reach")).alias("strength"))
+    shares = salted_join(links, strengths, ["ticker"], spread_by="target").selectExpr(
+        "ticker", "target", "concat('hub ', hub) AS hub", "posts / greatest(strength, 1) AS share"
+    )
+    direct = shares.selectExpr("ticker", "target", "IF(hub IS NULL, share, -share) AS share")
+    if not any_hubs:
+        return [direct]
+    members = shares.where("hub IS NOT NULL")
+    staying = links.where("reach = 0").selectExpr("ticker", "target", "1D AS share")
+    to_hubs, from_hubs = members.select("ticker", "hub", "share"), members.selectExpr("hub", "ticker", "1D")
+    return [direct.union(to_hubs), staying.union(from_hubs)]
 
 
 def _neighbour_counts(links: DataFrame, any_hubs: bool) -> DataFrame:

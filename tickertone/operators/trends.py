@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.scores import mean_from_units, mean_score, score_units
 from tickertone.functions.times import hours_between, week_start
+from tickertone.operators.groups import top_per_group
+from tickertone.operators.joins import join_by_size
 from tickertone.operators.rollup import TICKER_DAY, current_posts, daily_tone
-from tickertone.session import materialize_and_measure
+from tickertone.session import materialize, materialize_and_measure
 
 
 def rolling_tone(scored: DataFrame, days: int = 7) -> DataFrame:
@@ -51,13 +53,18 @@ def weekly_leaders(scored: DataFrame, limit: int = 10) -> DataFrame:
         mean_score("compound").alias("compound"),
         F.min(F.struct(-F.col("upvote").cast("long"), "post_id"))["post_id"].alias("top_post_id"),
     )
-    by_posts = Window.partitionBy("week_start").orderBy(F.desc("posts"), "ticker")
-    ranked = weekly.withColumn("rank", F.row_number().over(by_posts))
-    week_before = Window.partitionBy("ticker").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return (
-        ranked.withColumn("previous_rank", F.max("rank").over(week_before))
-        .where(F.col("rank") <= limit)
-        .select("week_start", "rank", "ticker", "posts", "compound", "top_post_id", "previous_rank")
+    weekly = materialize(weekly)
+    leaders, found = materialize_and_measure(
+        top_per_group(weekly, ["week_start"], [F.desc("posts"), "ticker"], limit), rows=F.count("*")
+    )
+    # A leader's earlier rank is the number of tickers that stood level with it or ahead, so no week is sorted whole.
+    keys = ["week_start", "ticker"]
+    before = weekly.selectExpr("date_add(week_start, 7) AS week_start", "ticker", "struct(-posts, ticker) AS standing")
+    own = before.join(leaders, keys, "left_semi")
+    rivals = join_by_size(before.selectExpr("week_start", "standing AS rival"), own, found["rows"], keys[:1], "rival")
+    previous = rivals.groupBy(keys).agg(F.expr("int(count_if(rival <= standing)) AS previous_rank"))
+    return leaders.join(previous, keys, "left").select(
+        "week_start", "rank", "ticker", "posts", "compound", "top_post_id", "previous_rank"
     )
 
 
