@@ -22,10 +22,16 @@ def test_the_run_time_defaults_to_now():
 
 def test_a_bad_setting_is_a_usage_error(spark, sample_dir, capsys):
     with pytest.raises(SystemExit):
-        main(["ticker_sentiment", sample_dir, "--limit", "5000"])
+        main(["ticker_sentiment", sample_dir, "--ticker", "ACME", "--limit", "5000"])
     assert "limit must be" in capsys.readouterr().err
 
 
+def test_a_search_needs_its_ticker(capsys):
+    with pytest.raises(SystemExit):
+        main(["ticker_sentiment", "inputs"])
+    assert "--ticker" in capsys.readouterr().err
+
+
 def test_help_lists_the_plans(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -1,11 +1,13 @@
 """These tests use the embedded database that ships with Spark. It runs in the test's own process, without a port."""
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import column, failing, frame, scored
+from tests.builders import NOW, answer, column, entry, failing, fetch, frame, scored, watching
+from tickertone.jobs import publishing
+from tickertone.jobs.prices import publish_prices
 from tickertone.jobs.sentiment import publish_sentiment
 from tickertone.sources import database as database_module
 from tickertone.sources.database import Database
@@ -52,6 +54,34 @@ def test_a_failed_load_leaves_the_previous_rows_and_no_load_table(spark, databas
     assert column(database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'"), "TABLENAME") == ["SENTIMENT"]
 
 
+def test_history_survives_the_trip_with_its_copies_even_if_inserts_are_repeated(spark, database, monkeypatch):
+    writer = Database._writer
+    monkeypatch.setattr(Database, "_writer", lambda self, rows: writer(self, rows.union(rows)))
+    texts = [None, "", " 주식\r\n ", " 주식\r\n ", "long " * 20_000]
+    times = {"created": "2024-03-10T02:30:00.000001", "saved": "2024-11-03T01:30"}
+    archive = frame(spark, "scored_posts", [scored("b"), *(scored("a", text=text, **times) for text in texts)])
+    for _ in range(2):
+        publishing.move_history(archive, database)
+    stored = publishing.read_database_history(database).select(archive.columns)
+    assert sorted(stored.collect(), key=str) == sorted(archive.collect(), key=str)
+
+
+def test_daily_runs_in_the_database_add_up_and_a_retry_adds_nothing(spark, database, words, warehouse):
+    fetches = frame(spark, "raw_posts", [fetch("fine"), fetch("uncounted", ups=None)])
+    for run_time in (NOW, NOW + timedelta(days=1), NOW):
+        publishing.monitor_in_database(fetches, watching(spark, "ACME"), words, database, warehouse, run_time)
+    assert column(publishing.read_database_history(database), "title_cleaned") == ["good", "good"]
+    assert database.read(publishing.STAGING_TABLE).count() == 1
+    assert column(warehouse.quarantine("unusable_counters").read(), "post_id") == ["uncounted"] * 2
+
+
+def test_published_prices_follow_the_watchlist_in_the_database(spark, database, warehouse):
+    answers = frame(spark, "raw_prices", [answer(1, [entry("2024-01-02")]), answer(2, [entry("2024-01-02")], "QRS")])
+    for listed, expected in (([" acme", "ACME", None], ["ACME"]), (["QRS"], ["QRS"]), ([], [])):
+        database.replace_rows("watchlist", watching(spark, *listed))
+        assert column(publish_prices(answers, database, warehouse), "ticker") == expected
+
+
 def test_the_connection_comes_from_settings_and_its_secret_is_not_shown(spark, settings):
     # The credentials are made up for the test.
     options = {"url": "jdbc:derby:memory:configured;create=true", "user": "reader", "password": "not-a-real-secret"}

@@ -1,9 +1,13 @@
 """All lines here are made up for the tests, and the damaged ones are damaged on purpose."""
 
 import json
+import os
 
-from tests.builders import column, entry, frame
-from tickertone.jobs.dumps import load_post_dumps, load_price_dumps
+import pytest
+
+from tests.builders import LEXICON, at, column, entry, frame, watching, write_tables
+from tickertone.jobs.dumps import load_post_dumps, load_price_dumps, score_post_dumps
+from tickertone.plans import loading
 from tickertone.sources.dumps import PRICE_LABELS, land_lines, parse_post_lines, read_lines
 
 GOOD = '{"id": "a", "created_utc": 1}'
@@ -12,6 +16,8 @@ STATUSES = {
     GOOD: "good",
     '{"created_utc": 1.5e9, "id": "", "author": {}, "ups": null, "extra": [1, {"id": 2}]}': "good",
     '{"id": "a", "created_utc": 1, "ups": 9223372036854775807}': "good",
+    '{"id": "a", "created_utc": 1, "_seal": "text", "records": 1, "corrupt": []}': "good",
+    '{"id": "a", "created_utc": 1, "author": {"name": "ann", "flair": 1, "flair": 2}}': "good",
     '{"id": "a", "created_utc": 1, "ups": 9223372036854775808}': "invalid",
     '{"id": "a", "created_utc": 1, "ups": 1.0}': "invalid",
     '{"id": "a", "created_utc": 1, "title": {"text": "x"}}': "invalid",
@@ -50,7 +56,7 @@ def test_landed_lines_keep_their_file_name(spark, tmp_path):
 def test_bad_post_lines_are_quarantined_with_their_file_and_text(tmp_path, warehouse):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "day 1.jsonl").write_text(f"{GOOD}\n\n<html>\n{GOOD}\n{{}}\n")
-    assert column(load_post_dumps(str(tmp_path / "inbox"), warehouse, "load"), "id") == ["a", "a"]
+    assert column(load_post_dumps(str(tmp_path / "inbox"), warehouse), "id") == ["a", "a"]
     quarantined = warehouse.quarantine("post_lines").read().collect()
     assert sorted(quarantined) == [("day 1.jsonl", "<html>", "malformed"), ("day 1.jsonl", "{}", "invalid")]
 
@@ -59,12 +65,45 @@ def test_price_loads_append_once_and_quarantine_lines_and_entries(tmp_path, ware
     day = {label: entry(None)[name] for name, label in PRICE_LABELS.items()}
     series = {"2024-01-02": day, "2024-02-30": day, "2024-01-03": day | {"1. open": 10}, "2024-01-04": None}
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "prices.jsonl").write_text(
-        json.dumps({"symbol": "ACME", "series": series}) + '\n{"notice": 1}'
-    )
-    for load in ("first", "first", "second"):
-        assert load_price_dumps(str(tmp_path / "inbox"), warehouse, load).count() == 1
+    lines = json.dumps({"symbol": "ACME", "series": series}) + '\n{"notice": 1}'
+    for name, bars in (("first", 1), ("first", 1), ("second", 2)):
+        (tmp_path / "inbox" / f"{name}.jsonl").write_text(lines)
+        assert load_price_dumps(str(tmp_path / "inbox"), warehouse).count() == bars
     assert warehouse.prices.read().count() == 2
-    assert column(warehouse.quarantine("price_lines").read(batch="first"), "line") == ['{"notice": 1}']
-    problems = column(warehouse.quarantine("dumped_price_entries").read(batch="first"), "problem")
-    assert sorted(problems) == ["bad_date", "bad_number", "bad_number"]
+    assert column(warehouse.quarantine("price_lines").read(), "line") == ['{"notice": 1}'] * 2
+    entries = warehouse.quarantine("dumped_price_entries").read().where("file_name = 'first.jsonl'")
+    assert sorted(column(entries, "problem")) == ["bad_date", "bad_number", "bad_number"]
+
+
+def post_line(post_id: str, **fields) -> str:
+    counters = dict.fromkeys(("ups", "downs", "num_comments"), 1)
+    return json.dumps({"id": post_id, "created_utc": 1, "title": "ACME is good", "is_self": True} | counters | fields)
+
+
+@pytest.mark.parametrize(("plan", "key"), [(loading.read_post_dumps, "id"), (loading.score_post_dumps, "post_id")])
+def test_files_added_to_the_archive_land_once(spark, tmp_path, warehouse, plan, key):
+    for names in ("a", "ab", "ab"):
+        lines = [
+            {"line_id": number, "file_name": name, "landed_at": at("2024-03-01"), "line": post_line(name)}
+            for number, name in enumerate(names)
+        ]
+        data_dir = write_tables(tmp_path / names, post_dumps=lines, watchlist=[{"ticker": "ACME"}], lexicon=LEXICON)
+        assert sorted(column(plan(spark, data_dir, warehouse.root), key)) == list(names)
+
+
+def test_landed_files_reach_the_history_however_old_they_are(spark, tmp_path, words, warehouse):
+    files = {
+        "2024-03-01": [post_line("a", created_utc=1.0000006), post_line("ancient", created_utc=-1e300), "{"],
+        "2020-01-01": [post_line("b"), post_line("b"), post_line("uncounted", ups=None), post_line("c", stickied=True)],
+    }
+    (tmp_path / "inbox").mkdir()
+    for day, lines in files.items():
+        (tmp_path / "inbox" / day).write_text("\n".join(lines))
+        os.utime(tmp_path / "inbox" / day, (0, at(f"{day}T00:00Z").timestamp()))
+        score_post_dumps(str(tmp_path / "inbox"), watching(spark, "ACME"), words, warehouse)
+    assert sorted(warehouse.history.read().select("post_id", "created_utc", "saved_dt_utc").collect()) == [
+        ("a", at("1970-01-01T00:00:01.000001"), at("2024-03-01")),
+        *[("b", at("1970-01-01T00:00:01"), at("2020-01-01"))] * 2,
+    ]
+    assert sorted(column(warehouse.quarantine("unusable_dumped_posts").read(), "id")) == ["ancient", "uncounted"]
+    assert column(warehouse.quarantine("scored_post_lines").read(), "line") == ["{"]

@@ -3,18 +3,22 @@
 import random
 import re
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import NOW
-from tests.comparing import assert_same_rows
-from tickertone.operators import joins
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tickertone.jobs import posts
+from tickertone.operators import joins, search
 from tickertone.operators.groups import with_previous
 from tickertone.operators.joins import salted_join
-from tickertone.plans import language, markets, searches, steps
-from tickertone.session import materialize, scratch_folder
+from tickertone.plans import language, markets, monitoring, monitoring_sql, searches, steps
+from tickertone.session import materialize, release, scratch_folder
+from tickertone.sources.inputs import read_input, read_inputs
 
 
 @pytest.fixture
@@ -51,6 +55,40 @@ def test_time_ranges_reach_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThan(created_utc" in plan_of(steps.filter_time_range(spark, sample_dir), "formatted")
 
 
+def last_week_of_one_ticker(spark, data_dir):
+    return search.search_posts(read_input(spark, data_dir, "raw_posts"), "ZORV", time_range="week")
+
+
+@pytest.mark.parametrize(
+    "plan", [searches.search_top, searches.search_comments, searches.search_relevance, last_week_of_one_ticker]
+)
+def test_a_ranged_search_reads_text_only_within_its_range(spark, sample_dir, plan_of, monkeypatch, plan):
+    # Relevance stores its mentions on the way, which would hide their scan from the final plan.
+    monkeypatch.setattr(search, "materialize_and_measure", lambda rows, **_: (rows, {"searches": 1}))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(plan(spark, sample_dir), "formatted"))
+    (with_text,) = {filters for filters, schema in scans if "selftext" in schema}
+    assert "GreaterThan(created_utc" in with_text and "EqualTo(is_self,true)" in with_text
+    assert all("GreaterThan(" in filters for filters, _ in scans)
+
+
+def test_the_daily_job_filters_fetches_before_shuffling_their_text(spark, awkward_dir, settings, plan_of, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    usable, _ = posts.newest_watched_posts(*read_inputs(spark, awkward_dir, "raw_posts", "watchlist"), limit=100)
+    above_scan = re.split(r"FileScan parquet \S*selftext", plan_of(usable))[0]
+    assert "_bits" in above_scan.rpartition("Exchange hashpartitioning")[2]
+    staged = monitoring.stage_watchlist_posts(spark, awkward_dir)
+    assert_matches_sql(staged, awkward_dir, monitoring_sql.STAGE_WATCHLIST_POSTS)
+
+
+def test_bodies_are_normalised_and_titles_scored_before_a_post_is_repeated(spark, sample_dir, words, plan_of):
+    fetches = read_input(spark, sample_dir, "raw_posts")
+    named = fetches.withColumns({"saved_dt_utc": F.col("fetched_at"), "tickers": F.split("permalink", "/")})
+    per_ticker, _, per_post = plan_of(posts.score_posts(named, words)).partition("Generate explode")
+    assert per_ticker.count("translated(") == 1 and "word_values(" not in per_ticker
+    assert re.search(r"translated\(.*text#", per_post) and "word_values(" in per_post
+
+
 def test_scoring_titles_reads_no_bodies_and_tokenises_once(spark, sample_dir, plan_of):
     plan = plan_of(language.score_titles(spark, sample_dir), "formatted")
     assert "selftext" not in plan and plan.count("regexp_extract_all") == 1
@@ -126,3 +164,12 @@ def test_previous_rows_are_found_across_hours(spark):
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = scratch_folder(spark, "any").rpartition("/")[0].removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_only_copies_made_here_can_be_released(spark, sample_dir):
+    stored = materialize(spark.range(3))
+    files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+    release(stored)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        release(read_input(spark, sample_dir, "watchlist"))

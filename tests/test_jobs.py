@@ -11,7 +11,9 @@ from tickertone.jobs import posts, prices, sentiment
 from tickertone.operators.quality import EmptyTableError
 from tickertone.operators.rollup import daily_sentiment
 from tickertone.operators.search import Search
-from tickertone.plans import checks, monitoring, reports
+from tickertone.plans import checks, loading, markets, monitoring, reports, searches
+from tickertone.plans import history as history_plans
+from tickertone.sources.sinks import compact_table
 from tickertone.sources.warehouse import BY_POST_MONTH, by_month_of
 
 
@@ -33,6 +35,68 @@ def test_daily_runs_add_up_and_a_retry_adds_nothing(spark, fetches, words, wareh
     assert dict(warehouse.report("ingest_counts").read().collect()) == {"ACME": 1, "QUIET": 0, None: 1}
 
 
+def test_a_retry_after_compacting_returns_the_rows_of_its_run(spark, fetches, words, warehouse):
+    posts.backfill_watchlist(fetches, watching(spark, "GOOD"), words, warehouse, NOW)
+    for _ in range(2):
+        added = posts.monitor_watchlist(fetches, watching(spark, "ACME"), words, warehouse, NOW)
+        assert column(added, "stock") == ["ACME"]
+        compact_table(warehouse.history)
+
+
+def test_all_jobs_share_one_history_and_one_sentiment_table(spark, tmp_path, warehouse):
+    tables = {"raw_posts": [fetch("new")], "scored_posts": [scored("old")], "watchlist": [{"ticker": "ACME"}]}
+    places = (spark, write_tables(tmp_path / "inputs", **tables), warehouse.root)
+    monitoring.monitor_watchlist(*places, NOW)
+    assert sum(column(history_plans.rebuild_sentiment(*places), "upvotes")) == 2
+    # The second run is stamped earlier than one that has been merged.
+    for run_time, rows in ((NOW + timedelta(days=1), 3), (at("2023-01-01"), 4)):
+        monitoring.monitor_watchlist(*places, run_time)
+        assert sum(column(history_plans.merge_daily_sentiment(*places), "upvotes")) == rows
+    assert set(column(history_plans.merge_daily_sentiment(*places), "change")) == {"kept"}
+    assert sum(column(history_plans.rescore_history(*places), "row_count")) == 4
+    assert sorted(column(history_plans.upsert_latest_posts(*places), "post_id")) == ["new", "old"]
+    assert history_plans.export_history_text(*places).count() == 4
+    assert_same_rows(warehouse.sentiment.read().collect(), history_plans.rebuild_sentiment(*places).collect())
+
+
+def test_a_merge_forgets_the_days_that_a_redone_run_no_longer_has(spark, warehouse):
+    for created in ("2023-10-01", "2023-11-01"):
+        rows = frame(spark, "scored_posts", [scored("a", created=created)])
+        sentiment.update_sentiment(rows, warehouse, at("2023-12-01"))
+        assert column(warehouse.sentiment.read(), "post_date") == [at(created).date()]
+
+
+def test_later_runs_and_late_rows_of_a_loaded_month_land_once(spark, tmp_path, warehouse):
+    first, later = scored("a"), scored("a", saved="2023-12-03")
+    for rows in ([first], [first, later], [first, later], [first, first, later]):
+        data_dir = write_tables(tmp_path / str(len(rows)), scored_posts=rows)
+        assert column(history_plans.append_scored_history(spark, data_dir, warehouse.root), "row_count") == [len(rows)]
+
+
+def test_reports_that_need_no_score_count_posts_without_one(spark, tmp_path, words, warehouse):
+    untitled = frame(spark, "raw_posts", [fetch("a", title=None, selftext="ACME")])
+    posts.backfill_watchlist(untitled, watching(spark, "ACME"), words, warehouse, NOW)
+    reach = reports.approx_author_reach(spark, write_tables(tmp_path / "inputs"), warehouse.root)
+    assert column(reach, "authors") == [1, 1]
+
+
+def test_price_reports_read_the_loaded_prices(spark, tmp_path, warehouse):
+    answers = frame(spark, "raw_prices", [answer(1, [entry("2024-01-03", "12"), entry("2024-01-02", "8")])])
+    prices.refresh_prices(answers, watching(spark, "ACME"), warehouse)
+    returns = markets.price_returns(spark, write_tables(tmp_path / "inputs"), warehouse.root)
+    assert column(returns.orderBy("trade_date"), "daily_return") == [None, 0.5]
+
+
+def test_skipped_requests_and_rows_without_a_ticker_are_reported(spark, tmp_path, warehouse, caplog):
+    requests = [{"request_id": limit, "requested_at": NOW, "ticker": "ACME", "post_limit": limit} for limit in (0, 5)]
+    watchlist = [{"ticker": ticker} for ticker in ("ACME", " ", None)]
+    data_dir = write_tables(tmp_path / "inputs", raw_posts=[fetch("a")], search_requests=requests, watchlist=watchlist)
+    assert column(searches.run_search_requests(spark, data_dir, warehouse.root), "request_id") == [5]
+    assert column(warehouse.report("skipped_requests").read(), "request_id") == [0]
+    assert column(loading.load_watchlist(spark, data_dir), "ticker") == ["ACME"]
+    assert "1 search requests were skipped" in caplog.text and "2 watchlist rows have no ticker" in caplog.text
+
+
 def test_an_empty_run_is_reported_and_stops_only_if_strict(spark, fetches, words, warehouse, caplog):
     with pytest.raises(EmptyTableError):
         posts.monitor_watchlist(fetches, watching(spark), words, warehouse, NOW, strict=True)

@@ -34,6 +34,11 @@ def test_an_edit_that_removes_the_ticker_hides_the_earlier_fetch(spark):
     assert search_posts(frame(spark, "raw_posts", fetches), "ACME").isEmpty()
 
 
+def test_a_refetch_that_leaves_the_range_hides_the_earlier_fetch(spark):
+    fetches = [fetch("a", created="2024-03-29", fetched="2024-03-30"), fetch("a", fetched="2024-03-31")]
+    assert search_posts(frame(spark, "raw_posts", fetches), "ACME", time_range="week").isEmpty()
+
+
 def test_a_pinned_post_uses_up_a_place(spark):
     fetches = [fetch(f"p{day}", created=f"2024-03-0{day}", stickied=day == 3) for day in range(1, 5)]
     found = search_posts(frame(spark, "raw_posts", fetches), "acme", limit=3)

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import answer, at, column, entry, fetch, frame, scored, small_words, watching
+from tests.builders import NOW, answer, at, column, entry, fetch, frame, scored, small_words, watching
 from tickertone.cli import plans_of
+from tickertone.jobs import posts
+from tickertone.operators.search import Search
 from tickertone.plans import streams
 from tickertone.sources.replay import land_rows
 from tickertone.sources.table import Table
-from tickertone.streaming import alerts, ingest, totals
+from tickertone.streaming import alerts, ingest, runner, totals
 
 
 @pytest.fixture
@@ -37,8 +39,8 @@ def crashing_after_write_to(table_name: str):
         return wrapped
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made to crash"):
-        patch.setattr(Table, "append", then_crash(Table.append))
-        patch.setattr(Table, "replace", then_crash(Table.replace))
+        for write in (Table.append, Table.replace, Table.redo):
+            patch.setattr(Table, write.__name__, then_crash(write))
         yield
 
 
@@ -59,6 +61,21 @@ def test_a_daily_run_is_the_same_however_its_files_arrive(spark, deliver, wareho
     assert column(warehouse.quarantine("unusable_counters").read(), "post_id") == ["bad"]
 
 
+def test_redoing_a_date_leaves_other_runs_with_the_same_stamp_alone(spark, deliver, words, warehouse):
+    watchlist, archive = watching(spark, "ACME"), frame(spark, "raw_posts", [fetch("old"), fetch("old bad", ups=None)])
+    posts.backfill_watchlist(archive, watchlist, words, warehouse, NOW)
+    posts.monitor_watchlist(archive, watchlist, words, warehouse, NOW)
+    posts.ticker_sentiment(archive, Search("ACME"), words, warehouse, NOW)
+    for name, time in (("am", "2024-03-31T08:00"), ("pm", "2024-03-31T20:00")):
+        inbox = deliver("raw_posts", fetch(name, fetched=time), fetch(f"{name} bad", fetched=time, ups=None))
+        ingest.monitor_incremental(inbox, warehouse, watchlist, words)
+    expected = ["am", "old", "old", "old", "pm"]
+    stored = warehouse.history.read().select("post_id", "saved_dt_utc").collect()
+    assert sorted(stored) == [(name, NOW) for name in expected]
+    quarantined = column(warehouse.quarantine(posts.UNUSABLE_POSTS).read(), "post_id")
+    assert sorted(quarantined) == [f"{name} bad" for name in expected]
+
+
 def test_redelivered_records_are_dropped_across_restarts(tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -74,7 +91,7 @@ def test_redelivered_records_are_dropped_across_restarts(tmp_path, warehouse):
 
 
 def test_daily_totals_count_a_replayed_batch_once(deliver, warehouse):
-    with crashing_after_write_to("live_sentiment"):
+    with crashing_after_write_to("sentiment"):
         totals.track_daily_sentiment(deliver("scored_posts", scored("a", upvote=10)), warehouse)
     table = totals.track_daily_sentiment(deliver("scored_posts", scored("a", saved="2024-06-01", upvote=5)), warehouse)
     assert table.read().select("posts", "upvotes").collect() == [(1, 15)]
@@ -124,8 +141,44 @@ def test_an_alert_is_raised_once_across_neutral_runs_and_crashes(deliver, wareho
     assert raised.select("tone", "previous_run").collect() == [("negative", at("2023-12-02"))]
 
 
+@pytest.mark.parametrize(
+    ("first", "rest", "expected"),
+    [(-0.2, 0.9, []), (0.2, -0.8, [("negative", 2, -0.3)]), (-0.2, -0.4, [("negative", 2, -0.3)])],
+)
+def test_a_run_split_over_batches_alerts_like_the_whole_run(deliver, warehouse, first, rest, expected):
+    opening = scored("b", saved="2023-12-03", compound=first)
+    alerts.track_sentiment_flips(deliver("scored_posts", scored("a", compound=0.5), opening), warehouse)
+    inbox = deliver("scored_posts", opening | {"compound": -1.0}, scored("c", saved="2023-12-03", compound=rest))
+    raised = alerts.track_sentiment_flips(inbox, warehouse).read()
+    assert raised.select("tone", "posts", "compound").collect() == expected
+
+
+def test_scores_of_a_closed_run_are_quarantined_and_counted(deliver, warehouse, caplog):
+    alerts.track_sentiment_flips(deliver("scored_posts", scored("a", saved="2023-12-05")), warehouse)
+    feed = alerts.track_sentiment_flips(deliver("scored_posts", scored("late", compound=-0.5)), warehouse)
+    assert feed.read().isEmpty() and column(warehouse.quarantine("late_scores").read(), "post_id") == ["late"]
+    assert "1 rows came out of time order" in caplog.text
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path, warehouse, settings):
+    settings({runner.BATCH_FILES_SETTING: "2"})
+    numbers, table = spark.range(5, numPartitions=5), warehouse.table("numbers")
+    numbers.write.parquet(str(tmp_path / "inbox"))
+    stream = runner.read_inbox(spark, str(tmp_path / "inbox"), numbers.schema)
+    runner.drain(stream, table, lambda rows, batch: table.append(rows, [batch]))
+    assert (len(table.batches()), table.read().count()) == (3, 5)
+
+
+def test_the_state_of_post_changes_holds_one_row_per_post(deliver, warehouse):
+    alerts.track_post_changes(deliver("raw_posts", fetch("a", fetched="2024-03-01"), fetch("b")), warehouse)
+    alerts.track_post_changes(deliver("raw_posts", fetch("a", fetched="2024-03-02")), warehouse)
+    state = warehouse.table("state/post_changes").read().select("id", "fetched_at")
+    assert sorted(state.collect()) == [("a", at("2024-03-02")), ("b", at("2024-03-30"))]
+
+
 def test_a_fetch_that_comes_again_or_too_late_repeats_no_change(deliver, warehouse):
     first, removed = fetch("a", fetched="2024-03-01"), fetch("a", fetched="2024-03-02", selftext="[removed]")
     alerts.track_post_changes(deliver("raw_posts", first, removed), warehouse)
     feed = alerts.track_post_changes(deliver("raw_posts", first, removed), warehouse)
     assert column(feed.read(), "change") == ["removed"]
+    assert column(warehouse.quarantine("late_fetches").read(), "fetched_at") == [first["fetched_at"]]

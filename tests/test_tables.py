@@ -90,6 +90,19 @@ def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, warehouse):
     compact_table(table)
     table.append(numbers(spark, 1), ["1"])
     assert (ids(table.read()), len(table.read().inputFiles())) == ([1, 2], 1)
+    assert ids(table.read(batch="2")) == [2]
+
+
+@pytest.mark.parametrize("layout", [BY_TENS, None])
+def test_redoing_a_batch_leaves_the_others_also_after_compacting(spark, warehouse, layout):
+    table, parity = warehouse.table("numbers", layout), F.expr("IF(id % 2 = 0, 'even', 'odd')")
+    table.append(numbers(spark, 7))
+    table.redo(numbers(spark, 1, 2, 11, 22), ["even", "odd"], parity)
+    table.redo(numbers(spark, 3), ["odd"], parity)
+    assert ids(table.read(batch="even")) == [2, 22]
+    compact_table(table)
+    table.redo(numbers(spark, 4), ["even"], parity)
+    assert (ids(table.read()), ids(table.read(batch="odd"))) == ([3, 4, 7], [3])
 
 
 def test_overlapping_appends_all_land_and_a_racing_retry_does_not(spark, warehouse):

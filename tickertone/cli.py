@@ -34,6 +34,9 @@ PLAN_MODULES = (
 
 _PARSERS = {int: int, datetime: datetime.fromisoformat}
 
+# Settings whose defaults are mere examples.
+_REQUIRED = ("ticker", "since")
+
 
 def plans_of(module: ModuleType) -> dict[str, Plan]:
     """A module's public functions that return a DataFrame."""
@@ -87,6 +90,8 @@ def _add_settings(command: argparse.ArgumentParser, plan: Plan) -> None:
             command.add_argument(option, action="store_true")
         elif name == "run_time":
             command.add_argument(option, type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+        elif name in _REQUIRED:
+            command.add_argument(option, type=_PARSERS.get(setting.annotation, str), required=True)
         else:
             parse = _PARSERS.get(setting.annotation, str)
             command.add_argument(option, type=parse, default=setting.default, help="default: %(default)s")

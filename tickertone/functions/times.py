@@ -34,6 +34,16 @@ def epoch_to_timestamp(seconds: ColumnOrName) -> Column:
     return timestamp_literal(_EPOCH) + F.expr("INTERVAL '1' SECOND") * as_column(seconds)
 
 
+def epoch_microseconds(time: ColumnOrName) -> Column:
+    """A time as whole microseconds since 1970."""
+    return ((as_column(time) - timestamp_literal(_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
+def microseconds_to_timestamp(microseconds: ColumnOrName) -> Column:
+    """Whole microseconds since 1970 as a time."""
+    return timestamp_literal(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(microseconds)
+
+
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Parse ISO-8601 text, with or without a fraction of a second."""
     return as_column(text).cast("timestamp_ntz")

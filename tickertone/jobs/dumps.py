@@ -1,36 +1,97 @@
-"""The jobs that load folders of landed JSON-lines files. A load is named, and retrying it adds nothing."""
+"""The jobs that load folders of landed JSON-lines files.
+
+Each remembers which files of a folder it has loaded, so a later call takes only the new ones and a retry adds nothing.
+It returns what all of the folder's files have given so far.
+"""
+
+import hashlib
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.times import epoch_seconds
+from tickertone.jobs.posts import score_posts
 from tickertone.operators import prices
-from tickertone.session import in_parallel, materialize
+from tickertone.operators.posts import drop_stickied, has_usable_counters, stage_posts
+from tickertone.operators.quality import check_non_empty
+from tickertone.operators.search import filter_self_posts, with_named_tickers
+from tickertone.operators.watchlist import ticker_dictionary
+from tickertone.operators.words import Words
+from tickertone.session import in_parallel, materialize, release
 from tickertone.sources import dumps
-from tickertone.sources.sinks import append_prices
+from tickertone.sources.files import Folder
+from tickertone.sources.sinks import append_prices, append_scored, write_staging
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
+from tickertone.streaming.runner import BatchHandler, drain, file_stream
+
+
+def load_post_dumps(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Append the posts of the good lines to ``dumped_posts``. Bad lines are quarantined."""
+    table = warehouse.table("dumped_posts")
+
+    def load(lines: DataFrame, batch: str) -> None:
+        parsed = materialize(dumps.without_good_text(dumps.parse_post_lines(lines)))
+        in_parallel(
+            warehouse.spark,
+            lambda: table.append(dumps.flat_posts(parsed), [batch]),
+            lambda: warehouse.quarantine("post_lines").append(dumps.bad_lines(parsed), [batch]),
+        )
+        release(parsed)
+
+    return _load_new_files(folder, "posts", table, load)
+
+
+def score_post_dumps(folder: str, watchlist: DataFrame, words: Words, warehouse: Warehouse) -> DataFrame:
+    """Stage, check, score and append to the history every unpinned text post that names a watched ticker.
+
+    Each file is a run, stamped with the time at which it landed. There is no limit, and repeated lines repeat their
+    rows. Bad lines, and posts whose counters or creation time cannot be stored, are quarantined.
+    """
+    tickers = ticker_dictionary(watchlist)
+    created = F.col("created_utc")
+    usable = has_usable_counters() & (created >= epoch_seconds(datetime.min)) & (created < epoch_seconds(datetime.max))
+
+    def load(lines: DataFrame, batch: str) -> None:
+        parsed = materialize(dumps.without_good_text(dumps.parse_post_lines(lines)))
+        records = dumps.good_lines(parsed).selectExpr("post.*", "file_name", "landed_at AS saved_dt_utc")
+        posts = drop_stickied(filter_self_posts(records))
+        named = with_named_tickers(posts.where(usable), tickers).withColumn("tickers", F.array_distinct("named"))
+        matched, _, _ = in_parallel(
+            warehouse.spark,
+            lambda: materialize(named.drop("named")),
+            lambda: warehouse.quarantine("scored_post_lines").append(dumps.bad_lines(parsed), [batch]),
+            lambda: warehouse.quarantine("unusable_dumped_posts").append(posts.where(~usable), [batch]),
+        )
+        watched, staging = matched.where(F.array_size("tickers") > 0), warehouse.staging(batch)
+        write_staging(stage_posts(watched.withColumn("ticker", F.explode("tickers"))), staging, if_exists="replace")
+        check_non_empty(staging.read(), f"staging table of {batch}")
+        append_scored(score_posts(watched, words), warehouse.history, batch)
+        release(parsed, matched)
+
+    return words.load_during(lambda: _load_new_files(folder, "scored", warehouse.history, load))
+
+
+def load_price_dumps(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Append the bars of the good lines to the price table. Bad lines and entries are quarantined."""
+
+    def load(lines: DataFrame, batch: str) -> None:
+        parsed = materialize(dumps.without_good_text(dumps.parse_price_lines(lines)))
+        entries = prices.series_entries(parsed.select("file_name", F.col("symbol").alias("ticker"), "series"))
+        in_parallel(
+            warehouse.spark,
+            lambda: append_prices(prices.typed_bars(entries).select(prices.BAR_COLUMNS), warehouse.prices, batch),
+            lambda: warehouse.quarantine("price_lines").append(dumps.bad_lines(parsed), [batch]),
+            lambda: warehouse.quarantine("dumped_price_entries").append(prices.unreadable(entries), [batch]),
+        )
+        release(parsed)
+
+    return _load_new_files(folder, "prices", warehouse.prices, load)
 
 
-def load_post_dumps(folder: str, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Append the posts of a folder's good lines to ``dumped_posts`` and return them. Bad lines are quarantined."""
-    lines = dumps.parse_post_lines(dumps.read_lines(warehouse.spark.read, folder))
-    parsed, table = materialize(dumps.without_good_text(lines)), warehouse.table("dumped_posts")
-    in_parallel(
-        warehouse.spark,
-        lambda: table.append(dumps.flat_posts(parsed), [load_id]),
-        lambda: warehouse.quarantine("post_lines").append(dumps.bad_lines(parsed), [load_id]),
-    )
-    return table.read(batch=load_id)
-
-
-def load_price_dumps(folder: str, warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Append a folder's bars to the price table and return them. Bad lines and entries are quarantined."""
-    lines = dumps.parse_price_lines(dumps.read_lines(warehouse.spark.read, folder))
-    parsed = materialize(dumps.without_good_text(lines))
-    entries = prices.series_entries(parsed.select("file_name", F.col("symbol").alias("ticker"), "series"))
-    in_parallel(
-        warehouse.spark,
-        lambda: append_prices(prices.typed_bars(entries).select(prices.BAR_COLUMNS), warehouse.prices, load_id),
-        lambda: warehouse.quarantine("price_lines").append(dumps.bad_lines(parsed), [load_id]),
-        lambda: warehouse.quarantine("dumped_price_entries").append(prices.unreadable(entries), [load_id]),
-    )
-    return warehouse.prices.read(batch=load_id)
+def _load_new_files(folder: str, job: str, target: Table, load: BatchHandler) -> DataFrame:
+    """Spark's file stream keeps track of the files, in a checkpoint for each job and folder."""
+    source = f"{job}-{hashlib.sha256(Folder(target.spark, folder).uri().encode()).hexdigest()[:16]}-"
+    drain(dumps.read_lines(file_stream(target.spark), folder, timed=True), target, load, source=source)
+    return target.read(batch=[name for name in target.batches() if name.startswith(source)])

@@ -4,20 +4,24 @@ import logging
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.text import strip_ticker
 from tickertone.functions.times import as_utc
 from tickertone.operators.normalize import normalize_text
 from tickertone.operators.posts import (
     FETCH_KEY,
+    cast_counters,
     drop_stickied,
+    flatten_posts,
     has_usable_counters,
     is_pinned,
     look_up_fetches,
     rejected_posts,
     stage_posts,
     stamp_load_time,
+    with_later_fetches,
 )
 from tickertone.operators.quality import check_non_empty, ingest_counts, post_problems
 from tickertone.operators.search import (
@@ -28,10 +32,10 @@ from tickertone.operators.search import (
     top_posts_per_ticker,
     watched_posts,
 )
-from tickertone.operators.sentiment import score_sentiment
+from tickertone.operators.sentiment import SCORES, score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import in_parallel, materialize, materialize_and_measure
+from tickertone.session import in_parallel, materialize
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources.sinks import append_scored, write_staging
 from tickertone.sources.warehouse import Warehouse
@@ -48,24 +52,35 @@ def run_id(job: str, run_time: datetime, *settings: object) -> str:
 
 
 def enrich(staged: DataFrame, words: Words) -> DataFrame:
-    """Normalise the cleaned texts and score the raw title, whose capitals, punctuation and negations matter."""
-    return score_sentiment(normalize_text(staged, words.normal_forms), words.lexicon)
+    """History rows from staged rows. A post's rows are first gathered, so that its text is worked on once."""
+    post = [name for name in staged.columns if name not in ("stock", "title_cleaned", "text_cleaned")]
+    return _history_rows(staged.groupBy(post).agg(F.collect_list("stock").alias("tickers")), words)
 
 
-def stage_watchlist(
-    fetches: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run_time: datetime, limit: int = DEFAULT_POST_LIMIT
-) -> DataFrame:
-    """Stage every watched ticker's newest ``limit`` posts, and return the staging table.
+def score_posts(posts: DataFrame, words: Words) -> DataFrame:
+    """History rows from fetched posts with usable counters, their ``tickers`` and a ``saved_dt_utc``."""
+    return _history_rows(cast_counters(flatten_posts(posts, keep=["saved_dt_utc", "tickers"])), words)
+
+
+def newest_watched_posts(fetches: DataFrame, watchlist: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Every watched ``ticker``'s newest ``limit`` posts but the pinned ones: those with usable counters, and the rest.
 
     Posts are ranked without their text, and a second scan fetches it for the few that are chosen. Only the rare posts
     that are bound for the quarantine go through the ranking whole.
     """
     marked = fetches.withColumn("unusable", F.when(~has_usable_counters(), F.struct(*fetches.columns)))
     newest = drop_stickied(top_posts_per_ticker(find_mentions(marked, watchlist), "new", limit))
-    chosen, size = materialize_and_measure(newest.select("ticker", *FETCH_KEY, "unusable"), rows=F.count("*"))
-    usable = look_up_fetches(chosen.where(F.col("unusable").isNull()).drop("unusable"), size["rows"], fetches)
-    unusable = chosen.where(F.col("unusable").isNotNull()).select("ticker", "unusable.*")
-    return _stage(usable, unusable, warehouse, run_time, run_id("watchlist", run_time))
+    chosen = materialize(newest.select("ticker", *FETCH_KEY, "unusable"))
+    wanted = chosen.where("unusable IS NULL").groupBy(*FETCH_KEY).agg(F.collect_list("ticker").alias("ticker"))
+    usable = look_up_fetches(wanted, fetches).withColumn("ticker", F.explode("ticker"))
+    return usable, chosen.where("unusable IS NOT NULL").select("ticker", "unusable.*")
+
+
+def stage_watchlist(
+    fetches: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run_time: datetime, limit: int = DEFAULT_POST_LIMIT
+) -> DataFrame:
+    """Stage every watched ticker's newest ``limit`` posts, and return the staging table."""
+    return _stage(*newest_watched_posts(fetches, watchlist, limit), warehouse, run_time, run_id("watchlist", run_time))
 
 
 def monitor_watchlist(
@@ -116,20 +131,24 @@ def backfill_watchlist(
     """Add every mention in an archive to the history, and return the rows added.
 
     The result is as large as the archive, so it is neither staged nor cached. The quarantine is filled by a pass of
-    its own, in which only the few unusable posts are tokenised or shuffled with their text.
+    its own, which filters on the counters during the scan and shuffles only the few unusable posts.
     """
     run = run_id("backfill", run_time)
     tickers = ticker_dictionary(watchlist)
     words.load_during(tickers.load)
 
-    def mentions(usable: bool) -> DataFrame:
-        posts = watched_posts(fetches, tickers, ~is_pinned() & (has_usable_counters() == usable))
-        return stamp_load_time(per_ticker(posts), run_time)
+    def stamped(rows: DataFrame, where: Column) -> DataFrame:
+        return stamp_load_time(watched_posts(rows, tickers, ~is_pinned() & where), run_time)
+
+    def set_aside() -> None:
+        faulty = with_later_fetches(fetches.where(~has_usable_counters()), fetches)
+        rejected = rejected_posts(per_ticker(stamped(faulty, ~has_usable_counters())))
+        warehouse.quarantine(UNUSABLE_POSTS).append(rejected, [run])
 
     in_parallel(
         warehouse.spark,
-        lambda: append_scored(enrich(stage_posts(mentions(usable=True)), words), warehouse.history, run),
-        lambda: warehouse.quarantine(UNUSABLE_POSTS).append(rejected_posts(mentions(usable=False)), [run]),
+        lambda: append_scored(score_posts(stamped(fetches, has_usable_counters()), words), warehouse.history, run),
+        set_aside,
     )
     return warehouse.history.read(batch=run)
 
@@ -147,6 +166,20 @@ def separate_faulty_posts(fetches: DataFrame, warehouse: Warehouse) -> DataFrame
     return quarantine.read()
 
 
+def _history_rows(posts: DataFrame, words: Words) -> DataFrame:
+    """Normalise each flat post's body and score its raw title, and only then repeat it for each of its ``tickers``.
+
+    The raw title is scored because its capitals, punctuation and negations matter.
+    """
+    bodies = normalize_text(posts.withColumn("text_cleaned", F.col("text")), words.normal_forms, ["text_cleaned"])
+    rows = score_sentiment(bodies, words.lexicon).withColumn("stock", F.explode_outer("tickers"))
+    titles = rows.withColumn("title_cleaned", strip_ticker("title", "stock"))
+    fields = [name for name in posts.columns if name not in ("saved_dt_utc", "tickers")]
+    return normalize_text(titles, words.normal_forms, ["title_cleaned"]).select(
+        *fields, "stock", "saved_dt_utc", "title_cleaned", "text_cleaned", *SCORES
+    )
+
+
 def _stage(usable: DataFrame, unusable: DataFrame, warehouse: Warehouse, run_time: datetime, run: str) -> DataFrame:
     staging, quarantine = warehouse.staging(run), warehouse.quarantine(UNUSABLE_POSTS)
     in_parallel(

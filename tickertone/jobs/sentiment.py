@@ -1,6 +1,7 @@
 """The jobs that derive tables from the scored history."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import timestamp_literal
 from tickertone.jobs.posts import monitor_watchlist
 from tickertone.operators.dictionary import Dictionary
-from tickertone.operators.joins import join_by_size
+from tickertone.operators.joins import join_by_size, measured_join
 from tickertone.operators.posts import union_batches
-from tickertone.operators.rollup import TICKER_DAY, daily_sentiment, order_daily, with_ticker_day
+from tickertone.operators.rollup import ENGAGEMENT, POLARITY, TICKER_DAY, daily_sentiment, with_ticker_day
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.words import Words
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import in_parallel, materialize, materialize_and_measure
 from tickertone.sources.database import Database
+from tickertone.sources.replay import monthly_batches
 from tickertone.sources.sinks import merge_into, refresh_table, upsert
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import BY_POST_MONTH, Warehouse
@@ -24,7 +26,7 @@ _POST_KEY = ["post_id", "stock"]
 
 def rebuild_sentiment(scored: DataFrame, warehouse: Warehouse, latest_only: bool = False) -> DataFrame:
     """The weekly run: replace the sentiment table with a rollup of the whole history, and return it as stored."""
-    return refresh_table(order_daily(daily_sentiment(scored, latest_only)), warehouse.sentiment)
+    return refresh_table(daily_sentiment(scored, latest_only), warehouse.sentiment)
 
 
 def whole_history(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -40,6 +42,42 @@ def monitor_then_rebuild(
     return rebuild_sentiment(whole_history(archive, warehouse), warehouse)
 
 
+def append_missing_runs(scored: DataFrame, target: Table) -> None:
+    """Append the rows of ``scored`` that ``target`` lacks, a month of runs at a time.
+
+    Runs are compared by their fingerprints, and only those that differ row by row. So a retry adds nothing, while a
+    new run, or a late row of a stored one, lands once.
+    """
+    if target.exists():
+        stored = target.read()
+        differing = _run_fingerprints(scored).exceptAll(_run_fingerprints(stored)).select("saved_dt_utc")
+        both = union_batches(scored.withColumn("offered", F.lit(True)), stored.withColumn("offered", F.lit(False)))
+        rows = measured_join(both, differing, ["saved_dt_utc"], spread_by="post_id", how="left_semi")
+        offered, present = (rows.where(side).select(scored.columns) for side in ("offered", "NOT offered"))
+        scored = materialize(offered.exceptAll(present))
+    months = monthly_batches(scored, "saved_dt_utc").values()
+    in_parallel(target.spark, *(partial(target.append, month) for month in months))
+
+
+def update_sentiment(scored: DataFrame, warehouse: Warehouse, first_since: datetime) -> DataFrame:
+    """Merge the runs that no earlier merge has seen into the sentiment table, and return the ticker-days changed.
+
+    The runs merged so far are on record, so one that is stamped earlier than they are is not missed. The first merge
+    builds the table from the runs before ``first_since``. It is also built anew if a merged run was redone since,
+    because the days from which that run's rows vanished cannot be told.
+    """
+    merged, runs = warehouse.table("state/merged_runs"), materialize(_run_fingerprints(scored))
+    since, start_over = first_since, True
+    if merged.exists():
+        since = runs.exceptAll(merged.read()).agg(F.min("saved_dt_utc")).first()[0] or datetime.max
+        start_over = not merged.read().exceptAll(runs).isEmpty()
+    if start_over:
+        rebuild_sentiment(scored.where(F.col("saved_dt_utc") < timestamp_literal(since)), warehouse)
+    changes = merge_sentiment(scored, warehouse.sentiment, since)
+    merged.replace(runs)
+    return changes
+
+
 def merge_sentiment(scored: DataFrame, target: Table, since: datetime) -> DataFrame:
     """Update the ticker-days that have rows saved from ``since`` on, and return each with its kind of ``change``.
 
@@ -67,7 +105,7 @@ def merge_latest_posts(scored: DataFrame, target: Table) -> None:
 
     def newest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return (
-            stored.unionByName(arriving)
+            union_batches(stored, arriving)
             .groupBy(_POST_KEY)
             .agg(F.max(F.struct("saved_dt_utc", *others)).alias("newest"), F.min("first_saved").alias("first_saved"))
             .select(*_POST_KEY, "newest.*", "first_saved")
@@ -89,5 +127,11 @@ def rescore_history(scored: DataFrame, lexicon: Dictionary, warehouse: Warehouse
 def publish_sentiment(scored: DataFrame, database: Database, table: str = "sentiment") -> DataFrame:
     """Replace the rows of the database's sentiment table, and return them as the database now holds them."""
     daily = daily_sentiment(scored)
-    database.replace_rows(table, daily)
+    database.replace_rows(table, daily, keys=["ticker"])
     return database.read(table, split_by="post_date").to(daily.schema.toNullable())
+
+
+def _run_fingerprints(scored: DataFrame) -> DataFrame:
+    """Each run's number of rows and a checksum of all but their text, which is therefore not read."""
+    row = F.xxhash64(*_POST_KEY, "created_utc", *ENGAGEMENT.values(), *POLARITY.values()).cast("decimal(20)")
+    return scored.groupBy("saved_dt_utc").agg(F.count("*").alias("row_count"), F.sum(row).alias("checksum"))

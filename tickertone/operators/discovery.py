@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import SEARCH_TOKEN, matches_of, post_text, search_tokens
 from tickertone.functions.times import epoch_to_timestamp
 from tickertone.operators.dictionary import Dictionary
-from tickertone.operators.joins import join_by_size
+from tickertone.operators.joins import measured_join
 from tickertone.operators.posts import newest_fetch
 from tickertone.operators.search import TIME_RANGES, in_time_range
 from tickertone.operators.watchlist import distinct_tickers, listings, ticker_dictionary
@@ -51,7 +51,7 @@ def company_mentions(fetches: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     candidates = newest_fetch(offered).select("id", "named", F.explode("phrases").alias("phrase"))
     return (
-        join_by_size(candidates, phrases, watchlist.count(), ["phrase"], spread_by="id")
+        measured_join(candidates, phrases, ["phrase"], spread_by="id")
         .selectExpr("ticker", "id AS post_id", "array_contains(named, ticker) AS has_ticker")
         .distinct()
     )

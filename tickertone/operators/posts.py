@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import collapse_newlines, strip_ticker
 from tickertone.functions.times import epoch_to_timestamp, timestamp_literal
+from tickertone.operators import joins
 from tickertone.operators.groups import greatest_per_group
-from tickertone.operators.joins import join_by_size
 
 # Rows that agree in these columns are copies of one fetch.
 FETCH_KEY = ("id", "fetched_at")
@@ -51,9 +51,36 @@ def newest_fetch(fetches: DataFrame, where: Column | None = None, per: Sequence[
     return greatest_per_group(slim, keys, ["fetched_at"]).where("_wanted").drop("_wanted")
 
 
-def look_up_fetches(chosen: DataFrame, chosen_rows: int, fetches: DataFrame) -> DataFrame:
-    """Add the whole fetch to distinct rows that hold its key, once each however many copies there are."""
-    return join_by_size(fetches, chosen, chosen_rows, FETCH_KEY, spread_by="id").dropDuplicates(chosen.columns)
+def with_later_fetches(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Some of the ``fetches``, and the bare keys of those that supersede them. All other posts are left out.
+
+    :func:`newest_fetch` gives the same candidates from these rows as from all, but of the rest of the archive only the
+    keys are read, and only from the time of the first candidate on. ``candidates`` must be cheap to read again.
+    """
+    rows, first = candidates.agg(F.count("*"), F.min("fetched_at")).first()
+    if first is None:
+        return candidates
+    seen = candidates.groupBy("id").agg(F.max("fetched_at").alias("_seen"))
+    later = fetches.select(*FETCH_KEY).where(F.col("fetched_at") > timestamp_literal(first))
+    rivals = joins.join_by_size(later, seen, rows, ["id"], spread_by=None).where("fetched_at > _seen")
+    return union_batches(candidates, rivals.drop("_seen"))
+
+
+def look_up_fetches(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the whole fetch to a stored table with one row per fetch key, once however many copies there are.
+
+    Only the chosen fetches' text is shuffled. If their keys are too many to broadcast, a filter of them is.
+    """
+    rows, first, last = chosen.agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at")).first()
+    if rows:
+        fetches = fetches.where(F.col("fetched_at").between(timestamp_literal(first), timestamp_literal(last)))
+    if rows <= joins.MAX_BROADCAST_ROWS:
+        likely = fetches.join(F.broadcast(chosen.select(*FETCH_KEY)), list(FETCH_KEY), "left_semi")
+    else:
+        key = F.xxhash64(*FETCH_KEY)
+        likely = joins.mark_members(fetches, key, joins.key_filter(chosen, key), "_likely").where("_likely")
+    once = greatest_per_group(likely.drop("_likely"), FETCH_KEY, ["created_utc"])
+    return once.join(chosen.hint("merge"), list(FETCH_KEY))
 
 
 def is_pinned() -> Column:
@@ -63,8 +90,7 @@ def is_pinned() -> Column:
 
 def has_usable_counters() -> Column:
     """Whether all counters of a fetched post are present and fit the staging table's 32-bit columns."""
-    in_range = reduce(and_, (F.col(name).between(*INT_RANGE) for name in RAW_COUNTERS))
-    return F.coalesce(in_range, F.lit(False))
+    return reduce(and_, (F.isnotnull(name) & F.col(name).between(*INT_RANGE) for name in RAW_COUNTERS))
 
 
 def drop_stickied(posts: DataFrame) -> DataFrame:

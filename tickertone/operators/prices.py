@@ -95,6 +95,12 @@ def one_bar_per_day(entries: DataFrame) -> DataFrame:
     return greatest_per_group(typed_bars(entries), BAR_KEY, ["position"]).select(BAR_COLUMNS)
 
 
+def parse_entries(entries: DataFrame) -> DataFrame:
+    """Type the readable entries and keep the text of only the others, so that one pass can serve both."""
+    typed = cast_volume(name_price_columns(entries))
+    return typed.withColumn("entry", F.when(F.col("problem").isNotNull(), F.col("entry")))
+
+
 def daily_bars(answers: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The current price history of every watched ticker."""
     return one_bar_per_day(watched_entries(answers, watchlist))

@@ -113,14 +113,33 @@ def history_by_date(scored: DataFrame) -> DataFrame:
     )
 
 
+def holdings_by_ticker(scored: DataFrame, daily: DataFrame, bars: DataFrame) -> DataFrame:
+    """What the history, the sentiment table and the price table hold for each ticker, exactly as they spell it."""
+    history = scored.groupBy(F.col("stock").alias("ticker")).agg(
+        F.count("*").alias("history_rows"), F.max("saved_dt_utc").alias("last_saved")
+    )
+    sentiment = daily.groupBy("ticker").agg(
+        F.count("*").alias("sentiment_days"), F.sum("posts").alias("posts"), F.sum("upvotes").alias("upvotes")
+    )
+    prices = bars.groupBy("ticker").agg(
+        F.count("*").alias("bars"),
+        F.max("trade_date").alias("last_trade_date"),
+        F.max_by("adj_close", "trade_date").alias("adj_close"),
+    )
+    together = history.join(sentiment, "ticker", "full").join(prices, "ticker", "full")
+    return together.fillna(0, ["history_rows", "sentiment_days", "posts", "upvotes", "bars"])
+
+
 def run_audit(scored: DataFrame) -> DataFrame:
     """For every date from the first run to the last: the runs, and how many of their rows were new."""
     run_date = post_date("saved_dt_utc").alias("run_date")
     runs = scored.groupBy("saved_dt_utc").agg(
         F.count("*").alias("row_count"), F.count_distinct("post_id", "stock").alias("fetches")
     )
-    activity = runs.groupBy(run_date).agg(
-        F.count("*").alias("runs"), F.sum("row_count").alias("row_count"), F.sum("fetches").alias("fetches")
+    activity = materialize(
+        runs.groupBy(run_date).agg(
+            F.count("*").alias("runs"), F.sum("row_count").alias("row_count"), F.sum("fetches").alias("fetches")
+        )
     )
 
     saved = F.col("saved_dt_utc")
@@ -132,7 +151,7 @@ def run_audit(scored: DataFrame) -> DataFrame:
         F.count("*").alias("first_fetches"), F.count_if(F.col("first_late") == saved).alias("late_posts")
     )
 
-    span = scored.agg(post_date(F.min(saved)).alias("first"), post_date(F.max(saved)).alias("last"))
+    span = activity.agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last")).alias("run_date"))
     days = calendar.join(activity, "run_date", "left").join(arrivals, "run_date", "left").fillna(0)
     return days.selectExpr(

@@ -12,7 +12,7 @@ from tickertone.functions.times import epoch_seconds
 from tickertone.operators.dictionary import WordSet
 from tickertone.operators.groups import top_per_group
 from tickertone.operators.joins import join_by_size
-from tickertone.operators.posts import drop_stickied, newest_fetch, tag_ticker
+from tickertone.operators.posts import drop_stickied, newest_fetch, tag_ticker, with_later_fetches
 from tickertone.operators.watchlist import distinct_tickers, ticker_dictionary
 from tickertone.session import materialize, materialize_and_measure
 from tickertone.settings import (
@@ -167,8 +167,11 @@ def search_posts(
 ) -> DataFrame:
     """One ticker's text posts as last fetched, in order, with a ``ticker`` column. Pinned posts take up places."""
     _require_limit(limit)
-    wanted = F.col("is_self") & in_time_range(time_range, as_of) & names_ticker(ticker)
-    candidates = newest_fetch(fetches, wanted)
+    searched, wanted = filter_time_range(filter_self_posts(fetches), time_range, as_of), names_ticker(ticker)
+    if TIME_RANGES[time_range] is None:
+        # Without a range only the text can narrow the search, and it is read once.
+        searched, wanted = materialize(searched.where(wanted)), F.col("is_self")
+    candidates = newest_fetch(with_later_fetches(searched, fetches), wanted)
     if sort_method == "relevance":
         ordered = sort_relevance(materialize(candidates), ticker)
     else:
@@ -182,6 +185,18 @@ def join_watchlist_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     return join_by_size(tokens, distinct_tickers(watchlist), watchlist.count(), ["ticker"], spread_by="id")
 
 
+def with_named_tickers(posts: DataFrame, tickers: WordSet, where: Column | None = None) -> DataFrame:
+    """Add the ``tickers`` that each post has ``named``, with repeats and in order, and its length in ``tokens``.
+
+    Posts that fail ``where`` are not tokenised and get nulls.
+    """
+    words = search_tokens(post_text())
+    tokenised = posts.withColumn("_words", words if where is None else F.when(where, words))
+    return tickers.look_up(tokenised, _words="_words").select(
+        *posts.columns, F.array_compact("_words").alias("named"), F.array_size("_words").alias("tokens")
+    )
+
+
 def watched_posts(
     fetches: DataFrame, tickers: WordSet, where: Column | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -190,11 +205,7 @@ def watched_posts(
     Adds ``tickers`` (those named), ``named`` (the same with repeats, in order) and ``tokens`` (the post's length).
     Matching happens during the scan, so a caller that does not ask for the text never shuffles it.
     """
-    searchable = F.col("is_self") if where is None else F.col("is_self") & where
-    tokenised = fetches.withColumn("_words", F.when(searchable, search_tokens(post_text())))
-    matched = tickers.look_up(tokenised, _words="_words").select(
-        *fetches.columns, F.array_compact("_words").alias("named"), F.array_size("_words").alias("tokens")
-    )
+    matched = with_named_tickers(fetches, tickers, F.col("is_self") if where is None else F.col("is_self") & where)
     return newest_fetch(matched, F.array_size("named") > 0, per).withColumn("tickers", F.array_distinct("named"))
 
 
@@ -241,7 +252,9 @@ def search_watchlist(
 
     Pinned posts are dropped after ranking, so they leave gaps.
     """
-    mentions = find_mentions(fetches, watchlist, in_time_range(time_range, as_of)).select(*RANKING_COLUMNS)
+    searched = filter_time_range(filter_self_posts(fetches), time_range, as_of)
+    relevant = fetches if TIME_RANGES[time_range] is None else with_later_fetches(searched, fetches)
+    mentions = find_mentions(relevant, watchlist).select(*RANKING_COLUMNS)
     ranked = drop_stickied(top_posts_per_ticker(mentions, sort_method, limit))
     return ranked.select("ticker", "rank", F.col("id").alias("post_id"), SORT_KEYS[sort_method]().alias("sort_key"))
 

@@ -55,9 +55,9 @@ def posts_missed_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missed_by_limit(find_mentions(*read_inputs(spark, data_dir, "raw_posts", "watchlist")))
 
 
-def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report each watched ticker's number of bars and their first and last date."""
-    return prices.price_coverage(read_bars(spark, data_dir))
+    return prices.price_coverage(read_bars(spark, data_dir, warehouse_dir))
 
 
 def tickers_without_prices(spark: SparkSession, data_dir: str) -> DataFrame:

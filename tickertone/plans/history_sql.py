@@ -1,12 +1,26 @@
 """What the plans in ``history`` return, in DuckDB's SQL."""
 
-from tickertone.plans.shared_sql import SCORES, rollup, tone
+from tickertone.plans.monitoring_sql import MONITOR_WATCHLIST
+from tickertone.plans.shared_sql import BARS, SCORES, rollup, tone
 from tickertone.schemas import SCORED_POSTS
 
 REBUILD_SENTIMENT = rollup("scored_posts")
 
 PUBLISH_SENTIMENT_DATABASE = REBUILD_SENTIMENT
 
+APPEND_HISTORY_DATABASE = f"{MONITOR_WATCHLIST} UNION ALL BY NAME SELECT * FROM scored_posts"
+
+PUBLISH_CATALOG_TABLES = f"""
+WITH {BARS}, sentiment AS ({REBUILD_SENTIMENT}),
+held AS (
+    SELECT stock AS ticker, saved_dt_utc FROM scored_posts
+    UNION ALL BY NAME SELECT ticker, posts, upvotes FROM sentiment
+    UNION ALL BY NAME SELECT ticker, trade_date, adj_close FROM bars)
+SELECT ticker, count(saved_dt_utc) AS history_rows, max(saved_dt_utc) AS last_saved, count(posts) AS sentiment_days,
+       coalesce(sum(posts), 0)::BIGINT AS posts, coalesce(sum(upvotes), 0)::BIGINT AS upvotes,
+       count(trade_date) AS bars, max(trade_date) AS last_trade_date, arg_max(adj_close, trade_date) AS adj_close
+FROM held GROUP BY ticker"""
+
 MERGE_DAILY_SENTIMENT = rollup(
     "scored_posts",
     """CASE WHEN min(saved_dt_utc) >= TIMESTAMP '2023-12-25' THEN 'inserted'

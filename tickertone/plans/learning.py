@@ -2,9 +2,9 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from tickertone.operators.signals import price_panel
 from tickertone.operators.vocabulary import with_terms, without_tickers
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import lexicon_dictionary, normal_form_dictionary, stop_word_dictionary
-from tickertone.plans.shared import read_bars, read_scored, read_words
+from tickertone.plans.shared import read_scored, read_scored_and_bars, read_words
 from tickertone.session import materialize
 from tickertone.sources.inputs import read_inputs
 from tickertone.sources.sinks import refresh_table
@@ -38,7 +38,8 @@ def title_classifier(
     posts = materialize(titles.join(current_labels(labels), "post_id", "left").where("later OR label IS NOT NULL"))
     model = title_tone.train_tone_model(posts.where("NOT later"))
     classified = title_tone.classify_titles(posts.where("later"), model)
-    _keep_model("title_tone", model, title_tone.tone_accuracy(classified), Warehouse(spark, warehouse_dir))
+    accuracy = title_tone.tone_accuracy(classified)
+    _keep_model("title_tone", model.write.parquet, accuracy, Warehouse(spark, warehouse_dir))
     return classified.select("post_id", "predicted", "confidence")
 
 
@@ -46,11 +47,12 @@ def predict_next_day_direction(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: datetime = datetime(2023, 12, 1)
 ) -> DataFrame:
     """Learn from the outcomes known before ``since``, and give each later discussed bar its chance of a rise."""
-    panel = price_panel(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    panel = price_panel(*read_scored_and_bars(spark, data_dir, warehouse_dir))
     examples = materialize(direction.direction_examples(panel))
     model = direction.train_direction_model(examples.where(F.col("outcome_date") < since.date()))
     predictions = direction.predict_direction(examples.where(F.col("trade_date") >= since.date()), model)
-    _keep_model("next_day_direction", model, direction.direction_quality(predictions), Warehouse(spark, warehouse_dir))
+    quality = direction.direction_quality(predictions)
+    _keep_model("next_day_direction", model.save, quality, Warehouse(spark, warehouse_dir))
     return predictions
 
 
@@ -99,9 +101,9 @@ def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return lemma_choice.lemmatize_by_context(texts, lemmas)
 
 
-def _keep_model(name: str, model: MLWritable, quality: DataFrame, warehouse: Warehouse) -> None:
+def _keep_model(name: str, save: Callable[[str], None], quality: DataFrame, warehouse: Warehouse) -> None:
     """Save a model beside its predecessors, and report its quality together with its location."""
     path = warehouse.path(f"models/{name}/{uuid.uuid4().hex}")
-    model.save(path)
+    save(path)
     report = refresh_table(quality.withColumn("model_path", F.lit(path)), warehouse.report(name))
     log.info("%s on the later examples: %s", name, report.first().asDict())

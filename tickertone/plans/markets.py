@@ -3,25 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import market, signals
-from tickertone.plans.shared import read_bars, read_scored
+from tickertone.plans.shared import read_bars, read_scored_and_bars
+from tickertone.session import materialize
 from tickertone.sources.inputs import read_input
 from tickertone.sources.sinks import refresh_table
 from tickertone.sources.warehouse import Warehouse
 
 
-def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Daily return, 20-day average and volatility, and drawdown of every watched ticker."""
-    return market.return_statistics(read_bars(spark, data_dir))
+    return market.return_statistics(read_bars(spark, data_dir, warehouse_dir))
 
 
-def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_price_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The watched tickers' prices by week."""
-    return market.weekly_bars(read_bars(spark, data_dir))
+    return market.weekly_bars(read_bars(spark, data_dir, warehouse_dir))
 
 
-def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_trading_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The holes in each watched ticker's price history."""
-    return market.trading_gaps(read_bars(spark, data_dir))
+    return market.trading_gaps(materialize(read_bars(spark, data_dir, warehouse_dir).select("ticker", "trade_date")))
 
 
 def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,32 +30,32 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.restatements(read_input(spark, data_dir, "raw_prices"))
 
 
-def audit_price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_price_adjustments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The days on which dividends and splits do not explain the adjusted close."""
-    return market.unexplained_adjustments(read_bars(spark, data_dir))
+    return market.unexplained_adjustments(read_bars(spark, data_dir, warehouse_dir))
 
 
 def sentiment_price_panel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store sentiment and prices side by side per ticker and trading day. Weekend posts go to the next bar."""
-    panel = signals.price_panel(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    panel = signals.price_panel(*read_scored_and_bars(spark, data_dir, warehouse_dir))
     return refresh_table(panel, Warehouse(spark, warehouse_dir).table("sentiment_price_panel"))
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether a ticker's sentiment leads or follows its price."""
-    return signals.lagged_correlations(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    return signals.lagged_correlations(*read_scored_and_bars(spark, data_dir, warehouse_dir))
 
 
 def sentiment_quintile_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether the best-liked tickers of a day do better on the next."""
-    return signals.quintile_returns(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    return signals.quintile_returns(*read_scored_and_bars(spark, data_dir, warehouse_dir))
 
 
 def author_track_record(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How stocks moved in the five trading days after each author's calls."""
-    return signals.track_records(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    return signals.track_records(*read_scored_and_bars(spark, data_dir, warehouse_dir))
 
 
 def spike_event_returns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How prices move against the market around spikes of posts."""
-    return signals.event_study(read_scored(spark, data_dir, warehouse_dir), read_bars(spark, data_dir))
+    return signals.event_study(*read_scored_and_bars(spark, data_dir, warehouse_dir))

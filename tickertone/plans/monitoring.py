@@ -10,7 +10,7 @@ from tickertone.functions.times import timestamp_literal
 from tickertone.jobs import posts as post_jobs
 from tickertone.jobs import sentiment as sentiment_jobs
 from tickertone.operators.posts import flatten_posts, has_usable_counters, is_pinned, union_batches
-from tickertone.operators.rollup import daily_sentiment_of_distinct_posts, order_daily
+from tickertone.operators.rollup import daily_sentiment_of_distinct_posts
 from tickertone.operators.search import Search, watched_posts
 from tickertone.operators.sentiment import score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
@@ -92,7 +92,7 @@ def posts_to_daily_sentiment(spark: SparkSession, data_dir: str, warehouse_dir:
     posts = watched_posts(fetches, ticker_dictionary(watchlist), ~is_pinned() & has_usable_counters())
     scored = score_sentiment(flatten_posts(posts, keep=["tickers"]), lexicon_dictionary(lexicon))
     daily = daily_sentiment_of_distinct_posts(scored.withColumn("stock", F.explode("tickers")))
-    return refresh_table(order_daily(daily), Warehouse(spark, warehouse_dir).sentiment)
+    return refresh_table(daily, Warehouse(spark, warehouse_dir).sentiment)
 
 
 def staging_write_modes(

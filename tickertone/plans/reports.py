@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import authors, rollup, trends
-from tickertone.plans.shared import read_scored
+from tickertone.plans.shared import read_history, read_scored
 from tickertone.sources.sinks import refresh_table
 from tickertone.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def trending_tickers(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def engagement_growth(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How fast each re-fetched post gathered votes and comments."""
-    return trends.engagement_growth(read_scored(spark, data_dir, warehouse_dir))
+    return trends.engagement_growth(read_history(spark, data_dir, warehouse_dir))
 
 
 def smoothed_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,10 +55,10 @@ def author_concentration(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def promotion_bursts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Signs of organised promotion: one title from three or more authors on one day."""
-    return authors.repeated_slogans(read_scored(spark, data_dir, warehouse_dir))
+    return authors.repeated_slogans(read_history(spark, data_dir, warehouse_dir))
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a sketch of each stock's authors per day, and estimate weekly and overall reach from the sketches."""
-    sketches = authors.daily_author_sketches(read_scored(spark, data_dir, warehouse_dir))
+    sketches = authors.daily_author_sketches(read_history(spark, data_dir, warehouse_dir))
     return authors.author_reach(refresh_table(sketches, Warehouse(spark, warehouse_dir).table("author_sketches")))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.functions.text import canonical_ticker
 from tickertone.jobs.sentiment import whole_history
-from tickertone.operators.prices import daily_bars
+from tickertone.operators.groups import greatest_per_group
+from tickertone.operators.prices import BAR_FIELDS, BAR_KEY, daily_bars
 from tickertone.operators.words import Words
 from tickertone.session import scratch_folder
 from tickertone.sources.dumps import land_lines
@@ -16,9 +18,13 @@ def read_words(spark: SparkSession, data_dir: str) -> Words:
     return Words.from_tables(*read_inputs(spark, data_dir, "lexicon", "stop_words", "lemmas"))
 
 
-def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current daily bars of the watched tickers."""
-    return daily_bars(*read_inputs(spark, data_dir, "raw_prices", "watchlist"))
+def read_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    """One bar per ticker and day: those loaded into the warehouse if it has any, or else the watched tickers' newest."""
+    if warehouse_dir is None or not (loaded := Warehouse(spark, warehouse_dir).prices).exists():
+        return daily_bars(*read_inputs(spark, data_dir, "raw_prices", "watchlist"))
+    # Price files are appended as they come, so they may repeat a bar and spell its ticker in any way.
+    bars = loaded.read().withColumn("ticker", canonical_ticker("ticker")).repartition("ticker")
+    return greatest_per_group(bars, BAR_KEY, list(BAR_FIELDS))
 
 
 def read_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
@@ -36,6 +42,11 @@ def read_scored(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -
     return read_history(spark, data_dir, warehouse_dir).where("compound IS NOT NULL")
 
 
+def read_scored_and_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> list[DataFrame]:
+    """Both sides of the comparisons of sentiment with prices."""
+    return [read(spark, data_dir, warehouse_dir) for read in (read_scored, read_bars)]
+
+
 def land_archive(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a table of archived lines out as JSON-lines files, and return their folder."""
     folder = scratch_folder(spark, name)

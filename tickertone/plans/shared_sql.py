@@ -219,13 +219,15 @@ post_lines AS (
              AND {_RIGHTLY_TYPED} THEN 'good'
         ELSE 'invalid' END AS status
     FROM post_dumps),
-dumped_posts AS (
-    SELECT record ->> 'id' AS id, (record ->> 'created_utc')::DOUBLE AS created_utc, record ->> 'title' AS title,
+filed_posts AS (
+    SELECT file_name,
+           record ->> 'id' AS id, (record ->> 'created_utc')::DOUBLE AS created_utc, record ->> 'title' AS title,
            record ->> 'selftext' AS selftext, (record ->> 'ups')::BIGINT AS ups, (record ->> 'downs')::BIGINT AS downs,
            (record ->> 'num_comments')::BIGINT AS num_comments, record ->> '$.subreddit.display_name' AS subreddit,
            record ->> 'permalink' AS permalink, record ->> '$.author.name' AS author_name,
            (record ->> 'stickied')::BOOLEAN AS stickied, (record ->> 'is_self')::BOOLEAN AS is_self
-    FROM post_lines WHERE status = 'good')"""
+    FROM post_lines WHERE status = 'good'),
+dumped_posts AS (SELECT * EXCLUDE (file_name) FROM filed_posts)"""
 
 DUMPED_PRICE_ENTRIES = """
 price_lines AS (SELECT CASE WHEN json_valid(line) THEN line END AS record FROM price_dumps),

@@ -52,6 +52,11 @@ SCORED_POSTS = struct_of(
     compound=DOUBLE,
 )
 
+# The history as the jobs write it, with the cleaned texts before the four scores.
+HISTORY = T.StructType(
+    [*SCORED_POSTS.fields[:-4], *struct_of(title_cleaned=STRING, text_cleaned=STRING), *SCORED_POSTS.fields[-4:]]
+)
+
 # One day of a price answer. The price service sends every field as text.
 PRICE_ENTRY = struct_of(
     trade_date=STRING,

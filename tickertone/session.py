@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -14,9 +15,13 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The JVM's own case tables agree with the letter classes of its regular expressions, and unlike ICU's they do not
-# take every executor several seconds to load.
-_RUNTIME_DEFAULTS = {"spark.sql.icu.caseMappings.enabled": "false"}
+_RUNTIME_DEFAULTS = {
+    # The JVM's own case tables agree with the letter classes of its regular expressions, and unlike ICU's they do
+    # not take every executor several seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # JSON allows an object to repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -54,8 +59,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tickertone-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _folder_of_local_sessions()
     return f"{shared.rstrip('/')}/tickertone/{label}-{uuid.uuid4().hex}"
 
 
@@ -102,3 +106,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='tickertone-')}"

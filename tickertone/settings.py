@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-# The clock of a run that is given none. It is fixed so that reports can be reproduced; the command line passes
-# the current time instead.
+# The clocks of a run and of a merge, and the ticker of a search, that are given none. They are fixed so that examples
+# can be reproduced. The command line passes the current time instead, and insists on a ticker.
 DEFAULT_RUN_TIME = datetime(2024, 4, 1)
-
+DEFAULT_MERGE_TIME = datetime(2024, 1, 1)
 DEFAULT_TICKER = "ZORV"
+
 DEFAULT_POST_LIMIT = 100
 DEFAULT_SORT_METHOD = "new"
 DEFAULT_TIME_RANGE = "all"

@@ -2,23 +2,25 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
-from tickertone.session import empty_frame, is_single_process, materialize_and_measure
+from tickertone import schemas
+from tickertone.session import empty_frame, is_single_process, materialize_and_measure, release
 from tickertone.settings import SettingError
 
 SETTINGS_PREFIX = "spark.tickertone.jdbc."
 
-_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
-_EMBEDDED_URL = "jdbc:derby:memory:tickertone;create=true"
-_TEXT_TYPE = "VARCHAR(4000)"
+_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+_KEY_TYPE = "VARCHAR(4000)"
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 
 
@@ -33,7 +35,7 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """Connect as ``spark.tickertone.jdbc.url``, ``.user``, ``.password`` and any further such settings say.
 
-        Without a URL, a session that runs in one process gets an in-memory database, which only that process sees.
+        Without a URL, a session that runs in one process gets a new in-memory database that only it sees.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -43,11 +45,11 @@ class Database:
         if "url" not in options:
             if not is_single_process(spark):
                 raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-            options["url"] = _EMBEDDED_URL
+            options["url"] = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
         return cls(spark, _DEFAULT_OPTIONS | options)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of the date or number column ``split_by`` if one is named."""
+        """A table, read in parallel ranges of the date, time or number column ``split_by`` if one is named."""
         reader = self.spark.read.format("jdbc").options(**self.options)
         rows = reader.load(dbtable=_checked(table))
         if split_by is None:
@@ -58,42 +60,79 @@ class Database:
             lowest, highest = _first_row(connection, f"SELECT MIN({quoted}), MAX({quoted}) FROM {table}")
         if lowest is None:
             return rows
-        return reader.load(dbtable=table, partitionColumn=column, lowerBound=lowest, upperBound=highest)
+        if rows.schema[column].dataType != schemas.TIME:
+            return reader.load(dbtable=table, partitionColumn=column, lowerBound=lowest, upperBound=highest)
+        # Spark does not split on times without a zone.
+        first, last = map(datetime.fromisoformat, (lowest, highest))
+        ranges = _time_ranges(quoted, first, last, int(self.options["numPartitions"]))
+        return self.spark.read.jdbc(self.options["url"], table, predicates=ranges, properties=dict(self.options))
+
+    def replace_rows(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Replace a table's rows and keep its definition. Readers see the old rows or the new, and a failure the old.
+
+        A missing table is created. Its text columns ``keys``, which hold no nulls, then get a type that can be indexed,
+        and the others one without a length limit.
+        """
+        self._load(table, rows, keys, f"DELETE FROM {_checked(table)}")
+
+    def append_rows(self, table: str, rows: DataFrame, load: str, keys: Sequence[str] = ()) -> None:
+        """Add rows by column name, creating a missing table as :meth:`replace_rows` does.
+
+        The name of the ``load`` is recorded in ``<table>_loads`` by the same transaction, so a retry adds nothing.
+        """
+        if not self.has_load(table, load):
+            self._load(table, rows, keys, f"INSERT INTO {table}_loads VALUES (?)", load)
+
+    def has_load(self, table: str, load: str) -> bool:
+        """Whether :meth:`append_rows` has completed the named load."""
+        self._create(f"{table}_loads", schemas.struct_of(load_name=schemas.STRING), ["load_name"])
+        return not self.read(f"{table}_loads").where(F.col("load_name") == load).isEmpty()
+
+    def execute(self, statement: str) -> None:
+        """Run one SQL statement in the database."""
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's rows and keep its definition, creating it only if it is missing.
+    def _load(self, table: str, rows: DataFrame, keys: Sequence[str], first_step: str, *parameters: str) -> None:
+        """Let the executors fill a temporary table. One transaction then runs ``first_step`` and moves the rows over.
 
-        The executors fill a temporary table, and one transaction then moves its rows over. Readers see the old rows
-        or the new ones, and a failure leaves the old. ``rows`` must be distinct: a task that is lost after its
-        insert runs again, and the move drops what it repeated.
+        A task that is lost after its insert runs again. So every row has a lasting number and every insert of it a
+        random tag, and where a number repeats, only its least tag is moved. Rows that are merely equal all stay.
         """
-        self._writer(empty_frame(self.spark, rows.schema)).save(dbtable=_checked(table), mode="ignore")
+        self._create(table, rows.schema, keys)
         target, load_table = self.read(table), f"{table}_load_{uuid.uuid4().hex[:12]}"
-        # The hash keeps apart rows that the database would take for equal, as many ignore padding or case.
-        load, size = materialize_and_measure(rows.withColumn("row_hash", F.xxhash64(*rows.columns)), rows=F.count("*"))
-        self._writer(empty_frame(self.spark, load.schema)).save(dbtable=load_table)
+        stored, size = materialize_and_measure(
+            rows.withColumn("load_row", F.monotonically_increasing_id()), rows=F.count("*")
+        )
+        tagged = stored.withColumn("load_tag", F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"))
+        self._create(load_table, tagged.schema, keys)
         try:
-            self._writer(load).save(dbtable=load_table, mode="append")
+            self._writer(tagged).save(dbtable=load_table, mode="append")
             with self._connection() as connection:
                 into = ", ".join(_quoted(connection, _stored_name(name, target)) for name in rows.columns)
-                values = ", ".join(_quoted(connection, name) for name in rows.columns)
-                (count,) = _first_row(connection, f"SELECT COUNT(*) FROM {load_table}")
-                loaded = load_table if int(count) == size["rows"] else f"(SELECT DISTINCT * FROM {load_table}) loaded"
-                statement = connection.createStatement()
-                statement.execute(f"DELETE FROM {table}")
-                statement.execute(f"INSERT INTO {table} ({into}) SELECT {values} FROM {loaded}")
+                *values, row, tag = (_quoted(connection, name) for name in tagged.columns)
+                source = f"{load_table} loaded"
+                if int(_first_row(connection, f"SELECT COUNT(*) FROM {load_table}")[0]) != size["rows"]:
+                    firsts = f"SELECT {row} AS first_row, MIN({tag}) AS first_tag FROM {load_table} GROUP BY {row}"
+                    source += f" JOIN ({firsts}) firsts ON {row} = first_row AND {tag} = first_tag"
+                statement = connection.prepareStatement(first_step)
+                for place, value in enumerate(parameters, start=1):
+                    statement.setString(place, value)
+                statement.execute()
+                move = f"INSERT INTO {table} ({into}) SELECT {', '.join(values)} FROM {source}"
+                connection.createStatement().execute(move)
         finally:
             self.execute(f"DROP TABLE {load_table}")
+            release(stored)
 
-    def execute(self, statement: str) -> None:
-        """Run one SQL statement in the database."""
-        with self._connection() as connection:
-            connection.createStatement().execute(statement)
+    def _create(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
+        writer = self._writer(empty_frame(self.spark, schema))
+        if keys:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"{name} {_KEY_TYPE}" for name in keys))
+        writer.save(dbtable=_checked(table), mode="ignore")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        texts = [f"{item.name} {_TEXT_TYPE}" for item in rows.schema if item.dataType == StringType()]
-        writer = rows.write.format("jdbc").options(**self.options)
-        return writer.option("createTableColumnTypes", ", ".join(texts)) if texts else writer
+        return rows.write.format("jdbc").options(**self.options)
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
@@ -126,6 +165,15 @@ def _stored_name(column: str, stored: DataFrame) -> str:
     return next((name for name in stored.columns if name.lower() == column.lower()), column)
 
 
+def _time_ranges(column: str, first: datetime, last: datetime, count: int) -> list[str]:
+    """Conditions that divide all rows among ``count`` equal spans of time."""
+    cuts = [f"'{first + (last - first) * part / count}'" for part in range(1, count)]
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def _first_row(connection: Any, query: str) -> list[str | None]:
     result = connection.createStatement().executeQuery(query)
     result.next()

@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from tickertone import schemas
+from tickertone.functions.times import epoch_microseconds, microseconds_to_timestamp
+from tickertone.operators.joins import measured_join
+from tickertone.session import apply_defaults
+from tickertone.sources.files import Folder
 
 LINE_STATUSES = ("blank", "malformed", "invalid", "good")
 
@@ -56,20 +60,36 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     by_file.write.mode("append").partitionBy("file_name").text(folder)
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` of all files below a folder, from ``spark.read`` or ``spark.readStream``."""
-    lines = reader.option("recursiveFileLookup", "true").text(folder)
-    # The subfolder's name is escaped twice: once as a partition value and once as part of a URI.
-    subfolder = _unescaped(_unescaped(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)))
-    file_name = F.coalesce(F.nullif(subfolder, F.lit("")), _unescaped(F.col("_metadata.file_name")))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line"))
+def land_new_files(lines: DataFrame, folder: str) -> None:
+    """Like :func:`land_lines` for the files that a folder lacks, noting in each one's path when its last line came."""
+    spark = lines.sparkSession
+    files = lines.groupBy("file_name").agg(epoch_microseconds(F.max("landed_at")).alias("landed"))
+    if Folder(spark, folder).has("."):
+        present = spark.read.option("recursiveFileLookup", "true").load(folder, "binaryFile").select(_file_name())
+        files = files.join(present, "file_name", "left_anti")
+    new = measured_join(lines.select("file_name", "line_id", "line"), files, ["file_name"], spread_by="line_id")
+    by_file = new.drop("line_id").hint("rebalance", "file_name")
+    by_file.write.mode("append").partitionBy("landed", "file_name").text(folder)
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, timed: bool = False) -> DataFrame:
+    """``file_name`` and ``line`` of all files below a folder, from ``spark.read`` or ``spark.readStream``.
+
+    If ``timed``, also ``landed_at``: the time that :func:`land_new_files` noted, or else the file's last change.
+    """
+    columns = [_file_name(), F.col("value").alias("line")]
+    if timed:
+        noted = F.regexp_extract("_metadata.file_path", "/landed=(-?[0-9]+)/file_name=[^/]+/[^/]+$", 1).try_cast("long")
+        landed = F.coalesce(noted, F.unix_micros("_metadata.file_modification_time"))
+        columns.append(microseconds_to_timestamp(landed).alias("landed_at"))
+    return reader.option("recursiveFileLookup", "true").text(folder).select(columns)
 
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, if that is good, its typed ``post``."""
     typed = [_has_type(field, field.name in _REQUIRED_POST_FIELDS) for field in schemas.POST]
     checked = _parse_objects(lines, _UNCHECKED_POST, valid=reduce(and_, typed))
-    post = F.when(F.col("status") == "good", F.col("record").dropFields("_seal").try_cast(schemas.POST))
+    post = F.when(F.col("status") == "good", F.col("record").try_cast(schemas.POST))
     return checked.withColumn("post", post).drop("record")
 
 
@@ -119,15 +139,17 @@ def _parse_objects(lines: DataFrame, fields: T.StructType, valid: Column) -> Dat
     """Add ``record`` and ``status``. ``valid`` judges the record of a line that is exactly one JSON object.
 
     The line is parsed as the first element of a list whose second element carries the line's hash. That second
-    element turns up in its place only if the line is complete and nothing trails it.
+    element turns up in its place only if the line is complete and nothing trails it. It has the hash in the first of
+    ``fields``, so no name is reserved that a line might use itself.
     """
-    seal = F.xxhash64("line")
-    envelope = F.concat(F.lit('{"records":['), "line", F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    sealed_fields = T.StructType([*fields, T.StructField("_seal", schemas.BIGINT)])
-    schema = schemas.struct_of(records=T.ArrayType(sealed_fields), corrupt=schemas.STRING)
+    apply_defaults(lines.sparkSession)
+    seal, holder = F.xxhash64("line"), fields[0].name
+    envelope = F.concat(F.lit('{"records":['), "line", F.lit(f',{{"{holder}":'), seal, F.lit("}]}"))
+    schema = schemas.struct_of(records=T.ArrayType(fields), corrupt=schemas.STRING)
     # Exploding the single result keeps filters on the status from parsing the line again for each field they test.
     parsed = lines.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    whole = F.col("corrupt").isNull() & F.col("record").isNotNull() & F.get("records", 1)["_seal"].eqNullSafe(seal)
+    sealed = F.get("records", 1)[holder].try_cast("long").eqNullSafe(seal)
+    whole = F.col("corrupt").isNull() & F.col("record").isNotNull() & sealed
     status = (
         F.when(F.col("line").isNull() | ~F.col("line").rlike(r"\S"), "blank")
         .when(~whole, "malformed")
@@ -147,5 +169,11 @@ def _labelled_text(entry: str, label: str) -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS STRING) END"
 
 
+def _file_name() -> Column:
+    # The subfolder's name is escaped twice: once as a partition value and once as part of a URI.
+    subfolder = _unescaped(_unescaped(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)))
+    return F.coalesce(F.nullif(subfolder, F.lit("")), _unescaped(F.col("_metadata.file_name"))).alias("file_name")
+
+
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -13,6 +13,14 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, the same however its path was spelled."""
+        return self._files.makeQualified(self._root).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._new_path(self._root, name))
+
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
         path = self._new_path(self._root, subfolder)

@@ -49,8 +49,8 @@ def truncate_table(target: Table) -> DataFrame:
 
 
 def compact_table(target: Table) -> None:
-    """Rewrite a table that many small appends have scattered. It still knows which batches have landed."""
-    target.replace(target.read())
+    """Rewrite a table that many small appends have scattered. It still knows its batches and their rows."""
+    target.compact()
 
 
 def merge_into(

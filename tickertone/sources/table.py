@@ -2,7 +2,8 @@
 
 Spark's ``overwrite`` empties its target before it writes, and its ``append`` doubles the rows of a retried job. Here
 every write goes to a new folder and counts only once a small, numbered manifest names it. So a failed write changes
-nothing, a reader keeps the version that it started with, and a named batch lands once.
+nothing, a reader keeps the version that it started with, and a named batch lands once. Each row is stored with the
+name of its batch, so a batch can be read or redone whatever else shares its files.
 
 No data is ever deleted. :meth:`Table.unused_folders` tells a retention policy what may go.
 """
@@ -13,7 +14,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,16 +23,21 @@ from tickertone.sources.files import Folder
 
 _MANIFESTS = "_manifests"
 _WRITE = "_write"
+_BATCH = "_batch"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is divided into folders: a column name and the SQL expression, a date or number, that fills it."""
+    """How a table is divided into folders: a column name and the SQL expression, a date or number, that fills it.
+
+    Each file's rows are sorted by the columns ``order``.
+    """
 
     column: str
     expression: str
+    order: tuple[str, ...] = ()
 
 
 @dataclass
@@ -39,11 +45,16 @@ class _Manifest:
     version: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     folders: list[str] = field(default_factory=list)
+    # Each batch with the writes that may hold its rows, separated by spaces.
     batches: dict[str, str] = field(default_factory=dict)
 
     def holds(self, batches: Collection[str]) -> bool:
         return bool(batches) and self.batches.keys() >= set(batches)
 
+    def folders_of(self, batches: Collection[str]) -> list[str]:
+        writes = {write for batch in batches for write in self.batches.get(batch, "").split()}
+        return [folder for folder in self.folders if folder.partition("/")[0] in writes]
+
     def plus(self, written: "_Manifest") -> "_Manifest":
         schema = _widened(self.schema, written.schema) if self.folders else written.schema
         return _Manifest(self.version, schema, self.folders + written.folders, self.batches | written.batches)
@@ -69,19 +80,17 @@ class Table:
     def scan(self) -> DataFrame:
         """All rows, with the layout's column, so that a filter on it skips whole folders."""
         manifest = self._manifest()
-        return self._load(manifest, manifest.folders)
+        return self._load(manifest, manifest.folders).drop(_BATCH)
 
-    def read(self, partitions: Collection | None = None, batch: str | None = None) -> DataFrame:
-        """The rows as they were handed in: all, those of some ``partitions``, or those that a ``batch`` added.
-
-        Rows count as a batch's only until their partition is rewritten.
-        """
+    def read(self, partitions: Collection | None = None, batch: str | Collection[str] | None = None) -> DataFrame:
+        """The rows as they were handed in: all, those of some ``partitions``, or those of one or more batches."""
         manifest = self._manifest()
-        folders = self._within(manifest.folders, partitions)
-        if batch is not None:
-            folders = [folder for folder in folders if folder.startswith(manifest.batches[batch])]
-        rows = self._load(manifest, folders)
-        return rows.drop(self.layout.column) if self.layout else rows
+        names = [batch] if isinstance(batch, str) else batch
+        folders = manifest.folders if names is None else manifest.folders_of(names)
+        rows = self._load(manifest, self._within(folders, partitions))
+        if names is not None:
+            rows = rows.where(F.col(_BATCH).isin(*names))
+        return rows.drop(_BATCH, self.layout.column) if self.layout else rows.drop(_BATCH)
 
     def append(self, rows: DataFrame, batches: Collection[str] = ()) -> None:
         """Add rows, matching columns by name. If the named ``batches`` have already landed, nothing happens."""
@@ -89,6 +98,21 @@ class Table:
             written = self._write(rows, batches)
             self._commit(lambda current: current if current.holds(batches) else current.plus(written))
 
+    def redo(self, rows: DataFrame, batches: Collection[str], batch_of_row: Column) -> None:
+        """Put ``rows`` in place of whatever the named ``batches`` added before. No other batch loses a row."""
+        manifest, named = self._manifest(), rows.withColumn(_BATCH, batch_of_row)
+        folders = manifest.folders_of(batches)
+        if folders:
+            folders = self._within(folders, self.partitions_of(self.read(batch=batches)))
+            others = self._load(manifest, folders).where(~F.col(_BATCH).isin(*batches).eqNullSafe(True))
+            named = named.unionByName(others, allowMissingColumns=True)
+        self._rewrite(folders, named, batches)
+
+    def compact(self) -> None:
+        """Gather the files of many small appends. Every row stays with its batch."""
+        manifest = self._manifest()
+        self._rewrite(manifest.folders, self._load(manifest, manifest.folders), ())
+
     def replace(self, rows: DataFrame, partitions: Collection | None = None, batches: Collection[str] = ()) -> None:
         """Put ``rows`` in place of the whole table or of some ``partitions``."""
         written = self._write(rows, batches)
@@ -112,18 +136,37 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read: superseded, failed, or still being written."""
-        used = {folder.partition("/")[0] for folder in self._manifest().folders}
+        used = _writes(self._manifest().folders)
         return sorted(f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used)
 
+    def _rewrite(self, folders: list[str], rows: DataFrame, batches: Collection[str]) -> None:
+        """Exchange exactly these folders for ``rows``, so that an append made meanwhile survives."""
+        written, gone, emptied = self._write(rows, batches), set(folders), _writes(folders)
+
+        def rewritten(current: _Manifest) -> _Manifest:
+            if not gone <= set(current.folders):
+                raise RuntimeError(f"another job has rewritten {self.path} meanwhile")
+            current.folders = [folder for folder in current.folders if folder not in gone]
+            remaining, successors = _writes(current.folders), _writes(written.folders)
+            for batch, writes in current.batches.items():
+                if emptied.intersection(writes.split()):
+                    current.batches[batch] = " ".join(sorted(remaining.intersection(writes.split()) | successors))
+            return current.plus(written)
+
+        self._commit(rewritten)
+
     def _write(self, rows: DataFrame, batches: Collection[str]) -> _Manifest:
         """Write to a new folder that no reader knows of yet."""
         name = f"{_WRITE}={uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
+        if _BATCH not in rows.columns:
+            rows = rows.withColumn(_BATCH, F.lit(min(batches, default="")))
         if self.layout:
             column = self.layout.column
             rows = rows.withColumn(column, F.expr(self.layout.expression))
             # Rebalancing gives each partition few files, and still splits a partition that is too large for one task.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(target)
+            files = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.order)
+            files.write.partitionBy(column).parquet(target)
             folders = [f"{name}/{part}" for part in self._folder.names(f"data/{name}") if part.startswith(f"{column}=")]
         else:
             rows.write.parquet(target)
@@ -137,14 +180,20 @@ class Table:
                 current = self._manifest()
                 version = current.version + 1
                 text = json.dumps(asdict(change(current)) | {"version": version})
-                if self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", text):
+                if self._folder.create_text(_manifest_file(version), text):
                     return
                 if self._manifest().version < version:
                     raise OSError(f"cannot write a manifest under {self.path}")
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{max(names)}"))) if names else _Manifest()
+        """The newest manifest. Versions have no gaps, so it is found by probing and not by listing them all."""
+        version, stride = 0, 1
+        while stride:
+            if self._folder.has(_manifest_file(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_file(version)))) if version else _Manifest()
 
     def _schema(self, manifest: _Manifest) -> StructType:
         if manifest.version == 0:
@@ -166,6 +215,14 @@ class Table:
         return [folder for folder in folders if folder.partition("/")[2] in wanted]
 
 
+def _manifest_file(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
+def _writes(folders: Collection[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
 def _widened(stored: dict, incoming: dict) -> dict:
     """The stored columns followed by any new ones. A column may not change its type."""
     columns = {column.name: column for column in StructType.fromJson(stored).toNullable()}

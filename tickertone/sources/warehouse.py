@@ -9,9 +9,9 @@ BY_POST_DATE = Layout("post_date", "CAST(created_utc AS DATE)")
 BY_POST_MONTH = Layout("post_month", "trunc(CAST(created_utc AS DATE), 'month')")
 
 
-def by_month_of(column: str) -> Layout:
+def by_month_of(column: str, order: tuple[str, ...] = ()) -> Layout:
     """One folder per calendar month of a date or time column."""
-    return Layout("month", f"trunc(CAST({column} AS DATE), 'month')")
+    return Layout("month", f"trunc(CAST({column} AS DATE), 'month')", order)
 
 
 class Warehouse:
@@ -41,8 +41,8 @@ class Warehouse:
 
     @property
     def sentiment(self) -> Table:
-        """Sentiment and engagement per ticker and day, as last rebuilt."""
-        return self.table("sentiment")
+        """Sentiment and engagement per ticker and day, as last rebuilt, merged or streamed."""
+        return self.table("sentiment", by_month_of("post_date", order=("ticker", "post_date")))
 
     @property
     def prices(self) -> Table:

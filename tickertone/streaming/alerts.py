@@ -1,38 +1,89 @@
 """Feeds of changes, each found by comparing new rows with the last state on record.
 
-The input must arrive in time order, a run's rows together. The last state is a table and not a state store: that
-way a batch is aggregated before it meets the state, and the rows of a hot key never pass through one task. The feed
-is written before the state, and both under the batch's name, so a restart at any point emits each change once.
+The input must arrive in time order. Rows that are older than their key's state are counted and quarantined. The state
+is a table and not a state store: that way a batch is aggregated before it meets the state, and the rows of a hot key
+never pass through one task. The state is written last, and everything under the batch's name, so a restart at any
+point emits each change once.
 """
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions.scores import mean_score, tone
-from tickertone.operators.groups import greatest_per_group, with_previous
-from tickertone.operators.joins import join_by_size
+from tickertone.operators.groups import greatest_per_group, top_per_group, with_previous
+from tickertone.operators.joins import salted_join
 from tickertone.operators.posts import is_pinned
-from tickertone.session import materialize_and_measure
-from tickertone.sources.table import Table
-from tickertone.sources.warehouse import Warehouse
+from tickertone.session import materialize, materialize_and_measure, release
+from tickertone.sources.sinks import merge_into
+from tickertone.sources.table import Layout, Table
+from tickertone.sources.warehouse import Warehouse, by_month_of
 from tickertone.streaming.runner import drain, read_inbox
 
+log = logging.getLogger(__name__)
+
 # What the forum puts in place of a body that is gone.
 REMOVAL_MARKERS = ("[removed]", "[deleted]")
 
+_RUN = ["stock", "saved_dt_utc"]
+_BY_POST_BUCKET = Layout("bucket", "pmod(hash(id), 16)")
+
 
 def track_sentiment_flips(inbox: str, warehouse: Warehouse) -> Table:
-    """Append an alert whenever a run's tone for a stock is the opposite of the last tone that was not neutral."""
+    """Raise an alert whenever a run's tone for a stock is the opposite of the last tone that was not neutral.
+
+    A stock's latest run stays open: if more of it arrives, its alert is corrected or withdrawn. The state is the
+    posts of that run and of the last one before it that had a tone.
+    """
+    feed = warehouse.table("sentiment_flips", by_month_of("saved_dt_utc"))
+    state = warehouse.table("state/sentiment_flips")
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        if batch in state.batches():
+            return
+        known = state.read() if state.exists() else rows.limit(0)
+        arrived = _set_late_rows_aside(_best_scores(rows), known, *_RUN, warehouse.quarantine("late_scores"), batch)
+        timely = arrived.where("NOT late").drop("late")
+        posts = _best_scores(known.unionByName(timely))
+        runs, touched = materialize(_run_tones(posts)), timely.select(_RUN).distinct()
+        merge_into(
+            feed,
+            _flips(runs.where("tone != 'neutral'")).join(touched, _RUN, "left_semi"),
+            merge=lambda stored, raised: stored.join(touched, _RUN, "left_anti").unionByName(raised),
+            displaced=lambda stored: stored.join(touched, _RUN, "left_semi"),
+        )
+        is_open = F.col("saved_dt_utc") == F.max("saved_dt_utc").over(Window.partitionBy("stock"))
+        telling = runs.withColumn("open", is_open).where("open OR tone != 'neutral'")
+        needed = top_per_group(telling, ["stock"], [F.desc("saved_dt_utc")], 2).select(_RUN)
+        state.replace(posts.join(needed, _RUN, "left_semi"), batches=[batch])
+        release(arrived, runs)
+
     scored = read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS)
-    stream = scored.select("stock", "saved_dt_utc", "post_id", "compound")
-    return _track(stream, warehouse, "sentiment_flips", "stock", "saved_dt_utc", _opinionated_runs, _flips)
+    return drain(scored.select(*_RUN, "post_id", "compound"), feed, handle)
 
 
 def track_post_changes(inbox: str, warehouse: Warehouse) -> Table:
-    """Append a row whenever a post's body, author or pin differs from its previous fetch."""
+    """Append a row whenever a post's body, author or pin differs from its previous fetch.
+
+    The state has one row per post, in buckets of which a batch reads and rewrites only those that it touches.
+    """
+    feed, last_seen = warehouse.table("post_changes"), warehouse.table("state/post_changes", _BY_POST_BUCKET)
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        if batch in last_seen.batches():
+            return
+        fetches = materialize(rows.distinct())
+        buckets = last_seen.partitions_of(fetches)
+        stored = last_seen.read(buckets) if last_seen.exists() else fetches.limit(0)
+        known = stored.join(fetches.select("id").distinct(), "id", "left_semi")
+        arrived = _set_late_rows_aside(fetches, known, "id", "fetched_at", warehouse.quarantine("late_fetches"), batch)
+        timely = arrived.where("NOT late").drop("late")
+        feed.append(_post_changes(known.unionByName(timely).distinct()), [batch])
+        last_seen.replace(greatest_per_group(stored.unionByName(timely), ["id"], ["fetched_at"]), buckets, [batch])
+        release(fetches, arrived)
+
     # A digest stands for the body, so that no text is shuffled or kept.
     state = F.struct(
         "fetched_at",
@@ -42,47 +93,30 @@ def track_post_changes(inbox: str, warehouse: Warehouse) -> Table:
         is_pinned().alias("pinned"),
     )
     stream = read_inbox(warehouse.spark, inbox, schemas.RAW_POSTS).select("id", "fetched_at", state.alias("state"))
-    return _track(stream, warehouse, "post_changes", "id", "fetched_at", lambda rows: rows.distinct(), _post_changes)
-
-
-def _track(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    key: str,
-    time: str,
-    summarize: Callable[[DataFrame], DataFrame],
-    find_changes: Callable[[DataFrame], DataFrame],
-) -> Table:
-    """``summarize`` reduces a batch to one row per key and time; ``find_changes`` compares consecutive such rows."""
-    feed, last_seen = warehouse.table(name), warehouse.table(f"state/{name}")
+    return drain(stream, feed, handle)
 
-    def handle(rows: DataFrame, batch: str) -> None:
-        if batch in last_seen.batches():
-            return
-        arrived, size = materialize_and_measure(summarize(rows), rows=F.count("*"))
-        timeline = _continued(last_seen.read(), arrived, size["rows"], key, time) if last_seen.exists() else arrived
-        feed.append(find_changes(timeline), [batch])
-        last_seen.append(greatest_per_group(arrived, [key], [time]), [batch])
 
-    return drain(stream, feed, handle)
+def _set_late_rows_aside(
+    arriving: DataFrame, known: DataFrame, key: str, time: str, quarantine: Table, batch: str
+) -> DataFrame:
+    """Store the arriving rows with whether they are ``late``: older than the newest known row of their key."""
+    newest = known.groupBy(key).agg(F.max(time).alias("late"))
+    compared = salted_join(arriving, newest, [key], spread_by=time, how="left")
+    marked = compared.withColumn("late", F.coalesce(F.col(time) < F.col("late"), F.lit(False)))
+    arrived, found = materialize_and_measure(marked, late=F.count_if("late"))
+    if found["late"]:
+        quarantine.append(arrived.where("late").drop("late"), [batch])
+        log.warning("%d rows came out of time order and were set aside in %s", found["late"], quarantine.path)
+    return arrived
 
 
-def _continued(last_seen: DataFrame, arrived: DataFrame, arrived_rows: int, key: str, time: str) -> DataFrame:
-    """The arriving rows after the last known row of their keys. Any that are not newer than that are left out."""
-    revisited = join_by_size(last_seen, arrived.select(key).distinct(), arrived_rows, [key], spread_by=time)
-    known = greatest_per_group(revisited, [key], [time])
-    judged = known.select(key, F.col(time).alias("_judged"))
-    compared = join_by_size(arrived, judged, arrived_rows, [key], spread_by=time, how="left")
-    return known.unionByName(compared.where(f"_judged IS NULL OR {time} > _judged").drop("_judged"))
+def _best_scores(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(*_RUN, "post_id").agg(F.max("compound").alias("compound"))
 
 
-def _opinionated_runs(scored: DataFrame) -> DataFrame:
-    posts = scored.groupBy("stock", "saved_dt_utc", "post_id").agg(F.max("compound").alias("compound"))
-    runs = posts.groupBy("stock", "saved_dt_utc").agg(
-        F.count("*").alias("posts"), mean_score("compound").alias("compound")
-    )
-    return runs.withColumn("tone", tone(F.round("compound", 7))).where(F.col("tone") != "neutral")
+def _run_tones(posts: DataFrame) -> DataFrame:
+    runs = posts.groupBy(_RUN).agg(F.count("*").alias("posts"), mean_score("compound").alias("compound"))
+    return runs.withColumn("tone", tone(F.round("compound", 7)))
 
 
 def _flips(runs: DataFrame) -> DataFrame:

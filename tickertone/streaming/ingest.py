@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions.times import post_date, timestamp_literal
-from tickertone.jobs.posts import UNUSABLE_POSTS, enrich, run_id
-from tickertone.operators.posts import drop_stickied, rejected_posts, stage_posts
+from tickertone.jobs.posts import UNUSABLE_POSTS, run_id, score_posts
+from tickertone.operators.posts import FETCH_KEY, drop_stickied, has_usable_counters, rejected_posts
 from tickertone.operators.search import per_ticker, top_posts_per_ticker, watched_posts
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import in_parallel, materialize
+from tickertone.session import in_parallel, materialize, release
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources import dumps
 from tickertone.sources.inputs import read_table
-from tickertone.sources.sinks import replace_where
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
-from tickertone.streaming.runner import drain, drain_updates, first_occurrences, read_inbox
+from tickertone.streaming.runner import drain, drain_updates, file_stream, first_occurrences, read_inbox
 
 
 def monitor_incremental(
@@ -28,34 +27,33 @@ def monitor_incremental(
     """Run the daily watchlist job for every fetch date that has new files, and return the history.
 
     A date's run sees that date's fetches and is stamped with the midnight that ends it. All dates of a batch run
-    in one plan. If more files arrive for a date that has already run, its run is redone from all its files.
+    in one plan. If more files arrive for a date that has already run, its run is redone from all its files. That
+    replaces the run's own rows and no others, whatever their stamp.
     """
     spark, history = warehouse.spark, warehouse.history
     tickers = ticker_dictionary(watchlist)
     run_time = F.date_add(post_date("fetched_at"), 1).cast("timestamp_ntz")
 
     def run_dates(fetches: DataFrame, _batch: str) -> None:
-        runs = {run_id("watchlist", time): time for (time,) in fetches.select(run_time).distinct().collect()}
-        in_these_runs = F.col("saved_dt_utc").isin([timestamp_literal(time) for time in runs.values()])
+        runs = {run_id("incremental", time): time for (time,) in fetches.select(run_time).distinct().collect()}
+        times = [timestamp_literal(time) for time in runs.values()]
+        names = F.map_from_arrays(F.array(times), F.lit(list(runs))).cast("map<timestamp_ntz, string>")
+        run_of_row = F.try_element_at(names, F.col("saved_dt_utc"))
         if history.batches() & runs.keys():
             landed = read_table(spark, inbox, schemas.RAW_POSTS, recursiveFileLookup="true")
             fetches = landed.where(F.col("fetched_at") >= timestamp_literal(min(runs.values()) - timedelta(days=1)))
-        fetches = fetches.withColumn("saved_dt_utc", run_time).where(in_these_runs)
+        fetches = fetches.withColumn("saved_dt_utc", run_time).where(F.col("saved_dt_utc").isin(times))
 
-        def store(rows: DataFrame, table: Table) -> None:
-            if table.batches() & runs.keys():
-                replace_where(table, in_these_runs, rows, runs)
-            else:
-                table.append(rows, runs)
-
-        mentions = per_ticker(watched_posts(fetches, tickers, per=["saved_dt_utc"]))
-        newest = top_posts_per_ticker(mentions, "new", limit, per=["saved_dt_utc"])
-        found = materialize(drop_stickied(newest).select("ticker", *fetches.columns))
+        watched = materialize(watched_posts(fetches, tickers, per=["saved_dt_utc"]))
+        newest = drop_stickied(top_posts_per_ticker(per_ticker(watched), "new", limit, per=["saved_dt_utc"]))
+        chosen = newest.groupBy(*FETCH_KEY).agg(F.collect_list("ticker").alias("tickers"))
+        found = watched.drop("tickers").join(chosen, list(FETCH_KEY))
         in_parallel(
             spark,
-            lambda: store(enrich(stage_posts(found), words), history),
-            lambda: store(rejected_posts(found), warehouse.quarantine(UNUSABLE_POSTS)),
+            lambda: history.redo(score_posts(found.where(has_usable_counters()), words), runs, run_of_row),
+            lambda: warehouse.quarantine(UNUSABLE_POSTS).redo(rejected_posts(per_ticker(found)), runs, run_of_row),
         )
+        release(watched)
 
     stream = read_inbox(spark, inbox, schemas.RAW_POSTS)
     return words.load_during(lambda: drain(stream, history, run_dates))
@@ -64,7 +62,7 @@ def monitor_incremental(
 def ingest_post_dumps(inbox: str, warehouse: Warehouse) -> Table:
     """Append the records of new JSON-lines files that were never seen before, and return the post table."""
     posts, quarantine = warehouse.table("posts"), warehouse.quarantine("post_lines")
-    parsed = dumps.parse_post_lines(dumps.read_lines(warehouse.spark.readStream, inbox))
+    parsed = dumps.parse_post_lines(dumps.read_lines(file_stream(warehouse.spark), inbox))
     # A good line is known by its record alone, and a bad one by its file and text.
     records = parsed.where(F.col("status") != "blank").selectExpr(
         "status", *(f"IF(status = 'good', NULL, {name}) AS {name}" for name in ("file_name", "line")), *dumps.FLAT_POST

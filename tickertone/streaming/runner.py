@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickertone.session import apply_defaults, empty_frame, is_single_process, materialize
@@ -12,6 +13,9 @@ from tickertone.sources.table import Table
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+# The most files that one batch takes. Without it a batch takes all that have landed.
+BATCH_FILES_SETTING = "spark.tickertone.stream.maxFilesPerTrigger"
+
 # State that never expires must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,9 +26,16 @@ _STATE_DEFAULTS = {
 }
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files. Spark would overlook a file that is a week older than the newest; this does not."""
+    reader = apply_defaults(spark).readStream.option("maxFileAge", "365000d")
+    batch_files = spark.conf.get(BATCH_FILES_SETTING, None)
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
+
+
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
-    return apply_defaults(spark).readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return file_stream(spark).schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def first_occurrences(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -41,19 +52,20 @@ def first_occurrences(stream: DataFrame, keys: list[str] | None = None) -> DataF
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(keys or stream.columns)
 
 
-def drain(stream: DataFrame, target: Table, handle: BatchHandler, mode: str = "append") -> Table:
+def drain(stream: DataFrame, target: Table, handle: BatchHandler, mode: str = "append", source: str = "") -> Table:
     """Pass all that has arrived to ``handle(rows, batch)``, which writes to ``target``, and return that table.
 
     The checkpoint lies inside the table's folder, so the two cannot get separated. After a failure the last batch
-    comes again under the same name, so ``handle`` must be safe to repeat.
+    comes again under the same name, so ``handle`` must be safe to repeat. Where several streams feed one table, each
+    names its ``source``, with which the names of its checkpoint and its batches then begin.
     """
-    spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number}"))
+    spark, checkpoint = stream.sparkSession, f"{target.path}/{source}checkpoint"
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{source}stream-{number}"))
     with _settings_unless_set(spark, _state_settings(spark)):
-        query = writer.trigger(availableNow=True).start(outputMode=mode, checkpointLocation=f"{target.path}/checkpoint")
+        query = writer.trigger(availableNow=True).start(outputMode=mode, checkpointLocation=checkpoint)
     query.awaitTermination()
     if not target.exists():
-        handle(empty_frame(spark, stream.schema), "nothing-landed")
+        handle(empty_frame(spark, stream.schema), f"{source}nothing-landed")
     return target
 
 

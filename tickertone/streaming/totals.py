@@ -28,11 +28,13 @@ BURST_GAP_MINUTES = 30
 
 
 def track_daily_sentiment(inbox: str, warehouse: Warehouse) -> Table:
-    """Keep the daily rollup equal to a rebuild from all scored posts that have arrived."""
-    table = warehouse.table("live_sentiment", by_month_of("post_date"))
+    """Keep the sentiment table equal to a rebuild from all scored posts that have arrived.
+
+    This takes the place of the rebuild and the merge, so the inbox must receive the whole history.
+    """
     scored = with_ticker_day(read_inbox(warehouse.spark, inbox, schemas.SCORED_POSTS))
     daily = _daily_totals(scored, ENGAGEMENT, POLARITY)
-    return _keep_current(daily, table, TICKER_DAY)
+    return _keep_current(daily, warehouse.sentiment, TICKER_DAY)
 
 
 def track_sliding_mentions(
