@@ -1,23 +1,25 @@
 """Turning documents into pieces of token ids."""
 
 import os
-from collections.abc import Iterable, Iterator
-from itertools import batched
+import re
+import struct
+from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickertone.llm.frames import bytes_of
 
-TOKEN_TYPE = np.dtype("<u4")
+TOKEN_BYTES = 4
 
 _CACHE_BYTES = 160 * 2**20
-_CACHE_ENTRY_OVERHEAD = 110
-_WORDS_PER_CALL = 512
-_PROBE = "One, two  3\tit's\n\nÉté ... <b>\r\n42 x"
+_CACHE_ENTRY_OVERHEAD = 120
+
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&)*,.:;?]*)")
+_PROBE = f"One, two  3\tit's\n\nÉté ... <b>\r\n42 so!#$%&)*,.:;? {_LETTERS} {' '.join(_LETTERS)}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,7 +38,6 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
         raise ValueError(f"max_length must be positive, not {max_length}")
     # A Python worker keeps its copy of a broadcast between tasks, and with it the encoder and the words it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
-    ending, width = np.array([end_id], TOKEN_TYPE).tobytes(), TOKEN_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
@@ -45,10 +46,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
         for batch in (part.slice(first, 1000) for part in batches for first in range(0, len(part), 1000)):
             pieces = []
             for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encoder.encode(text) + ending
-                for piece, start in enumerate(range(0, len(ids) // width, max_length)):
-                    part = ids[start * width : (start + max_length) * width]
-                    pieces.append((row, piece, start, len(part) // width, part))
+                ids = encoder.encode(text) + _packed([end_id])
+                for piece, start in enumerate(range(0, len(ids) // TOKEN_BYTES, max_length)):
+                    part = ids[start * TOKEN_BYTES : (start + max_length) * TOKEN_BYTES]
+                    pieces.append((row, piece, start, len(part) // TOKEN_BYTES, part))
             rows, *columns = zip(*pieces)
             typed = map(pa.array, columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))
             names = ["doc_id", "piece", "start", "length", "ids"]
@@ -58,34 +59,60 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space merely separates its words."""
+class _Encoder(dict):
+    """A tokenizer with a bounded cache of the ids of the words that it has seen.
+
+    Two shortcuts are taken, each only if it gives the tokenizer's own ids on a probe. Texts are encoded word by word,
+    and a word of plain Latin letters goes straight to the tokenizer's model, spelled as its earlier stages spell them.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenize_piece = self._tokenizer.model.tokenize
+        self._spelling = [self._spelled(chr(code)) for code in range(256)]
+        for by_word, direct in ((True, True), (True, False), (False, False)):
+            self.clear()
+            self._by_word, self._direct, self._room = by_word, direct, _CACHE_BYTES
+            if self.encode(_PROBE.encode()) == self._whole(_PROBE):
+                break
 
     def encode(self, text: bytes) -> bytes:
         if not self._by_word:
             return self._whole(text.decode(errors="replace"))
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = text.split()
-        self._learn(set(words).difference(self._known))
-        return b"".join(map(self._known.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._direct and (plain := _PLAIN_WORD.fullmatch(text)):
+            letters, signs = plain.groups()
+            if signs:
+                ids = self[letters.encode()] + self[signs.encode()]
+            else:
+                ids = _packed([token.id for token in self._tokenize_piece(letters.translate(self._spelling))])
+        else:
+            ids = self._whole(text)
+        self[word] = ids
+        self._room -= len(word) + len(ids) + _CACHE_ENTRY_OVERHEAD
+        if self._room < 0:
+            self._forget_newest()
+        return ids
+
+    def _forget_newest(self) -> None:
+        """Common words are met early, so the newest entries are the least likely to be needed again."""
+        while self._room < _CACHE_BYTES // 4 and self:
+            word, ids = self.popitem()
+            self._room += len(word) + len(ids) + _CACHE_ENTRY_OVERHEAD
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE).tobytes()
-
-    def _learn(self, unknown: Iterable[bytes]) -> None:
-        for words in batched(unknown, _WORDS_PER_CALL):
-            spelled = [word.decode(errors="replace") for word in words]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize).tolist()
-            self._known.update(zip(words, [ids[first:end] for first, end in zip(bounds, bounds[1:])]))
-            self._known_bytes += len(ids) + sum(map(len, words)) + _CACHE_ENTRY_OVERHEAD * len(words)
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _spelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
