@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, prose, table
+from tests.llm.corpus import documents, odd_rows, table
 from tickertone.llm import queries, tokens
 from tickertone.llm.linear_grouping import plan_placements
 from tickertone.llm.packing import assemble_sequences, pack_pieces
@@ -31,8 +31,8 @@ def count_sequences(places, capacity: int) -> int:
     return len(filled)
 
 
-def sequences_planned(lengths: list[int], capacity: int, groups: int = 256, large_share: float = 0.25) -> int:
-    plan, places = plan_placements(Counter(lengths), capacity, groups, large_share), []
+def sequences_planned(lengths: list[int], capacity: int, groups: int, *large_shares: float) -> int:
+    plan, places = plan_placements(Counter(lengths), capacity, groups, large_shares), []
     for rank, length in enumerate(sorted(lengths, reverse=True)):
         own = plan[bisect_right(plan, (rank + 1,)) - 1]
         later, before = divmod(rank - own.first_rank, own.per_sequence)
@@ -58,17 +58,17 @@ def test_every_plan_is_valid(lengths, groups, large_share):
 
 def test_configurations_reach_the_optimum_that_best_fit_alone_misses():
     # Best fit needs 110 sequences for these lengths.
-    assert sequences_planned([51] * 60 + [27] * 60 + [26] * 60 + [23] * 120, 100, groups=5, large_share=0.2) == 90
+    assert sequences_planned([51] * 60 + [27] * 60 + [26] * 60 + [23] * 120, 100, 5, 1 / 3, 1 / 5) == 90
 
 
-def test_typical_lengths_are_packed_within_half_a_percent_of_the_bound():
+def test_typical_lengths_are_packed_within_a_thousandth_of_the_bound():
     dice = random.Random(1)
     lengths = [min(4096, math.ceil(dice.lognormvariate(6.3, 1.1))) for _ in range(50_000)]
-    assert sequences_planned(lengths, 4096) <= 1.005 * sum(lengths) / 4096
+    assert sequences_planned(lengths, 4096, 512, 1 / 3) <= 1.001 * sum(lengths) / 4096
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
-    assert len(plan_placements({length: 10**12 // length for length in range(1, 513)}, 512, 64, 0.25)) < 20 * 512
+    assert len(plan_placements({length: 10**12 // length for length in range(1, 513)}, 512, 64, [0.25])) < 20 * 512
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -6,7 +6,7 @@ depend on the capacity and not on the number of items.
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ import numpy as np
 _TOLERANCE = 1e-4
 _MAX_PRICING_STEPS = 200
 
+# A plan that exceeds the lower bound by no more than this share is not worth improving.
+_NEGLIGIBLE_EXCESS = 5e-4
+
 
 class Placement(NamedTuple):
     """Equally long items from ``first_rank`` on go, ``per_sequence`` at a time, into consecutive sequences."""
@@ -26,13 +29,27 @@ class Placement(NamedTuple):
     offset: int
 
 
-def plan_placements(histogram: Mapping[int, int], capacity: int, groups: int, large_share: float) -> list[Placement]:
+def plan_placements(
+    histogram: Mapping[int, int], capacity: int, groups: int, large_shares: Sequence[float]
+) -> list[Placement]:
     """Placements, by rank, that cover all items of a histogram from length to count.
 
-    Items longer than ``large_share`` of the capacity are cut into ``groups`` of equal cardinality and rounded up to
-    their group's longest. The fewest configurations of those few sizes are found, and the actual items take their
-    places. Whatever remains goes, longest first, into the tightest gap that holds it.
+    Items longer than a share of the capacity are cut into ``groups`` of equal cardinality and rounded up to their
+    group's longest. The fewest configurations of those few sizes are found, and the actual items take their places.
+    Whatever remains goes, longest first, into the tightest gap that holds it.
+
+    A lower share optimises more items but also rounds more, so the ``large_shares`` are tried in turn until a plan is
+    all but full, and the best is kept.
     """
+    lower_bound, layouts = -(-sum(length * count for length, count in histogram.items()) // capacity), []
+    for share in large_shares:
+        layouts.append(_lay_out(histogram, capacity, groups, share))
+        if layouts[-1].sequences <= lower_bound * (1 + _NEGLIGIBLE_EXCESS):
+            break
+    return sorted(min(layouts, key=lambda layout: layout.sequences).placements)
+
+
+def _lay_out(histogram: Mapping[int, int], capacity: int, groups: int, large_share: float) -> "_Layout":
     layout = _Layout(histogram, capacity)
     first, end = layout.count_longer(capacity - 1), layout.count_longer(large_share * capacity)
     heads: dict[int, int] = {}
@@ -42,7 +59,7 @@ def plan_placements(histogram: Mapping[int, int], capacity: int, groups: int, la
     unplaced = [range(*bounds) for bounds in pairwise([*heads.values(), end])]
 
     if heads:
-        for slots, times in solve_configurations(list(heads), [len(ranks) for ranks in unplaced], capacity):
+        for slots, times in _solve_configurations(list(heads), [len(ranks) for ranks in unplaced], capacity):
             times = min(times, *(len(unplaced[group]) // uses for group, uses in Counter(slots).items()))
             firsts = []
             for group in slots:
@@ -52,10 +69,10 @@ def plan_placements(histogram: Mapping[int, int], capacity: int, groups: int, la
 
     for ranks in (range(first), *unplaced, range(max(first, end), layout.count_longer(0))):
         layout.best_fit(ranks)
-    return sorted(layout.placements)
+    return layout
 
 
-def solve_configurations(sizes: list[int], demands: list[int], capacity: int) -> list[tuple[list[int], int]]:
+def _solve_configurations(sizes: list[int], demands: list[int], capacity: int) -> list[tuple[list[int], int]]:
     """Ways to fill a sequence, as indices of ``sizes``, and how often to use each: the linear optimum, rounded down.
 
     This is the column generation of Gilmore and Gomory (1961): a knapsack over the dual prices proposes
@@ -111,7 +128,7 @@ class _Layout:
         self._capacity = capacity
         self._lengths = sorted(histogram, reverse=True)
         self._firsts = list(accumulate((histogram[length] for length in self._lengths), initial=0))
-        self._sequences = 0
+        self.sequences = 0
         self._runs: list[tuple[int, int, int]] = []  # Gap, first sequence and number of sequences, by gap.
 
     def count_longer(self, length: float) -> int:
@@ -125,7 +142,7 @@ class _Layout:
         while times:
             count, offset = min(times, *map(self._equal_from, firsts)), 0
             for rank in firsts:
-                self.placements.append(Placement(rank, self._sequences, 1, offset))
+                self.placements.append(Placement(rank, self.sequences, 1, offset))
                 offset += self.length_at(rank)
             self._open(count, self._capacity - offset)
             firsts, times = [rank + count for rank in firsts], times - count
@@ -150,5 +167,5 @@ class _Layout:
         return self._firsts[bisect_right(self._firsts, rank)] - rank
 
     def _open(self, count: int, gap: int) -> None:
-        insort(self._runs, (gap, self._sequences, count))
-        self._sequences += count
+        insort(self._runs, (gap, self.sequences, count))
+        self.sequences += count

@@ -1,5 +1,7 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting them further."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +12,9 @@ from tickertone.llm.linear_grouping import Placement, plan_placements
 from tickertone.session import materialize, release
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, large_share: float = 0.25) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, groups: int = 512, large_shares: Sequence[float] = (1 / 3, 1 / 5)
+) -> DataFrame:
     """Add a ``sequence_id``, gapless from 0, and the ``offset`` in it to pieces (``doc_id``, ``piece``, ``length``).
 
     All pieces are packed as one problem. Spark counts them by length; that histogram, of at most ``capacity`` rows,
@@ -20,14 +24,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = 256, large_share
     null first, and repeated rows each get a place of their own. No pieces give no rows. A length that is null or
     outside 1 to ``capacity``, which :func:`~tickertone.llm.tokens.cut_into_pieces` never yields, is refused.
     """
-    if groups < 1 or not 0 < large_share < 1:
-        raise ValueError("groups must be positive, and large_share between 0 and 1")
+    if groups < 1 or not large_shares or not all(0 < share < 1 for share in large_shares):
+        raise ValueError("groups must be positive, and there must be large_shares, all between 0 and 1")
     stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
     length = F.col("row.length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
-    placements = plan_placements(histogram, capacity, groups, large_share)
+    placements = plan_placements(histogram, capacity, groups, large_shares)
     plan = np.array(placements, np.int64).reshape(-1, len(Placement._fields))
 
     @F.arrow_udf("sequence_id long, offset long")
