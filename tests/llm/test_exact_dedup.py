@@ -29,7 +29,9 @@ def groups_of(rows) -> list[list[tuple]]:
 def test_groups_are_those_of_brute_force_even_if_the_filter_is_full(spark, monkeypatch, filter_words):
     monkeypatch.setattr(joins, "KEY_FILTER_WORDS", filter_words)
     expected = [
-        (doc_id, group[0][0], len(group), place == 0) for group in groups_of(ROWS) for place, (doc_id, _) in enumerate(group)
+        (doc_id, group[0][0], len(group), place == 0)
+        for group in groups_of(ROWS)
+        for place, (doc_id, _) in enumerate(group)
     ]
     assert_same_rows(find_exact_copies(documents(spark, ROWS)).collect(), expected)
 
@@ -38,7 +40,8 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "row").collect(), [(*group[0], "extra") for group in groups_of(ROWS)])
+    expected = [(*group[0], "extra") for group in groups_of(ROWS)]
+    assert_same_rows(kept.select("doc_id", "text", "row").collect(), expected)
 
 
 @pytest.mark.parametrize("operator", [find_exact_copies, drop_exact_copies])

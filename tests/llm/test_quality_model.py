@@ -30,7 +30,8 @@ def test_the_model_depends_neither_on_held_out_labels_nor_on_partitioning(spark)
 def test_repetition_of_an_unseen_word_is_rejected_and_odd_rows_are_scored(spark):
     texts = [prose(number, 80) if number % 3 else f"junk{number} " * 80 for number in range(90)]
     rows = odd_rows(*texts, "unseen " * 200, prose(1000, 200))
-    labels = [*((number, int(number % 3 > 0)) for number in range(90)), (1, 1), (2, None), (None, 0), (92, 1), (5000, 0)]
+    labels = [(number, int(number % 3 > 0)) for number in range(90)]
+    labels += [(1, 1), (2, None), (None, 0), (92, 1), (5000, 0)]
     model = train_quality_model(documents(spark, rows), table(spark, labels, LABELS), TrainingSettings(max_examples=70))
     scored = score_quality(documents(spark, rows), model).select("doc_id", "score").collect()
     scores = dict(scored)

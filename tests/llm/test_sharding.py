@@ -28,7 +28,8 @@ def test_rows_are_numbered_in_order_across_many_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered, count = number_rows(spark.range(1000).withColumn("hot", F.col("id") >= 900), "hot", F.desc("id"))
     assert count == 1000 and len(numbered.inputFiles()) > 4
-    assert dict(numbered.select("row_number", "id").collect()) == dict(enumerate([*range(899, -1, -1), *range(999, 899, -1)]))
+    in_order = [*range(899, -1, -1), *range(999, 899, -1)]
+    assert dict(numbered.select("row_number", "id").collect()) == dict(enumerate(in_order))
 
 
 def test_odd_rows_get_gapless_slots_whatever_the_partitioning_and_are_written_in_order(spark, tmp_path):

@@ -19,7 +19,8 @@ WHEN = datetime(2024, 4, 1)
 
 
 def record(kind: str, name: str, block: bytes = b"", *related: str) -> bytes:
-    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *(f"WARC-Concurrent-To:\r\n <{own}>" for own in related)]
+    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <{name}>"]
+    lines += [f"WARC-Concurrent-To:\r\n <{own}>" for own in related]
     return "\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -27,7 +28,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
     forged = "x\r\n\r\n" + record("response", "forged").decode()
     bodies = [None, "", "\r", "\r\n", "a\r\n\r", "\r\n\r\n\r\n", "é🚀\x00", forged, "long " * 300_000, *["hot"] * 40]
     rows = [(number, f"https://example.com/{number}", html) for number, html in enumerate(bodies)]
-    rows += [(100, None, "é🚀\x00"), (101, "a b\r\nWARC-Type: x", "own"), (None, None, "hot"), *[(102, "u", "twice")] * 2]
+    rows += [(100, None, "é🚀\x00"), (101, "a b\r\nWARC-Type: x", "own"), (None, None, "hot")]
+    rows += [(102, "u", "twice")] * 2
     table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
 
     expected = []
@@ -40,7 +42,9 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
 
 
 def test_each_record_is_a_gzip_member_of_its_own_whatever_its_size(spark, tmp_path):
-    pages = spark.range(3).selectExpr("id AS page_id", "'http://a.example/b?c' AS url", "repeat('x', IF(id = 0, 17e6, 2)) html")
+    pages = spark.range(3).selectExpr(
+        "id AS page_id", "'http://a.example/b?c' AS url", "repeat('x', IF(id = 0, 17e6, 2)) AS html"
+    )
     write_warc(pages, str(tmp_path / "archives"), WHEN, min_revisit_bytes=3)
     members = []
     for rest in (file.read_bytes() for file in (tmp_path / "archives").glob("*.warc.gz")):
@@ -59,7 +63,7 @@ def test_records_are_joined_across_files_whichever_way_they_point(spark, tmp_pat
     files = {
         "a": [record("request", "q1", b"", "r1"), record("response", "r2", b"two", "q2"), record("warcinfo", "i")],
         "b": [record("response", "r1", b"one"), record("request", "q2"), record("metadata", "m2", b"", "q2")],
-        "c": [record("response", "r3"), record("request", "orphan", b"", "gone"), record("metadata", "m", b"", "r1", "r3")],
+        "c": [record("response", "r3"), record("request", "q", b"", "gone"), record("metadata", "m", b"", "r1", "r3")],
     }
     for name, records in files.items():
         (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(b"".join(records)))

@@ -23,6 +23,7 @@ from tickertone.operators.joins import measured_join
 
 TURNS_PER_BLOCK = 64
 
+_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, faults long"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -139,8 +140,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFram
     counts rows with a fault. Rows that tie in ``turn`` go by role, then text. A digest cannot be computed in parts,
     so a conversation streams through one task, which holds one batch of rows at a time.
     """
-    columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, faults long"
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(columns)]).toNullable()
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT)]).toNullable()
     row_type = pa.struct(to_arrow_schema(schema))
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

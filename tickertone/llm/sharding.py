@@ -10,10 +10,10 @@ from tickertone.llm.frames import number_rows
 _DOUBLE_ROUNDS = 3
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0. Shards differ by at most one row.
 
-    Rows are numbered by ``doc_id``, the numbers are permuted, and the permuted positions are dealt to the shards in
+    Rows are numbered by their id ``key``, the numbers are permuted, and those positions are dealt to the shards in
     turn. The result depends on the ids and the seed alone, and :func:`permute` with ``inverse`` computes which row
     number lies at position ``slot * shards + shard``.
 
@@ -22,7 +22,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, not {shards}")
-    numbered, count = number_rows(docs.drop("shard", "slot").select(F.struct("*").alias("row")), "row.doc_id")
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    numbered, count = number_rows(rows, F.col("row")[key])
     placed = numbered.select("row", permute(F.col("row_number"), max(count, 1), seed).alias("position"))
     return placed.selectExpr("row.*", f"int(position % {shards}) AS shard", f"position div {shards} AS slot")
 

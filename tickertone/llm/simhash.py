@@ -70,7 +70,9 @@ def with_components(prints: DataFrame, max_distance: int, tile_side: int = TILE_
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}, not {max_distance}")
     prints = materialize(prints)
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    )
     links = _verified_links(_tiles(_keyed(with_all_cores(distinct), max_distance), tile_side), max_distance)
     roots = connected_components(links.distinct()).toDF("fingerprint", "root")
 

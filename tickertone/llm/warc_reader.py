@@ -53,7 +53,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(records, _RECORD)
 
     chunks = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    chunks = chunks.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("chunk"))
+    chunks = chunks.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS chunk")
     return chunks.mapInArrow(parse, from_arrow_schema(_RECORD))
 
 

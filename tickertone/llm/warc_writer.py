@@ -108,8 +108,15 @@ def _metadata() -> Column:
 
 
 def _record(kind: Column, record_id: Column, fields: dict[str, Column], block: Column) -> Column:
-    common = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": F.col("date"), "WARC-Target-URI": F.col("url")}
-    head = F.concat(F.lit("WARC/1.1\r\n"), _fields(common | fields | {"Content-Length": F.length(block)}), F.lit("\r\n"))
+    header = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_id,
+        "WARC-Date": F.col("date"),
+        "WARC-Target-URI": F.col("url"),
+        **fields,
+        "Content-Length": F.length(block),
+    }
+    head = F.concat(F.lit("WARC/1.1\r\n"), _fields(header), F.lit("\r\n"))
     return F.concat(head.cast("binary"), block, F.lit(b"\r\n\r\n"))
 
 
