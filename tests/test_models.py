@@ -260,3 +260,19 @@ def test_lemmas_of_the_sample_are_readings_of_their_words(spark, sample_dir):
     ]
     assert all(lemma in readings.get(word, [word]) for word, lemma in pairs)
     assert sum(word != lemma for word, lemma in pairs) > 100
+
+
+def test_replies_of_the_sample_read_a_form_as_its_neighbour_demands(spark, sample_dir):
+    both = """SELECT word, [min(lemma) FILTER (pos = 'noun'), min(lemma) FILTER (pos = 'verb')] AS lemmas
+              FROM word_forms GROUP BY word HAVING lemmas[1] <> lemmas[2]"""
+    cues = """SELECT word, bool_and(pos = 'pronoun') FROM word_forms GROUP BY word
+              HAVING bool_and(pos = 'pronoun') OR bool_and(pos = 'determiner')"""
+    plain = "SELECT reply_id, lower(body) FROM post_replies WHERE regexp_full_match(body, '[A-Za-z .]+')"
+    readings, announces_verb, bodies = (dict(sql_rows(sample_dir, sql)) for sql in (both, cues, plain))
+    verdicts = []
+    for row in learning.lemmatize_replies(spark, sample_dir).collect():
+        words = bodies.get(row.reply_id, "").split()
+        for before, word, lemma in zip([None, *words], words, (row.lemmas or "").split()):
+            if before in announces_verb and word in readings:
+                verdicts.append(lemma == readings[word][announces_verb[before]])
+    assert len(verdicts) > 100 and sum(verdicts) >= 0.95 * len(verdicts)

@@ -35,9 +35,19 @@ def readings(lemmas: DataFrame) -> DataFrame:
     )
 
 
+def tagged_readings(word_forms: DataFrame) -> DataFrame:
+    """:func:`readings` from a dictionary that names each form's part of speech as ``pos``."""
+    lemmas = (F.min(F.when(F.col("pos") == part, F.col("lemma"))).alias(part) for part in ("verb", "noun"))
+    return word_forms.groupBy("word").agg(*lemmas, F.min("lemma").alias("other"))
+
+
 def lemmatize_by_context(texts: DataFrame, lemmas: DataFrame, column: str = "text") -> DataFrame:
-    """Replace a text column with its ``lemmas``, its count of ``ambiguous`` forms, and how many are ``verbs``."""
-    forms = Dictionary(readings(lemmas).select("word", F.struct("verb", "noun").alias("value")))
+    """Replace a text column with its ``lemmas``, its count of ``ambiguous`` forms, and how many are ``verbs``.
+
+    If the table ``lemmas`` has a column ``pos``, that says which of them are verbs.
+    """
+    listed = tagged_readings(lemmas) if "pos" in lemmas.columns else readings(lemmas).withColumn("other", F.col("noun"))
+    forms = Dictionary(listed.select("word", F.struct("verb", "noun", "other").alias("value")))
     tokens = matches_of(F.lower(F.regexp_replace(column, LINK, " ")), _TOKEN)
     tokenised = materialize(texts.withColumn("tokens", tokens).drop(column))
     placed = forms.look_up(tokenised, readings="tokens").selectExpr(
@@ -49,7 +59,7 @@ def lemmatize_by_context(texts: DataFrame, lemmas: DataFrame, column: str = "tex
     weighed = evidence.look_up(placed, left="left", right="right")
     ambiguous = "reading.verb IS NOT NULL AND reading.noun IS NOT NULL"
     as_verb = "coalesce(left[place], 0D) + coalesce(right[place], 0D) > 0"
-    lemma = f"coalesce(IF({as_verb}, reading.verb, NULL), reading.noun, reading.verb, tokens[place])"
+    lemma = f"coalesce(IF({as_verb}, reading.verb, NULL), reading.noun, reading.verb, reading.other, tokens[place])"
     words = rf"filter(transform(readings, (reading, place) -> {lemma}), word -> word RLIKE r'\p{{L}}')"
     return weighed.selectExpr(
         "* EXCEPT (tokens, readings, left, right)",

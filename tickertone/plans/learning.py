@@ -101,6 +101,12 @@ def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return lemma_choice.lemmatize_by_context(texts, lemmas)
 
 
+def lemmatize_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply as lemmas, with the forms that are listed as both noun and verb read by their neighbours."""
+    replies, word_forms = read_inputs(spark, data_dir, "post_replies", "word_forms")
+    return lemma_choice.lemmatize_by_context(replies, word_forms, "body")
+
+
 def _keep_model(name: str, save: Callable[[str], None], quality: DataFrame, warehouse: Warehouse) -> None:
     """Save a model beside its predecessors, and report its quality together with its location."""
     path = warehouse.path(f"models/{name}/{uuid.uuid4().hex}")

@@ -19,7 +19,7 @@ def read_words(spark: SparkSession, data_dir: str) -> Words:
 
 
 def read_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """One bar per ticker and day: those loaded into the warehouse if it has any, or else the watched tickers' newest."""
+    """One bar per ticker and day: the warehouse's prices if it has any, or else the watched tickers' newest."""
     if warehouse_dir is None or not (loaded := Warehouse(spark, warehouse_dir).prices).exists():
         return daily_bars(*read_inputs(spark, data_dir, "raw_prices", "watchlist"))
     # Price files are appended as they come, so they may repeat a bar and spell its ticker in any way.

@@ -87,3 +87,7 @@ LEXICON = struct_of(kind=STRING, word=STRING, weight=DOUBLE)
 STOP_WORDS = struct_of(word=STRING)
 
 LEMMAS = struct_of(word=STRING, lemma=STRING)
+
+POST_REPLIES = struct_of(reply_id=BIGINT, post_id=STRING, body=STRING)
+
+WORD_FORMS = struct_of(word=STRING, pos=STRING, lemma=STRING)

@@ -19,6 +19,8 @@ INPUT_SCHEMAS = {
     "lexicon": schemas.LEXICON,
     "stop_words": schemas.STOP_WORDS,
     "lemmas": schemas.LEMMAS,
+    "post_replies": schemas.POST_REPLIES,
+    "word_forms": schemas.WORD_FORMS,
 }
 
 
