@@ -70,10 +70,10 @@ def newest_watched_posts(fetches: DataFrame, watchlist: DataFrame, limit: int) -
     """
     marked = fetches.withColumn("unusable", F.when(~has_usable_counters(), F.struct(*fetches.columns)))
     newest = drop_stickied(top_posts_per_ticker(find_mentions(marked, watchlist), "new", limit))
-    chosen = materialize(newest.select("ticker", *FETCH_KEY, "unusable"))
-    wanted = chosen.where("unusable IS NULL").groupBy(*FETCH_KEY).agg(F.collect_list("ticker").alias("ticker"))
-    usable = look_up_fetches(wanted, fetches).withColumn("ticker", F.explode("ticker"))
-    return usable, chosen.where("unusable IS NOT NULL").select("ticker", "unusable.*")
+    per_post = newest.groupBy(*FETCH_KEY).agg(F.collect_list("ticker").alias("tickers"), F.max("unusable").alias("bad"))
+    chosen, ticker = materialize(per_post), F.explode("tickers").alias("ticker")
+    usable = look_up_fetches(chosen.where("bad IS NULL").drop("bad"), fetches)
+    return usable.select(ticker, *fetches.columns), chosen.where("bad IS NOT NULL").select(ticker, "bad.*")
 
 
 def stage_watchlist(
@@ -121,7 +121,8 @@ def ticker_sentiment(
     if run not in warehouse.history.batches():
         staged = words.load_during(stage)
         check_non_empty(staged, f"staging table of {run}", strict)
-        append_scored(enrich(staged, words), warehouse.history, run)
+        alone = staged.drop("title_cleaned", "text_cleaned").withColumn("tickers", F.array("stock")).drop("stock")
+        append_scored(_history_rows(alone, words), warehouse.history, run)
     return warehouse.history.read(batch=run)
 
 

@@ -67,20 +67,19 @@ def with_later_fetches(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def look_up_fetches(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the whole fetch to a stored table with one row per fetch key, once however many copies there are.
+    """Add the whole fetch to a stored table of distinct fetch keys and their ``tickers``, however many copies it has.
 
-    Only the chosen fetches' text is shuffled. If their keys are too many to broadcast, a filter of them is.
+    Only the chosen fetches' text is shuffled. If the table is too large to broadcast, a filter of its keys is.
     """
-    rows, first, last = chosen.agg(F.count("*"), F.min("fetched_at"), F.max("fetched_at")).first()
-    if rows:
-        fetches = fetches.where(F.col("fetched_at").between(timestamp_literal(first), timestamp_literal(last)))
-    if rows <= joins.MAX_BROADCAST_ROWS:
-        likely = fetches.join(F.broadcast(chosen.select(*FETCH_KEY)), list(FETCH_KEY), "left_semi")
-    else:
+    size, first, last = chosen.agg(F.sum(F.size("tickers")), F.min("fetched_at"), F.max("fetched_at")).first()
+    if size is None:
+        return fetches.join(chosen.limit(0), list(FETCH_KEY))
+    likely = fetches.where(F.col("fetched_at").between(timestamp_literal(first), timestamp_literal(last)))
+    if size > joins.MAX_BROADCAST_ROWS:
         key = F.xxhash64(*FETCH_KEY)
-        likely = joins.mark_members(fetches, key, joins.key_filter(chosen, key), "_likely").where("_likely")
-    once = greatest_per_group(likely.drop("_likely"), FETCH_KEY, ["created_utc"])
-    return once.join(chosen.hint("merge"), list(FETCH_KEY))
+        marked = joins.mark_members(likely, key, joins.key_filter(chosen, key), "_likely")
+        likely = marked.where("_likely").drop("_likely")
+    return greatest_per_group(joins.join_by_size(likely, chosen, size, FETCH_KEY, None), FETCH_KEY, ["created_utc"])
 
 
 def is_pinned() -> Column:

@@ -28,6 +28,9 @@ _STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Write options for folders in which no reader looks for a _SUCCESS file.
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _MAX_PARALLEL_ACTIONS = 4
 
 # The folders that materialize() has made in this process. No others are ever removed.
@@ -75,7 +78,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**WITHOUT_MARKER).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _own_copies[stored] = path
     return stored

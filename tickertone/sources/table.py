@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.session import empty_frame
+from tickertone.session import WITHOUT_MARKER, empty_frame
 from tickertone.sources.files import Folder
 
 _MANIFESTS = "_manifests"
@@ -166,10 +166,10 @@ class Table:
             rows = rows.withColumn(column, F.expr(self.layout.expression))
             # Rebalancing gives each partition few files, and still splits a partition that is too large for one task.
             files = rows.hint("rebalance", column).sortWithinPartitions(column, *self.layout.order)
-            files.write.partitionBy(column).parquet(target)
+            files.write.options(**WITHOUT_MARKER).partitionBy(column).parquet(target)
             folders = [f"{name}/{part}" for part in self._folder.names(f"data/{name}") if part.startswith(f"{column}=")]
         else:
-            rows.write.parquet(target)
+            rows.write.options(**WITHOUT_MARKER).parquet(target)
             folders = [name]
         return _Manifest(schema=rows.schema.jsonValue(), folders=folders, batches=dict.fromkeys(batches, name))
 
