@@ -1,7 +1,11 @@
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from tickertone.models import topics
 from tickertone.session import is_single_process, scratch_folder
 
 
@@ -28,3 +32,8 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
 )
 def test_single_process_masters(master, expected):
     assert is_single_process(session_on(master, {})) is expected
+
+
+def test_helpers_of_tasks_load_where_the_library_is_not_installed():
+    worker = "import pickle, sys; sys.modules['tickertone'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(topics._divide_terms), check=True)

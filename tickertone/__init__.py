@@ -5,4 +5,11 @@ reads and writes them, ``jobs`` and ``streaming`` maintain stored tables, and ``
 folder of input tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the library's helpers with them, so executors do not need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
