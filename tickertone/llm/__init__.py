@@ -4,10 +4,3 @@ The operators clean, deduplicate, mix, format, pack and shard documents. Each re
 so other columns, whatever they are called, never change a result. ``queries`` binds them to a folder of input
 tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's helpers with them, so executors do not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
