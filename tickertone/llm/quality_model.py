@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.frames import bytes_of
 from tickertone.operators.groups import greatest_per_group
-from tickertone.session import materialize, release
 
 # Log-odds before any evidence. They give 0.73, so a model that has learned nothing rejects nothing.
 _PRIOR = 1.0
 
+# The shards' states are averaged by the executors, in this many blocks.
+_STATE_BLOCKS = 64
+
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _SIGNS, _OTHER_LETTERS = string.punctuation.encode(), _LOWER + bytes(range(0x80, 0x100))
 _TO_WORDS = bytes.maketrans(_UPPER + _SIGNS, _LOWER + b" " * len(_SIGNS))
@@ -66,13 +68,17 @@ def train_quality_model(
         "draw", F.xxhash64(F.lit(settings.seed), "doc_id")
     )
     sample = F.broadcast(drawn.orderBy("draw").limit(settings.max_examples))
-    texts = greatest_per_group(docs.select("doc_id", bytes_of().alias("text")).join(sample, "doc_id"), ["draw"], ["text"])
-    examples = materialize(texts.withColumn("shard", F.pmod("draw", F.lit(settings.shards))))
+    texts = docs.select("doc_id", bytes_of().alias("text")).join(sample, "doc_id")
+    dealt = greatest_per_group(texts, ["draw"], ["text"]).withColumn("shard", F.pmod("draw", F.lit(settings.shards)))
+    # The cache keeps each shard where it is between mixings. Spare partitions make it unlikely that two share a task.
+    examples = dealt.repartition(4 * settings.shards, "shard").persist()
 
     state = np.zeros((2, 2**settings.hash_bits + 1), np.float32)
-    for _ in range(settings.mixings):
-        state = _train_and_mix(examples, state, settings)
-    release(examples)
+    try:
+        for _ in range(settings.mixings):
+            state = _train_and_mix(examples, state, settings)
+    finally:
+        examples.unpersist()
     return QualityModel(_weights(*state, settings), settings)
 
 
@@ -127,12 +133,19 @@ def _train_and_mix(examples: DataFrame, state: np.ndarray, settings: TrainingSet
             gradient = (_probability(weights @ values) - label) * values
             n[buckets] = grown = squares + gradient**2
             z[buckets] = sums + gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha * weights
-        return pa.table({"shard": shard["shard"][:1], "state": [own.tobytes()]})
-
-    trained = sorted(examples.groupBy("shard").applyInArrow(train, "shard long, state binary").collect())
-    start.unpersist()
-    states = [np.frombuffer(row.state, state.dtype).reshape(state.shape) for row in trained]
-    return sum(states) / len(states) if states else state
+        blocks = [block.tobytes() for block in np.array_split(own.ravel(), _STATE_BLOCKS)]
+        return pa.table({"block": range(_STATE_BLOCKS), "state": blocks})
+
+    def average(copies: pa.Table) -> pa.Table:
+        mean = np.mean([np.frombuffer(block, np.float32) for block in sorted(copies["state"].to_pylist())], axis=0)
+        return pa.table({"block": copies["block"][:1], "state": [mean.tobytes()]})
+
+    trained = examples.groupBy("shard").applyInArrow(train, "block long, state binary")
+    mixed = trained.groupBy("block").applyInArrow(average, trained.schema).toArrow().sort_by("block")
+    start.destroy()
+    if not mixed.num_rows:
+        return state
+    return np.frombuffer(b"".join(mixed["state"].to_pylist()), np.float32).reshape(state.shape)
 
 
 def _weights(z: np.ndarray, n: np.ndarray, settings: TrainingSettings) -> np.ndarray:
