@@ -35,7 +35,7 @@ from tickertone.operators.search import (
 from tickertone.operators.sentiment import SCORES, score_sentiment
 from tickertone.operators.watchlist import ticker_dictionary
 from tickertone.operators.words import Words
-from tickertone.session import in_parallel, materialize
+from tickertone.session import in_parallel, materialize, release
 from tickertone.settings import DEFAULT_POST_LIMIT
 from tickertone.sources.sinks import append_scored, write_staging
 from tickertone.sources.warehouse import Warehouse
@@ -63,24 +63,30 @@ def score_posts(posts: DataFrame, words: Words) -> DataFrame:
 
 
 def newest_watched_posts(fetches: DataFrame, watchlist: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Every watched ``ticker``'s newest ``limit`` posts but the pinned ones: those with usable counters, and the rest.
+    """Every watched ticker's newest ``limit`` posts but the pinned ones: those with usable counters, and the rest.
 
-    Posts are ranked without their text, and a second scan fetches it for the few that are chosen. Only the rare posts
-    that are bound for the quarantine go through the ranking whole.
+    Each post comes once, with the ``tickers`` that chose it. Posts are ranked without their text, and a second scan
+    fetches it for the chosen ones. Only the rare posts that are bound for the quarantine go through the ranking whole.
     """
     marked = fetches.withColumn("unusable", F.when(~has_usable_counters(), F.struct(*fetches.columns)))
     newest = drop_stickied(top_posts_per_ticker(find_mentions(marked, watchlist), "new", limit))
     per_post = newest.groupBy(*FETCH_KEY).agg(F.collect_list("ticker").alias("tickers"), F.max("unusable").alias("bad"))
-    chosen, ticker = materialize(per_post), F.explode("tickers").alias("ticker")
+    chosen = materialize(per_post)
     usable = look_up_fetches(chosen.where("bad IS NULL").drop("bad"), fetches)
-    return usable.select(ticker, *fetches.columns), chosen.where("bad IS NOT NULL").select(ticker, "bad.*")
+    return usable, chosen.where("bad IS NOT NULL").select("bad.*", "tickers")
+
+
+def as_run(posts: DataFrame, run_time: datetime) -> DataFrame:
+    """Repeat each post for every ``ticker`` among its ``tickers``, stamped with the time of the run."""
+    return stamp_load_time(posts, run_time).withColumn("ticker", F.explode("tickers"))
 
 
 def stage_watchlist(
     fetches: DataFrame, watchlist: DataFrame, warehouse: Warehouse, run_time: datetime, limit: int = DEFAULT_POST_LIMIT
 ) -> DataFrame:
     """Stage every watched ticker's newest ``limit`` posts, and return the staging table."""
-    return _stage(*newest_watched_posts(fetches, watchlist, limit), warehouse, run_time, run_id("watchlist", run_time))
+    usable, unusable = newest_watched_posts(fetches, watchlist, limit)
+    return _stage(usable, unusable, warehouse, run_time, run_id("watchlist", run_time))
 
 
 def monitor_watchlist(
@@ -94,15 +100,21 @@ def monitor_watchlist(
 ) -> DataFrame:
     """The daily run: add every watched ticker's newest posts to the history, and return the rows added."""
     run = run_id("watchlist", run_time)
-    if run not in warehouse.history.batches():
-        staged = words.load_during(lambda: stage_watchlist(fetches, watchlist, warehouse, run_time, limit))
-        check_non_empty(staged, f"staging table of {run}", strict)
-        counts = ingest_counts(watchlist, staged=staged.withColumnRenamed("stock", "ticker"))
+
+    def find() -> tuple[DataFrame, DataFrame]:
+        usable, unusable = newest_watched_posts(fetches, watchlist, limit)
+        return materialize(usable), unusable
+
+    if not _is_done(run, warehouse):
+        usable, unusable = words.load_during(find)
+        check_non_empty(usable, f"staging table of {run}", strict)
+        counts = ingest_counts(watchlist, staged=as_run(usable, run_time))
         in_parallel(
             warehouse.spark,
+            lambda: _stage_and_append(usable, unusable, words, warehouse, run_time, run),
             lambda: warehouse.report("ingest_counts").replace(counts),
-            lambda: append_scored(enrich(staged, words), warehouse.history, run),
         )
+        release(usable)
         log.info("%s is done; its rows per ticker are in %s", run, warehouse.report("ingest_counts").path)
     return warehouse.history.read(batch=run)
 
@@ -113,16 +125,13 @@ def ticker_sentiment(
     """The on-demand run: add the results of one search to the history, and return the rows added."""
     settings = (search.ticker, search.limit, search.sort_method, search.time_range)
     run = run_id("search", run_time, *settings)
-
-    def stage() -> DataFrame:
-        found = materialize(drop_stickied(search_posts(fetches, *settings, run_time)))
-        return _stage(found.where(has_usable_counters()), found.where(~has_usable_counters()), warehouse, run_time, run)
-
-    if run not in warehouse.history.batches():
-        staged = words.load_during(stage)
-        check_non_empty(staged, f"staging table of {run}", strict)
-        alone = staged.drop("title_cleaned", "text_cleaned").withColumn("tickers", F.array("stock")).drop("stock")
-        append_scored(_history_rows(alone, words), warehouse.history, run)
+    if not _is_done(run, warehouse):
+        found = words.load_during(lambda: materialize(drop_stickied(search_posts(fetches, *settings, run_time))))
+        posts = found.withColumn("tickers", F.array("ticker"))
+        usable, unusable = posts.where(has_usable_counters()), posts.where(~has_usable_counters())
+        check_non_empty(usable, f"staging table of {run}", strict)
+        _stage_and_append(usable, unusable, words, warehouse, run_time, run)
+        release(found)
     return warehouse.history.read(batch=run)
 
 
@@ -181,11 +190,27 @@ def _history_rows(posts: DataFrame, words: Words) -> DataFrame:
     )
 
 
+def _is_done(run: str, warehouse: Warehouse) -> bool:
+    appended = (warehouse.history, warehouse.quarantine(UNUSABLE_POSTS))
+    return all(run in table.batches() for table in appended) and warehouse.staging(run).exists()
+
+
+def _stage_and_append(
+    usable: DataFrame, unusable: DataFrame, words: Words, warehouse: Warehouse, run_time: datetime, run: str
+) -> None:
+    """Write staging rows and history rows side by side, both from the stored posts, of which each is scored once."""
+    in_parallel(
+        warehouse.spark,
+        lambda: append_scored(score_posts(stamp_load_time(usable, run_time), words), warehouse.history, run),
+        lambda: _stage(usable, unusable, warehouse, run_time, run),
+    )
+
+
 def _stage(usable: DataFrame, unusable: DataFrame, warehouse: Warehouse, run_time: datetime, run: str) -> DataFrame:
     staging, quarantine = warehouse.staging(run), warehouse.quarantine(UNUSABLE_POSTS)
     in_parallel(
         warehouse.spark,
-        lambda: write_staging(stage_posts(stamp_load_time(usable, run_time)), staging, if_exists="replace"),
-        lambda: quarantine.append(rejected_posts(stamp_load_time(unusable, run_time)), [run]),
+        lambda: write_staging(stage_posts(as_run(usable, run_time)), staging, if_exists="replace"),
+        lambda: quarantine.append(rejected_posts(as_run(unusable, run_time)), [run]),
     )
     return staging.read()

@@ -26,6 +26,8 @@ _RUNTIME_DEFAULTS = {
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few jobs already generate more than the 100 classes that Spark keeps, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Write options for folders in which no reader looks for a _SUCCESS file.
