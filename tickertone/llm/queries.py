@@ -29,6 +29,8 @@ ROW_OVERHEAD_BYTES = 16
 NEAR_COPY_SETTINGS = {"shingle_words": 4, "max_distance": 4}
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_repeats": 2}
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence, and a checksum of its token ids."""
@@ -120,7 +122,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``conversations``."""
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``conversations``.
+
+    Unless the session says otherwise, their texts will reach Python in small batches. Each batch is held several
+    times over outside the executor's heap, and larger ones are no faster.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
     return read_table(spark, input_path(data_dir, name))
 
 

@@ -14,7 +14,7 @@ from tickertone.llm.frames import bytes_of
 
 TOKEN_BYTES = 4
 
-_CACHE_BYTES = 160 * 2**20
+_CACHE_BYTES = 88 * 2**20
 _CACHE_ENTRY_OVERHEAD = 120
 
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
