@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import NOW
+from tests.builders import NOW, answer, entry, frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tickertone.jobs import posts
-from tickertone.operators import joins, search
-from tickertone.operators.groups import with_previous
+from tickertone.operators import joins, prices, search
+from tickertone.operators.groups import with_places, with_previous
 from tickertone.operators.joins import salted_join
-from tickertone.plans import language, markets, monitoring, monitoring_sql, searches, steps
+from tickertone.plans import language, learning, markets, monitoring, monitoring_sql, searches, steps
 from tickertone.session import materialize, release, scratch_folder
 from tickertone.sources.inputs import read_input, read_inputs
 
@@ -161,6 +161,35 @@ def test_previous_rows_are_found_across_hours(spark):
     assert_same_rows(found.collect(), [(key, *pair) for key, own in times.items() for pair in zip(own, [None, *own])])
 
 
+def test_places_are_counted_across_bands(spark):
+    dice = random.Random(1)
+    values = {key: sorted(dice.sample(range(1000), size)) for key, size in (("hot", 300), ("sparse", 4), ("single", 1))}
+    rows = spark.createDataFrame([(key, value) for key in values for value in values[key]], "key string, value int")
+    placed = with_places(rows, "key", F.floor(F.col("value") / 50), ["value"])
+    expected = [(key, value, place, len(own)) for key, own in values.items() for place, value in enumerate(own, 1)]
+    assert_same_rows(placed.select("key", "value", "place", "field").collect(), expected)
+
+
+def test_the_tickers_of_a_day_are_ranked_band_by_band(spark, sample_dir, plan_of):
+    plan = plan_of(markets.sentiment_quintile_returns(spark, sample_dir))
+    assert re.search(r"row_number\(\) windowspecdefinition\(trade_date#\d+, _band#", plan)
+
+
+def test_sound_price_entries_are_dropped_before_the_shuffle(spark, plan_of):
+    series = [entry("2024-03-01", "0"), entry("2024-03-04"), entry("2024-03-01"), entry("2024-03-01", "NaN"), None]
+    faulty = prices.faulty_entries(materialize(frame(spark, "raw_prices", [answer(1, series), answer(2, None)])))
+    assert re.search(r"Exchange.*Filter [^\n]*array_contains\(repeated", plan_of(faulty), re.DOTALL)
+    assert dict(faulty.select("position", "problem").collect()) == {1: "repeated_date", 4: "bad_number", 5: "bad_date"}
+
+
+@pytest.mark.parametrize("plan", [learning.expand_lexicon, learning.learn_word_valences])
+def test_iterations_leave_only_the_tables_that_their_result_reads(spark, sample_dir, plan):
+    shared = Path(urlparse(scratch_folder(spark, "any")).path).parent
+    before = set(shared.glob("step-*"))
+    assert plan(spark, sample_dir).count() > 0
+    assert len(set(shared.glob("step-*")) - before) <= 2
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = scratch_folder(spark, "any").rpartition("/")[0].removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())

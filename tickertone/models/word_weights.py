@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import letter_runs
 from tickertone.operators.dictionary import Dictionary
 from tickertone.operators.groups import greatest_per_group
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import materialize, materialize_and_measure, release
 
 
 def propagate_valences(
@@ -33,8 +33,11 @@ def propagate_valences(
     )
     measures = [F.count("*").alias("titles"), F.expr("avg((listed + title_sum) / length) AS value")]
     values = titles.selectExpr("*", "0D AS title_sum", "explode(words) AS word").groupBy("word").agg(*measures)
+    superseded = []
     for _ in range(steps - 1):
-        values = _with_title_sums(titles, materialize(values)).groupBy("word").agg(*measures)
+        stored = materialize(values)
+        release(*superseded)
+        superseded, values = [stored], _with_title_sums(titles, stored).groupBy("word").agg(*measures)
     return values.where(F.col("titles") >= min_titles).withColumnRenamed("value", "valence")
 
 
@@ -63,26 +66,32 @@ def fit_word_weights(
         residual=F.sum(F.pow("residual", 2)),
     )
     loss, excess = corpus["mean_square"] or 0.0, (start["residual"] or 0.0) / penalty
+    stored = state
     while excess > max(tolerance * (loss - excess), 0.0):
-        state, gain, squared_residual = _descend(state, titles, share, penalty)
+        superseded, stored = stored, materialize(_with_responses(state, titles, share, penalty))
+        release(superseded)
+        state, gain, squared_residual = _descend(stored)
         loss, excess = loss - gain, squared_residual / penalty
+    release(titles)
     return state.select("word", "posts", "weight")
 
 
-def _descend(state: DataFrame, titles: DataFrame, share: float, penalty: float) -> tuple[DataFrame, float, float]:
-    """Step along the direction ``value``. Returns the new state, the loss saved and the squared residual left."""
+def _with_responses(state: DataFrame, titles: DataFrame, share: float, penalty: float) -> DataFrame:
+    """Add each word's ``response``: how fast its residual falls as the weights move along the direction ``value``."""
     sums = _with_title_sums(titles, state).groupBy("word").agg(F.sum("title_sum").alias("response"))
-    responses = state.join(sums, "word").withColumn("response", F.col("response") * share + F.col("value") * penalty)
+    return state.join(sums, "word").withColumn("response", F.col("response") * share + F.col("value") * penalty)
+
 
+def _descend(state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Step along the direction ``value``. Returns the new state, the loss saved and the squared residual left."""
     # The new residual is residual - length * response. The terms of its square are summed before the length is
     # known, which saves a second pass.
     terms = ("residual * residual", "-2 * residual * response", "response * response")
-    state, sums = materialize_and_measure(
-        responses,
-        curvature=F.expr("sum(value * response)"),
-        plain=F.array([F.expr(f"sum({term})") for term in terms]),
-        scaled=F.array([F.expr(f"sum({term} / scale)") for term in terms]),
-    )
+    sums = state.agg(
+        F.expr("sum(value * response) AS curvature"),
+        F.array([F.expr(f"sum({term})") for term in terms]).alias("plain"),
+        F.array([F.expr(f"sum({term} / scale)") for term in terms]).alias("scaled"),
+    ).first()
     progress = sums["scaled"][0]
     length = progress / sums["curvature"]
     plain, scaled = (sum(term * length**power for power, term in enumerate(sums[name])) for name in ("plain", "scaled"))

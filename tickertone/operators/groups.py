@@ -30,6 +30,25 @@ def greatest_per_group(frame: DataFrame, keys: Sequence[ColumnOrName], by: Seque
     return top_per_group(frame, keys, [F.desc_nulls_last(name) for name in by], 1, "_place").drop("_place")
 
 
+def with_places(frame: DataFrame, key: str, band: Column, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's ``place`` in its key's ``order``, from 1, and the key's number of rows as ``field``.
+
+    ``band`` is never null and never falls along that order. Each band is sorted on its own, and only the bands' sizes
+    meet in one task. ``frame`` is evaluated twice.
+    """
+    banded = frame.withColumn("_band", band)
+    up_to = Window.partitionBy(key).orderBy("_band")
+    sizes = banded.groupBy(key, "_band").count()
+    starts = sizes.select(
+        key,
+        "_band",
+        (F.sum("count").over(up_to) - F.col("count")).alias("_before"),
+        F.sum("count").over(Window.partitionBy(key)).alias("field"),
+    )
+    place = F.col("_before") + F.row_number().over(Window.partitionBy(key, "_band").orderBy(*order))
+    return banded.join(starts, [key, "_band"]).withColumn("place", place).drop("_band", "_before")
+
+
 def with_previous(frame: DataFrame, key: str, time: str, value: Column, into: str) -> DataFrame:
     """Add the struct ``value`` of the key's previous row in time. A key's times must be distinct.
 

@@ -134,8 +134,13 @@ def price_coverage(bars: DataFrame) -> DataFrame:
 
 
 def faulty_entries(answers: DataFrame) -> DataFrame:
-    """Every malformed, superseded or implausible entry of any answer, with its first ``problem``."""
-    entries = name_price_columns(series_entries(answers))
+    """Every malformed, superseded or implausible entry of any answer, with its first ``problem``.
+
+    Repeated dates are found within each answer's row, so a sound entry with a date of its own is never shuffled.
+    """
+    repeated = F.array_distinct(F.filter("dates", lambda date, place: date == F.get("dates", place + 1)))
+    dated = answers.withColumn("dates", F.sort_array("series.trade_date")).withColumn("repeated", repeated)
+    entries = name_price_columns(series_entries(dated))
     implausible = (
         F.when(F.least("open", "high", "low", "close", "adj_close", "split_coef") <= 0, "nonpositive_price")
         .when(F.least("volume", "divident_amt") < 0, "negative_amount")
@@ -148,6 +153,7 @@ def faulty_entries(answers: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("position") < last_readable, "repeated_date"), "implausible")
     return (
         entries.withColumn("implausible", implausible)
+        .where(F.array_contains("repeated", F.col("entry.trade_date")) | F.coalesce("problem", implausible).isNotNull())
         .select("response_id", "position", "symbol", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.scores import TONE_THRESHOLD
 from tickertone.functions.text import canonical_ticker
 from tickertone.functions.times import post_date
+from tickertone.operators.groups import with_places
 from tickertone.operators.joins import salted_join
 from tickertone.operators.market import bar_order, with_returns
 from tickertone.operators.posts import union_batches
@@ -22,6 +23,7 @@ from tickertone.session import materialize
 MAX_DAYS_TO_BAR = 4
 
 _TONE_DECIMALS = 7
+_BANDS_PER_UNIT_OF_TONE = 32
 
 
 def price_panel(scored: DataFrame, bars: DataFrame) -> DataFrame:
@@ -58,11 +60,12 @@ def lagged_correlations(scored: DataFrame, bars: DataFrame, reach: int = 3, min_
 def quintile_returns(scored: DataFrame, bars: DataFrame) -> DataFrame:
     """Each day's tickers in five groups from most negative to most positive, with the groups' next returns."""
     followed = with_returns(bars).withColumn("next_return", _return_after(1)).where("next_return IS NOT NULL")
-    day = Window.partitionBy("trade_date").orderBy(F.round("compound", _TONE_DECIMALS), "ticker")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = _with_same_day_tone(followed, scored).withColumns(
-        {"place": F.row_number().over(day), "field": F.count("*").over(whole_day)}
-    )
+    tone = F.round("compound", _TONE_DECIMALS).alias("tone")
+    discussed = materialize(_with_same_day_tone(followed, scored).select(*BAR_KEY, tone, "next_return"))
+    # A tone on the edge of two bands, above all the neutral one that many tickers share, is divided by initial.
+    below, above = (edge(F.col("tone") * _BANDS_PER_UNIT_OF_TONE) for edge in (F.floor, F.ceil))
+    band = F.struct(below + above, F.when(below == above, F.substring("ticker", 1, 1)).otherwise(""))
+    placed = with_places(discussed, "trade_date", band, ["tone", "ticker"])
     return (
         placed.where(F.col("field") >= 5)
         .groupBy("trade_date", F.expr("CAST(5L * (place - 1) DIV field + 1 AS INT)").alias("quintile"))
