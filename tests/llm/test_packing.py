@@ -6,6 +6,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,14 +74,25 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_word_cache_gives_the_ids_of_the_tokenizer_also_when_it_overflows(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 4000)
+    monkeypatch.setattr(tokens, "_LEAST_CHUNK_BYTES", 100)
     definition, dice = Path(tokenizer_file(name)).read_text("utf-8"), random.Random(2)
     encoder, tokenizer = tokens._Encoder(definition), Tokenizer.from_str(definition)
     parts = [*"aJsStÉßµªÿİΣ7'.,!#)<| \n ̌\x1f\x85주🚀", *" " * 6, "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    for text in ("".join(dice.choices(parts, k=12)) for _ in range(5000)):
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text.encode()) == struct.pack(f"<{len(ids)}I", *ids), text
-    assert len(encoder) < 200
+    for _ in range(1000):
+        texts = [*("".join(dice.choices(parts, k=12)) for _ in range(5)), "", " \x0b"]
+        for text, packed in zip(texts, encoder.encode(pa.array(texts, pa.binary())), strict=True):
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert packed == struct.pack(f"<{len(ids)}I", *ids), text
+        assert sum(map(len, encoder._cache)) < 200
+
+
+def test_bytes_that_are_no_utf_8_are_tokenised_as_replacement_characters():
+    # The corrupted text is made up for the test.
+    path, text = tokenizer_file(queries.TOKENIZER), b"ab\xff\xfe, cd\xc3. ef"
+    ids = Tokenizer.from_file(path).encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    encoder = tokens._Encoder(Path(path).read_text("utf-8"))
+    assert encoder.encode(pa.array([b"other", text], pa.large_binary())[1:]) == [struct.pack(f"<{len(ids)}I", *ids)]
 
 
 def test_odd_documents_are_cut_packed_and_assembled_without_loss(spark):

@@ -3,10 +3,12 @@
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,12 +16,15 @@ from tickertone.llm.frames import bytes_of
 
 TOKEN_BYTES = 4
 
-_CACHE_BYTES = 88 * 2**20
-_CACHE_ENTRY_OVERHEAD = 120
+_CACHE_BYTES = 40 * 2**20
+_CACHE_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
+# Each batch adds a chunk to the cache. Counting it as at least this large bounds their number.
+_LEAST_CHUNK_BYTES = 2**15
 
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&)*,.:;?]*)")
-_PROBE = f"One, two  3\tit's\n\nÉté ... <b>\r\n42 so!#$%&)*,.:;? {_LETTERS} {' '.join(_LETTERS)}"
+_SIGNS = "!#$%&)*,.:;?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_PROBE = f"One, two  3\tit's\n\nÉté ... <b>\r\n42 so{_SIGNS} {_LETTERS} {' '.join(_LETTERS)}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,9 +49,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
         for batch in (part.slice(first, 1000) for part in batches for first in range(0, len(part), 1000)):
+            # Arrow keeps what earlier batches and other operators have freed in this worker, unless told otherwise.
+            pa.default_memory_pool().release_unused()
             pieces = []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = encoder.encode(text) + _packed([end_id])
+            for row, ids in enumerate(encoder.encode(batch["text"])):
+                ids += _packed([end_id])
                 for piece, start in enumerate(range(0, len(ids) // TOKEN_BYTES, max_length)):
                     part = ids[start * TOKEN_BYTES : (start + max_length) * TOKEN_BYTES]
                     pieces.append((row, piece, start, len(part) // TOKEN_BYTES, part))
@@ -59,11 +66,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_i
     return texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
 
 
-class _Encoder(dict):
+class _Encoder:
     """A tokenizer with a bounded cache of the ids of the words that it has seen.
 
     Two shortcuts are taken, each only if it gives the tokenizer's own ids on a probe. Texts are encoded word by word,
     and a word of plain Latin letters goes straight to the tokenizer's model, spelled as its earlier stages spell them.
+    The cache is kept in Arrow arrays, where a word takes a quarter of the room that it would in a dictionary.
     """
 
     def __init__(self, definition: str):
@@ -73,37 +81,48 @@ class _Encoder(dict):
         self._tokenize_piece = self._tokenizer.model.tokenize
         self._spelling = [self._spelled(chr(code)) for code in range(256)]
         for by_word, direct in ((True, True), (True, False), (False, False)):
-            self.clear()
-            self._by_word, self._direct, self._room = by_word, direct, _CACHE_BYTES
-            if self.encode(_PROBE.encode()) == self._whole(_PROBE):
+            self._by_word, self._direct, self._cache, self._room = by_word, direct, [], _CACHE_BYTES
+            if self.encode(pa.array([_PROBE.encode()])) == [self._whole(_PROBE)]:
                 break
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text, which is given in UTF-8."""
         if not self._by_word:
-            return self._whole(text.decode(errors="replace"))
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
+            return [self._whole(text.decode(errors="replace")) for text in texts.to_pylist()]
+        ids_of = self._with_signs_apart if self._direct else self._look_up
+        return _word_by_word(texts.cast(pa.binary()).view(pa.string()), ids_of).to_pylist()
+
+    def _with_signs_apart(self, words: pa.Array) -> pa.Array:
+        """A word is thus cached once, whatever punctuation follows it."""
+        parted = pc.replace_substring_regex(words, f"^([{_LETTERS}]+)([{_SIGNS}]+)$", r"\1 \2")
+        return _word_by_word(parted, self._look_up)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are hashed and the cache is scanned, so the cache needs no index."""
+        cache = pa.Table.from_batches(self._cache, _CACHE_SCHEMA)
+        places = pc.index_in(cache["word"], words)
+        known, unseen = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        unseen[known] = False
+        new = words.filter(unseen)
+        learned = pa.array(list(map(self._of_word, new.view(pa.binary()).to_pylist())), pa.binary())
+        if len(new):
+            self._remember(pa.record_batch([new, learned], _CACHE_SCHEMA))
+        ids = pa.concat_arrays([*cache["ids"].filter(places.is_valid()).chunks, learned])
+        return ids.take(np.concatenate([known, np.flatnonzero(unseen)]).argsort())
+
+    def _of_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if self._direct and (plain := _PLAIN_WORD.fullmatch(text)):
-            letters, signs = plain.groups()
-            if signs:
-                ids = self[letters.encode()] + self[signs.encode()]
-            else:
-                ids = _packed([token.id for token in self._tokenize_piece(letters.translate(self._spelling))])
-        else:
-            ids = self._whole(text)
-        self[word] = ids
-        self._room -= len(word) + len(ids) + _CACHE_ENTRY_OVERHEAD
+        if self._direct and _PLAIN_WORD.fullmatch(text):
+            return _packed([token.id for token in self._tokenize_piece(text.translate(self._spelling))])
+        return self._whole(text)
+
+    def _remember(self, chunk: pa.RecordBatch) -> None:
+        """Common words are met early, so a full cache forgets its newest chunks."""
+        self._cache.append(chunk)
+        self._room -= max(chunk.nbytes, _LEAST_CHUNK_BYTES)
         if self._room < 0:
-            self._forget_newest()
-        return ids
-
-    def _forget_newest(self) -> None:
-        """Common words are met early, so the newest entries are the least likely to be needed again."""
-        while self._room < _CACHE_BYTES // 4 and self:
-            word, ids = self.popitem()
-            self._room += len(word) + len(ids) + _CACHE_ENTRY_OVERHEAD
+            while self._room < _CACHE_BYTES // 4:
+                self._room += max(self._cache.pop().nbytes, _LEAST_CHUNK_BYTES)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -114,5 +133,13 @@ class _Encoder(dict):
         return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
 
 
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Join the ids of each text's words, asking ``ids_of`` once for all distinct ones."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    ids = ids_of(words.dictionary).cast(pa.large_binary()).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", ids.type))
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
