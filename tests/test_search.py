@@ -34,6 +34,12 @@ def test_an_edit_that_removes_the_ticker_hides_the_earlier_fetch(spark):
     assert search_posts(frame(spark, "raw_posts", fetches), "ACME").isEmpty()
 
 
+def test_extra_columns_with_odd_names_are_carried_along(spark):
+    fetches = frame(spark, "raw_posts", [fetch("a", "ACME")]).selectExpr("*", "1 AS `a.b`", "2 AS `c`` d`")
+    found = find_mentions(fetches, watching(spark, "ACME")).first()
+    assert (found["a.b"], found["c` d"]) == (1, 2)
+
+
 def test_a_refetch_that_leaves_the_range_hides_the_earlier_fetch(spark):
     fetches = [fetch("a", created="2024-03-29", fetched="2024-03-30"), fetch("a", fetched="2024-03-31")]
     assert search_posts(frame(spark, "raw_posts", fetches), "ACME", time_range="week").isEmpty()

@@ -1,12 +1,13 @@
 import subprocess
 import sys
+import threading
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
 
 from tickertone.models import topics
-from tickertone.session import is_single_process, scratch_folder
+from tickertone.session import in_parallel, is_single_process, scratch_folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -37,3 +38,21 @@ def test_single_process_masters(master, expected):
 def test_helpers_of_tasks_load_where_the_library_is_not_installed():
     worker = "import pickle, sys; sys.modules['tickertone'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(topics._divide_terms), check=True)
+
+
+def test_steps_overlap_and_answer_in_order(spark):
+    meeting = threading.Barrier(3, timeout=60)
+
+    def step(number: int) -> tuple[int, bool]:
+        meeting.wait()
+        return number, threading.current_thread() is threading.main_thread()
+
+    assert in_parallel(spark, lambda: step(0), lambda: step(1), lambda: step(2)) == [(0, True), (1, False), (2, False)]
+    assert in_parallel(spark) == []
+
+
+def test_a_failed_step_lets_the_others_finish(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, lambda: 1 / 0, *[lambda: finished.append(True)] * 8)
+    assert len(finished) == 8

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text. Such text reaches the JVM in one call, where a column takes several for each node."""
+    return f"`{name.replace('`', '``')}`"

@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import quoted
 from tickertone.functions.text import strip_ticker
 from tickertone.functions.times import as_utc
 from tickertone.operators.normalize import normalize_text
@@ -108,14 +109,14 @@ def monitor_watchlist(
     if not _is_done(run, warehouse):
         usable, unusable = words.load_during(find)
         check_non_empty(usable, f"staging table of {run}", strict)
-        counts = ingest_counts(watchlist, staged=as_run(usable, run_time))
+        counts = warehouse.report("ingest_counts")
         in_parallel(
             warehouse.spark,
             lambda: _stage_and_append(usable, unusable, words, warehouse, run_time, run),
-            lambda: warehouse.report("ingest_counts").replace(counts),
+            lambda: counts.replace(ingest_counts(watchlist, staged=as_run(usable, run_time))),
         )
         release(usable)
-        log.info("%s is done; its rows per ticker are in %s", run, warehouse.report("ingest_counts").path)
+        log.info("%s is done; its rows per ticker are in %s", run, counts.path)
     return warehouse.history.read(batch=run)
 
 
@@ -145,7 +146,6 @@ def backfill_watchlist(
     """
     run = run_id("backfill", run_time)
     tickers = ticker_dictionary(watchlist)
-    words.load_during(tickers.load)
 
     def stamped(rows: DataFrame, where: Column) -> DataFrame:
         return stamp_load_time(watched_posts(rows, tickers, ~is_pinned() & where), run_time)
@@ -155,11 +155,8 @@ def backfill_watchlist(
         rejected = rejected_posts(per_ticker(stamped(faulty, ~has_usable_counters())))
         warehouse.quarantine(UNUSABLE_POSTS).append(rejected, [run])
 
-    in_parallel(
-        warehouse.spark,
-        lambda: append_scored(score_posts(stamped(fetches, has_usable_counters()), words), warehouse.history, run),
-        set_aside,
-    )
+    usable = words.load_during(lambda: stamped(fetches, has_usable_counters()))
+    in_parallel(warehouse.spark, lambda: append_scored(score_posts(usable, words), warehouse.history, run), set_aside)
     return warehouse.history.read(batch=run)
 
 
@@ -185,8 +182,8 @@ def _history_rows(posts: DataFrame, words: Words) -> DataFrame:
     rows = score_sentiment(bodies, words.lexicon).withColumn("stock", F.explode_outer("tickers"))
     titles = rows.withColumn("title_cleaned", strip_ticker("title", "stock"))
     fields = [name for name in posts.columns if name not in ("saved_dt_utc", "tickers")]
-    return normalize_text(titles, words.normal_forms, ["title_cleaned"]).select(
-        *fields, "stock", "saved_dt_utc", "title_cleaned", "text_cleaned", *SCORES
+    return normalize_text(titles, words.normal_forms, ["title_cleaned"]).selectExpr(
+        *map(quoted, fields), "stock", "saved_dt_utc", "title_cleaned", "text_cleaned", *SCORES
     )
 
 

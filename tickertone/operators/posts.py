@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import quoted
 from tickertone.functions.text import collapse_newlines, strip_ticker
 from tickertone.functions.times import epoch_to_timestamp, timestamp_literal
 from tickertone.operators import joins
@@ -44,10 +44,9 @@ def newest_fetch(fetches: DataFrame, where: Column | None = None, per: Sequence[
     keys = ["id", *per]
     if where is None:
         return greatest_per_group(fetches, keys, ["fetched_at"])
-    payload = [name for name in fetches.columns if name not in (*keys, "fetched_at")]
-    slim = fetches.withColumn("_wanted", where).withColumns(
-        {name: F.expr(f"CASE WHEN _wanted THEN `{name}` END") for name in payload}
-    )
+    names, always = map(quoted, fetches.columns), set(map(quoted, [*keys, "fetched_at"]))
+    fields = [name if name in always else f"CASE WHEN _wanted THEN {name} END AS {name}" for name in names]
+    slim = fetches.withColumn("_wanted", where).selectExpr(*fields, "_wanted")
     return greatest_per_group(slim, keys, ["fetched_at"]).where("_wanted").drop("_wanted")
 
 
@@ -57,7 +56,7 @@ def with_later_fetches(candidates: DataFrame, fetches: DataFrame) -> DataFrame:
     :func:`newest_fetch` gives the same candidates from these rows as from all, but of the rest of the archive only the
     keys are read, and only from the time of the first candidate on. ``candidates`` must be cheap to read again.
     """
-    rows, first = candidates.agg(F.count("*"), F.min("fetched_at")).first()
+    rows, first = candidates.selectExpr("count(*)", "min(fetched_at)").first()
     if first is None:
         return candidates
     seen = candidates.groupBy("id").agg(F.max("fetched_at").alias("_seen"))
@@ -71,7 +70,7 @@ def look_up_fetches(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
 
     Only the chosen fetches' text is shuffled. If the table is too large to broadcast, a filter of its keys is.
     """
-    size, first, last = chosen.agg(F.sum(F.size("tickers")), F.min("fetched_at"), F.max("fetched_at")).first()
+    size, first, last = chosen.selectExpr("sum(size(tickers))", "min(fetched_at)", "max(fetched_at)").first()
     if size is None:
         return fetches.join(chosen.limit(0), list(FETCH_KEY))
     likely = fetches.where(F.col("fetched_at").between(timestamp_literal(first), timestamp_literal(last)))
@@ -84,12 +83,14 @@ def look_up_fetches(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def is_pinned() -> Column:
     """Whether a fetched post is pinned. A missing flag means that it is not."""
-    return F.coalesce("stickied", F.lit(False))
+    return F.expr("coalesce(stickied, false)")
 
 
 def has_usable_counters() -> Column:
     """Whether all counters of a fetched post are present and fit the staging table's 32-bit columns."""
-    return reduce(and_, (F.isnotnull(name) & F.col(name).between(*INT_RANGE) for name in RAW_COUNTERS))
+    least, most = INT_RANGE
+    checks = (f"{name} IS NOT NULL AND {name} >= {least} AND {name} <= {most}" for name in RAW_COUNTERS)
+    return F.expr(" AND ".join(checks))
 
 
 def drop_stickied(posts: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def cast_counters(flat_posts: DataFrame) -> DataFrame:
     """Narrow the three counters to 32 bits. One that is missing or too large fails the job."""
 
     def narrowed(name: str) -> Column:
-        failure = F.raise_error(F.concat(F.lit(f"unusable {name} in post "), "post_id"))
-        return F.coalesce(F.col(name).try_cast("int"), failure)
+        failure = f"raise_error(concat('unusable {name} in post ', post_id))"
+        return F.expr(f"coalesce(try_cast({name} AS INT), {failure})")
 
     return flat_posts.withColumns({name: narrowed(name) for name in STAGED_COUNTERS})
 

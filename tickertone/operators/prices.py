@@ -53,7 +53,8 @@ def series_entries(answers: DataFrame) -> DataFrame:
     """One row per ``entry``, with its ``position`` from 1 and the ``problem`` that keeps it from being read, if any."""
     entries = answers.select("*", F.posexplode("series").alias("position", "entry")).drop("series")
     # A number holds no space, so one match over the joined fields checks all eight.
-    numbers = F.concat_ws(" ", *(F.expr(f"coalesce(entry.{field}, '')") for field in BAR_FIELDS.values()))
+    fields = ", ".join(f"coalesce(entry.{field}, '')" for field in BAR_FIELDS.values())
+    numbers = F.expr(f"concat_ws(' ', {fields})")
     well_formed = numbers.rlike(rf"^{' '.join([_NUMBER] * len(BAR_FIELDS))}\z")
     problem = F.when(_trade_date().isNull(), "bad_date").when(~well_formed, "bad_number")
     return entries.withColumns({"position": F.col("position") + 1, "problem": problem})

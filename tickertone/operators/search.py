@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import quoted
 from tickertone.functions.text import count_of, post_text, search_tokens
 from tickertone.functions.times import epoch_seconds
 from tickertone.operators.dictionary import WordSet
@@ -192,8 +193,8 @@ def with_named_tickers(posts: DataFrame, tickers: WordSet, where: Column | None
     """
     words = search_tokens(post_text())
     tokenised = posts.withColumn("_words", words if where is None else F.when(where, words))
-    return tickers.look_up(tokenised, _words="_words").select(
-        *posts.columns, F.array_compact("_words").alias("named"), F.array_size("_words").alias("tokens")
+    return tickers.look_up(tokenised, _words="_words").selectExpr(
+        *map(quoted, posts.columns), "array_compact(_words) AS named", "array_size(_words) AS tokens"
     )
 
 

@@ -26,7 +26,7 @@ def valences(lexicon: DataFrame) -> DataFrame:
 
 def base_forms(lemmas: DataFrame) -> DataFrame:
     """``word`` and ``lemma`` of the words that normalising replaces. Of several lemmas the least counts."""
-    return lemmas.groupBy("word").agg(F.min("lemma").alias("lemma")).where(F.col("lemma") != PRONOUN_LEMMA)
+    return lemmas.groupBy("word").agg(F.expr("min(lemma) AS lemma")).where(f"lemma != '{PRONOUN_LEMMA}'")
 
 
 def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
@@ -36,8 +36,8 @@ def default_stop_words(spark: SparkSession, language: str = "english") -> DataFr
 
 def lexicon_dictionary(lexicon: DataFrame) -> Dictionary:
     """Map each word to its weight as a valence, a booster and a negator; a role that it lacks is null."""
-    weights = [F.expr(f"max(weight) FILTER (WHERE kind = '{kind}')").alias(kind) for kind in LEXICON_KINDS]
-    return Dictionary(lexicon.groupBy("word").agg(F.struct(*weights).alias("value")))
+    weights = ", ".join(f"max(weight) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in LEXICON_KINDS)
+    return Dictionary(lexicon.groupBy("word").agg(F.expr(f"struct({weights}) AS value")))
 
 
 def stop_word_dictionary(stop_words: DataFrame) -> WordSet:
@@ -53,8 +53,8 @@ def lemma_dictionary(lemmas: DataFrame) -> Dictionary:
 def normal_form_dictionary(stop_words: DataFrame, lemmas: DataFrame) -> Dictionary:
     """Map each stop word to nothing, and each other inflected form to its base form."""
     # The empty lemma is the least of all, so a stop word is dropped even if it has a base form.
-    entries = lemmas.select("word", "lemma").unionByName(stop_words.select("word", F.lit("").alias("lemma")))
-    return lemma_dictionary(entries.where(F.col("word") != ""))
+    entries = lemmas.selectExpr("word", "lemma").unionByName(stop_words.selectExpr("word", "'' AS lemma"))
+    return lemma_dictionary(entries.where("word != ''"))
 
 
 @dataclass(frozen=True)

@@ -89,8 +89,13 @@ def monitor_then_rebuild(
 def posts_to_daily_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the sentiment table straight from the raw posts. Each title is scored once, whatever it names."""
     fetches, watchlist, lexicon = read_inputs(spark, data_dir, "raw_posts", "watchlist", "lexicon")
-    posts = watched_posts(fetches, ticker_dictionary(watchlist), ~is_pinned() & has_usable_counters())
-    scored = score_sentiment(flatten_posts(posts, keep=["tickers"]), lexicon_dictionary(lexicon))
+    weights = lexicon_dictionary(lexicon)
+
+    def find() -> DataFrame:
+        posts = watched_posts(fetches, ticker_dictionary(watchlist), ~is_pinned() & has_usable_counters())
+        return flatten_posts(posts, keep=["tickers"])
+
+    scored = score_sentiment(in_parallel(spark, find, weights.load)[0], weights)
     daily = daily_sentiment_of_distinct_posts(scored.withColumn("stock", F.explode("tickers")))
     return refresh_table(daily, Warehouse(spark, warehouse_dir).sentiment)
 

@@ -107,10 +107,14 @@ def with_all_cores(stored: DataFrame) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent actions together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+    """Submit independent actions together, so that small ones do not leave the cluster idle.
+
+    The first runs on the caller's thread, which needs no new connection to the JVM. If a step fails, the others still
+    finish before its error is raised.
+    """
+    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS - 1) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps[1:]]
+        return [step() for step in steps[:1]] + [future.result() for future in futures]
 
 
 @cache

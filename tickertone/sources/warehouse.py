@@ -25,6 +25,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._history_layout = history_layout
+        self._tables: dict[tuple[str, Layout | None], Table] = {}
 
     def path(self, name: str) -> str:
         """The location of something that is not a table, such as a model or a stream's checkpoint."""
@@ -32,7 +33,9 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """Any table by its name."""
-        return Table(self.spark, self.path(name), layout)
+        if (name, layout) not in self._tables:
+            self._tables[name, layout] = Table(self.spark, self.path(name), layout)
+        return self._tables[name, layout]
 
     @property
     def history(self) -> Table:
