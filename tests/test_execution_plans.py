@@ -31,6 +31,13 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def own_scratch(settings, monkeypatch, tmp_path):
+    """A scratch folder that no other application writes to. Spark's own setting cannot change in a running session."""
+    monkeypatch.setattr("tickertone.session.SHARED_FOLDER_SETTING", "tests.scratch")
+    settings({"tests.scratch": str(tmp_path)})
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange \w+", plan))
 
@@ -183,6 +190,7 @@ def test_sound_price_entries_are_dropped_before_the_shuffle(spark, plan_of):
 
 
 @pytest.mark.parametrize("plan", [learning.expand_lexicon, learning.learn_word_valences])
+@pytest.mark.usefixtures("own_scratch")
 def test_iterations_leave_only_the_tables_that_their_result_reads(spark, sample_dir, plan):
     shared = Path(urlparse(scratch_folder(spark, "any")).path).parent
     before = set(shared.glob("step-*"))
