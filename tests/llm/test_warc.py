@@ -83,6 +83,17 @@ def test_damage_is_reported_and_does_not_hide_other_records(spark, tmp_path):
     assert kinds == [("damaged", None), ("response", "<whole>"), ("damaged", None)]
 
 
+def test_plain_archives_give_the_same_records_as_compressed_ones_and_are_never_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "64"})
+    blocks = [b"", b"\xff\xfe", b"a\r\n", b"\r\n\r\n" + record("response", "forged"), b"ends\r\n"]
+    content = b"junk\r\n\r\n" + b"".join(record("response", str(number), own) for number, own in enumerate(blocks))
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "empty.warc").touch()
+    expected = [(None, b"junk"), *((f"<{number}>", own) for number, own in enumerate(blocks))]
+    assert_same_rows(read_records(spark, str(tmp_path)).select("record_id", "payload").collect(), expected * 2)
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     write_warc(table(spark, [], PAGES), str(tmp_path / "archives"), WHEN)
     assert assemble_captures(read_records(spark, str(tmp_path / "archives"))).isEmpty()

@@ -32,16 +32,21 @@ _BATCH_BYTES = 8 * 2**20
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the ``.gz`` archives in ``path``, on any file system that Spark reads.
+    """One row per record of the ``.gz`` and plain ``.warc`` archives in ``path``, on any file system that Spark reads.
 
     The columns are ``record_type``, ``record_id``, ``concurrent_to``, ``refers_to``, ``target_uri``, ``date``,
-    ``stated_digest``, ``fields`` (the HTTP head, or a block of named fields) and the ``payload`` as stored. Files are
-    streamed, so a task holds only a batch of records. A block ends by its stated length, whatever it contains. Bytes
-    that are no record, and a record that is cut short, come as the payload of a row of type ``damaged``.
+    ``stated_digest``, ``fields`` (the HTTP head, or a block of named fields) and the ``payload`` as stored. A block
+    ends by its stated length, whatever it contains. Bytes that are no record, and a record that is cut short, come as
+    the payload of a row of type ``damaged``.
+
+    Compressed files are streamed, so a task holds only a batch of records. Spark would split a plain file in the middle
+    of a record, so a task holds that whole, and Spark refuses one of over 2 GB: compress large archives.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch], whole_files: bool = False) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["chunk"].to_pylist()))
+        if whole_files:
+            rows = ((file, part) for file, data in rows for part in data.removesuffix(_BLANK_LINE).split(_BLANK_LINE))
         records, size = [], 0
         for _, own in groupby(rows, itemgetter(0)):
             for record in _records(map(itemgetter(1), own)):
@@ -54,7 +59,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     chunks = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz")
     chunks = chunks.selectExpr("xxhash64(_metadata.file_path) AS file", "binary(value) AS chunk")
-    return chunks.mapInArrow(parse, from_arrow_schema(_RECORD))
+    found = chunks.mapInArrow(parse, from_arrow_schema(_RECORD))
+    plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
+    if not plain.inputFiles():
+        return found
+    files = plain.selectExpr("xxhash64(path) AS file", "content AS chunk")
+    return found.union(files.mapInArrow(lambda batches: parse(batches, whole_files=True), found.schema))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
