@@ -213,10 +213,35 @@ def test_neighbours_across_buckets_are_those_of_brute_force(spark):
         for word, order in enumerate(np.argsort(-directions @ directions.T))
         for rank in (1, 2, 3)
     ]
-    nearest = word_vectors.nearest_words(vectors, limit=3, bucket_words=10, tables=32)
+    nearest = word_vectors.nearest_words(vectors, limit=3, bucket_words=10)
     assert_same_rows(nearest.drop("similarity").collect(), expected)
 
 
+@pytest.mark.parametrize("centre", [0, 30], ids=["scattered", "crowded"])
+def test_no_neighbour_is_lost_in_a_vocabulary_of_many_buckets(spark, centre):
+    matrix = np.random.default_rng(5).normal(centre, size=(400, 64)).astype("float32").astype("float64")
+    vectors = spark.createDataFrame(
+        [(f"{word:03}", row.tolist()) for word, row in enumerate(matrix)], "word string, vector array<float>"
+    )
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = [
+        (f"{word:03}", rank, f"{order[rank]:03}")
+        for word, order in enumerate(np.argsort(-(directions @ directions.T).round(9), kind="stable"))
+        for rank in range(1, 6)
+    ]
+    assert_same_rows(word_vectors.nearest_words(vectors, bucket_words=40).drop("similarity").collect(), expected)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 40])
+def test_equally_near_words_are_ranked_by_name_however_few_there_are(spark, size):
+    names = [f"{word:02}" for word in range(size)]
+    vectors = spark.createDataFrame([(name, [1.0, 2.0]) for name in names], "word string, vector array<float>")
+    expected = [
+        (name, rank, other, 1.0) for name in names for rank, other in enumerate(sorted(set(names) - {name})[:5], 1)
+    ]
+    assert_same_rows(word_vectors.nearest_words(vectors, bucket_words=8).collect(), expected)
+
+
 def test_similar_words_of_the_sample_recall_those_of_brute_force(spark, sample_dir):
     posts = newest_fetch(read_input(spark, sample_dir, "raw_posts"))
     vectors = word_vectors.learn_word_vectors(with_terms(posts, read_words(spark, sample_dir).normal_forms)).collect()

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.groups import top_per_group
-from tickertone.operators.joins import join_by_size, measured_join
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.operators.joins import join_by_size
+from tickertone.session import materialize, materialize_and_measure, with_all_cores
 
 # Raising context counts to this power keeps rare contexts from looking informative.
 _CONTEXT_SMOOTHING = 0.75
 
+# A task holds the cosines of so many words at a time.
+_STRIP_WORDS = 128
+
 
 def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 1, dimensions: int = 256) -> DataFrame:
     """``word``, ``occurrences`` and ``vector`` for the ``terms`` that occur at least ``min_count`` times.
@@ -58,44 +61,50 @@ def learn_word_vectors(posts: DataFrame, reach: int = 2, min_count: int = 1, dim
     return sparse.withColumn("vector", F.map_values(dense))
 
 
-def nearest_words(vectors: DataFrame, limit: int = 5, bucket_words: int = 1024, tables: int = 16) -> DataFrame:
-    """Each word's ``limit`` nearest other words by cosine ``similarity``, among those that share a bucket with it.
+def nearest_words(vectors: DataFrame, limit: int = 5, bucket_words: int = 8192) -> DataFrame:
+    """Each word's ``limit`` nearest other words in the whole vocabulary, by cosine ``similarity`` and then by name.
 
-    In each of the ``tables``, random hyperplanes cut the vocabulary into buckets of about ``bucket_words`` (Charikar,
-    2002), and a bucket that comes out over twice that size is split, differently in each table. Candidates are ranked
-    by their exact cosine. The work grows in proportion to the vocabulary; more tables find more of the far neighbours.
+    The words are dealt into buckets of up to about ``bucket_words``, and every two buckets meet in one tile. That size
+    bounds a task's memory and has no bearing on the result. The work grows with the square of the vocabulary: a word's
+    nearest neighbours are often 60 degrees away, too far for random projections to skip many pairs without losing them.
     """
     stored, vocabulary = materialize_and_measure(vectors.select("word", "vector"), size=F.count("*"))
-    planes = math.ceil(math.log2(max(2, vocabulary["size"] / bucket_words)))
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    buckets = math.ceil(max(vocabulary["size"] / bucket_words, math.sqrt(2 * cores)))
 
-    def directions(column: pa.Array) -> np.ndarray:
-        matrix = column.flatten().to_numpy().reshape(len(column), -1).astype("float64")
+    def directions(words: pa.Table) -> np.ndarray:
+        matrix = words["vector"].combine_chunks().flatten().to_numpy().reshape(len(words), -1).astype("float64")
         return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo("float32").tiny)
 
-    @F.arrow_udf("array<long>")
-    def buckets_of(column: pa.Array) -> pa.Array:
-        matrix = directions(column)
-        sides = matrix @ np.random.default_rng(0).normal(size=(matrix.shape[1], tables * planes)) > 0
-        codes = sides.reshape(-1, tables, planes) @ (1 << np.arange(planes))
-        return pa.array(list(codes * tables + np.arange(tables)))
-
-    def best_in_bucket(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("word")
-        names, matrix = bucket["word"].cast(pa.string()), directions(bucket["vector"].combine_chunks())
-        # Rounding makes a pair's cosine the same in every bucket, and a stable sort settles ties by name.
-        cosines = (matrix @ matrix.T).round(9)
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(limit, len(names) - 1)
-        columns = np.argsort(-cosines, axis=1, kind="stable")[:, :kept].ravel()
-        rows = np.repeat(np.arange(len(names)), kept)
-        return pa.table({"word": names.take(rows), "neighbour": names.take(columns), "cosine": cosines[rows, columns]})
-
-    placed = materialize(stored.withColumn("bucket", buckets_of("vector"))).withColumn("bucket", F.explode("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * bucket_words)).alias("parts"))
-    split = measured_join(placed, sizes, ["bucket"], spread_by="word").withColumn(
-        "part", F.pmod(F.xxhash64("word", "bucket"), F.col("parts"))
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("word")
+        names, matrix = tile["word"].cast(pa.string()), directions(tile)
+        bucket, partner = tile["bucket"].to_numpy(), tile["partner"].to_numpy()
+        shape = (len(tile), min(limit, len(tile)))
+        nearest, best = np.zeros(shape, "int64"), np.full(shape, -np.inf)
+        for side in np.unique(bucket):
+            asking, offered = np.flatnonzero(partner == side), np.flatnonzero(bucket == side)
+            candidates = matrix[offered].T
+            for first in range(0, len(asking), _STRIP_WORDS):
+                strip = asking[first : first + _STRIP_WORDS]
+                # Rounding makes equal cosines the same in every tile, and the first maximum settles ties by name.
+                cosines = (matrix[strip] @ candidates).round(9)
+                cosines[strip[:, None] == offered] = -np.inf
+                for rank in range(shape[1]):
+                    rows, columns = np.arange(len(strip)), cosines.argmax(axis=1)
+                    nearest[strip, rank], best[strip, rank] = offered[columns], cosines[rows, columns]
+                    cosines[rows, columns] = -np.inf
+        met = np.nonzero(best > -np.inf)
+        return pa.table({"word": names.take(met[0]), "neighbour": names.take(nearest[met]), "similarity": best[met]})
+
+    placed = (
+        with_all_cores(stored)
+        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        .withColumn("tile", F.least("bucket", "partner") * buckets + F.greatest("bucket", "partner"))
     )
-    found = split.groupBy("bucket", "part").applyInArrow(best_in_bucket, "word string, neighbour string, cosine double")
-    candidates = found.groupBy("word", "neighbour").agg(F.max("cosine").alias("similarity"))
-    ranked = top_per_group(candidates, ["word"], [F.desc("similarity"), "neighbour"], limit)
+    # A tile is much work for its bytes, so the number of tasks follows the tiles and not the size of the shuffle.
+    tiles = placed.repartition(math.comb(buckets + 1, 2), "tile").groupBy("tile")
+    found = tiles.applyInArrow(best_in_tile, "word string, neighbour string, similarity double")
+    ranked = top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], limit)
     return ranked.select("word", "rank", "neighbour", "similarity")
