@@ -57,3 +57,10 @@ def test_the_sample_agrees_with_sql_and_compression_rejects_no_good_document(spa
     assert_agrees_with_sql(verdicts, sample_dir, queries_sql.WORD_COUNTS)
     labelled = verdicts.join(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     assert labelled.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
+
+
+def test_compression_rejects_junk_of_the_sample_that_the_word_counts_let_through(spark, sample_dir):
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    junk = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("quality = 0 AND NOT base_failed")
+    reasons = Counter(row.reason for row in junk.collect())
+    assert reasons["repetitive"] > reasons.total() / 3

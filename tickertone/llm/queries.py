@@ -10,7 +10,7 @@ from tickertone.llm.frames import bytes_of
 from tickertone.llm.mixing import mix_sources
 from tickertone.llm.packing import pack_pieces
 from tickertone.llm.quality_model import QualityModel, score_quality, train_quality_model
-from tickertone.llm.quality_rules import judge_quality
+from tickertone.llm.quality_rules import PROSE_BANDS, QualityLimits, judge_quality
 from tickertone.llm.secret_scan import PATTERNS, find_secrets
 from tickertone.llm.sharding import assign_shards
 from tickertone.llm.simhash import find_near_copies
@@ -29,6 +29,21 @@ ROW_OVERHEAD_BYTES = 16
 NEAR_COPY_SETTINGS = {"shingle_words": 4, "max_distance": 4}
 MIX_SETTINGS = {"weights": (5, 2, 1), "budget_share": 1.5, "max_repeats": 2}
 
+# The general bands admit prose of any script and vocabulary, and with it most spam. These lower limits fit this
+# corpus: they lie 10% under the median ratio of its documents from 2,048 bytes on, and 20% under it up to 512 bytes,
+# where one repeated line moves the ratio far.
+QUALITY_BANDS = PROSE_BANDS | {
+    256: (0.515, 0.95),
+    512: (0.486, 0.855),
+    1024: (0.465, 0.76),
+    2048: (0.443, 0.73),
+    4096: (0.419, 0.70),
+    8192: (0.401, 0.69),
+    16384: (0.384, 0.68),
+    32768: (0.374, 0.67),
+    65536: (0.361, 0.66),
+}
+
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -81,7 +96,8 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether those and its compression let it stay."""
-    return judge_quality(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return judge_quality(docs, QualityLimits(bands=QUALITY_BANDS)).select(
         "doc_id",
         "n_words",
         "word_chars",
