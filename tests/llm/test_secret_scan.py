@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,33 @@ def test_random_keys_of_every_encoding_are_found_and_patterned_tokens_are_not(sp
     assert [texts[number] for number in range(len(keys), len(texts)) if found[number]] == []
 
 
+def test_keys_with_separators_are_held_to_their_own_encoding(spark):
+    dice = random.Random(3)
+
+    def key(encoding: str, size: int) -> str:
+        return "".join(dice.choices(ENCODINGS[encoding][1], k=size))
+
+    shapes = {
+        "uuid": lambda: str(uuid.UUID(key("hex", 32), version=4)),
+        "prefixed uuid": lambda: f"session_{uuid.UUID(key('hex', 32), version=4)}".upper(),
+        "prefixed hex": lambda: f"sk-{key('hex', 24)}",
+        "prefixed base36": lambda: f"billing-service-production-{key('base36', 28)}",
+        "prefixed base64": lambda: f"billing-service-production-signing-key-{key('base62', 12)}+{key('base62', 12)}",
+        "grouped base32": lambda: "-".join(key("base32", 4) for _ in range(8)),
+        "hex in a path": lambda: f"hooks/{key('hex', 24)}/added/events",
+    }
+    keys = [(shape, make()) for shape, make in shapes.items() for _ in range(50)]
+    docs = documents(spark, enumerate(f"é {token} and so on" for _, token in keys))
+    found = dict(find_secrets(docs).select("doc_id", "secrets").collect())
+    caught = [shape for number, (shape, token) in enumerate(keys) if (2, 2 + len(token), "random") in found[number]]
+    assert {shape: caught.count(shape) for shape in shapes if caught.count(shape) < 48} == {}
+
+
+def test_separators_do_not_make_patterned_tokens_look_random(spark):
+    texts = ["00000000-0000-0000-0000-000000000000", "sk-" + "0123" * 6, "-" * 24 + "a7", "docs/v2/getting-started"]
+    assert find_secrets(documents(spark, enumerate(texts))).where(F.size("secrets") > 0).isEmpty()
+
+
 def test_false_discovery_control_steps_up_and_favours_short_tokens(spark):
     def survivors(*tests: tuple[int, float]) -> list[float]:
         spans = F.array(*(F.expr(f"named_struct('start', 0, 'end', {size}, 'p', {p}D)") for size, p in tests))

@@ -23,6 +23,8 @@ ENCODINGS = {
 _RUN_CLASSES = (string.digits, string.ascii_uppercase, string.ascii_lowercase, "+/")
 _POOLED_CELLS = (string.digits + "+/", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "aeiou", "bcdfghjklmnpqrstvwxyz")
 
+_SEPARATORS = "+/_-"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often and in whatever loops the body uses it."""
@@ -45,6 +47,24 @@ def randomness_p_value(token: Column) -> Column:
     return let(F.translate(token, "-_", "+/"), lambda own: let(_encoding_of(own), lambda found: battery(own, found)))
 
 
+def best_p_value(run: Column, min_length: int) -> Column:
+    """The greatest :func:`randomness_p_value` of any reading of a run, which is patterned only if all of them are.
+
+    A sign may be a base64 symbol, set a key off from its prefix, or divide a key into groups as in a UUID. So beside
+    the run itself, its readings are its parts, and each longest stretch of parts in one alphabet with the signs taken
+    out. Those of at least ``min_length`` symbols count, each in its own encoding; shorter ones pass for random by luck.
+    """
+    parts = [F.split(run, f"[{signs}]") for signs in (_SEPARATORS, "+/", "_-")]
+    stretches = [
+        F.regexp_extract_all(run, F.lit(rf"(?<!\p{{Alnum}})[{alphabet}{_SEPARATORS}]+(?!\p{{Alnum}})"), 0)
+        for _, alphabet in ENCODINGS.values()
+        if alphabet.isalnum()
+    ]
+    joined = F.transform(F.concat(*stretches), lambda stretch: F.translate(stretch, _SEPARATORS, ""))
+    readings = F.filter(F.concat(F.array(run), *parts, joined), lambda reading: F.length(reading) >= min_length)
+    return F.array_max(F.transform(F.array_distinct(readings), randomness_p_value))
+
+
 def undismissed(candidates: Column, false_dismissal_rate: float) -> Column:
     """The elements, structs with ``start``, ``end`` and ``p``, that are not shown to be patterned.
 

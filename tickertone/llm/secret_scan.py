@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.frames import text_of
-from tickertone.llm.randomness import let, randomness_p_value, undismissed
+from tickertone.llm.randomness import best_p_value, let, undismissed
 
 # Each kind's pattern, the group that ends the match and holds the secret, and the secret's least length.
 PATTERNS = {
@@ -22,7 +22,8 @@ def find_secrets(docs: DataFrame, min_random_length: int = 20, false_dismissal_r
     Places count code points from 0, the end excluded. Spans are ordered by start, then by kind as in ``KINDS``, and
     those of different kinds may overlap. Every match of ``PATTERNS`` is reported. Any other run of at least
     ``min_random_length`` key characters is reported as ``random`` unless the tests of
-    :mod:`~tickertone.llm.randomness` dismiss it; a document's runs are one family for that decision.
+    :mod:`~tickertone.llm.randomness` dismiss it as a whole, in its parts and without its separators; a document's
+    runs are one family for that decision.
 
     A null or empty text has no spans. Every row is scanned on its own, so repeated rows and null ids stay as they
     are, and no rows give none. All columns are kept, except that one named ``secrets`` is replaced.
@@ -32,7 +33,7 @@ def find_secrets(docs: DataFrame, min_random_length: int = 20, false_dismissal_r
     text = text_of()
     matched = [_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]
     runs = _spans(text, RANDOM, f"[A-Za-z0-9+/_-]{{{min_random_length},}}", 0, min_random_length)
-    tested = F.transform(runs, lambda span: span.withField("p", randomness_p_value(span["value"])))
+    tested = F.transform(runs, lambda span: span.withField("p", best_p_value(span["value"], min_random_length)))
     spans = F.array_sort(F.concat(*matched, undismissed(tested, false_dismissal_rate)))
 
     def reported(ordered: Column) -> Column:
