@@ -26,9 +26,9 @@ PATTERNED = """
     aaaaaaaaaaaaaaaaaaaaaaaa a1b2c3d4e5f6a1b2c3d4e5f6 ------------------------ Donaudampfschifffahrtsgesellschaft"""
 
 
-def matched(text: str | None) -> list[tuple]:
+def matched(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -98,13 +98,33 @@ def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_listed_assignments_start_at_their_name_and_only_the_value_counts_for_length(spark, tmp_path):
+    key = "".join(random.Random(4).choices(ENCODINGS["base62"][1], k=24))
+    cases = [
+        (None, ""),
+        ("password = 1234567", ""),
+        ("token=abcdefgh", "assign:0:14"),
+        ("é🚀 'API_KEY' : 'abcdefgh' secret=short passwd:12345678", "assign:4:24,assign:39:54"),
+        ("secret=AKIA" + "A" * 12, "assign:0:23,access:7:23"),
+        (f'token = "{"ab" * 16}"', "assign:0:41,hex:9:41"),
+        (f"token={key} {key}", "assign:0:30,random:31:55"),
+    ]
+    documents(spark, enumerate(text for text, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, (_, listed) in enumerate(cases):
+        base = listed.partition(",random")[0]
+        counts = (base.count(kind) for kind, *_ in RULES)
+        expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), listed))
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)).collect(), expected)
+
+
 def test_the_sample_is_scanned_exactly_in_one_pass_without_python(spark, sample_dir, capsys):
     texts = dict(queries.read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     result = queries.secret_spans(spark, sample_dir)
     result.explain()
     assert not re.search("Python|Exchange", capsys.readouterr().out)
     expected = []
-    for doc_id, spans in ((doc_id, matched(text)) for doc_id, text in texts.items()):
+    for doc_id, spans in ((doc_id, matched(text, whole_matches=True)) for doc_id, text in texts.items()):
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = (listed.count(kind) for kind, *_ in RULES)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))

@@ -16,7 +16,9 @@ RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
 
-def find_secrets(docs: DataFrame, min_random_length: int = 20, false_dismissal_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, min_random_length: int = 20, false_dismissal_rate: float = 0.01, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``start``, ``end`` and ``kind`` of every secret in the whole ``text``.
 
     Places count code points from 0, the end excluded. Spans are ordered by start, then by kind as in ``KINDS``, and
@@ -25,13 +27,16 @@ def find_secrets(docs: DataFrame, min_random_length: int = 20, false_dismissal_r
     :mod:`~tickertone.llm.randomness` dismiss it as a whole, in its parts and without its separators; a document's
     runs are one family for that decision.
 
+    The span of an assignment is its value, or with ``whole_matches`` everything from its name to the end of its value.
+    Either way it is the value that must be long enough.
+
     A null or empty text has no spans. Every row is scanned on its own, so repeated rows and null ids stay as they
     are, and no rows give none. All columns are kept, except that one named ``secrets`` is replaced.
     """
     if min_random_length < 2 or not 0 < false_dismissal_rate < 1:
         raise ValueError("min_random_length must be at least 2, and false_dismissal_rate between 0 and 1")
     text = text_of()
-    matched = [_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]
+    matched = [_spans(text, kind, *rule, whole_matches) for kind, rule in PATTERNS.items()]
     runs = _spans(text, RANDOM, f"[A-Za-z0-9+/_-]{{{min_random_length},}}", 0, min_random_length)
     tested = F.transform(runs, lambda span: span.withField("p", best_p_value(span["value"], min_random_length)))
     spans = F.array_sort(F.concat(*matched, undismissed(tested, false_dismissal_rate)))
@@ -46,12 +51,13 @@ def find_secrets(docs: DataFrame, min_random_length: int = 20, false_dismissal_r
     return docs.withColumn("secrets", let(spans, reported))
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, min_length: int) -> Column:
+def _spans(text: Column, kind: str, pattern: str, group: int, min_length: int, whole_matches: bool = False) -> Column:
     """The leftmost non-overlapping matches, placed by adding up their lengths and those of the text between them."""
 
-    def span(value: Column, end: Column) -> Column:
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(match if whole_matches else value)).alias("start"),
             F.lit(KINDS.index(kind)).alias("order"),
             end.alias("end"),
             F.lit(kind).alias("kind"),
@@ -62,10 +68,10 @@ def _spans(text: Column, kind: str, pattern: str, group: int, min_length: int) -
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(F.when(F.size(matches) > 0, text).otherwise(""), pattern), 1, F.size(matches))
         ends = let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
-        return F.zip_with(F.transform(matches, lambda match: F.regexp_extract(match, pattern, group)), ends, span)
+        return F.zip_with(matches, ends, span)
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
-    return F.filter(found, lambda own: own["end"] - own["start"] >= min_length)
+    return F.filter(found, lambda own: F.length(own["value"]) >= min_length)
 
 
 def _running_totals(numbers: Column) -> Column:
